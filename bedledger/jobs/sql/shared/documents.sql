@@ -6,9 +6,9 @@ WITH texts AS (
     UNION SELECT NULL
 ),
 nodes AS (
-    SELECT document, node.id, node.fullkey,
+    SELECT document, node.id, node.fullkey, node.value ->> '$' AS as_text,
         CASE node.atom::VARCHAR WHEN 'true' THEN 'True' WHEN 'false' THEN 'False'
-            ELSE node.value ->> '$' END AS label
+            ELSE as_text END AS label
     FROM texts, json_tree(CASE WHEN json_valid(document) THEN document END) AS node
     WHERE (node.type = 'VARCHAR' AND regexp_full_match(node.fullkey, '\$(\[\d+\])*'))
         OR (node.type <> 'NULL' AND regexp_full_match(node.fullkey, '\$(\[\d+\])*\.label'))
@@ -16,7 +16,7 @@ nodes AS (
 labelled AS (
     SELECT document,
         coalesce(list(label ORDER BY id) FILTER (label IS NOT NULL), []) AS labels,
-        max(label) FILTER (fullkey = '$[0].label') AS first_label
+        max(as_text) FILTER (fullkey = '$[0].label') AS first_label
     FROM texts LEFT JOIN nodes USING (document)
     GROUP BY document
 ),
