@@ -28,8 +28,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("bedledger").setLevel(logging.INFO)
     try:
         settings = load_settings(options.config)
-        written = _execute(build_session(), settings, options)
-    except (SettingsError, SourceError, FileNotFoundError) as error:
+        written = _execute(settings, options)
+    except (SettingsError, SourceError) as error:
         parser.exit(2, f"error: {error}\n")
     for target, rows in written.items():
         print(f"{target}: {rows} rows")
@@ -46,9 +46,10 @@ def run_job(spark: SparkSession, settings: Settings, name: str, as_sheet: bool =
     return result.count() if stores_itself else Snapshot(spark, path).replace(result)
 
 
-def _execute(spark: SparkSession, settings: Settings, options: argparse.Namespace) -> dict[str, int]:
+def _execute(settings: Settings, options: argparse.Namespace) -> dict[str, int]:
+    spark = build_session()
     if options.command == "refresh":
-        return refresh_reports(spark, settings, options.report or REPORTS)
+        return refresh_reports(spark, settings, options.report or REPORTS, options.run)
     if options.command == "extract":
         rows = refresh_extract(spark, settings, options.name)
     else:
@@ -57,7 +58,7 @@ def _execute(spark: SparkSession, settings: Settings, options: argparse.Namespac
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="bedledger", description="Allocation and property reports")
+    parser = argparse.ArgumentParser("bedledger", description="Allocation and property reports")
     commands = parser.add_subparsers(dest="command", required=True)
     configured = argparse.ArgumentParser(add_help=False)
     configured.add_argument("--config", required=True, help="TOML file with the source and root")
@@ -65,6 +66,7 @@ def _parser() -> argparse.ArgumentParser:
     commands.add_parser("list", help="list the jobs")
     refresh = commands.add_parser("refresh", parents=[configured], help="publish the reports")
     refresh.add_argument("--report", action="append", choices=REPORTS, help="default: both")
+    refresh.add_argument("--run", type=int, help="rising number; a restart skips finished targets")
     extract = commands.add_parser("extract", parents=[configured], help="publish a warehouse query")
     extract.add_argument("name", help="a section under [extracts]")
     run = commands.add_parser("run", parents=[configured], help="run a job and store its result")

@@ -19,9 +19,8 @@ class Files:
     def is_folder(self) -> bool:
         return self._fs.isDirectory(self._path())
 
-    def size(self) -> int:
-        """Total size in bytes."""
-        return self._fs.getContentSummary(self._path()).getLength()
+    def exists(self, name: str) -> bool:
+        return self._fs.exists(self._path(name))
 
     def matching(self, pattern: str) -> list[str]:
         """Relative names that match a glob pattern, sorted."""

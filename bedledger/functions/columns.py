@@ -1,6 +1,7 @@
 """Small helpers for building expressions."""
 
-from collections.abc import Callable, Mapping
+import json
+from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -8,16 +9,24 @@ from pyspark.sql import functions as F
 ColumnOrName = Column | str
 
 
+def quoted(name: str) -> str:
+    """An exact name, which may hold dots, spaces or ``%``, as Spark SQL writes it."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def column(value: ColumnOrName) -> Column:
-    """A Column from a Column or an exact name, which may hold dots, spaces or ``%``."""
-    if isinstance(value, str):
-        return F.col("`" + value.replace("`", "``") + "`")
-    return value
+    """A Column from a Column or an exact name."""
+    return F.col(quoted(value)) if isinstance(value, str) else value
+
+
+def constant(value: list | dict, kind: str) -> Column:
+    """A nested constant of the type ``kind``. Unlike ``lit`` it is one node in the plan."""
+    return F.from_json(F.lit(json.dumps(value, default=str)), kind)
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once per row, however often ``body`` uses it."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
+def apply_sql(function: str, value: ColumnOrName) -> Column:
+    """Apply a Spark SQL lambda such as ``x -> x * x``. The value is evaluated once per row."""
+    return F.call_function("transform", F.array(column(value)), F.expr(function))[0]
 
 
 def first_match(cases: Mapping[str, Column], otherwise: str | None = None) -> Column:

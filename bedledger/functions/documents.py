@@ -3,83 +3,65 @@
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from bedledger.functions.columns import ColumnOrName, column, first_match, let
-
-REPEATED_MEMBERS_SETTING = "spark.sql.variant.allowDuplicateKeys"
+from bedledger.functions.columns import ColumnOrName, apply_sql, column
 
 # How any JSON value begins and ends. Cut-off and plain text mostly fail this, which is far
 # cheaper than letting the parser raise an exception for them.
 _OUTLINE = r'(?s)\A\s*+(?:\[.*\]|\{.*\}|".*"|[-\d]\S*+|true|false|null)\s*+\z'
 
+# SQL for the variant that ``text`` holds. Spark's parser stops after the first value and ignores
+# the rest, so the text is parsed as ``[text, checksum]`` and is accepted only if the checksum
+# comes back as the second element.
+PARSED_TEXT = f"""
+    CASE WHEN text RLIKE r'{_OUTLINE}' THEN try_variant_get(
+        get(filter(
+            array(try_parse_json('[' || text || ',' || CAST(xxhash64(text) AS string) || ']')),
+            pair -> try_variant_get(pair, '$[1]', 'long') = xxhash64(text)
+        ), 0),
+        '$[0]'
+    ) END
+"""
+
+# SQL for the kind of the variant ``value``.
+_KIND = """
+    transform(array(substring_index(schema_of_variant(value), '<', 1)), type -> CASE
+        WHEN type IN ('OBJECT', 'ARRAY', 'STRING', 'BOOLEAN') THEN lower(type)
+        WHEN type = 'VOID' THEN 'null'
+        WHEN type IS NOT NULL THEN 'number'
+    END)[0]
+"""
+
+
+def allow_repeated_members(spark: SparkSession) -> None:
+    """Let the last of a repeated member count. Spark offers this only as a session setting."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
-def parse_document(text: ColumnOrName) -> Column:
-    """Parse text that is exactly one JSON value into a variant. Anything else gives null.
-
-    The last of a repeated member counts. Spark offers that only as a session setting, which this
-    function turns on.
-
-    Spark's parser stops after the first value and ignores the rest. So the text is parsed as
-    ``[text, checksum]``, and is accepted only if the checksum comes back as the second element.
-    """
-    SparkSession.active().conf.set(REPEATED_MEMBERS_SETTING, "true")
-    text = column(text)
-    checksum = F.xxhash64(text)
-    sealed = F.concat(F.lit("["), text, F.lit(","), checksum.cast("string"), F.lit("]"))
-
-    def unseal(pair: Column) -> Column:
-        intact = F.try_variant_get(pair, "$[1]", "long") == checksum
-        return F.when(intact, F.try_variant_get(pair, "$[0]", "variant"))
-
-    return F.when(text.rlike(_OUTLINE), let(F.try_parse_json(sealed), unseal))
-
-
-def elements(value: Column) -> Column:
-    """The elements of a variant array, or null if the value is no array."""
-    return value.try_cast("array<variant>")
 
-
-def member(value: Column, name: str) -> Column:
-    """One member of a variant object, or null if it is absent or the value is no object."""
-    return F.try_variant_get(value, f'$["{name}"]', "variant")
+def parse_document(text: ColumnOrName) -> Column:
+    """Parse text that is exactly one JSON value into a variant. Anything else gives null."""
+    allow_repeated_members(SparkSession.active())
+    return apply_sql(f"text -> {PARSED_TEXT}", text)
 
 
-def kind_of(value: Column) -> Column:
+def kind_of(value: ColumnOrName) -> Column:
     """'object', 'array', 'string', 'boolean', 'null' or 'number'; SQL null for SQL null."""
-
-    def classify(schema: Column) -> Column:
-        return first_match(
-            {
-                "string": schema == "STRING",
-                "object": schema.startswith("OBJECT"),
-                "array": schema.startswith("ARRAY"),
-                "boolean": schema == "BOOLEAN",
-                "null": schema == "VOID",
-                "number": schema.isNotNull(),
-            }
-        )
-
-    return let(F.schema_of_variant(value), classify)
+    return apply_sql(f"value -> {_KIND}", value)
 
 
 def document_shape(text: ColumnOrName) -> Column:
     """Name the outline of a JSON text, such as 'object_array', 'scalar' or 'malformed'."""
-
-    def array_shape(kinds: Column) -> Column:
-        cases = {
-            "empty_array": F.size(kinds) == 0,
-            "object_array": kinds == F.array(F.lit("object")),
-            "string_array": kinds == F.array(F.lit("string")),
-            "mixed_array": kinds.isNotNull(),
-        }
-        return first_match(cases)
-
-    def other_shape(kind: Column) -> Column:
-        cases = {"malformed": kind.isNull(), "string": kind == "string", "object": kind == "object"}
-        return first_match(cases, otherwise="scalar")
-
-    def shape(value: Column) -> Column:
-        kinds = F.array_distinct(F.transform(elements(value), kind_of))
-        return F.coalesce(let(kinds, array_shape), let(kind_of(value), other_shape))
-
-    text = column(text)
-    return F.when(text.isNull(), "missing").otherwise(let(parse_document(text), shape))
+    kinds = f"""value -> struct(
+        {_KIND} AS own,
+        array_distinct(transform(try_cast(value AS array<variant>), value -> {_KIND})) AS inside
+    )"""
+    shape = """kinds -> CASE
+        WHEN kinds.own IS NULL THEN 'malformed'
+        WHEN kinds.own IN ('string', 'object') THEN kinds.own
+        WHEN kinds.own != 'array' THEN 'scalar'
+        WHEN size(kinds.inside) = 0 THEN 'empty_array'
+        WHEN kinds.inside = array('object') THEN 'object_array'
+        WHEN kinds.inside = array('string') THEN 'string_array'
+        ELSE 'mixed_array'
+    END"""
+    found = apply_sql(shape, apply_sql(kinds, parse_document(text)))
+    return F.when(column(text).isNull(), "missing").otherwise(found)

@@ -6,71 +6,63 @@ with repeats: a string gives itself, an object its non-null ``label`` member as
 the labels of its elements at any depth. Anything else gives none.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from bedledger.functions.columns import ColumnOrName, column, let
-from bedledger.functions.documents import elements, member, parse_document
+from bedledger.functions.columns import ColumnOrName, apply_sql, column
+from bedledger.functions.documents import PARSED_TEXT, allow_repeated_members
 
 LABEL = "label"
 ABSENT = "-"
 
 # Most documents are a flat list of label/value objects without escapes. Those are recognised and
-# read by regular expressions, at a third of the cost of parsing them.
+# read by regular expressions, at a quarter of the cost of parsing them.
 _STRING = r'"[^"\\\x00-\x1f]*+"'
 _LABEL, _VALUE = f'"label": ?{_STRING}', f'"value": ?{_STRING}'
 _OPTION = rf"\{{(?:{_LABEL}, ?{_VALUE}|{_VALUE}, ?{_LABEL})\}}"
 _PLAIN_DOCUMENT = rf"\A\[{_OPTION}(?:, ?{_OPTION})*+\]\z"
-_PLAIN_LABEL = r'"label": ?"([^"]*+)'
+_PLAIN_LABEL = r'"label": ?"([^"]*)'
 
 
 def labels(text: ColumnOrName, field: str = LABEL) -> Column:
     """The labels of a JSON text. Null and malformed text give an empty array."""
-    text = column(text)
-    return _unless_plain(
-        text,
-        field,
-        plain=F.regexp_extract_all(text, F.lit(_PLAIN_LABEL)),
-        parsed=_walk(parse_document(text), _bracket_count(text), field),
-    )
+    plain = f"regexp_extract_all(text, r'{_PLAIN_LABEL}')"
+    return _read_text(text, field, plain, _walk(PARSED_TEXT, "text", field))
 
 
 def variant_labels(value: ColumnOrName, field: str = LABEL) -> Column:
     """The labels of a document that is already a variant."""
-    value = column(value)
-    return _walk(value, _bracket_count(F.to_json(value)), field)
+    return apply_sql(f"document -> {_walk('document', 'to_json(document)', field)}", value)
 
 
 def first_label(text: ColumnOrName, field: str = LABEL) -> Column:
     """The label of the object that opens a JSON array. Null for every other text."""
-    text = column(text)
-    return _unless_plain(
-        text,
-        field,
-        plain=F.regexp_extract(text, _PLAIN_LABEL, 1),
-        parsed=_first_variant_label(parse_document(text), field),
-    )
+    plain = f"regexp_extract(text, r'{_PLAIN_LABEL}')"
+    parsed = f"try_variant_get({PARSED_TEXT}, '$[0]{_member(field)}', 'string')"
+    return _read_text(text, field, plain, parsed)
 
 
 def labels_of(df: DataFrame, name: str, field: str = LABEL) -> Column:
     """The labels in a column of ``df``, whether it holds JSON text or decoded values."""
-    kind, document = df.schema[name].dataType, column(name)
+    kind = df.schema[name].dataType
     if isinstance(kind, T.StringType):
-        return labels(document, field)
+        allow_repeated_members(df.sparkSession)
+        return labels(name, field)
     if _is_option_list(kind, field):
-        return F.coalesce(F.array_compact(document[field]), F.array())
-    return variant_labels(_as_variant(document, kind), field)
+        return F.coalesce(F.array_compact(column(name)[field]), F.array())
+    return variant_labels(_as_variant(column(name), kind), field)
 
 
 def first_label_of(df: DataFrame, name: str, field: str = LABEL) -> Column:
     """``first_label`` for a column of ``df`` that holds JSON text or decoded values."""
-    kind, document = df.schema[name].dataType, column(name)
+    kind = df.schema[name].dataType
     if isinstance(kind, T.StringType):
-        return first_label(document, field)
+        allow_repeated_members(df.sparkSession)
+        return first_label(name, field)
     if _is_option_list(kind, field):
-        return F.get(document, 0)[field]
-    return _first_variant_label(_as_variant(document, kind), field)
+        return F.get(column(name), 0)[field]
+    return F.try_variant_get(_as_variant(column(name), kind), f"$[0]{_member(field)}", "string")
 
 
 def labels_text(label_list: ColumnOrName, separator: str = ", ") -> Column:
@@ -85,7 +77,7 @@ def has_label(label_list: ColumnOrName, label: str) -> Column:
 
 def flag_if_label(label_list: ColumnOrName, label: str, yes: str, no: str = ABSENT) -> Column:
     """The constant ``yes`` where the label is present, else ``no``."""
-    return value_if_label(label_list, label, F.lit(yes), no)
+    return F.when(has_label(label_list, label), yes).otherwise(no)
 
 
 def value_if_label(
@@ -95,46 +87,42 @@ def value_if_label(
     return F.when(has_label(label_list, label), column(value).cast("string")).otherwise(no)
 
 
-def _unless_plain(text: Column, field: str, plain: Column, parsed: Column) -> Column:
+def _read_text(text: ColumnOrName, field: str, plain: str, parsed: str) -> Column:
+    """Evaluate the SQL ``plain`` for the labels of a plain document, and ``parsed`` otherwise."""
+    allow_repeated_members(SparkSession.active())
     if field != LABEL:
-        return parsed
-    return F.when(text.rlike(_PLAIN_DOCUMENT), plain).otherwise(parsed)
-
-
-def _bracket_count(text: Column) -> Column:
-    """An upper bound for the depth to which a JSON text nests arrays."""
-    others = F.replace(text, F.lit("["))
-    return F.coalesce(F.octet_length(text) - F.octet_length(others), F.lit(0))
-
-
-def _walk(document: Column, max_depth: Column, field: str) -> Column:
-    """Open one level of arrays per step until none is left, then read the leaves."""
-
-    def state(nodes: Column, may_nest: Column) -> Column:
-        return F.struct(nodes.alias("nodes"), may_nest.alias("may_nest"))
-
-    def open_arrays(current: Column, _: Column) -> Column:
-        nodes = current["nodes"]
-        opened = F.transform(nodes, lambda node: F.coalesce(elements(node), F.array(node)))
-        grew = F.exists(nodes, lambda node: F.try_variant_get(node, "$[0]", "variant").isNotNull())
-        return F.when(current["may_nest"], state(F.flatten(opened), grew)).otherwise(current)
-
-    def leaf_label(leaf: Column) -> Column:
-        label = member(leaf, field)
-        as_text = label.cast("string")
-        return (
-            F.when(F.schema_of_variant(label) == "BOOLEAN", F.initcap(as_text))
-            .when(label.isNotNull(), as_text)
-            .when(F.schema_of_variant(leaf) == "STRING", leaf.cast("string"))
-        )
-
-    steps = F.array_repeat(F.lit(0), max_depth)
-    leaves = F.aggregate(steps, state(F.array(document), F.lit(True)), open_arrays)["nodes"]
-    return F.array_compact(F.transform(leaves, leaf_label))
-
-
-def _first_variant_label(document: Column, field: str) -> Column:
-    return F.try_variant_get(document, f'$[0]["{field}"]', "string")
+        return apply_sql(f"text -> {parsed}", text)
+    return apply_sql(f"text -> if(text RLIKE r'{_PLAIN_DOCUMENT}', {plain}, {parsed})", text)
+
+
+def _walk(document: str, text: str, field: str) -> str:
+    """SQL that opens one level of arrays per step until none is left, then reads the leaves.
+
+    The number of brackets in the document's ``text`` bounds the number of steps.
+    """
+    leaves = f"""aggregate(
+        array_repeat(0, coalesce(octet_length({text}) - octet_length(replace({text}, '[')), 0)),
+        struct(array({document}) AS nodes, true AS may_nest),
+        (level, step) -> if(NOT level.may_nest, level, struct(
+            flatten(transform(
+                level.nodes, node -> coalesce(try_cast(node AS array<variant>), array(node))
+            )) AS nodes,
+            exists(level.nodes, node -> try_variant_get(node, '$[0]') IS NOT NULL) AS may_nest
+        ))
+    ).nodes"""
+    label = f"try_variant_get(leaf, '${_member(field)}')"
+    return f"""array_compact(transform({leaves}, leaf -> CASE
+        WHEN {label} IS NULL THEN if(schema_of_variant(leaf) = 'STRING', string(leaf), NULL)
+        WHEN schema_of_variant({label}) = 'BOOLEAN' THEN if(boolean({label}), 'True', 'False')
+        ELSE string({label})
+    END))"""
+
+
+def _member(field: str) -> str:
+    """The step of a variant path that leads to the member ``field``."""
+    if not field or set(field) & set("\"'\\?"):
+        raise ValueError(f"{field!r} can't be used as the name of a label member")
+    return f'["{field}"]'
 
 
 def _is_option_list(kind: T.DataType, field: str) -> bool:

@@ -1,58 +1,92 @@
 """The allocation report, kept current by merging batches of rule versions."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from bedledger.operators.relational import exclude_values, join_null_safe, stack
+from bedledger.functions.times import epoch_micros
+from bedledger.incremental.batches import pending_batches
+from bedledger.operators.identity import content_checksum
+from bedledger.operators.joins import join_on
+from bedledger.operators.relational import exclude_values, stack
 from bedledger.plans.allocation import report_rows
-from bedledger.plans.rules import location_winners, newest_per
+from bedledger.plans.rules import NEWEST, location_winners, newest_per
+from bedledger.schemas import RULES
 from bedledger.scratch import Scratch
 from bedledger.sinks.keyed import KeyedSnapshot
+from bedledger.sources.feed import accepted_lines, parse_rule_feed
 
 
 class IncrementalAllocation:
     """The published report under ``root``, and the state that it follows from.
 
     A version that has lost its location can never come back, so the winner of each location is all
-    that must be kept of the history. A batch shuffles and writes only the locations it contests and
-    the names involved.
+    that must be kept of the history. A batch shuffles and writes only the locations that change
+    hands and the names involved. A changed denylist has the report rebuilt from the state.
     """
 
     def __init__(self, spark: SparkSession, root: str, denylist: DataFrame):
         self._spark, self._denylist = spark, denylist
         self.winners = KeyedSnapshot(spark, f"{root}/location_winners", "location")
-        self.report = KeyedSnapshot(spark, f"{root}/report", "scc_name")
+        self.report = KeyedSnapshot(
+            spark, f"{root}/report", "scc_name", basis=content_checksum(denylist)
+        )
+
+    def start_from(self, rules: DataFrame, position: int | None = None) -> None:
+        """Publish the report of a whole history, unless an earlier run has stored the state."""
+        if not self.winners.exists():
+            self.winners.replace(location_winners(rules), position)
+        self.repair()
+
+    def repair(self) -> None:
+        """Rebuild the report from the state if it is missing or follows another denylist."""
+        if self.winners.exists() and not self.report.is_current():
+            self.report.replace(self._rows_of(self.winners.read()))
+
+    def catch_up(self, feed: DataFrame, batches: int) -> None:
+        """Merge the lines of a growing feed that are not applied yet, by time of arrival."""
+        arrival, reached = epoch_micros("received_at"), self.winners.position()
+        for lines, position in pending_batches(feed, arrival, reached, batches):
+            self.merge(accepted_lines(parse_rule_feed(lines)), position)
 
     def merge(self, versions: DataFrame, position: int | None = None) -> None:
-        """Add rule versions, in any order and with any repeats.
+        """Add rule versions, in any order and with any repeats, and record ``position``.
 
-        The state is committed last. After a stop between the two commits, the replayed batch finds
-        the old state and replaces the same names in the report once more.
+        A replayed batch takes over no location, so it changes nothing. The state is committed
+        last: after a stop between the two commits, the replay finds the old state and replaces the
+        same names in the report once more.
         """
-        if not self.report.exists():
-            self.winners.replace(location_winners(versions), position)
-            self.republish()
-        elif not self.winners.has_applied(position):
-            with Scratch(self._spark) as scratch:
-                self._merge(scratch, versions, position)
-
-    def republish(self) -> None:
-        """Rebuild the whole report from the state, which is due when the denylist has changed."""
-        self.report.replace(self._rows_of(self.winners.read()))
-
-    def _merge(self, scratch: Scratch, versions: DataFrame, position: int | None) -> None:
-        challengers = scratch.table(location_winners(versions))
-        locations = challengers.select("location")
-        contestants = scratch.table(stack(challengers, self.winners.read(matching=locations)))
-        new_winners = newest_per(contestants, "location")
+        if not self.winners.exists():
+            self.start_from(versions, position)
+            return
+        self.repair()
+        new_position = None if self.winners.has_applied(position) else position
+        with Scratch(self._spark) as scratch:
+            challengers = scratch.table(location_winners(versions))
+            takeovers, count = scratch.measured_table(self._takeovers(challengers), F.count("*"))
+            if count or new_position is not None:
+                self._hand_over(takeovers, new_position)
 
+    def _hand_over(self, takeovers: DataFrame, position: int | None) -> None:
+        new_winners, locations = takeovers.select(*RULES.names), takeovers.select("location")
+        names = takeovers.select(F.explode("names").alias("name")).distinct()
         # A name that loses one location may still hold others, so all of its wins are looked at.
-        names = contestants.select("name")
-        other_wins = join_null_safe(
-            self.winners.read(matching=names), locations, ["location"], "left_anti"
-        )
+        wins = self.winners.read(matching=names)
+        other_wins = join_on(wins, locations, ["location"], "left_anti", nulls_match=True)
         rows = self._rows_of(stack(new_winners, other_wins))
         self.report.replace_keys(names.toDF(self.report.key), rows, position)
         self.winners.replace_keys(locations, new_winners, position)
 
+    def _takeovers(self, challengers: DataFrame) -> DataFrame:
+        """The challengers that win their location, with the ``names`` that gain and lose it."""
+        holders = self.winners.read(matching=challengers.select("location"))
+        holders = holders.select("location", NEWEST.struct().alias("holder"))
+        holder = F.col("holder")
+        names = F.when(holder.isNull(), F.array("name")).otherwise(F.array("name", "holder.name"))
+        return (
+            join_on(challengers, holders, ["location"], "left", nulls_match=True)
+            .where(holder.isNull() | (NEWEST.struct() > holder))
+            .select(*RULES.names, names.alias("names"))
+        )
+
     def _rows_of(self, winners: DataFrame) -> DataFrame:
         return report_rows(exclude_values(newest_per(winners, "name"), "name", self._denylist))

@@ -19,9 +19,8 @@ def pending_batches(
     if reached is not None:
         df = df.where(position >= reached)
     first, last = df.agg(F.min(position), F.max(position)).first()
-    if last is None or last == reached:
+    if last is None:
         return
-    # Every range ends beyond ``reached``, or it would be skipped as already applied.
     ends = {last - (last - first) * step // batches for step in range(batches)}
     for end in sorted(ends):
         yield df.where(position.between(first, end)), end

@@ -1,36 +1,41 @@
-"""The stored rule feed: accepted lines in a typed table, rejected ones in quarantine."""
+"""The stored rule feed: accepted lines as typed rule versions, rejected ones in quarantine."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from bedledger.operators.identity import unseen_rows
-from bedledger.operators.relational import stack
 from bedledger.schemas import RULES
-from bedledger.scratch import Scratch
-from bedledger.sinks.snapshot import Snapshot
+from bedledger.sinks.partitioned import PartitionedSnapshot
 from bedledger.sources.feed import accepted_lines, parse_rule_feed, rejected_lines
 
+ACCEPTED, QUARANTINE = "accepted", "quarantine"
+
 
 class FeedStore:
-    """The tables ``accepted`` and ``quarantine`` under ``root``."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self._spark = spark
-        self.accepted = Snapshot(spark, f"{root}/accepted")
-        self.quarantine = Snapshot(spark, f"{root}/quarantine")
-
-    def load(self, lines: DataFrame) -> tuple[int, int]:
-        """Store the lines that neither table has yet. Returns how many each table gained."""
-        for table in (self.accepted, self.quarantine):
-            if table.exists():
-                lines = unseen_rows(lines, table.read(), "line_id", clustered_by="line_id")
-        with Scratch(self._spark) as scratch:
-            parsed = scratch.table(parse_rule_feed(lines))
-            return (
-                self.accepted.append(accepted_lines(parsed, "line_id", "received_at")),
-                self.quarantine.append(rejected_lines(parsed)),
-            )
+    """The folders 'accepted' and 'quarantine' at ``path``, filled in one pass and one commit."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.table = PartitionedSnapshot(spark, path, by="outcome")
+
+    def load(self, lines: DataFrame) -> int:
+        """Parse and store the lines whose ``line_id`` is new. Returns how many there were."""
+        if self.table.exists():
+            lines = unseen_rows(lines, self.table.read(), ["line_id"], clustered_by="line_id")
+        return self.append(parse_rule_feed(lines))
+
+    def append(self, parsed: DataFrame, position: int | None = None) -> int:
+        """Store lines that are parsed already."""
+        outcome = F.when(F.col("reject_reason").isNull(), ACCEPTED).otherwise(QUARANTINE)
+        return self.table.append(parsed.withColumn("outcome", outcome), position)
+
+    def accepted(self, *extra: str) -> DataFrame:
+        """The stored rule versions, after any ``extra`` columns of their lines."""
+        return accepted_lines(self.table.read_partitions([ACCEPTED]), *extra)
+
+    def quarantine(self) -> DataFrame:
+        """The rejected lines with their payload and reason."""
+        return rejected_lines(self.table.read_partitions([QUARANTINE]))
 
     def outcomes(self) -> DataFrame:
         """One row per stored line, with its reason for rejection or else its rule columns."""
-        lines = stack(self.accepted.read(), self.quarantine.read())
-        return lines.select("line_id", "reject_reason", *RULES.names)
+        return self.table.read().select("line_id", "reject_reason", *RULES.names)

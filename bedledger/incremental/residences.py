@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bedledger.incremental.batches import pending_batches
+from bedledger.operators.identity import content_checksum
+from bedledger.operators.joins import balanced_join
 from bedledger.operators.relational import stack
 from bedledger.plans.capacity import city_capacity, measures, totals, totals_per_city
 from bedledger.plans.properties import (
@@ -41,7 +43,7 @@ class MasterView(Protocol):
 
     table: Snapshot
 
-    def build(self, residences: DataFrame) -> None: ...
+    def rows_of(self, residences: DataFrame) -> DataFrame: ...
 
     def update(self, update: MasterUpdate) -> None: ...
 
@@ -58,12 +60,12 @@ class ResidenceMaster:
         self.table = KeyedSnapshot(spark, path, NAME)
 
     def start_from(self, residences: DataFrame) -> None:
-        """Store the master and build the views, unless an earlier run has."""
+        """Store the master unless an earlier run has, and build missing or outdated views."""
         if not self.table.exists():
             self.table.replace(residences.withColumn("op", F.lit(UPSERT)).to(RESIDENCE_CHANGES))
         for view in self._views:
-            if not view.table.exists():
-                view.build(self.read())
+            if not view.table.is_current():
+                view.table.replace(view.rows_of(self.read()), self.table.position())
 
     def read(self) -> DataFrame:
         return upserted_residences(self.table.read())
@@ -73,12 +75,11 @@ class ResidenceMaster:
         change_id = F.col("change_id")
         for view in self._views:
             # A view is ahead of the master if a run stopped between their commits.
-            ahead, reached = view.table.last_commit().position, self.table.last_commit().position
+            ahead, reached = view.table.position(), self.table.position()
             if ahead is not None and not self.table.has_applied(ahead):
                 unapplied = changes if reached is None else changes.where(change_id > reached)
                 self.merge(unapplied.where(change_id <= ahead), ahead)
-        reached = self.table.last_commit().position
-        for batch, position in pending_batches(changes, change_id, reached, batches):
+        for batch, position in pending_batches(changes, change_id, self.table.position(), batches):
             self.merge(batch, position)
 
     def merge(self, changes: DataFrame, position: int | None = None) -> None:
@@ -92,15 +93,9 @@ class ResidenceMaster:
         with Scratch(self._spark) as scratch:
             latest = scratch.table(deciding_changes(changes).select(*RESIDENCE_CHANGES.names))
             stored = scratch.table(self.table.read(matching=latest.select(NAME)))
-            version = F.struct("changed_at", "change_id")
-            applied = stored.dropna(subset="change_id").select(
-                F.col(NAME).alias("applied_name"), version.alias("applied_version")
-            )
-            is_stale = (F.col(NAME) == F.col("applied_name")) & (version <= F.col("applied_version"))
-            fresh = latest.join(applied, is_stale, "left_anti")
-
+            fresh = scratch.table(_newer_than_stored(latest, stored))
             names = fresh.select(NAME)
-            before = upserted_residences(stored.join(names, NAME, "left_semi"))
+            before = balanced_join(upserted_residences(stored), names, [NAME], "left_semi")
             update = MasterUpdate(names, before, upserted_residences(fresh), position)
             for view in self._views:
                 if not view.table.has_applied(position):
@@ -113,17 +108,19 @@ class CityReports:
 
     def __init__(self, path: str, micromarkets: DataFrame, cities: DataFrame):
         self._geography = (micromarkets, cities)
-        self.table = PartitionedSnapshot(cities.sparkSession, path, "city_name")
+        basis = content_checksum(*self._geography)
+        self.table = PartitionedSnapshot(cities.sparkSession, path, "city_name", basis)
 
-    def build(self, residences: DataFrame) -> None:
-        self.table.replace(live_property_report(residences, *self._geography))
+    def rows_of(self, residences: DataFrame) -> DataFrame:
+        return _gathered_by_city(live_property_report(residences, *self._geography))
 
     def update(self, update: MasterUpdate) -> None:
         moved = live_property_report(stack(update.before, update.after), *self._geography)
         touched = self.table.partitions_of(moved)
-        staying = self.table.read_partitions(touched).join(update.names, NAME, "left_anti")
-        arriving = live_property_report(update.after, *self._geography)
-        self.table.replace_partitions(touched, stack(arriving, staying), update.position)
+        published = self.table.read_partitions(touched)
+        staying = balanced_join(published, update.names, [NAME], "left_anti")
+        rows = stack(live_property_report(update.after, *self._geography), staying)
+        self.table.replace_partitions(touched, _gathered_by_city(rows), update.position)
 
 
 class CityTotals:
@@ -131,10 +128,10 @@ class CityTotals:
 
     def __init__(self, path: str, micromarkets: DataFrame, cities: DataFrame):
         self._geography = (micromarkets, cities)
-        self.table = Snapshot(cities.sparkSession, path)
+        self.table = Snapshot(cities.sparkSession, path, basis=content_checksum(*self._geography))
 
-    def build(self, residences: DataFrame) -> None:
-        self.table.replace(city_capacity(residences, *self._geography))
+    def rows_of(self, residences: DataFrame) -> DataFrame:
+        return city_capacity(residences, *self._geography)
 
     def update(self, update: MasterUpdate) -> None:
         movements = stack(
@@ -144,3 +141,16 @@ class CityTotals:
         parts = stack(self.table.read(), totals_per_city(movements, *self._geography))
         adjusted = parts.groupBy("city_name").agg(*totals()).where(F.col("properties") > 0)
         self.table.replace(adjusted, update.position)
+
+
+def _newer_than_stored(changes: DataFrame, stored: DataFrame) -> DataFrame:
+    """The changes that were made after the one that the master holds for their name."""
+    version = F.struct("changed_at", "change_id")
+    applied = stored.dropna(subset="change_id").select(NAME, version).toDF("_name", "_version")
+    is_stale = (F.col(NAME) == F.col("_name")) & (version <= F.col("_version"))
+    return changes.join(applied, is_stale, "left_anti")
+
+
+def _gathered_by_city(rows: DataFrame) -> DataFrame:
+    """Rebalancing gathers a small city in one file and splits a large one over many tasks."""
+    return rows.hint("rebalance", "city_name")

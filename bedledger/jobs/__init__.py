@@ -1,8 +1,8 @@
 """Runnable jobs: functions of (spark, source) that return a DataFrame.
 
-``source`` is a folder of Parquet tables, a ``Catalog`` or a ``Warehouse``. Jobs that store something
-also take a ``target`` folder and return what they read back from it. Without a target they work in
-a new scratch folder, which suits a trial run.
+``source`` is a folder of Parquet tables, a ``Catalog`` or a ``Warehouse``. Jobs that store
+something also take a ``target`` folder and return what they read back from it. Without a target
+they work in a new scratch folder, which suits a trial run.
 
 The folder ``sql`` states the result of most jobs a second time, in plain SQL.
 """

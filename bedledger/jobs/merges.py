@@ -1,14 +1,11 @@
-"""Jobs that bring stored tables up to date. Run again on the same target, they do only what is new."""
+"""Jobs that bring stored tables up to date. Run again on a target, they do only what is new."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bedledger.functions.times import epoch_micros
 from bedledger.incremental.allocation import IncrementalAllocation
-from bedledger.incremental.batches import pending_batches
 from bedledger.incremental.feed import FeedStore
 from bedledger.incremental.residences import CityReports, ResidenceMaster
 from bedledger.scratch import folder_or_scratch
-from bedledger.sources.feed import accepted_lines, parse_rule_feed
 from bedledger.sources.tables import (
     PROPERTY_TABLES,
     RULE_TABLES,
@@ -31,13 +28,11 @@ def allocation_report_incremental(
     spark: SparkSession, source: Source, target: str | None = None, batches: int = 2
 ) -> DataFrame:
     """Publish the allocation report once, then merge the rule feed into it by time of arrival."""
-    rules, denylist, feed = read_checked(spark, source, *RULE_TABLES, "rule_feed")
+    rules, denylist = read_checked(spark, source, *RULE_TABLES)
+    require_tables(spark, source, "rule_feed")
     allocation = IncrementalAllocation(spark, folder_or_scratch(spark, target), denylist)
-    if not allocation.report.exists():
-        allocation.merge(rules)
-    reached = allocation.winners.last_commit().position
-    for lines, position in pending_batches(feed, epoch_micros("received_at"), reached, batches):
-        allocation.merge(accepted_lines(parse_rule_feed(lines)), position)
+    allocation.start_from(rules)
+    allocation.catch_up(read_spread(spark, source, "rule_feed"), batches)
     return allocation.report.read()
 
 

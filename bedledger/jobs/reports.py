@@ -38,11 +38,11 @@ def live_property_report(
 
 
 def refresh_all_reports(
-    spark: SparkSession, source: Source, target: str | None = None
+    spark: SparkSession, source: Source, target: str | None = None, run: int | None = None
 ) -> DataFrame:
     """Publish both reports under one root, and describe what each target then holds."""
     settings = Settings(source, folder_or_scratch(spark, target))
-    refresh_reports(spark, settings)
+    refresh_reports(spark, settings, run=run)
     return describe_targets(spark, settings)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bedledger.functions import documents, labels, text
-from bedledger.operators import relational, reshape
+from bedledger.operators import joins, relational
 from bedledger.plans.properties import DROPPED_MARKER, live_residences, with_geography
 from bedledger.plans.rules import (
     BOOKING_COLUMNS,
@@ -88,7 +88,7 @@ def join_left_lookup(spark: SparkSession, source: Source) -> DataFrame:
     """Add each residence's micromarket, keeping the residences that have none."""
     residences, micromarkets = read_tables(spark, source, "residences", "micromarkets")
     wanted = ["micromarket_name", "city_id"]
-    return relational.lookup(residences, micromarkets, "micromarket_id", "uuid", wanted)
+    return joins.lookup(residences, micromarkets, "micromarket_id", "uuid", wanted)
 
 
 def join_left_hierarchy(spark: SparkSession, source: Source) -> DataFrame:

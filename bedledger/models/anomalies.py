@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bedledger.functions.columns import first_match
+from bedledger.operators.joins import balanced_join
 from bedledger.operators.sequence import with_sequence
-from bedledger.operators.skew import salted_join
 from bedledger.plans.rules import (
     ACTIVE,
     BOOKING_LABELS,
@@ -48,7 +48,7 @@ def score_edits(history: DataFrame, new_versions: DataFrame, flag_share: float =
     usual = kinds.agg(F.percentile(score, 1 - flag_share, F.col("count"))).first()[0] or 0.0
 
     last_states = states.groupBy("name").agg(F.max_by("state", "updatedat").alias("before"))
-    new_edits = salted_join(_with_state(materialize(new_versions)), last_states, ["name"], "left")
+    new_edits = balanced_join(_with_state(materialize(new_versions)), last_states, ["name"], "left")
     worst = F.array_max(F.transform("traits", lambda t: F.struct(surprise(t), t.alias("trait"))))
     return (
         new_edits.select(*new_versions.columns, _traits().alias("traits"))

@@ -44,9 +44,12 @@ def cross_fit(
         .groupBy("_fold", "_context", "_label")
         .agg(F.sum("count").alias("count"))
         .groupBy("_fold", "_context")
-        .agg(estimate(F.col("_label"), F.col("count")).alias("_estimate"), F.sum("count").alias("n"))
-        .where((F.col("n") >= min_support) | (F.col("_context") == context_ids[-1]))
-        .drop("n")
+        .agg(
+            estimate(F.col("_label"), F.col("count")).alias("_estimate"),
+            F.sum("count").alias("support"),
+        )
+        .where((F.col("support") >= min_support) | (F.col("_context") == context_ids[-1]))
+        .drop("support")
     )
 
     rows = rows.withColumn("prediction", F.lit(None))

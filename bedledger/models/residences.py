@@ -45,8 +45,8 @@ def estimate_beds(residences: DataFrame) -> DataFrame:
         min_support=5,
     )
     beds = F.col("room_count") * F.exp(F.coalesce("prediction", F.lit(0.0)))
-    return predicted.select(
-        "residence_name", "residence_category", "room_count", "bed_count", beds.alias("estimated_beds")
+    return predicted.withColumn("estimated_beds", beds).select(
+        "residence_name", "residence_category", "room_count", "bed_count", "estimated_beds"
     )
 
 

@@ -4,13 +4,11 @@ Every pass is stored in the shared folder, so lineage stays short and a lost exe
 the pass under way.
 """
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bedledger.operators.joins import balanced_join
 from bedledger.operators.relational import stack
-from bedledger.operators.skew import HotKeys, hot_rows, salted_join
 from bedledger.scratch import Scratch
 
 
@@ -23,23 +21,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     scratch = Scratch(edges.sparkSession)
     edges, size = scratch.measured_table(_simple(edges), F.count("*"))
-    labels = edges.select(F.col("a").alias("node"), F.col("b").alias("component")).limit(0)
     merges = []
-    for seed in count():
-        if size == 0:
-            break
-        ranked = [F.struct(F.xxhash64(end, F.lit(seed)).alias("rank"), F.col(end).alias("node")) for end in "ab"]
-        merge = scratch.table(
-            edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ranked).alias("best"))
-            .groupBy("node")
-            .agg(F.min("best")["node"].alias("component"))
-        )
-        merges.append((merge, size))
-        contracted = _relabel(_relabel(edges, "a", merge, size), "b", merge, size)
+    while size:
+        merges.append(scratch.table(_least_neighbours(edges, seed=len(merges))))
+        contracted = _relabel(edges, merges[-1], "a", "b")
         edges, size = scratch.measured_table(_simple(contracted), F.count("*"))
 
-    for merge, size in reversed(merges):
-        labels = _relabel(merge, "component", labels, size)
+    labels = merges.pop() if merges else edges.toDF("node", "component")
+    for merge in reversed(merges):
+        labels = _relabel(merge, labels, "component")
     return labels
 
 
@@ -59,7 +49,7 @@ def chain_ends(links: DataFrame) -> DataFrame:
         onward = stack(*arrived, moving).select(
             F.col("node").alias("end"), F.struct("end", "hops", "done").alias("onward")
         )
-        jumped = _left_join(moving, onward, "end", size).select(
+        jumped = balanced_join(moving, onward, ["end"], "left").select(
             "node",
             F.coalesce("onward.end", "end").alias("end"),
             (F.col("hops") + F.coalesce("onward.hops", F.lit(0))).alias("hops"),
@@ -75,18 +65,23 @@ def chain_ends(links: DataFrame) -> DataFrame:
 
 def _simple(edges: DataFrame) -> DataFrame:
     """Without loops and repeats."""
-    proper = edges.where(F.col("a") != F.col("b"))
-    return proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-
-
-def _relabel(df: DataFrame, name: str, labels: DataFrame, size: int) -> DataFrame:
-    """Replace the nodes in one column with their labels, where they have one."""
-    mapping = labels.select(F.col("node").alias(name), F.col("component").alias("_label"))
-    labelled = _left_join(df, mapping, name, size)
-    return labelled.withColumn(name, F.coalesce("_label", name)).drop("_label")
-
-
-def _left_join(rows: DataFrame, other: DataFrame, key: str, size: int) -> DataFrame:
-    """A salted join that skips the search for hubs when ``size`` rows are too few to hold one."""
-    hot = HotKeys() if size < hot_rows(rows.sparkSession) else None
-    return salted_join(rows, other, [key], "left", hot)
+    return edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+
+
+def _least_neighbours(edges: DataFrame, seed: int) -> DataFrame:
+    """For each node, the one with the least hash among itself and its neighbours."""
+    a, b = (f"struct(xxhash64({end}, {seed}) AS rank, {end} AS node)" for end in "ab")
+    return (
+        edges.selectExpr("explode(array(a, b)) AS node", f"least({a}, {b}) AS best")
+        .groupBy("node")
+        .agg(F.min("best")["node"].alias("component"))
+    )
+
+
+def _relabel(df: DataFrame, labels: DataFrame, *names: str) -> DataFrame:
+    """Replace the nodes in the named columns with their labels, where they have one."""
+    result = df
+    for name in names:
+        found = balanced_join(result, labels.toDF(name, "label"), [name], "left", sample_from=df)
+        result = found.withColumn(name, F.coalesce("label", name)).drop("label")
+    return result

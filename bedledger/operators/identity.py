@@ -1,10 +1,14 @@
 """Telling rows apart, and recognising rows that were stored before."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from bedledger.functions.columns import column
+from bedledger.functions.columns import column, quoted
+from bedledger.operators.joins import join_on
+from bedledger.operators.relational import stack
 from bedledger.scratch import materialize
 
 ROW_ID = "_row_id"
@@ -28,6 +32,12 @@ def with_row_id(df: DataFrame) -> DataFrame:
     return materialize(df.withColumn(ROW_ID, F.monotonically_increasing_id()))
 
 
+def row_hash(names: Sequence[str]) -> Column:
+    """A quick 64-bit hash of the columns. Unlike plain ``xxhash64`` it heeds where nulls are."""
+    values = ", ".join(f"{name}, {name} IS NULL" for name in map(quoted, names))
+    return F.expr(f"xxhash64({values})")
+
+
 def row_digest(schema: T.StructType) -> Column:
     """A SHA-256 digest that is equal for rows with equal values in the columns of ``schema``."""
 
@@ -39,15 +49,27 @@ def row_digest(schema: T.StructType) -> Column:
     return F.unhex(F.sha2(F.to_json(F.struct(*map(canonical, schema)), LOSSLESS_JSON), 256))
 
 
-def unseen_rows(batch: DataFrame, stored: DataFrame, key: str, clustered_by: str) -> DataFrame:
-    """The rows of ``batch`` whose non-null ``key`` is not in the much larger table ``stored``.
+def unseen_rows(
+    batch: DataFrame, stored: DataFrame, keys: Sequence[str], clustered_by: str
+) -> DataFrame:
+    """The rows of ``batch`` whose distinct, non-null ``keys`` are not in the table ``stored``.
 
-    ``clustered_by`` names a column that the key determines and that grows with arrival. Stored
+    ``clustered_by`` names a column that the keys determine and that grows with arrival. Stored
     files outside the batch's range of it are skipped by their statistics, and the rest is reduced
     to the batch's keys first, so a small batch never shuffles the stored table.
     """
-    position = column(clustered_by)
-    low, high = batch.agg(F.min(position)).scalar(), batch.agg(F.max(position)).scalar()
-    nearby = stored.where(position.between(low, high) | position.isNull()).select(key)
-    known = nearby.join(batch.select(key), key, "left_semi")
-    return batch.join(known, key, "left_anti").select(*map(column, batch.columns))
+    position, kind = column(clustered_by), batch.schema[clustered_by].dataType
+    bounds = batch.agg(F.min(position).cast("string"), F.max(position).cast("string")).first()
+    in_range = position.between(*[F.lit(bound).cast(kind) for bound in bounds])
+    nearby = stored.where(in_range | position.isNull()).select(*keys)
+    seen = join_on(nearby, batch.select(*keys), keys, "left_semi")
+    return join_on(batch, seen, keys, "left_anti")
+
+
+def content_checksum(*frames: DataFrame) -> str:
+    """A short text that changes when the rows of any frame do, but not with their order."""
+    hashes = [
+        df.select(F.xxhash64(F.lit(number), row_hash(df.columns)).alias("hash"))
+        for number, df in enumerate(frames)
+    ]
+    return str(stack(*hashes).agg(F.sum(F.col("hash").cast("decimal(28)"))).first()[0] or 0)

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bedledger.functions.columns import column
+from bedledger.functions.columns import column, quoted
 from bedledger.operators.identity import ROW_ID, with_row_id
 from bedledger.operators.sequence import with_sequence
 from bedledger.operators.skew import fingerprint
@@ -32,17 +32,19 @@ class Recency:
 
     def order(self, apart_from: Sequence[str] = ()) -> list[Column]:
         """Sort expressions that are greatest for the newest row."""
-        undated = column(self.time).isNull() if self.undated_wins else F.lit(False)
-        return [undated, *map(column, self.columns(apart_from))]
+        return [F.expr(self._undated()), *map(column, self.columns(apart_from))]
 
     def struct(self, apart_from: Sequence[str] = ()) -> Column:
         """``order`` as one comparable value, with fields named like the columns."""
-        undated, *others = self.order(apart_from)
-        return F.struct(undated.alias("_undated"), *others)
+        fields = [f"{self._undated()} AS _undated", *map(quoted, self.columns(apart_from))]
+        return F.expr(f"struct({', '.join(fields)})")
 
     def then(self, *more: str) -> "Recency":
         return Recency(self.time, (*self.tie_break, *more), self.undated_wins)
 
+    def _undated(self) -> str:
+        return f"{quoted(self.time)} IS NULL" if self.undated_wins else "false"
+
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], recency: Recency) -> DataFrame:
     """The whole newest row of each key. All null keys form one group.
@@ -54,17 +56,15 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], recency: Recency) -> Data
     carried = [name for name in df.columns if name not in keys and name not in compared]
     aggregates = [F.max(newest).alias("_compared")]
     if carried:
-        aggregates.append(F.max_by(F.struct(*map(column, carried)), newest).alias("_carried"))
-
-    def restored(name: str) -> Column:
-        if name in keys:
-            return column(name)
-        return F.col("_compared" if name in compared else "_carried")[name].alias(name)
-
+        aggregates.append(F.max_by(F.struct(*map(quoted, carried)), newest).alias("_carried"))
+    holder = dict.fromkeys(compared, "_compared.") | dict.fromkeys(carried, "_carried.")
     # Spark sorts by the first eight bytes of the first key where it can. JSON texts all begin
     # alike, so a hash goes in front of the real keys.
-    groups = df.groupBy(fingerprint(keys), *map(column, keys))
-    return groups.agg(*aggregates).select(*map(restored, df.columns))
+    return (
+        df.groupBy(fingerprint(keys), *map(quoted, keys))
+        .agg(*aggregates)
+        .selectExpr(*[holder.get(name, "") + quoted(name) for name in df.columns])
+    )
 
 
 def latest_cascade(df: DataFrame, key_sets: Iterable[Sequence[str]], recency: Recency) -> DataFrame:
@@ -87,7 +87,7 @@ def latest_per_period(
     copied per period, and the window sees one row per key and distinct bit set.
     """
     newer_rows = (
-        Window.partitionBy(fingerprint(keys), *map(column, keys))
+        Window.partitionBy(fingerprint(keys), *map(quoted, keys))
         .orderBy(*[part.desc() for part in recency.order(apart_from=keys)])
         .rowsBetween(Window.unboundedPreceding, -1)
     )

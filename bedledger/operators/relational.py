@@ -1,12 +1,7 @@
-"""Projections, filters and lookups.
-
-No join here carries a broadcast hint. Spark broadcasts a side whose measured size is under its
-threshold; beyond that it shuffles, and adaptive execution splits the partitions of hot keys.
-"""
+"""Projections, filters and unions."""
 
 import operator
-from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -43,46 +38,10 @@ def merge_denylists(*lists: DataFrame, name: str = "name") -> DataFrame:
 def exclude_values(df: DataFrame, name: str, denylist: DataFrame | Iterable[str]) -> DataFrame:
     """Drop rows whose value is on the list, compared exactly. Unlike ``NOT IN``, nulls stay.
 
-    The list is a collection of constants, or a DataFrame with a column of the same name.
+    The list is a collection of constants, or a DataFrame with a column of the same name, which
+    Spark broadcasts if its size allows.
     """
     if isinstance(denylist, DataFrame):
         denied = denylist.select(column(name).alias("_denied"))
         return df.join(denied, column(name) == F.col("_denied"), "left_anti")
     return df.where(~F.coalesce(column(name).isin(list(denylist)), F.lit(False)))
-
-
-def lookup(
-    df: DataFrame, dimension: DataFrame, left_key: str, right_key: str, columns: Sequence[str]
-) -> DataFrame:
-    """Add ``columns`` of the matching dimension rows.
-
-    A row with a null or unknown key stays, with nulls. A repeated dimension key repeats the row.
-    """
-    wanted = dimension.select(column(right_key).alias("_lookup_key"), *map(column, columns))
-    return df.join(wanted, column(left_key) == F.col("_lookup_key"), "left").drop("_lookup_key")
-
-
-@dataclass(frozen=True)
-class LookupStep:
-    """One level of a hierarchy. ``left_key`` may be a column that an earlier step added."""
-
-    dimension: DataFrame
-    left_key: str
-    right_key: str
-    columns: Sequence[str]
-
-
-def lookup_chain(df: DataFrame, steps: Iterable[LookupStep]) -> DataFrame:
-    """Climb a hierarchy. A miss at one level leaves that level and all higher ones null."""
-    for step in steps:
-        df = lookup(df, step.dimension, step.left_key, step.right_key, step.columns)
-    return df
-
-
-def join_null_safe(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """Inner, left, semi or anti join on same-named columns, in which null matches null."""
-    renamed = {key: f"_right_{index}" for index, key in enumerate(keys)}
-    matches = [column(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())

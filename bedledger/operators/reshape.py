@@ -13,7 +13,7 @@ from bedledger.functions.text import delimited_tokens
 
 @dataclass(frozen=True)
 class LabelColumn:
-    """A column that shows the column ``value``, or else ``constant``, where ``label`` is present."""
+    """Shows the column ``value``, or else ``constant``, where ``label`` is present."""
 
     name: str
     label: str

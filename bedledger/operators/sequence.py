@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from bedledger.functions.columns import ColumnOrName, column
 from bedledger.operators.identity import LOSSLESS_JSON
-from bedledger.operators.relational import join_null_safe
+from bedledger.operators.joins import join_on
 from bedledger.operators.skew import SAMPLE_SEED, HotKeys, find_hot_keys, fingerprint
 from bedledger.session import shuffle_partitions
 
@@ -87,7 +87,7 @@ def with_sequence(
     numbered = within(sliced, [*keys, "_slice"])
     # There are at most MAX_HOT_KEYS + MAX_SLICES seams, whatever the size of the input.
     return (
-        join_null_safe(numbered, F.broadcast(seams), [*keys, "_slice"], "left")
+        join_on(numbered, F.broadcast(seams), [*keys, "_slice"], "left", nulls_match=True)
         .withColumns(
             {number: local + F.coalesce("_offset", F.lit(0))}
             | {new: mended(new, local == 1) for new in previous}

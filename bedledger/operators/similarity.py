@@ -1,6 +1,5 @@
 """An exact self-join of sets on Jaccard similarity."""
 
-import json
 import math
 from dataclasses import dataclass
 from fractions import Fraction
@@ -9,8 +8,9 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bedledger.functions.columns import constant
+from bedledger.operators.joins import balanced_join
 from bedledger.operators.relational import stack
-from bedledger.operators.skew import salted_join
 from bedledger.scratch import Scratch
 
 
@@ -74,31 +74,46 @@ def similar_pairs(df: DataFrame, key: str, items: str, threshold: float) -> Data
 
 
 def _rarest_first(sets: DataFrame) -> DataFrame:
-    """Order the items of every set by the number of sets that hold them."""
+    """Order the items of every set by the number of sets that hold them.
+
+    ``unshared`` counts the leading items that no other set holds.
+    """
     entries = sets.select("set_id", F.explode("items").alias("item"))
     frequencies = entries.groupBy("item").agg(F.count("*").alias("frequency"))
-    ordered = F.sort_array(F.collect_list(F.struct("frequency", "item")))["item"]
-    return salted_join(entries, frequencies, ["item"]).groupBy("set_id").agg(ordered.alias("items"))
+    return (
+        balanced_join(entries, frequencies, ["item"])
+        .groupBy("set_id")
+        .agg(
+            F.sort_array(F.collect_list(F.struct("frequency", "item")))["item"].alias("items"),
+            F.count_if(F.col("frequency") == 1).alias("unshared"),
+        )
+    )
 
 
 def _similar_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    signatures = F.concat(*[_signatures(tier, threshold) for tier in _TIERS])
-    signed = sets.select("set_id", F.size("items").alias("size"), F.explode(signatures).alias("sig"))
-
-    def side(name: str) -> DataFrame:
-        return signed.withColumnsRenamed({"set_id": name, "size": f"{name}_size"})
+    """The similar pairs of different sets, with the smaller one on the left."""
+
+    def signed(side: str, is_smaller: bool) -> DataFrame:
+        signatures = F.concat(*[_signatures(tier, threshold, is_smaller) for tier in _TIERS])
+        return sets.select(
+            F.col("set_id").alias(side),
+            F.size("items").alias(f"{side}_size"),
+            F.explode(signatures).alias("signature"),
+        )
 
     smaller, larger = F.col("left_size"), F.col("right_size")
+    # Spark's size estimates ignore that explode adds rows, so it must not choose to broadcast.
     candidates = (
-        side("left")
-        .join(side("right"), "sig")
+        signed("left", is_smaller=True)
+        .join(signed("right", is_smaller=False).hint("merge"), "signature")
         .where((smaller < larger) | ((smaller == larger) & (F.col("left") < F.col("right"))))
         .where(smaller * threshold.denominator >= larger * threshold.numerator)
         .select("left", "right")
         .distinct()
     )
-    for name in ("left", "right"):
-        candidates = candidates.join(sets.toDF(name, f"{name}_items"), name)
+    for side in ("left", "right"):
+        contents = sets.select("set_id", "items").toDF(side, f"{side}_items")
+        candidates = candidates.join(contents, side)
     shared = F.col("shared")
     either = F.size("left_items") + F.size("right_items") - shared
     return (
@@ -108,31 +123,32 @@ def _similar_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
     )
 
 
-def _signatures(tier: _Tier, threshold: Fraction) -> Column:
+def _signatures(tier: _Tier, threshold: Fraction, is_smaller: bool) -> Column:
     """Hashes of every choice of ``tier.width`` items that can be the first ones a partner shares.
 
     A partner lacks at most ``spare`` of the set's items, so the first ``width`` shared items lie
-    among the first ``spare + width``.
+    among the first ``spare + width``. The smaller set of a pair has fewer items to spare.
     """
     if threshold == 1:
-        return F.array().cast("array<long>")
+        return constant([], "array<long>")
     # Two different sets that are similar enough share at least this many items.
     fewest_shared = math.ceil(threshold / (1 - threshold))
     width, size = min(tier.width, fewest_shared), F.size("items")
-    spare = F.floor(size * (1 - threshold).numerator / (1 - threshold).denominator).cast("int")
+    spare_share = (1 - threshold) / (1 + threshold) if is_smaller else 1 - threshold
+    spare = F.floor(size * spare_share.numerator / spare_share.denominator).cast("int")
     in_tier = size >= max(tier.least, fewest_shared)
     if tier.most is None:
         choices = F.transform(F.sequence(F.lit(0), spare), lambda index: F.array(index))
     else:
-        largest = math.floor(tier.most / threshold)
+        largest = tier.most if is_smaller else math.floor(tier.most / threshold)
         in_tier &= size <= largest
-        reach = math.floor(largest * (1 - threshold)) + width
-        every_choice = json.dumps(list(combinations(range(reach), width)))
-        choices = F.filter(
-            F.from_json(F.lit(every_choice), "array<array<int>>"),
-            lambda choice: F.array_max(choice) < spare + width,
-        )
+        reach = math.floor(largest * spare_share) + width
+        choices = constant(list(combinations(range(reach), width)), "array<array<int>>")
+    possible = F.filter(
+        choices,
+        lambda choice: (choice[0] >= F.col("unshared")) & (choice[width - 1] < spare + width),
+    )
     hashes = F.transform(
-        choices, lambda choice: F.xxhash64(F.transform(choice, lambda i: F.col("items")[i]))
+        possible, lambda choice: F.xxhash64(F.transform(choice, lambda i: F.col("items")[i]))
     )
     return F.when(in_tier, hashes).otherwise(F.array())

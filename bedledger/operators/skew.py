@@ -1,15 +1,15 @@
-"""Finding hot keys, and joining without sending a hot key to one task."""
+"""Finding the keys that hold too many rows for one task."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
-from bedledger.functions.columns import column
-from bedledger.operators.relational import join_null_safe
-from bedledger.session import shuffle_partitions
+from bedledger.functions.columns import column, quoted
 
+# The session setting for the number of rows from which a key counts as hot.
 HOT_ROWS_SETTING = "spark.bedledger.hotKeyRows"
 DEFAULT_HOT_ROWS = 20_000
 # Only the largest keys are split. Any other holds less than a thousandth of the rows.
@@ -19,39 +19,37 @@ SAMPLE_HITS = 20
 SAMPLE_SEED = 7
 
 
-def hot_rows(spark: SparkSession) -> int:
-    """The number of rows from which a key counts as hot."""
-    return int(spark.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
-
-
 def fingerprint(keys: Sequence[str]) -> Column:
-    return F.xxhash64(*map(column, keys))
+    return F.xxhash64(*map(quoted, keys))
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """Fingerprints of the hot keys, and an estimate of the rows they hold together.
+    """Fingerprints of the hot keys, their types, and an estimate of the rows they hold together.
 
     They only decide how work is divided. No result depends on the estimate being right.
     """
 
-    fingerprints: tuple[int, ...] = ()
-    rows: int = 0
+    fingerprints: Sequence[int]
+    types: Sequence[DataType]
+    rows: int
 
     def __bool__(self) -> bool:
         return bool(self.fingerprints)
 
     def contain(self, keys: Sequence[str]) -> Column:
-        return fingerprint(keys).isin(list(self.fingerprints))
+        """True for rows with a hot key, also in a table that stores the key in another type."""
+        values = [column(key).try_cast(kind) for key, kind in zip(keys, self.types, strict=True)]
+        return F.xxhash64(*values).isin(list(self.fingerprints))
 
 
 def find_hot_keys(df: DataFrame, keys: Sequence[str]) -> HotKeys:
     """Estimate the hot keys in one job that reads only the key columns."""
-    threshold = hot_rows(df.sparkSession)
+    threshold = int(df.sparkSession.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
     fraction = min(1.0, SAMPLE_HITS / threshold)
+    values = df.select(*map(quoted, keys))
     largest = (
-        df.select(*map(column, keys))
-        .sample(fraction=fraction, seed=SAMPLE_SEED)
+        values.sample(fraction=fraction, seed=SAMPLE_SEED)
         .groupBy(fingerprint(keys).alias("fingerprint"))
         .agg(F.count("*").alias("hits"))
         .where(F.col("hits") >= min(threshold, SAMPLE_HITS))
@@ -59,37 +57,7 @@ def find_hot_keys(df: DataFrame, keys: Sequence[str]) -> HotKeys:
         .take(MAX_HOT_KEYS)
     )
     return HotKeys(
-        tuple(key.fingerprint for key in largest), int(sum(key.hits for key in largest) / fraction)
+        fingerprints=[key.fingerprint for key in largest],
+        types=[item.dataType for item in values.schema],
+        rows=int(sum(key.hits for key in largest) / fraction),
     )
-
-
-def salted_join(
-    rows: DataFrame,
-    other: DataFrame,
-    keys: Sequence[str],
-    how: str = "inner",
-    hot: HotKeys | None = None,
-) -> DataFrame:
-    """``join_null_safe`` for ``rows`` in which one key may hold a large share.
-
-    The rows of a hot key are dealt over all tasks, and its few partners in ``other`` are copied to
-    each of them. Pass ``hot`` when a cheaper frame than ``rows`` shows which keys are hot.
-    """
-    hot = find_hot_keys(rows, keys) if hot is None else hot
-    if not hot:
-        return join_null_safe(rows, other, keys, how)
-    for key in keys:
-        if rows.schema[key].dataType.simpleString() != other.schema[key].dataType.simpleString():
-            raise TypeError(f"the join key {key} has a different type on each side")
-
-    salts, is_hot = shuffle_partitions(rows.sparkSession), hot.contain(keys)
-    # Content and input partition, unlike a random number, are the same when a task is retried.
-    # The partition separates exact copies.
-    dealt = F.pmod(F.hash(F.spark_partition_id(), *map(column, rows.columns)), F.lit(salts))
-    copies = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
-    return join_null_safe(
-        rows.withColumn("_salt", F.when(is_hot, dealt).otherwise(0)),
-        other.withColumn("_salt", F.explode(copies)),
-        [*keys, "_salt"],
-        how,
-    ).drop("_salt")

@@ -8,46 +8,51 @@ Texts that differ only in one spot, such as numbered names, crowd a block. Those
 wildcard patterns instead, which cost more per text but never pair up the members of a block.
 """
 
-import json
 from itertools import combinations, product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bedledger.operators.relational import join_null_safe, stack
+from bedledger.functions.columns import constant
+from bedledger.operators.joins import join_on
+from bedledger.operators.relational import stack
+from bedledger.operators.skew import SAMPLE_HITS, SAMPLE_SEED
 from bedledger.scratch import Scratch
+from bedledger.session import shuffle_partitions
 
 MAX_DISTANCE = 2
 SEGMENTS = 6
-# A block with more sought texts than this is crowded.
+# A block with about this many sought texts is crowded. No result depends on the number.
 CROWDED = 200
 
 
 def nearest_spellings(
     sought: DataFrame, known: DataFrame, group: str, text: str, crowded: int = CROWDED
 ) -> DataFrame:
-    """For each distinct row (group, text) of ``sought``, the closest text of its group in ``known``.
+    """For each distinct (group, text) of ``sought``, the closest ``known`` text of that group.
 
     Adds ``suggestion`` and ``distance``: the Levenshtein distance between the lower-cased texts,
     in code points. Ties go to the least text. Both are null if nothing is within two edits.
     """
-    scratch = Scratch(sought.sparkSession)
-    sought = scratch.table(sought.select(group, text).repartition(text))
-    probes = sought.select(group, F.col(text).alias("probe"), F.lower(text).alias("folded"))
-    entries = known.select(group, text).dropna().distinct()
-    entries = entries.select(group, F.col(text).alias("suggestion"), F.lower(text).alias("folded"))
+    scratch, tasks = Scratch(sought.sparkSession), shuffle_partitions(sought.sparkSession)
+    sought = scratch.table(sought.select(group, text))
 
+    def folded(texts: DataFrame, name: str) -> DataFrame:
+        # Every text becomes many rows, so they are spread over all tasks however few they are.
+        spread = texts.repartition(tasks, group, text)
+        return spread.select(group, F.col(text).alias(name), F.lower(text).alias("folded"))
+
+    probes = folded(sought, "probe")
+    entries = folded(known.select(group, text).dropna().distinct(), "suggestion")
     probe_blocks = _with_blocks(probes, group, MAX_DISTANCE)
     entry_blocks = _with_blocks(entries, group, 0)
-    crowds, crowd_count = scratch.measured_table(
-        probe_blocks.groupBy("block").count().where(F.col("count") > crowded).select("block"),
-        F.count("*"),
-    )
+    crowds, crowd_count = scratch.measured_table(_crowds(probes, group, crowded), F.count("*"))
 
-    distance = F.levenshtein("folded", "probe_folded", MAX_DISTANCE)
     sparse = probe_blocks.join(crowds, "block", "left_anti") if crowd_count else probe_blocks
+    distance = F.levenshtein(F.lower("probe"), F.lower("suggestion"), MAX_DISTANCE)
+    # Spark's size estimates ignore that explode adds rows, so it must not choose to broadcast.
     matches = (
-        entry_blocks.join(sparse.withColumnRenamed("folded", "probe_folded"), ["block", group])
+        entry_blocks.join(sparse.hint("merge"), ["block", group])
         .select(group, "probe", "suggestion", distance.alias("distance"))
         .where(F.col("distance") >= 0)
     )
@@ -61,10 +66,17 @@ def nearest_spellings(
     best = matches.groupBy(F.col("probe").alias(text), group).agg(
         F.min(F.struct("distance", "suggestion")).alias("best")
     )
-    found = join_null_safe(sought, best, [group, text], "left")
+    found = join_on(sought, best, [text, group], "left")
     return found.select(group, text, "best.suggestion", "best.distance")
 
 
+def _crowds(probes: DataFrame, group: str, crowded: int) -> DataFrame:
+    """The blocks that hold over ``crowded`` sought texts, judged from a sample."""
+    fraction = min(1.0, SAMPLE_HITS / crowded)
+    blocks = _with_blocks(probes.sample(fraction=fraction, seed=SAMPLE_SEED), group, MAX_DISTANCE)
+    return blocks.groupBy("block").count().where(F.col("count") > crowded * fraction).drop("count")
+
+
 def _with_blocks(texts: DataFrame, group: str, max_growth: int) -> DataFrame:
     """One row per text and block.
 
@@ -95,11 +107,12 @@ def _with_blocks(texts: DataFrame, group: str, max_growth: int) -> DataFrame:
         & (start(first + 1) + shift >= start(first))
         & (start(second + 1) + growth >= start(second) + shift)
     )
+    block = F.xxhash64(group, known_length, first, second, *kept)
     return (
         texts.withColumn("length", F.length("folded"))
-        .select("*", F.inline(F.from_json(F.lit(json.dumps(layouts)), layout_type)))
+        .select("*", F.inline(constant(layouts, layout_type)))
         .where(fits)
-        .select(*texts.columns, F.xxhash64(group, known_length, first, second, *kept).alias("block"))
+        .select(*texts.columns, block.alias("block"))
     )
 
 
@@ -111,7 +124,7 @@ def _pattern_matches(probes: DataFrame, entries: DataFrame, group: str) -> DataF
     """
     pattern = [group, "distance", "head", "middle", "tail"]
     least = _with_patterns(entries).groupBy(*pattern).agg(F.min("suggestion").alias("suggestion"))
-    matched = _with_patterns(probes).join(least, pattern)
+    matched = _with_patterns(probes).join(least.hint("merge"), pattern)
     return matched.select(group, "probe", "suggestion", "distance")
 
 
@@ -129,7 +142,7 @@ def _with_patterns(texts: DataFrame) -> DataFrame:
         return F.shiftright(spot + 1, 1)
 
     return (
-        texts.repartition("folded")
+        texts.repartition(shuffle_partitions(texts.sparkSession), "folded")
         .withColumn("one", F.explode(F.sequence(F.lit(-1), last)))
         .withColumn("two", F.explode(F.sequence(one, last)))
         .withColumns(

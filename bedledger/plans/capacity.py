@@ -7,11 +7,11 @@ per micromarket however many residences it holds.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bedledger.functions.columns import first_match, sum_or_zero
+from bedledger.functions.columns import constant, first_match, sum_or_zero
 from bedledger.functions.text import title_case
+from bedledger.operators.joins import balanced_join
 from bedledger.operators.latest import latest_per_key
 from bedledger.operators.relational import stack
-from bedledger.operators.skew import salted_join
 from bedledger.plans.properties import (
     GENDERS,
     LATEST_CHANGE,
@@ -40,7 +40,7 @@ def totals_per_city(
 ) -> DataFrame:
     """Sum rows of ``micromarket_id`` and ``measures`` per city name and any further ``keys``."""
     per_micromarket = measured.groupBy("micromarket_id", *keys).agg(*totals())
-    located = with_geography(per_micromarket, micromarkets, cities)
+    located = with_geography(per_micromarket, micromarkets, cities, skewed=False)
     return located.groupBy("city_name", *keys).agg(*totals())
 
 
@@ -53,7 +53,8 @@ def city_capacity(residences: DataFrame, micromarkets: DataFrame, cities: DataFr
 def capacity_rollup(residences: DataFrame, micromarkets: DataFrame, cities: DataFrame) -> DataFrame:
     """The totals at the grains 'micromarket', 'city' and 'total'."""
     measured = live_residences(residences).select("micromarket_id", *measures())
-    located = with_geography(measured.groupBy("micromarket_id").agg(*totals()), micromarkets, cities)
+    per_micromarket = measured.groupBy("micromarket_id").agg(*totals())
+    located = with_geography(per_micromarket, micromarkets, cities, skewed=False)
     keys = ["city_name", "micromarket_id", "micromarket_name"]
     grain = first_match({"micromarket": F.grouping_id() == 0}, otherwise="city")
     parts = located.groupingSets([keys, ["city_name"]], *keys).agg(grain.alias("grain"), *totals())
@@ -73,7 +74,7 @@ def capacity_by_gender(
         .agg(F.sum("bed_count").alias("beds"))
     )
     per_spelling = (
-        with_geography(per_micromarket, micromarkets, cities)
+        with_geography(per_micromarket, micromarkets, cities, skewed=False)
         .groupBy("city_name", "residence_category", "estate_gender")
         .agg(F.sum("beds").alias("beds"))
     )
@@ -99,7 +100,7 @@ def daily_live_capacity(
     """
     day = F.col("changed_at").cast("date")
     days = sorted(found for (found,) in changes.select(day).dropna().distinct().collect())
-    calendar = F.lit(days).cast("array<date>")
+    calendar = constant(days, "array<date>")
 
     dated = valid_changes(changes).withColumn("begins", day)
     day_ends = latest_per_key(dated, ["residence_name", "begins"], LATEST_CHANGE).withColumn(
@@ -107,7 +108,7 @@ def daily_live_capacity(
     )
     first_changes = dated.groupBy("residence_name").agg(F.min("begins").alias("ends"))
     sizes = ["residence_name", "micromarket_id", "room_count", "bed_count"]
-    original = salted_join(
+    original = balanced_join(
         live_residences(residences).select(*sizes), first_changes, ["residence_name"], "left"
     )
     states = stack(
@@ -122,8 +123,10 @@ def daily_live_capacity(
         .select("micromarket_id", "day", *measures(sign))
     )
     so_far = Window.partitionBy("city_name").orderBy("day")
-    running = totals_per_city(movements, micromarkets, cities, "day").withColumns(
-        {name: F.sum(name).over(so_far) for name in MEASURES} | {"until": F.lead("day").over(so_far)}
+    running = (
+        totals_per_city(movements, micromarkets, cities, "day")
+        .withColumns({name: F.sum(name).over(so_far) for name in MEASURES})
+        .withColumn("until", F.lead("day").over(so_far))
     )
     unchanged_days = F.filter(
         calendar, lambda d: (d >= F.col("day")) & (F.col("until").isNull() | (d < F.col("until")))

@@ -1,14 +1,14 @@
-"""Where rules meet the property master: which rule reaches which residence, and which point nowhere."""
+"""Where rules meet the property master: which reach a residence, and which point nowhere."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bedledger.functions.columns import first_match, sum_or_zero
 from bedledger.functions.labels import labels_text
+from bedledger.operators.joins import balanced_join, join_on
 from bedledger.operators.latest import latest_per_key
-from bedledger.operators.relational import exclude_values, join_null_safe, lookup, stack
+from bedledger.operators.relational import exclude_values, stack
 from bedledger.operators.sequence import with_sequence
-from bedledger.operators.skew import find_hot_keys, salted_join
 from bedledger.operators.spelling import nearest_spellings
 from bedledger.plans.properties import is_live, live_residences
 from bedledger.plans.rules import (
@@ -76,26 +76,26 @@ def governed_residences(
     mentions = typed_places(labelled, "updatedat", *content)
     governing = materialize(latest_per_key(mentions, PLACE, NEWEST_CURRENT))
 
-    def rules_for(level: str, key: str) -> DataFrame:
+    def with_rule(entries: DataFrame, level: str, key: str) -> DataFrame:
         rule = F.struct("location_type", *content).alias(f"{level.lower()}_rule")
         own = governing.where(F.col("location_type") == level)
-        return own.select(F.col("location_name").alias(key), rule)
-
-    cities = cities.join(rules_for(CITY, "city_name"), "city_name", "left")
-    districts = (
-        lookup(micromarkets.dropna(subset="uuid"), cities, "city_id", "uuid", ["city_name", "city_rule"])
-        .join(rules_for(MICROMARKET, "micromarket_name"), "micromarket_name", "left")
-        .select(
-            F.col("uuid").alias("micromarket_id"),
-            "micromarket_name",
-            "city_name",
-            F.coalesce("micromarket_rule", "city_rule").alias("inherited_rule"),
-        )
+        return balanced_join(entries, own.select(own.location_name.alias(key), rule), [key], "left")
+
+    live = live_residences(residences).select("residence_name", "micromarket_id", "bed_count")
+    districts = balanced_join(
+        with_rule(micromarkets, MICROMARKET, "micromarket_name"),
+        with_rule(cities, CITY, "city_name").withColumnRenamed("uuid", "city_id"),
+        ["city_id"],
+        "left",
+        sample_from=micromarkets,
+    ).select(
+        F.col("uuid").alias("micromarket_id"),
+        "micromarket_name",
+        "city_name",
+        F.coalesce("micromarket_rule", "city_rule").alias("inherited_rule"),
     )
-    rows = live = live_residences(residences).select("residence_name", "micromarket_id", "bed_count")
-    partners = {"residence_name": rules_for(RESIDENCE, "residence_name"), "micromarket_id": districts}
-    for key, partner in partners.items():
-        rows = salted_join(rows, partner, [key], "left", hot=find_hot_keys(live, [key]))
+    homes = with_rule(live, RESIDENCE, "residence_name")
+    rows = balanced_join(homes, districts, ["micromarket_id"], "left", sample_from=live)
     return rows.withColumn("rule", F.coalesce("residence_rule", "inherited_rule")).select(
         "residence_name", "micromarket_id", "micromarket_name", "city_name", "bed_count", "rule.*"
     )
@@ -147,24 +147,21 @@ def largest_uncovered(governed: DataFrame, per_city: int = 10) -> DataFrame:
         rows.where("uncovered")
         .withColumn("size_rank", F.row_number().over(by_size))
         .where(F.col("size_rank") <= per_city)
+        .select("city_name", "size_rank", *shown)
     )
-    return join_null_safe(largest.select("city_name", "size_rank", *shown), gaps, ["city_name"])
+    return join_on(largest, gaps, ["city_name"], nulls_match=True)
 
 
 def master_names(residences: DataFrame, micromarkets: DataFrame, cities: DataFrame) -> DataFrame:
     """Every name in the property master as a ``PLACE``, with whether it is ``live``."""
 
-    def names(df: DataFrame, level: str, name: str, live=None) -> DataFrame:
-        return df.select(
-            F.lit(level).alias("location_type"),
-            F.col(name).alias("location_name"),
-            (F.lit(True) if live is None else F.coalesce(live, F.lit(False))).alias("live"),
-        )
+    def names(df: DataFrame, level: str, name: str, live: Column) -> DataFrame:
+        return df.select(F.lit(level), name, live).toDF(*PLACE, "live")
 
     return stack(
-        names(cities, CITY, "city_name"),
-        names(micromarkets, MICROMARKET, "micromarket_name"),
-        names(residences, RESIDENCE, "residence_name", is_live()),
+        names(cities, CITY, "city_name", F.lit(True)),
+        names(micromarkets, MICROMARKET, "micromarket_name", F.lit(True)),
+        names(residences, RESIDENCE, "residence_name", is_live().eqNullSafe(True)),
     )
 
 

@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bedledger.functions.text import lacks_substring, lacks_suffix, title_case
+from bedledger.operators.joins import LookupStep, balanced_join, lookup_chain
 from bedledger.operators.latest import Recency, latest_per_key
-from bedledger.operators.relational import LookupStep, keep_all, lookup_chain, stack
+from bedledger.operators.relational import keep_all, stack
 from bedledger.schemas import RESIDENCES
 
 # A residence is retired by writing this word into its name, or at the end of its estate's name.
@@ -35,13 +36,18 @@ def gender_group() -> Column:
     return F.when(gender.isin(*GENDERS), gender).otherwise("OTHER")
 
 
-def with_geography(df: DataFrame, micromarkets: DataFrame, cities: DataFrame) -> DataFrame:
-    """Add ``micromarket_name`` and ``city_name`` to rows that have a ``micromarket_id``."""
+def with_geography(
+    df: DataFrame, micromarkets: DataFrame, cities: DataFrame, *, skewed: bool = True
+) -> DataFrame:
+    """Add ``micromarket_name`` and ``city_name`` to rows that have a ``micromarket_id``.
+
+    Rows that are already summed per micromarket are not ``skewed``.
+    """
     steps = [
         LookupStep(micromarkets, "micromarket_id", "uuid", ["micromarket_name", "city_id"]),
         LookupStep(cities, "city_id", "uuid", ["city_name"]),
     ]
-    return lookup_chain(df, steps).drop("city_id")
+    return lookup_chain(df, steps, skewed=skewed).drop("city_id")
 
 
 def live_property_report(
@@ -86,8 +92,8 @@ def report_diff(
 
     Rows of unchanged names would cancel out, so only the changed names are reported on.
     """
-    changed_names = valid_changes(changes).select("residence_name")
-    before = residences.join(changed_names, "residence_name", "left_semi")
+    changed_names = valid_changes(changes).select("residence_name").distinct()
+    before = balanced_join(residences, changed_names, ["residence_name"], "left_semi")
     after = upserted_residences(deciding_changes(changes))
     both = stack(before.withColumn("is_new", F.lit(False)), after.withColumn("is_new", F.lit(True)))
     rows = live_property_report(both, micromarkets, cities, "is_new")

@@ -1,11 +1,12 @@
 """Checks of the property master that explain surprises in the live-property report."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bedledger.functions.columns import first_match, sum_or_zero
 from bedledger.functions.text import fold_text, title_case
-from bedledger.operators.relational import lookup, stack
+from bedledger.operators.joins import lookup
+from bedledger.operators.relational import stack
 from bedledger.plans.properties import DROPPED_MARKER, is_live, live_residences
 from bedledger.schemas import RESIDENCES
 
@@ -79,7 +80,7 @@ def hierarchy_integrity(
         sum_or_zero(report_rows).alias("report_rows"),
     )
     per_city = (
-        stack(paths.where(F.col("links").isNotNull()), city_rows.withColumnRenamed("uuid", "city_id"))
+        stack(paths.dropna(subset="links"), city_rows.withColumnRenamed("uuid", "city_id"))
         .groupBy(F.col("city_id").alias("key_value"))
         .agg(
             F.sum("links").alias("referring_rows"),
@@ -91,7 +92,7 @@ def hierarchy_integrity(
 
 
 def _key_problems(keys: DataFrame, level: str) -> DataFrame:
-    defining: Column = F.col("defining_rows")
+    defining = F.col("defining_rows")
     problem = first_match(
         {
             f"repeated_{level}": defining > 1,

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bedledger.functions.columns import sum_or_zero
 from bedledger.operators.graph import chain_ends, connected_components
+from bedledger.operators.joins import balanced_join
 from bedledger.operators.latest import latest_per_key
-from bedledger.operators.relational import lookup
 from bedledger.operators.similarity import similar_pairs
-from bedledger.operators.skew import find_hot_keys, salted_join
 from bedledger.plans.rules import NEWEST_CURRENT, active_rules, places, published_rules
 from bedledger.scratch import materialize
 
@@ -22,20 +22,24 @@ def overlap_groups(rules: DataFrame, denylist: DataFrame) -> DataFrame:
     mentions = materialize(named.select("name", F.explode_outer("places").alias("place")))
     placed = mentions.dropna(subset="place")
     anchors = placed.groupBy("place").agg(F.min("name").alias("anchor"))
-    links = salted_join(placed, anchors, ["place"])
-    components = connected_components(links.select(F.col("name").alias("a"), F.col("anchor").alias("b")))
+    links = balanced_join(placed, anchors, ["place"])
+    components = connected_components(links.select("name", "anchor").toDF("a", "b"))
 
     # Counting each place at its first rule counts it once in its group.
-    anchored = anchors.groupBy("anchor").agg(F.count("*").alias("places"))
-    members = lookup(mentions.select("name").distinct(), anchored, "name", "anchor", ["places"])
-    members = lookup(members, components, "name", "node", ["component"])
-    members = materialize(members.withColumn("component", F.coalesce("component", "name")))
+    anchored = anchors.groupBy("anchor").count().toDF("name", "places")
+    members = materialize(
+        mentions.select("name")
+        .distinct()
+        .join(anchored, "name", "left")
+        .join(components.toDF("name", "component"), "name", "left")
+        .withColumn("component", F.coalesce("component", "name"))
+    )
     groups = members.groupBy("component").agg(
         F.min("name").alias("group_name"),
         F.count("*").alias("group_size"),
-        F.coalesce(F.sum("places"), F.lit(0)).alias("place_count"),
+        sum_or_zero("places").alias("place_count"),
     )
-    return salted_join(members.drop("places"), groups, ["component"]).drop("component")
+    return balanced_join(members.drop("places"), groups, ["component"]).drop("component")
 
 
 def similar_rules(rules: DataFrame, denylist: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -51,15 +55,16 @@ def successors(rules: DataFrame) -> DataFrame:
     active = active_rules(rules).select(*recency.columns())
     last_seen = latest_per_key(active.dropna(subset="name"), ["name"], recency)
     holders = latest_per_key(active, ["location"], recency)
-    taken_over = salted_join(
+    taken_over = balanced_join(
         last_seen.select("name", "location"),
         holders.select("location", F.col("name").alias("holder")),
         ["location"],
-        hot=find_hot_keys(active, ["location"]),
+        nulls_match=True,
+        sample_from=active,
     )
     names = materialize(taken_over.select("name", F.nullif("holder", "name").alias("successor")))
     ends = chain_ends(names.dropna(subset="successor").toDF("node", "next"))
-    return lookup(names, ends, "name", "node", ["end", "hops"]).select(
+    return names.join(ends.withColumnRenamed("node", "name"), "name", "left").select(
         "name",
         "successor",
         F.coalesce("end", "name").alias("final_name"),

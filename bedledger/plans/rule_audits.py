@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from bedledger.functions.columns import all_matches, first_match, sum_or_zero
 from bedledger.functions.documents import document_shape
-from bedledger.functions.labels import labels
+from bedledger.functions.labels import labels_of
 from bedledger.functions.text import fold_text, or_default
 from bedledger.operators.identity import ROW_ID, with_row_id
+from bedledger.operators.joins import balanced_join
 from bedledger.operators.latest import latest_per_key
 from bedledger.operators.relational import exclude_values, merge_denylists, stack
-from bedledger.operators.skew import find_hot_keys, salted_join
 from bedledger.plans.rules import (
     ACTIVE,
     BOOKING_LABELS,
@@ -45,7 +45,7 @@ def rule_fates(rules: DataFrame, denylist: DataFrame) -> DataFrame:
     def contest(rivals: DataFrame, winners: DataFrame, key: str) -> DataFrame:
         winner = winners.select(key, F.struct("id", "name", ROW_ID).alias("winner"))
         entrants = rivals.select(*dict.fromkeys([key, *shown, ROW_ID]))
-        return salted_join(entrants, winner, [key], hot=find_hot_keys(rivals, [key]))
+        return balanced_join(entrants, winner, [key], nulls_match=True)
 
     lost = F.col(ROW_ID) != F.col("winner")[ROW_ID]
 
@@ -88,7 +88,7 @@ def lost_locations(rules: DataFrame, denylist: DataFrame) -> DataFrame:
 
 
 def equivalent_location_documents(rules: DataFrame) -> DataFrame:
-    """Sets of places that are written as several texts, which therefore don't displace each other."""
+    """Sets of places that are written as several texts, which don't displace each other."""
     current = current_rules(rules).select("location", F.lit(True).alias("is_current"))
     documents = stack(_active_documents(rules), current)
     place_set = F.array_join(F.sort_array(places(documents)), ", ")
@@ -131,7 +131,8 @@ def denylist_impact(rules: DataFrame, denylist: DataFrame) -> DataFrame:
     removed = newest_per(holders, "name")
     permitted = exclude_values(active_rules(rules), "name", denylist)
     rivals = permitted.select("location", F.col("name").alias("rival")).dropna(subset="rival")
-    shadowed = salted_join(rivals, holders.select("location", "name"), ["location"])
+    won = holders.select("location", "name")
+    shadowed = balanced_join(rivals, won, ["location"], nulls_match=True)
 
     one = F.lit(1)
     evidence = stack(
@@ -207,7 +208,7 @@ def document_shapes(rules: DataFrame) -> DataFrame:
         "column_name",
         "rows",
         document_shape("document").alias("shape"),
-        F.size(labels("document")).alias("labels"),
+        F.size(labels_of(documents, "document")).alias("labels"),
         F.length("document").alias("length"),
     )
     return described.groupBy("column_name", "shape").agg(

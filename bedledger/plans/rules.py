@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from bedledger.functions.labels import first_label_of, has_label, labels_of, labels_text
 from bedledger.functions.text import delimited_tokens
 from bedledger.operators.identity import ROW_ID
+from bedledger.operators.joins import lookup
 from bedledger.operators.latest import Recency, latest_cascade, latest_per_key, with_recency_rank
-from bedledger.operators.relational import exclude_values, keep_equal, lookup, merge_denylists
+from bedledger.operators.relational import exclude_values, keep_equal, merge_denylists
 from bedledger.operators.reshape import LabelColumn, explode_delimited, with_label_columns
 from bedledger.schemas import RULES
 

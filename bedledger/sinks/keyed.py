@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bedledger.functions.columns import column
-from bedledger.operators.relational import join_null_safe, stack
+from bedledger.operators.joins import balanced_join
+from bedledger.operators.relational import stack
 from bedledger.sinks.snapshot import Snapshot
 
 
@@ -15,16 +16,23 @@ class KeyedSnapshot(Snapshot):
     when the table is read. So a batch writes in proportion to its own size, not the table's.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: str, max_patches: int = 16):
-        super().__init__(spark, path)
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        key: str,
+        max_patches: int = 16,
+        basis: str | None = None,
+    ):
+        super().__init__(spark, path, basis=basis)
         self.key, self.max_patches = key, max_patches
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those that equal a row of ``matching`` in its columns."""
+        """The current rows, or only those that agree with one of the distinct rows ``matching``."""
         commit = self._published()
         rows = self._scan(commit, commit.folders).where(~F.col("_marker"))
         if matching is not None:
-            rows = join_null_safe(rows, matching, matching.columns, "left_semi")
+            rows = balanced_join(rows, matching, matching.columns, "left_semi", nulls_match=True)
         if patches := commit.folders[1:]:
             markers = (
                 self._scan(commit, patches)
@@ -43,12 +51,12 @@ class KeyedSnapshot(Snapshot):
         return super().append(_in_layer(df, len(self.last_commit().folders)), position)
 
     def replace_keys(self, keys: DataFrame, rows: DataFrame, position: int | None = None) -> None:
-        """Remove all rows of the given ``keys``, of which null is one, and add ``rows``."""
+        """Remove all rows of the distinct ``keys``, of which null may be one, and add ``rows``."""
         base = self._published()
-        keys, layer = keys.select(column(self.key)).distinct(), len(base.folders)
+        layer = len(base.folders)
         if layer > self.max_patches:
-            untouched = join_null_safe(self.read(), keys, [self.key], "left_anti")
-            self.replace(untouched.unionByName(rows), base.position if position is None else position)
+            others = balanced_join(self.read(), keys, [self.key], "left_anti", nulls_match=True)
+            self.replace(others.unionByName(rows), base.position if position is None else position)
         else:
             patch = stack(_in_layer(rows, layer), _in_layer(keys, layer, marker=True))
             self._publish(base, patch, base.folders, position)

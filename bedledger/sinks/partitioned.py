@@ -15,13 +15,14 @@ class PartitionedSnapshot(Snapshot):
     """Laid out as ``<target>/partition=<name>/write=<id>/``.
 
     ``by`` should have few values, such as cities or months. It stays in the data files, so its
-    values read back unchanged whatever a file system allows in folder names.
+    values read back unchanged whatever a file system allows in folder names. Each task writes one
+    file for every value that it holds.
     """
 
     data_folders = f"{PARTITION}=*/write=*"
 
-    def __init__(self, spark: SparkSession, path: str, by: str):
-        super().__init__(spark, path)
+    def __init__(self, spark: SparkSession, path: str, by: str, basis: str | None = None):
+        super().__init__(spark, path, basis=basis)
         self.by = by
 
     def partition_name(self) -> Column:
@@ -59,10 +60,8 @@ class PartitionedSnapshot(Snapshot):
 
     def _write(self, df: DataFrame, write_id: str) -> tuple[list[str], int]:
         written = Observation()
-        # Rebalancing gathers a small partition in one file and splits a large one over many tasks.
         (
             df.withColumn(PARTITION, self.partition_name())
-            .hint("rebalance", PARTITION)
             .observe(written, F.count("*").alias("rows"), F.collect_set(PARTITION).alias("names"))
             .withColumn("write", F.lit(write_id))
             .write.partitionBy(PARTITION, "write")

@@ -33,6 +33,7 @@ class Commit:
     folders: Sequence[str] = ()
     rows_written: int = 0
     position: int | None = None
+    basis: str | None = None
 
 
 class Snapshot:
@@ -40,26 +41,37 @@ class Snapshot:
 
     A write may record a ``position``: a rising number, such as a batch id, that says how much of
     its input the table reflects. Rows and position are committed together, so ``has_applied``
-    tells a restarted job exactly which batches to skip.
+    tells a restarted job exactly which batches to skip. Every write also records the ``basis``, a
+    checksum of the inputs that are not expected to change, so ``is_current`` notices when they do.
     """
 
     data_folders = "write=*"
 
-    def __init__(self, spark: SparkSession, path: str, rows_per_file: int = 0):
-        self.spark, self.rows_per_file = spark, rows_per_file
+    def __init__(
+        self, spark: SparkSession, path: str, rows_per_file: int = 0, basis: str | None = None
+    ):
+        self.spark, self.rows_per_file, self.basis = spark, rows_per_file, basis
         self._files = Files(spark, path)
+        self._known = Commit()
         self.path = self._files.root
 
     def last_commit(self) -> Commit:
         """The current commit. Its number is 0 if nothing has been published."""
-        text = self._files.read_last("_commits/*.json")
-        return Commit(**json.loads(text)) if text else Commit()
+        if self._known.number == 0 or self._files.exists(_commit_file(self._known.number + 1)):
+            self._known = Commit(**json.loads(self._files.read_last("_commits/*.json") or "{}"))
+        return self._known
 
     def exists(self) -> bool:
         return self.last_commit().number > 0
 
+    def is_current(self) -> bool:
+        return self.exists() and self.last_commit().basis == self.basis
+
+    def position(self) -> int | None:
+        return self.last_commit().position
+
     def has_applied(self, position: int | None) -> bool:
-        reached = self.last_commit().position
+        reached = self.position()
         return position is not None and reached is not None and position <= reached
 
     def read(self) -> DataFrame:
@@ -69,7 +81,7 @@ class Snapshot:
 
     def replace(self, df: DataFrame, position: int | None = None) -> int:
         """Make ``df`` the whole table, and return its number of rows."""
-        return self._publish(self.last_commit(), df, [], position)
+        return self._publish(Commit(self.last_commit().number), df, [], position)
 
     def append(self, df: DataFrame, position: int | None = None) -> int:
         """Add the rows of ``df`` unless ``position`` is applied already. Returns how many."""
@@ -78,11 +90,18 @@ class Snapshot:
         base = self.last_commit()
         return self._publish(base, df, base.folders, position)
 
+    def compact(self) -> None:
+        """Rewrite the table in one piece, which is due after many small appends."""
+        self.replace(self.read(), self.position())
+
+    def folders(self) -> list[str]:
+        """The folders that make up the table now."""
+        return [f"{self.path}/{folder}" for folder in self.last_commit().folders]
+
     def unused_folders(self) -> list[str]:
         """Folders of replaced and failed writes, for a retention job to clear between writes."""
-        used = set(self.last_commit().folders)
-        found = self._files.matching(self.data_folders)
-        return [f"{self.path}/{folder}" for folder in found if folder not in used]
+        found = {f"{self.path}/{folder}" for folder in self._files.matching(self.data_folders)}
+        return sorted(found - set(self.folders()))
 
     def _published(self) -> Commit:
         commit = self.last_commit()
@@ -98,10 +117,10 @@ class Snapshot:
             raise ValueError(f"the new rows don't have the columns of {self.path}")
         number = base.number + 1
         folders, rows = self._write(df, f"{number}-{uuid.uuid4().hex[:12]}")
-        if position is None and kept:
-            position = base.position
-        commit = Commit(number, df.schema.jsonValue(), [*kept, *folders], rows, position)
-        self._files.create(f"_commits/{number:010}.json", json.dumps(asdict(commit)))
+        reached = base.position if position is None else position
+        commit = Commit(number, df.schema.jsonValue(), [*kept, *folders], rows, reached, self.basis)
+        self._files.create(_commit_file(number), json.dumps(asdict(commit)))
+        self._known = commit
         return rows
 
     def _write(self, df: DataFrame, write_id: str) -> tuple[list[str], int]:
@@ -131,3 +150,7 @@ def write_snapshot(df: DataFrame, root: str, name: str) -> int:
 
 def read_snapshot(spark: SparkSession, root: str, name: str) -> DataFrame:
     return Snapshot(spark, f"{root}/{name}").read()
+
+
+def _commit_file(number: int) -> str:
+    return f"_commits/{number:010}.json"

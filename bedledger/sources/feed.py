@@ -1,20 +1,19 @@
 """Turning raw JSON lines of saved rules into typed rule versions."""
 
-import operator
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bedledger.functions.columns import first_match
-from bedledger.functions.documents import parse_document
+from bedledger.functions.documents import allow_repeated_members, parse_document
 from bedledger.schemas import RULES
 
 # The one accepted spelling of a time: 2025-01-08T09:30:00, with up to six decimals.
 TIME_FORMAT = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d{1,6})?\z"
 
 _MEMBERS = T.StructType([T.StructField(name, T.VariantType()) for name in RULES.names])
+_NUMBERS = [item.name for item in RULES if item.dataType == T.DoubleType()]
+_STRINGS = [name for name in RULES.names if name not in _NUMBERS]
 
 
 def parse_rule_feed(lines: DataFrame) -> DataFrame:
@@ -22,29 +21,25 @@ def parse_rule_feed(lines: DataFrame) -> DataFrame:
 
     The reason is the first that applies: 'malformed' (not one JSON object), 'wrong_type' (a
     percentage that is no number, or another member that is no string), 'no_id' or 'bad_time'.
-    It is null for accepted lines; rejected ones have null rule columns instead. Missing members
-    count as null and unknown ones are ignored. Works on batches and streams, and never fails.
+    Accepted lines come back with neither reason nor payload, rejected ones without rule columns.
+    Missing members count as null and unknown ones are ignored. Works on batches and streams, and
+    never fails.
     """
-    members = F.col("_members")
-    time_text = members["updatedat"].try_cast("string")
-    values = {item.name: members[item.name].try_cast(item.dataType) for item in RULES}
-    values["updatedat"] = F.when(time_text.rlike(TIME_FORMAT), time_text.try_cast("timestamp_ntz"))
-    mistyped = [_is_mistyped(members[item.name], item.dataType) for item in RULES]
-    reason = first_match(
-        {
-            "malformed": members.isNull(),
-            "wrong_type": reduce(operator.or_, mistyped),
-            "no_id": F.coalesce(values["id"], F.lit("")) == "",
-            "bad_time": time_text.isNotNull() & values["updatedat"].isNull(),
-        }
-    )
+    allow_repeated_members(lines.sparkSession)
+
+    def judged(members: Column) -> Column:
+        return F.struct(members.alias("_members"), _reject_reason(members).alias("reject_reason"))
+
     # A generator keeps later filters from being pushed down into another parse of the payload.
-    parsed = F.explode(F.array(parse_document("payload").try_cast(_MEMBERS))).alias("_members")
-    accepted = F.col("reject_reason").isNull()
+    parsed = F.inline(F.transform(F.array(parse_document("payload").try_cast(_MEMBERS)), judged))
+    values = [
+        f"if(reject_reason IS NULL, try_cast(_members.{name} AS {kind}), NULL) AS {name}"
+        for name, kind in ((item.name, item.dataType.simpleString()) for item in RULES)
+    ]
     return (
         lines.select("*", parsed)
-        .withColumn("reject_reason", reason)
-        .withColumns({name: F.when(accepted, value) for name, value in values.items()})
+        .selectExpr("*", *values)
+        .withColumn("payload", F.when(F.col("reject_reason").isNotNull(), F.col("payload")))
         .drop("_members")
     )
 
@@ -60,8 +55,20 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
     return rejected.select("line_id", "received_at", "payload", "reject_reason")
 
 
-def _is_mistyped(value: Column, wanted: T.DataType) -> Column:
-    found = F.schema_of_variant(value)
-    if wanted == T.DoubleType():
-        return ~found.rlike("^(?:VOID|BIGINT|DECIMAL|DOUBLE)")
-    return ~found.isin("VOID", "STRING")
+def _reject_reason(members: Column) -> Column:
+    def any_mistyped(names: list[str], types: str) -> Column:
+        values = F.array(*[members[name] for name in names])
+        return F.exists(values, lambda value: ~F.schema_of_variant(value).rlike(f"^(VOID|{types})"))
+
+    time = members["updatedat"].try_cast("string")
+    return first_match(
+        {
+            "malformed": members.isNull(),
+            "wrong_type": (
+                any_mistyped(_STRINGS, "STRING") | any_mistyped(_NUMBERS, "BIGINT|DECIMAL|DOUBLE")
+            ),
+            "no_id": F.coalesce(members["id"].try_cast("string"), F.lit("")) == "",
+            "bad_time": F.when(time.rlike(TIME_FORMAT), time.try_cast("timestamp_ntz")).isNull()
+            & time.isNotNull(),
+        }
+    )

@@ -1,15 +1,17 @@
 """Reading the source tables, wherever they are kept, with their declared schemas."""
 
 import os
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bedledger.files import Files
+from bedledger.functions.columns import constant
 from bedledger.operators.identity import ROW_ID, with_row_id
-from bedledger.schemas import TABLES
+from bedledger.schemas import DENYLIST, TABLES
+from bedledger.session import estimated_bytes
 from bedledger.sources.warehouse import Warehouse
 
 # The inputs of the allocation report and of the live-property report.
@@ -45,31 +47,46 @@ class Catalog:
         return spark.table(f"{self.database}.{self.tables.get(name, name)}")
 
 
-Source = str | os.PathLike | Folder | Catalog | Warehouse
+@dataclass(frozen=True)
+class WithDenylist:
+    """The tables of ``source``, with a denylist that is given as ``names`` per level instead."""
+
+    source: "Source"
+    names: Mapping[str, Sequence[str]]
+
+    def load(self, spark: SparkSession, name: str) -> DataFrame:
+        entries = {(level, denied) for level, names in self.names.items() for denied in names}
+        rows = [dict(zip(DENYLIST.names, entry, strict=True)) for entry in sorted(entries)]
+        listed = constant(rows, f"array<{DENYLIST.simpleString()}>")
+        return spark.range(1, numPartitions=1).select(F.inline(listed))
+
+
+Source = str | os.PathLike | Folder | Catalog | Warehouse | WithDenylist
 
 
 class SourceError(ValueError):
-    """A source table lacks a column that the jobs need."""
+    """A source table is missing, or lacks a column that the jobs need."""
 
 
-def as_source(source: Source) -> Folder | Catalog | Warehouse:
-    """A plain path stands for a ``Folder``."""
+def home_of(source: Source, name: str) -> Folder | Catalog | Warehouse | WithDenylist:
+    """The part of a source that holds the table ``name``. A plain path stands for a ``Folder``."""
+    if isinstance(source, WithDenylist) and name != "denylist":
+        return home_of(source.source, name)
     return Folder(os.fspath(source)) if isinstance(source, (str, os.PathLike)) else source
 
 
 def read_table(spark: SparkSession, source: Source, name: str, row_ids: bool = False) -> DataFrame:
     """Scan a table with its declared schema. ``row_ids`` adds a stable ``ROW_ID`` column."""
-    source, schema = as_source(source), TABLES[name]
-    if not isinstance(source, Folder):
+    home, schema = home_of(source, name), TABLES[name]
+    if not isinstance(home, Folder):
         typed = [F.col(item.name).cast(item.dataType).alias(item.name) for item in schema]
-        rows = source.load(spark, name).select(*typed)
+        rows = home.load(spark, name).select(*typed)
         return with_row_id(rows) if row_ids else rows
 
-    rows = spark.read.schema(schema).parquet(source.path_of(name))
-    if not row_ids:
-        return rows
-    address = F.struct("_metadata.row_index", F.xxhash64("_metadata.file_path").alias("file"))
-    return rows.withColumn(ROW_ID, address)
+    rows = spark.read.schema(schema).parquet(home.path_of(name))
+    address = f"struct(_metadata.row_index, xxhash64(_metadata.file_path) AS file) AS {ROW_ID}"
+    # Selecting by name leaves out the columns that partition folders would add.
+    return rows.selectExpr(*schema.names, *([address] if row_ids else []))
 
 
 def read_tables(spark: SparkSession, source: Source, *names: str) -> list[DataFrame]:
@@ -83,12 +100,10 @@ def read_spread(spark: SparkSession, source: Source, name: str) -> DataFrame:
     them first. A large table has enough splits already and is not shuffled.
     """
     rows, cores = read_table(spark, source, name), spark.sparkContext.defaultParallelism
-    files = rows.inputFiles()
-    if len(files) >= cores:
-        return rows
     least, most = SPREAD_BYTES_PER_CORE
-    size = sum(Files(spark, file).size() for file in files)
-    return rows.repartition(cores) if least * cores <= size <= most * cores else rows
+    if least * cores <= estimated_bytes(rows) <= most * cores and len(rows.inputFiles()) < cores:
+        return rows.repartition(cores)
+    return rows
 
 
 def require_tables(spark: SparkSession, source: Source, *names: str) -> None:
@@ -97,9 +112,11 @@ def require_tables(spark: SparkSession, source: Source, *names: str) -> None:
     Parquet reads a missing column as nulls, so jobs that publish check before they write.
     """
     for name in names:
-        present = {found.lower() for found in as_source(source).load(spark, name).columns}
-        missing = [wanted for wanted in TABLES[name].names if wanted not in present]
-        if missing:
+        try:
+            present = {found.lower() for found in home_of(source, name).load(spark, name).columns}
+        except AnalysisException as error:
+            raise SourceError(f"table {name} can't be read: {error}") from error
+        if missing := [wanted for wanted in TABLES[name].names if wanted not in present]:
             raise SourceError(f"table {name} lacks the columns {', '.join(missing)}")
 
 

@@ -1,22 +1,19 @@
-"""What the streaming jobs share: running, resuming, and removing redelivered rows."""
+"""What the streaming jobs share: running and resuming."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from bedledger.operators.identity import unseen_rows
-from bedledger.scratch import Scratch
-from bedledger.sinks.snapshot import Snapshot
-
 
 class StreamJob(ABC):
     """A stream whose checkpoint and tables live together under ``root``.
 
     After a stop Spark delivers the unfinished batch again under the same number. Every table
     commits that number with its rows, so nothing is lost or doubled.
+
+    A repeat or a late row may come any time later, so no watermark applies. What must be
+    remembered per row is therefore kept in tables, not in executor state where it would pile up.
     """
 
     output_mode = "append"
@@ -24,6 +21,9 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root
 
+    def set_up(self) -> None:
+        """Bring the tables in line with the static inputs. Runs at every start."""
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The part of the job that is a streaming plan."""
         return stream
@@ -38,6 +38,7 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
         """Run in the background, for example with ``processingTime="1 minute"``."""
+        self.set_up()
         writer = self.prepare(stream).writeStream.outputMode(self.output_mode)
         if trigger:
             writer = writer.trigger(**trigger)
@@ -47,29 +48,3 @@ class StreamJob(ABC):
         """Process everything that has arrived, stop, and return the result."""
         self.start(stream, availableNow=True).awaitTermination()
         return self.result()
-
-
-class SeenKeys:
-    """The keys that a stream has let through.
-
-    A repeat may come any time later, so no watermark applies. The keys are therefore kept in a
-    table instead of in executor state, where they would pile up without end.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, key: str, clustered_by: str):
-        self._table = Snapshot(spark, path)
-        self._key, self._clustered_by = key, clustered_by
-
-    @contextmanager
-    def first_deliveries(self, batch: DataFrame, number: int) -> Iterator[DataFrame]:
-        """Yield the distinct rows with a new key, and remember the keys if the block succeeds.
-
-        Rows with the same key must be copies.
-        """
-        with Scratch(self._table.spark) as scratch:
-            rows = scratch.table(batch.distinct())
-            if self._table.exists():
-                unseen = unseen_rows(rows, self._table.read(), self._key, self._clustered_by)
-                rows = scratch.table(unseen)
-            yield rows
-            self._table.append(rows.select(*sorted({self._key, self._clustered_by})), number)

@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bedledger.functions.times import hour_start, minutes
+from bedledger.incremental.feed import FeedStore
 from bedledger.operators.identity import row_digest, unseen_rows
+from bedledger.operators.relational import stack
 from bedledger.schemas import RULES
 from bedledger.scratch import Scratch
 from bedledger.sinks.snapshot import Snapshot
@@ -20,23 +22,22 @@ class FeedIngestStream(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self.versions = Snapshot(spark, f"{root}/versions")
-        self.quarantine = Snapshot(spark, f"{root}/quarantine")
+        self.lines = FeedStore(spark, f"{root}/lines")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return parse_rule_feed(stream)
+        return parse_rule_feed(stream).withColumn("digest", row_digest(RULES))
 
     def store(self, batch: DataFrame, number: int) -> None:
         with Scratch(self.spark) as scratch:
             parsed = scratch.table(batch)
-            versions = accepted_lines(parsed).withColumn("digest", row_digest(RULES))
-            if self.versions.exists():
-                versions = unseen_rows(versions, self.versions.read(), "digest", "updatedat")
-            self.versions.append(versions.distinct(), number)
-            self.quarantine.append(rejected_lines(parsed), number)
+            versions = accepted_lines(parsed, "digest").distinct()
+            if self.lines.table.exists():
+                stored = self.lines.accepted("digest")
+                versions = unseen_rows(scratch.table(versions), stored, ["digest"], "updatedat")
+            self.lines.append(stack(versions, rejected_lines(parsed)), number)
 
     def result(self) -> DataFrame:
-        return self.versions.read().drop("digest")
+        return self.lines.accepted()
 
 
 class FeedHealthStream(StreamJob):

@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bedledger.incremental.residences import CityTotals, ResidenceMaster
+from bedledger.operators.identity import unseen_rows
 from bedledger.plans.properties import UPSERT, live_property_report, live_residences
+from bedledger.scratch import Scratch
 from bedledger.sinks.snapshot import Snapshot
-from bedledger.streaming.base import SeenKeys, StreamJob
+from bedledger.streaming.base import StreamJob
 
 
 class PropertyUpdateStream(StreamJob):
@@ -15,14 +17,17 @@ class PropertyUpdateStream(StreamJob):
     def __init__(self, spark: SparkSession, root: str, micromarkets: DataFrame, cities: DataFrame):
         super().__init__(spark, root)
         self._geography = (micromarkets, cities)
-        self._seen = SeenKeys(spark, f"{root}/seen", "change_id", clustered_by="change_id")
         self.updates = Snapshot(spark, f"{root}/updates")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return live_residences(stream.where(F.col("op") == UPSERT))
 
     def store(self, batch: DataFrame, number: int) -> None:
-        with self._seen.first_deliveries(batch, number) as changes:
+        with Scratch(self.spark) as scratch:
+            changes = scratch.table(batch.distinct())
+            if self.updates.exists():
+                # Every change gives at least one row, so the output shows which ones have come.
+                changes = unseen_rows(changes, self.updates.read(), ["change_id"], "change_id")
             rows = live_property_report(changes, *self._geography, "change_id", "changed_at")
             self.updates.append(rows, number)
 
@@ -42,9 +47,12 @@ class CityCapacityStream(StreamJob):
         cities: DataFrame,
     ):
         super().__init__(spark, root)
+        self._residences = residences
         self.totals = CityTotals(f"{root}/totals", micromarkets, cities)
         self.master = ResidenceMaster(spark, f"{root}/master", views=[self.totals])
-        self.master.start_from(residences)
+
+    def set_up(self) -> None:
+        self.master.start_from(self._residences)
 
     def store(self, batch: DataFrame, number: int) -> None:
         self.master.merge(batch, number)

@@ -1,14 +1,20 @@
 """Streams of rule versions."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from bedledger.incremental.allocation import IncrementalAllocation
-from bedledger.operators.identity import row_digest
+from bedledger.operators.identity import row_hash, unseen_rows
 from bedledger.operators.relational import stack
 from bedledger.plans.sessions import edit_bursts, merge_sessions
 from bedledger.schemas import RULES
+from bedledger.scratch import Scratch
 from bedledger.sinks.keyed import KeyedSnapshot
-from bedledger.streaming.base import SeenKeys, StreamJob
+from bedledger.sinks.snapshot import Snapshot
+from bedledger.streaming.base import StreamJob
+
+# What tells saves apart. The hash only has to separate the saves of one name at one instant.
+SAVE = ("content", "name", "updatedat")
 
 
 class AllocationStream(StreamJob):
@@ -18,6 +24,9 @@ class AllocationStream(StreamJob):
         super().__init__(spark, root)
         self.allocation = IncrementalAllocation(spark, root, denylist)
 
+    def set_up(self) -> None:
+        self.allocation.repair()
+
     def store(self, batch: DataFrame, number: int) -> None:
         self.allocation.merge(batch, number)
 
@@ -26,26 +35,38 @@ class AllocationStream(StreamJob):
 
 
 class EditSessionStream(StreamJob):
-    """Groups the saves of each rule name into sessions. A late save can join two stored ones."""
+    """Groups the saves of each rule name into sessions. A late save can join two stored ones.
+
+    ``session_window`` would either drop saves behind its watermark or emit every session after
+    every batch. This rewrites only the sessions of the names in the batch.
+    """
 
     def __init__(self, spark: SparkSession, root: str, gap_minutes: int = 30):
         super().__init__(spark, root)
         self._gap = gap_minutes
-        self._seen = SeenKeys(spark, f"{root}/seen", "digest", clustered_by="updatedat")
+        self.counted = Snapshot(spark, f"{root}/counted")
         self.sessions = KeyedSnapshot(spark, f"{root}/sessions", "name")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        saves = stream.dropna(subset=["name", "updatedat"])
-        return saves.select("name", "updatedat", "entitytypeenum", row_digest(RULES).alias("digest"))
+        saves = stream.where(F.col("name").isNotNull() & F.col("updatedat").isNotNull())
+        return saves.withColumn("content", row_hash(RULES.names)).select(*SAVE, "entitytypeenum")
 
     def store(self, batch: DataFrame, number: int) -> None:
-        with self._seen.first_deliveries(batch, number) as saves:
-            bursts, names = edit_bursts(saves, self._gap), saves.select("name")
-            if not self.sessions.exists():
-                self.sessions.replace(merge_sessions(bursts, self._gap), number)
-            elif not self.sessions.has_applied(number):
-                spans = stack(bursts, self.sessions.read(matching=names))
-                self.sessions.replace_keys(names, merge_sessions(spans, self._gap), number)
+        with Scratch(self.spark) as scratch:
+            saves = scratch.table(batch.distinct())
+            if self.counted.exists():
+                saves = scratch.table(unseen_rows(saves, self.counted.read(), SAVE, "updatedat"))
+            if not self.sessions.has_applied(number):
+                self._extend_sessions(saves, number)
+            self.counted.append(saves.select(*SAVE), number)
 
     def result(self) -> DataFrame:
         return self.sessions.read()
+
+    def _extend_sessions(self, saves: DataFrame, number: int) -> None:
+        bursts, names = edit_bursts(saves, self._gap), saves.select("name").distinct()
+        if self.sessions.exists():
+            spans = stack(bursts, self.sessions.read(matching=names))
+            self.sessions.replace_keys(names, merge_sessions(spans, self._gap), number)
+        else:
+            self.sessions.replace(merge_sessions(bursts, self._gap), number)

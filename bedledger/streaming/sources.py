@@ -7,18 +7,19 @@ from pyspark.sql import DataFrame, SparkSession
 from bedledger.files import Files
 from bedledger.schemas import TABLES
 from bedledger.sinks.snapshot import Snapshot
-from bedledger.sources.tables import Folder, Source, as_source, read_checked
+from bedledger.sources.tables import Folder, Source, home_of, read_checked
 
 # A backlog is worked off in batches of at most this many files.
 MAX_FILES_PER_BATCH = 10_000
-MAX_ROWS_PER_FILE = 100_000
+# A replayed batch gets one file per core, unless the files would be smaller than this.
+MIN_ROWS_PER_FILE = 8_000
 
 
 def read_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int) -> DataFrame:
     """The Parquet files that arrive in ``folder``, with the schema of the table ``name``."""
     reader = spark.readStream.schema(TABLES[name]).option("maxFilesPerTrigger", files_per_batch)
     # By default a file that is a week older than the newest one would be ignored.
-    return reader.option("maxFileAge", "36500d").parquet(folder)
+    return reader.option("maxFileAge", "36500d").parquet(folder).select(*TABLES[name].names)
 
 
 def table_stream(
@@ -29,15 +30,21 @@ def table_stream(
     A folder of files is followed where it lies, so later runs pick up the files added since. Any
     other table, such as a single file, is cut into files under ``landing`` once, and replayed.
     """
-    source = as_source(source)
-    (table,) = read_checked(spark, source, name)
-    if isinstance(source, Folder) and Files(spark, source.path_of(name)).is_folder():
-        folder = source.path_of(name)
+    home = home_of(source, name)
+    (table,) = read_checked(spark, home, name)
+    if isinstance(home, Folder) and Files(spark, home.path_of(name)).is_folder():
+        folder = home.path_of(name)
     else:
-        rows_per_file = min(math.ceil(table.count() / batches), MAX_ROWS_PER_FILE)
-        copy = Snapshot(spark, landing, rows_per_file)
-        if not copy.exists():
-            copy.replace(table)
-        table, folder = copy.read(), f"{copy.path}/{copy.last_commit().folders[0]}"
+        copy = _replay_copy(table, landing, batches)
+        table, (folder,) = copy.read(), copy.folders()
     files_per_batch = math.ceil(len(table.inputFiles()) / batches)
     return read_stream(spark, folder, name, min(max(files_per_batch, 1), MAX_FILES_PER_BATCH))
+
+
+def _replay_copy(table: DataFrame, landing: str, batches: int) -> Snapshot:
+    spark = table.sparkSession
+    if not Snapshot(spark, landing).exists():
+        batch_rows = table.count() / batches
+        files = min(spark.sparkContext.defaultParallelism, batch_rows // MIN_ROWS_PER_FILE) or 1
+        Snapshot(spark, landing, rows_per_file=math.ceil(batch_rows / files)).replace(table)
+    return Snapshot(spark, landing)

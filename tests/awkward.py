@@ -15,6 +15,7 @@ CITY_NAMES = ["Arden", "Arden ", "Brill/West", "Côte", "", None, "__HIVE_DEFAUL
 DISTRICTS = ["Old Town", "Riverside", "Hill, Upper", "Docks", "Arden", None]
 HOMES = ["Ash", "ash ", "Birch Dropped Wing", "Elm\nHouse", 'Fir "A", B\\', "Gum dropped", "", None]
 HOMES += [f"House {number}" for number in range(12)]
+ESTATES = ["Core"] * 9 + ["A Dropped", "Dropped ", "DROPPED", None]
 MISSPELT = ["Ardn", "ARDEN", "Riversde", "Hose 3", "Cote", "Nowhere", " Docks\x1f", " ", ","]
 PLACES = [name for name in (*CITY_NAMES, *DISTRICTS, *HOMES, *MISSPELT) if name is not None]
 CATEGORIES = ["co-living", "CO-LIVING", "PREMIUM_PLUS", "2BHK flat", "men's éco", " a ", "", None]
@@ -120,7 +121,7 @@ def _line(draw: random.Random, number: int, rules: list[dict]) -> dict:
 def _residence(draw: random.Random) -> dict:
     return {
         "residence_name": _skewed(draw, HOMES),
-        "core_residence_name": draw.choice(["Core"] * 9 + ["A Dropped", "Dropped ", "DROPPED", None]),
+        "core_residence_name": draw.choice(ESTATES),
         "residence_category": draw.choice(CATEGORIES),
         "estate_gender": draw.choice(["MALE", "FEMALE", "MIXED", " male ", "any", None]),
         "room_count": draw.choice([None, -1, 0, 5, 10, 10, 40]),
