@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from bedledger.operators.joins import balanced_join
 from bedledger.operators.relational import stack
 from bedledger.scratch import Scratch
+from bedledger.session import is_broadcastable
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -26,11 +27,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         merges.append(scratch.table(_least_neighbours(edges, seed=len(merges))))
         contracted = _relabel(edges, merges[-1], "a", "b")
         edges, size = scratch.measured_table(_simple(contracted), F.count("*"))
-
-    labels = merges.pop() if merges else edges.toDF("node", "component")
-    for merge in reversed(merges):
-        labels = _relabel(merge, labels, "component")
-    return labels
+    return _composed(*merges) if merges else edges.toDF("node", "component")
 
 
 def chain_ends(links: DataFrame) -> DataFrame:
@@ -78,6 +75,15 @@ def _least_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     )
 
 
+def _composed(first: DataFrame, *later: DataFrame) -> DataFrame:
+    """Follow a series of ever smaller merges, without shuffling the largest for each."""
+    if not all(map(is_broadcastable, later)):
+        later = [_composed(*later)]
+    for merge in later:
+        first = _relabel(first, merge, "component")
+    return first
+
+
 def _relabel(df: DataFrame, labels: DataFrame, *names: str) -> DataFrame:
     """Replace the nodes in the named columns with their labels, where they have one."""
     result = df

@@ -39,7 +39,7 @@ def nearest_spellings(
 
     def folded(texts: DataFrame, name: str) -> DataFrame:
         # Every text becomes many rows, so they are spread over all tasks however few they are.
-        spread = texts.repartition(tasks, group, text)
+        spread = texts.repartition(tasks, text)
         return spread.select(group, F.col(text).alias(name), F.lower(text).alias("folded"))
 
     probes = folded(sought, "probe")

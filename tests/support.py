@@ -13,6 +13,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from bedledger.jobs.catalog import sql_definition
 from bedledger.plans.rules import PERCENTAGES
@@ -67,29 +68,33 @@ def feed_line(line_id: int, received: float, payload: dict | str | None) -> dict
     return {"line_id": line_id, "received_at": day(received), "payload": payload}
 
 
-def arrow_table(name: str, rows: Iterable[dict | tuple]) -> pa.Table:
-    schema = to_arrow_schema(TABLES[name])
+def arrow_table(schema: StructType, rows: Iterable[dict | tuple]) -> pa.Table:
     records = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
-    return pa.Table.from_pylist(records, schema)
+    return pa.Table.from_pylist(records, to_arrow_schema(schema))
+
+
+def frame(spark: SparkSession, columns: str, rows: Iterable[tuple]) -> DataFrame:
+    return spark.createDataFrame(arrow_table(StructType.fromDDL(columns), rows))
 
 
 def table(spark: SparkSession, name: str, rows: Iterable[dict | tuple] = ()) -> DataFrame:
     """A DataFrame with the schema of the source table ``name``."""
-    return spark.createDataFrame(arrow_table(name, rows), TABLES[name])
+    return spark.createDataFrame(arrow_table(TABLES[name], rows), TABLES[name])
 
 
 def write_tables(folder: Path, **tables: Iterable[dict | tuple]) -> str:
     """Write one Parquet file per source table. Tables that aren't given are empty."""
     folder.mkdir(parents=True, exist_ok=True)
-    for name in TABLES:
-        pq.write_table(arrow_table(name, tables.get(name, ())), folder / f"{name}.parquet")
+    for name, schema in TABLES.items():
+        pq.write_table(arrow_table(schema, tables.get(name, ())), folder / f"{name}.parquet")
     return str(folder)
 
 
 def deliver(folder: Path, name: str, rows: Iterable[dict | tuple]) -> None:
     """Add a file to a table that is a folder of files."""
-    (folder / f"{name}.parquet").mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(name, rows), folder / f"{name}.parquet/{uuid.uuid4().hex}.parquet")
+    files = folder / f"{name}.parquet"
+    files.mkdir(parents=True, exist_ok=True)
+    pq.write_table(arrow_table(TABLES[name], rows), files / f"{uuid.uuid4().hex}.parquet")
 
 
 def run_sql(folder: str | Path, sql: str) -> pa.Table:
@@ -108,7 +113,7 @@ def defined_rows(folder: str | Path, name: str) -> pa.Table:
 
 def evaluate(spark: SparkSession, expression: Column, values: Iterable, kind="string") -> list:
     """The results of an expression over the column ``value``, in the order of ``values``."""
-    rows = spark.createDataFrame([(value,) for value in values], f"value {kind}")
+    rows = frame(spark, f"value {kind}", zip(values))
     return [result for (result,) in rows.select(expression).collect()]
 
 
