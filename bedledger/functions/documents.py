@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 from bedledger.functions.columns import ColumnOrName, apply_sql, column
 
+# Spark's parser rejects text that is nested deeper than this.
+MAX_DEPTH = 1000
+
 # How any JSON value begins and ends. Cut-off and plain text mostly fail this, which is far
 # cheaper than letting the parser raise an exception for them.
 _OUTLINE = r'(?s)\A\s*+(?:\[.*\]|\{.*\}|".*"|[-\d]\S*+|true|false|null)\s*+\z'

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bedledger.functions.columns import ColumnOrName, apply_sql, column
-from bedledger.functions.documents import PARSED_TEXT, allow_repeated_members
+from bedledger.functions.documents import MAX_DEPTH, PARSED_TEXT, allow_repeated_members
 
 LABEL = "label"
 ABSENT = "-"
@@ -100,8 +100,9 @@ def _walk(document: str, text: str, field: str) -> str:
 
     The number of brackets in the document's ``text`` bounds the number of steps.
     """
+    brackets = f"coalesce(octet_length({text}) - octet_length(replace({text}, '[')), 0)"
     leaves = f"""aggregate(
-        array_repeat(0, coalesce(octet_length({text}) - octet_length(replace({text}, '[')), 0)),
+        array_repeat(0, least({brackets}, {MAX_DEPTH})),
         struct(array({document}) AS nodes, true AS may_nest),
         (level, step) -> if(NOT level.may_nest, level, struct(
             flatten(transform(

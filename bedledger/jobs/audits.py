@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from bedledger.operators.profile import profile_columns
-from bedledger.plans import property_audits, relations, rule_audits
+from bedledger.plans import property_audits, relations, rule_audits, sheets
+from bedledger.plans.allocation import allocation_report
+from bedledger.plans.properties import live_property_report
 from bedledger.sources.tables import (
     PROPERTY_TABLES,
     RULE_TABLES,
@@ -90,6 +92,15 @@ def duplicate_residences(spark: SparkSession, source: Source) -> DataFrame:
     return property_audits.duplicate_residences(read_table(spark, source, "residences"))
 
 
+def sheet_cell_risks(spark: SparkSession, source: Source) -> DataFrame:
+    """Count the report cells that a spreadsheet would evaluate, cut or show misleadingly."""
+    reports = {
+        "allocation": allocation_report(*read_tables(spark, source, *RULE_TABLES)),
+        "live_properties": live_property_report(*read_tables(spark, source, *PROPERTY_TABLES)),
+    }
+    return sheets.cell_risks(reports)
+
+
 def source_column_profile(spark: SparkSession, source: Source) -> DataFrame:
     """Profile every source column for nulls, repeated values, skew and long texts."""
     names = ("allocation_rules", *PROPERTY_TABLES)

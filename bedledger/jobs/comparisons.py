@@ -29,6 +29,12 @@ def live_property_report_diff(spark: SparkSession, source: Source) -> DataFrame:
     return properties.report_diff(*tables)
 
 
+def residence_history(spark: SparkSession, source: Source) -> DataFrame:
+    """Turn the master and its changes into validity periods, for point-in-time lookups."""
+    tables = read_tables(spark, source, "residences", "residence_changes")
+    return properties.residence_history(*tables)
+
+
 def daily_live_capacity(spark: SparkSession, source: Source) -> DataFrame:
     """Rebuild each city's live capacity at the end of every day of the change feed."""
     tables = read_tables(spark, source, *PROPERTY_TABLES, "residence_changes")

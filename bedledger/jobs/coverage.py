@@ -2,8 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from bedledger.operators.relational import stack
 from bedledger.plans import capacity, coverage
-from bedledger.sources.tables import PROPERTY_TABLES, RULE_TABLES, Source, read_tables
+from bedledger.plans.rules import location_winners, published_rules
+from bedledger.scratch import materialize
+from bedledger.sources.feed import accepted_lines, parse_rule_feed
+from bedledger.sources.tables import PROPERTY_TABLES, RULE_TABLES, Source, read_spread, read_tables
 
 
 def capacity_rollup(spark: SparkSession, source: Source) -> DataFrame:
@@ -31,6 +35,25 @@ def allocated_beds_by_city(spark: SparkSession, source: Source) -> DataFrame:
     return coverage.allocated_beds(_governed(spark, source))
 
 
+def allocated_beds_diff(spark: SparkSession, source: Source) -> DataFrame:
+    """Show how the rule feed would move beds between booking types in each city."""
+    rules, denylist, *master = read_tables(spark, source, *RULE_TABLES, *PROPERTY_TABLES)
+    winners = materialize(location_winners(rules))
+    saved = accepted_lines(parse_rule_feed(read_spread(spark, source, "rule_feed")))
+    before, after = (
+        coverage.governed_residences(published_rules(versions, denylist), *master)
+        for versions in (winners, stack(winners, saved))
+    )
+    return coverage.allocated_beds_diff(before, after)
+
+
+def rule_reach(spark: SparkSession, source: Source) -> DataFrame:
+    """Count the live residences and beds that each published rule really governs."""
+    rules, denylist, *master = read_tables(spark, source, *RULE_TABLES, *PROPERTY_TABLES)
+    published = materialize(published_rules(rules, denylist))
+    return coverage.rule_reach(published, coverage.governed_residences(published, *master))
+
+
 def largest_uncovered_residences(spark: SparkSession, source: Source) -> DataFrame:
     """List each city's ten largest live residences that no rule reaches."""
     return coverage.largest_uncovered(_governed(spark, source))
@@ -49,4 +72,5 @@ def location_name_suggestions(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _governed(spark: SparkSession, source: Source) -> DataFrame:
-    return coverage.governed_residences(*read_tables(spark, source, *RULE_TABLES, *PROPERTY_TABLES))
+    published = published_rules(*read_tables(spark, source, *RULE_TABLES))
+    return coverage.governed_residences(published, *read_tables(spark, source, *PROPERTY_TABLES))

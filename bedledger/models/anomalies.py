@@ -5,24 +5,25 @@ surprise of those values in bits, summed over the traits (the histogram-based ou
 Goldstein and Dengel, 2012), so every score comes with the trait that caused most of it.
 """
 
-from collections.abc import Callable
+import math
+from collections.abc import Mapping
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bedledger.functions.columns import first_match
+from bedledger.functions.columns import constant, first_match
 from bedledger.operators.joins import balanced_join
 from bedledger.operators.sequence import with_sequence
 from bedledger.plans.rules import (
     ACTIVE,
-    BOOKING_LABELS,
     LEVELS,
     PERCENTAGES,
     booking_labels,
-    booking_shares,
+    has_unknown_label,
+    lacks_percentage,
     location_type,
-    newest_per,
-    places,
+    pieces,
 )
 from bedledger.scratch import materialize
 
@@ -30,45 +31,75 @@ from bedledger.scratch import materialize
 STATUSES = (ACTIVE, "INACTIVE", "DRAFT", "DELETED")
 
 
+@dataclass(frozen=True)
+class TraitCounts:
+    """How many edits had each value of each trait: a few dozen numbers for any history."""
+
+    counts: Mapping[str, Mapping[str, int]]
+
+    @classmethod
+    def of(cls, kinds: DataFrame) -> "TraitCounts":
+        """Sum a table with one column per trait and a ``count`` of edits."""
+        counts = {trait: {} for trait in kinds.columns if trait != "count"}
+        cells = kinds.unpivot("count", list(counts), "trait", "value").dropna()
+        for trait, value, edits in cells.groupBy("trait", "value").sum("count").collect():
+            counts[trait][value] = edits
+        return cls(counts)
+
+    def surprise(self, trait: str) -> Column:
+        """How many bits rarer the value is than the commonest. 0 where the trait doesn't apply."""
+        counts = self.counts[trait]
+        unseen = math.log2(max(counts.values(), default=0) + 1)
+        bits = {value: unseen - math.log2(edits + 1) for value, edits in counts.items()}
+        known = constant(bits, "map<string,double>")[F.col(trait)]
+        return F.when(F.col(trait).isNull(), 0.0).otherwise(F.coalesce(known, F.lit(unseen)))
+
+    def with_score(self, edits: DataFrame) -> DataFrame:
+        """Add ``score`` and ``main_reason`` to rows that have the trait columns."""
+        bits = {trait: self.surprise(trait) for trait in self.counts}
+        reasons = [
+            F.struct(value.alias("bits"), F.concat(F.lit(f"{trait}: "), trait).alias("text"))
+            for trait, value in bits.items()
+        ]
+        reason = F.when(F.col("score") > 0, F.greatest(*reasons)["text"])
+        return edits.withColumn("score", sum(bits.values())).withColumn("main_reason", reason)
+
+
 def score_edits(history: DataFrame, new_versions: DataFrame, flag_share: float = 0.01) -> DataFrame:
     """Add ``score``, ``main_reason`` and ``needs_review`` to ``new_versions``.
 
     Each is compared with the last dated version of its name in ``history``. It needs review if it
     scores higher than all but ``flag_share`` of the history's own edits.
     """
-    versions = newest_per(history, "name", "updatedat")
-    states = materialize(_with_state(versions).select("name", "updatedat", "state"))
+    states = materialize(
+        _with_state(history).groupBy("name", "updatedat").agg(F.max("state").alias("state"))
+    )
     past_edits = with_sequence(
         states, ["name"], ["updatedat"], number="version", previous={"before": "state"}
     )
+    traits = _traits()
     # There are only so many combinations of trait values, however long the history is.
-    kinds = materialize(past_edits.groupBy(_traits().alias("traits")).count())
-    surprise = _learn_surprise(kinds)
-    score = F.aggregate(F.transform("traits", surprise), F.lit(0.0), lambda a, b: a + b)
-    usual = kinds.agg(F.percentile(score, 1 - flag_share, F.col("count"))).first()[0] or 0.0
+    kinds = materialize(past_edits.withColumns(traits).groupBy(*traits).count())
+    model = TraitCounts.of(kinds)
+    highest_usual = F.percentile("score", 1 - flag_share, F.col("count"))
+    threshold = model.with_score(kinds).agg(highest_usual).first()[0] or 0.0
 
     last_states = states.groupBy("name").agg(F.max_by("state", "updatedat").alias("before"))
-    new_edits = balanced_join(_with_state(materialize(new_versions)), last_states, ["name"], "left")
-    worst = F.array_max(F.transform("traits", lambda t: F.struct(surprise(t), t.alias("trait"))))
-    return (
-        new_edits.select(*new_versions.columns, _traits().alias("traits"))
-        .withColumn("score", score)
-        .withColumn("main_reason", F.when(F.col("score") > 0, worst["trait"]))
-        .withColumn("needs_review", F.col("score") > usual)
-        .drop("traits")
+    new_edits = balanced_join(materialize(_with_state(new_versions)), last_states, ["name"], "left")
+    needs_review = (F.col("score") > threshold).alias("needs_review")
+    return model.with_score(new_edits.withColumns(traits)).select(
+        *new_versions.columns, "score", "main_reason", needs_review
     )
 
 
 def _with_state(versions: DataFrame) -> DataFrame:
     """Add ``state``: what the traits need of a version, without its documents."""
-    status, labels = F.col("entitytypeenum"), F.col("labels")
+    status = F.col("entitytypeenum")
     booking = first_match(
         {
-            "none": F.size(labels) == 0,
-            "label without percentage": F.exists(
-                booking_shares("labels"), lambda share: share.percentage.isNull()
-            ),
-            "unknown label": F.exists(labels, lambda label: ~label.isin(*BOOKING_LABELS)),
+            "none": F.size("labels") == 0,
+            "label without percentage": lacks_percentage("labels"),
+            "unknown label": has_unknown_label("labels"),
         },
         otherwise="known labels",
     )
@@ -76,56 +107,40 @@ def _with_state(versions: DataFrame) -> DataFrame:
         F.when(status.isin(*STATUSES), status).otherwise("other").alias("status"),
         F.when(F.col("level").isin(*LEVELS), F.col("level")).otherwise("other").alias("level"),
         booking.alias("booking"),
-        F.size(places(versions)).alias("places"),
+        F.size(pieces(versions)).alias("places"),
         *PERCENTAGES,
     )
     parsed = {"labels": booking_labels(versions), "level": location_type(versions)}
     return versions.withColumns(parsed).select(*versions.columns, state.alias("state"))
 
 
-def _traits() -> Column:
-    """The edit from ``before`` to ``state``, as an array of 'trait: value' texts."""
+def _traits() -> dict[str, Column]:
+    """The edit from ``before`` to ``state``. The comparisons are null for a first version."""
     state, before = F.col("state"), F.col("before")
     shares = [state[name] for name in PERCENTAGES]
+    gap = F.abs(sum(shares) - 100)
     total = first_match(
         {
             "out of range": (F.least(*shares) < 0) | (F.greatest(*shares) > 100),
-            "incomplete": sum(shares).isNull(),
-            "sum to 100": F.abs(sum(shares) - 100) < 0.1,
-            "sum near 100": F.abs(sum(shares) - 100) <= 15,
+            "incomplete": gap.isNull(),
+            "sum to 100": gap < 0.1,
+            "sum near 100": gap <= 15,
         },
         otherwise="sum far from 100",
     )
     shift = F.greatest(*[F.abs(state[name] - before[name]) for name in PERCENTAGES])
-    traits = {
+    return {
         "status": state["status"],
-        "location type": state["level"],
+        "level": state["level"],
         "booking": state["booking"],
         "percentages": total,
         "places": _band(state["places"], (0, 8, 32, 128)),
-        "hour saved": _band(F.hour("updatedat"), (3, 7, 11, 15, 19)),
-        "largest percentage shift": _band(shift, (10, 25, 50)),
-        "change in places": _band(F.abs(state["places"] - before["places"]), (2, 8, 32)),
+        "hour_saved": F.coalesce(_band(F.hour("updatedat"), (3, 7, 11, 15, 19)), F.lit("undated")),
+        "percentage_shift": _band(shift, (10, 25, 50)),
+        "change_in_places": _band(F.abs(state["places"] - before["places"]), (2, 8, 32)),
     }
-    return F.array(*[F.concat(F.lit(f"{name}: "), value) for name, value in traits.items()])
 
 
 def _band(value: Column, limits: tuple[int, ...]) -> Column:
-    bands = {"unknown": value.isNull()} | {f"up to {limit}": value <= limit for limit in limits}
-    return first_match(bands, otherwise=f"over {limits[-1]}")
-
-
-def _learn_surprise(kinds: DataFrame) -> Callable[[Column], Column]:
-    """A function from a trait to how many bits rarer it is than that trait's commonest value."""
-    same_trait = Window.partitionBy(F.substring_index("trait", ":", 1))
-    counts = (
-        kinds.select(F.explode("traits").alias("trait"), "count")
-        .groupBy("trait")
-        .agg((F.sum("count") + 1).alias("seen"))
-        .withColumn("bits", F.log2(F.max("seen").over(same_trait) / F.col("seen")))
-    )
-    # The model is a few dozen numbers. A value never seen is as rare as a value can be.
-    table = F.map_from_entries(F.collect_list(F.struct("trait", "bits")))
-    bits, unseen = counts.agg(F.to_json(table), F.log2(F.max("seen"))).first()
-    lookup = F.from_json(F.lit(bits), "map<string,double>")
-    return lambda trait: F.coalesce(lookup[trait], F.lit(unseen or 0.0))
+    bands = {f"up to {limit}": value <= limit for limit in limits}
+    return first_match(bands | {f"over {limits[-1]}": value.isNotNull()})

@@ -58,11 +58,7 @@ def latest_rule_per_place(rules: DataFrame, denylist: DataFrame) -> DataFrame:
 
 
 def governed_residences(
-    rules: DataFrame,
-    denylist: DataFrame,
-    residences: DataFrame,
-    micromarkets: DataFrame,
-    cities: DataFrame,
+    published: DataFrame, residences: DataFrame, micromarkets: DataFrame, cities: DataFrame
 ) -> DataFrame:
     """The rows of the live-property report, each with the columns of its most specific rule.
 
@@ -70,7 +66,6 @@ def governed_residences(
     within a level the newest wins. Without a rule ``location_type`` is null. City and micromarket
     rules are attached to the hierarchy, so residences are never shuffled by city.
     """
-    published = published_rules(rules, denylist)
     labelled = published.withColumn("labels", booking_labels(published))
     content = ["id", "name", *PERCENTAGES, "labels"]
     mentions = typed_places(labelled, "updatedat", *content)
@@ -128,6 +123,39 @@ def allocated_beds(governed: DataFrame) -> DataFrame:
     )
 
 
+def allocated_beds_diff(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The ``allocated_beds`` of two sets of ``governed_residences`` side by side."""
+    old, new = (
+        allocated_beds(governed).withColumnRenamed("allocated_beds", name)
+        for governed, name in ((before, "old_beds"), (after, "new_beds"))
+    )
+    sums = [sum_or_zero(name).alias(name) for name in ("old_beds", "new_beds")]
+    return stack(old, new).groupBy("city_name", "booking_label").agg(*sums)
+
+
+def rule_reach(published: DataFrame, governed: DataFrame) -> DataFrame:
+    """Each published rule with the ``governed_residences`` and beds that it ends up governing.
+
+    A rule without properties has no effect. ``offered_pct`` adds up the shares of its booking
+    labels, so under 100 it leaves beds to nobody.
+    """
+    reached = (
+        governed.where(F.col("location_type").isNotNull())
+        .groupBy("name")
+        .agg(F.count("*").alias("properties"), F.sum("bed_count").alias("beds"))
+    )
+    shares = F.array_compact(booking_shares("labels")["percentage"])
+    described = published.withColumn("labels", booking_labels(published)).select(
+        "name",
+        "id",
+        location_type(published).alias("location_type"),
+        F.size(places(published)).alias("place_count"),
+        F.aggregate(shares, F.lit(0.0), lambda total, share: total + share).alias("offered_pct"),
+    )
+    joined = join_on(described, reached, ["name"], "left", nulls_match=True)
+    return joined.fillna(0, ["properties", "beds"])
+
+
 def largest_uncovered(governed: DataFrame, per_city: int = 10) -> DataFrame:
     """Each city's largest ``governed_residences`` without a rule, with the size of its gap."""
     shown = ["residence_name", "micromarket_id", "bed_count"]

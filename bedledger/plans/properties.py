@@ -7,6 +7,7 @@ from bedledger.functions.text import lacks_substring, lacks_suffix, title_case
 from bedledger.operators.joins import LookupStep, balanced_join, lookup_chain
 from bedledger.operators.latest import Recency, latest_per_key
 from bedledger.operators.relational import keep_all, stack
+from bedledger.operators.sequence import with_sequence
 from bedledger.schemas import RESIDENCES
 
 # A residence is retired by writing this word into its name, or at the end of its estate's name.
@@ -85,6 +86,28 @@ def upserted_residences(changes: DataFrame) -> DataFrame:
     return changes.where(F.col("op") == UPSERT).select(*RESIDENCES.names)
 
 
+def residence_history(residences: DataFrame, changes: DataFrame) -> DataFrame:
+    """Every state of every residence, with the change that made it and its period of validity.
+
+    ``valid_from`` is null for the rows of ``residences``. ``valid_to`` is exclusive and null for
+    the states that still hold. Of the changes to one name at one instant only the last counts.
+    """
+    valid = valid_changes(changes)
+    versions = with_sequence(
+        latest_per_key(valid, ["residence_name", "changed_at"], LATEST_CHANGE),
+        ["residence_name"],
+        ["changed_at"],
+        number="version",
+        following={"valid_to": "changed_at"},
+        sample_from=valid,
+    )
+    first_changes = valid.groupBy("residence_name").agg(F.min("changed_at").alias("valid_to"))
+    originals = balanced_join(residences, first_changes, ["residence_name"], "left")
+    return stack(originals, versions.where(F.col("op") == UPSERT)).select(
+        *RESIDENCES.names, "change_id", F.col("changed_at").alias("valid_from"), "valid_to"
+    )
+
+
 def report_diff(
     residences: DataFrame, micromarkets: DataFrame, cities: DataFrame, changes: DataFrame
 ) -> DataFrame:

@@ -13,14 +13,14 @@ from bedledger.operators.latest import latest_per_key
 from bedledger.operators.relational import exclude_values, merge_denylists, stack
 from bedledger.plans.rules import (
     ACTIVE,
-    BOOKING_LABELS,
     NEWEST,
     NEWEST_CURRENT,
     PERCENTAGES,
     active_rules,
     booking_labels,
-    booking_shares,
     current_rules,
+    has_unknown_label,
+    lacks_percentage,
     location_type,
     location_winners,
     newest_per,
@@ -184,8 +184,8 @@ def rule_problems(rules: DataFrame) -> DataFrame:
         "status_spelling": (status != ACTIVE) & (F.upper(F.trim(status)) == ACTIVE),
         "no_location": F.size(pieces(rules)) == 0,
         "no_location_type": is_blank(location_type(rules)),
-        "unknown_booking_label": F.exists("labels", lambda label: ~label.isin(*BOOKING_LABELS)),
-        "missing_percentage": F.exists(booking_shares("labels"), lambda s: s.percentage.isNull()),
+        "unknown_booking_label": has_unknown_label("labels"),
+        "missing_percentage": lacks_percentage("labels"),
         # NaN sorts above every number, so it is out of range too.
         "percentage_range": (F.least(*PERCENTAGES) < 0) | (F.greatest(*PERCENTAGES) > 100),
     }

@@ -4,6 +4,9 @@ An allocation rule divides the beds at some locations among booking types. Every
 version to the history, and a version names its locations and booking types in label documents.
 """
 
+import operator
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -123,6 +126,17 @@ def booking_shares(label_list: str) -> Column:
     return F.array_compact(F.array(*shares))
 
 
+def has_unknown_label(label_list: str) -> Column:
+    """Whether ``label_list`` holds a booking label that the report has no column for."""
+    return F.size(F.array_except(label_list, F.lit(list(BOOKING_LABELS)))) > 0
+
+
+def lacks_percentage(label_list: str) -> Column:
+    """Whether ``label_list`` holds a booking label whose percentage is null."""
+    gaps = [has_label(label_list, label) & F.isnull(name) for label, name in PERCENTAGE_OF.items()]
+    return reduce(operator.or_, gaps)
+
+
 def recency_ranks(rules: DataFrame) -> DataFrame:
     """Every version with its number within its name, newest first."""
     # These columns lead the full order, and rows that tie on them look alike in the result, so

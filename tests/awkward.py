@@ -9,14 +9,14 @@ from datetime import datetime, timedelta
 
 from bedledger.plans.rules import BOOKING_LABELS, LEVELS, PERCENTAGES
 
-NAMES = [None, "", "Blocked", "Blocked ", "blocked", " BLOCKED ", "Ünï", "\U0001f3e0", "Ａ"]
+NAMES = [None, "", "Blocked", "Blocked ", "blocked", " BLOCKED\u00a0", "Ünï", "\U0001f3e0", "Ａ"]
 NAMES += [f"Rule {number}" for number in range(40)]
 CITY_NAMES = ["Arden", "Arden ", "Brill/West", "Côte", "", None, "__HIVE_DEFAULT_PARTITION__"]
 DISTRICTS = ["Old Town", "Riverside", "Hill, Upper", "Docks", "Arden", None]
 HOMES = ["Ash", "ash ", "Birch Dropped Wing", "Elm\nHouse", 'Fir "A", B\\', "Gum dropped", "", None]
 HOMES += [f"House {number}" for number in range(12)]
 ESTATES = ["Core"] * 9 + ["A Dropped", "Dropped ", "DROPPED", None]
-MISSPELT = ["Ardn", "ARDEN", "Riversde", "Hose 3", "Cote", "Nowhere", " Docks\x1f", " ", ","]
+MISSPELT = ["Ardn", "ARDEN", "Riversde", "Hose 3", "Cote", "Nowhere", "\u2003Docks\x1f", " ", ","]
 PLACES = [name for name in (*CITY_NAMES, *DISTRICTS, *HOMES, *MISSPELT) if name is not None]
 CATEGORIES = ["co-living", "CO-LIVING", "PREMIUM_PLUS", "2BHK flat", "men's éco", " a ", "", None]
 STATUSES = ["ACTIVE"] * 12 + ["INACTIVE", "DRAFT", "active", " ACTIVE ", None]

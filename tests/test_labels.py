@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from bedledger.functions import labels
-from bedledger.functions.documents import document_shape, kind_of, parse_document
+from bedledger.functions.documents import MAX_DEPTH, document_shape, kind_of, parse_document
 from bedledger.operators.reshape import LabelColumn, with_label_columns
 from tests.support import assert_same_rows, document, evaluate
 
@@ -99,8 +99,10 @@ def test_labels_come_back_from_random_documents(spark, cases, escaped):
 
 def test_long_and_deep_documents_are_read_whole(spark):
     names = [f"Place {number}" for number in range(20_000)]
-    texts = [document(*names), json.dumps([[name] for name in names]), "[" * 500 + '"A"' + "]" * 500]
+    deepest = "[" * MAX_DEPTH + '"A"' + "]" * MAX_DEPTH
+    texts = [document(*names), json.dumps([[name] for name in names]), deepest[1:-1]]
     assert evaluate(spark, labels.labels("value"), texts) == [names, names, ["A"]]
+    assert evaluate(spark, F.try_parse_json("value").isNull(), [f"[{deepest}]"]) == [True]
 
 
 def test_repeated_members_are_read_in_any_session(spark):

@@ -46,8 +46,8 @@ def edit_distance(a: str, b: str) -> int:
 
 def mistyped(draw: random.Random, text: str) -> str:
     for _ in range(draw.randint(0, 3)):
-        at = draw.randint(0, len(text))
-        text = text[:at] + draw.choice(["", "a", "É", "\U0001f3e0"]) + text[at + draw.randint(0, 1) :]
+        at, typed = draw.randint(0, len(text)), draw.choice(["", "a", "É", "\U0001f3e0"])
+        text = text[:at] + typed + text[at + draw.randint(0, 1) :]
     return text
 
 

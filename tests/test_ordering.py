@@ -51,7 +51,7 @@ def test_cascade_ranks_the_survivors_and_is_idempotent(versions):
 
 
 def test_undated_rows_win_unless_told_otherwise(spark):
-    rows = frame(spark, "key int, time int, `no.te` string", [(1, None, "undated"), (1, 5, "dated")])
+    rows = frame(spark, "key int, time int, `a.b` string", [(1, None, "undated"), (1, 5, "dated")])
     assert latest_per_key(rows, ["key"], Recency("time")).collect() == [(1, None, "undated")]
     dated_first = Recency("time", undated_wins=False)
     assert latest_per_key(rows, ["key"], dated_first).collect() == [(1, 5, "dated")]

@@ -49,7 +49,10 @@ def test_lookup_keeps_orphans_and_repeats_rows_for_repeated_keys(spark):
 def test_hierarchy_gives_the_same_rows_joined_from_either_end(spark, request):
     lower = frame(spark, "id string, parent string", [("A", "p"), ("A", None), ("B", "lost")])
     upper = frame(spark, "id string, title string", [("p", "P"), ("p", "Q"), (None, "R")])
-    steps = [LookupStep(lower, "name", "id", ["parent"]), LookupStep(upper, "parent", "id", ["title"])]
+    steps = [
+        LookupStep(lower, "name", "id", ["parent"]),
+        LookupStep(upper, "parent", "id", ["title"]),
+    ]
     rows = names(spark, "A", "B", None)
     expected = [("A", "p", "P"), ("A", "p", "Q"), ("A", None, None), ("B", "lost", None)]
     expected.append((None, None, None))

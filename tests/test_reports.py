@@ -108,7 +108,8 @@ def test_live_property_report(spark):
 
 
 @pytest.mark.parametrize(
-    "name", ["allocation_report", "allocation_report_decoded", "live_property_report", "rule_labels"]
+    "name",
+    ["allocation_report", "allocation_report_decoded", "live_property_report", "rule_labels"],
 )
 def test_sample_tables(spark, sample_folder, name):
     assert_same_rows(JOBS[name](spark, sample_folder), defined_rows(sample_folder, name))

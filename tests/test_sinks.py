@@ -4,9 +4,9 @@ from pathlib import Path
 import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from bedledger.files import Files
+from bedledger.plans.sheets import cell_risks
 from bedledger.sinks.keyed import KeyedSnapshot
 from bedledger.sinks.partitioned import PartitionedSnapshot
 from bedledger.sinks.sheet import SheetExport, export_with_header
@@ -15,11 +15,11 @@ from tests.support import assert_same_rows, frame
 
 PAIRS = "key string, n int"
 HARD_CELLS = [None, "", "-", " a ", "\t", '"', '""', 'a,"b"', "\\", "\\N", '\\"', "null", "#a"]
-HARD_CELLS += ["a\nb", "a\r\nb", "\r", "\n", "\x00", "﻿a", "é\U0001f3e0", "key", "x" * 70_000]
+HARD_CELLS += ["a\nb", "a\r\nb", "\r", "\n", "\x00", "\ufeffa", "é\U0001f3e0", "key", "x" * 70_000]
 
 
 def failing_rows(spark):
-    return spark.range(100).select(F.when(F.col("id") < 99, F.col("id")).otherwise(F.raise_error("bad")))
+    return spark.range(100).selectExpr("if(id < 99, id, raise_error('bad')) AS id")
 
 
 def test_a_refresh_leaves_no_old_rows_and_spares_siblings(spark, target):
@@ -37,7 +37,7 @@ def test_a_failed_refresh_is_reported_and_never_seen(spark, target, sink):
     table = sink(spark, target)
     table.replace(spark.range(5))
     with pytest.raises(Exception, match="bad"):
-        table.replace(failing_rows(spark).toDF("id"))
+        table.replace(failing_rows(spark))
     assert_same_rows(sink(spark, target).read(), spark.range(5))
     assert not set(table.unused_folders()) & set(table.folders())
 
@@ -128,3 +128,19 @@ def test_every_exported_file_starts_with_the_header(spark, target):
     assert files_of(export) == [[header, line, line], [header, line]]
     assert export.replace(rows.limit(0)) == 0
     assert files_of(export) == [[header]]
+
+
+def test_cells_that_a_spreadsheet_would_misread_are_found(spark):
+    harmless = [None, "", "-", "-5.0", "0", "404", "a=b"]
+    risky = {
+        "formula": ["+1", "-a", "=1+1", "@a"],
+        "lossy_number": ["007", "1" * 16],
+        "too_long": ["x" * 40_000],
+        "line_break": ["a\nb"],
+        "hidden_padding": ["a "],
+    }
+    cells = frame(spark, "text string", zip(sum(risky.values(), harmless)))
+    assert_same_rows(
+        cell_risks({"report": cells}),
+        [("report", "text", risk, len(found), found[0]) for risk, found in risky.items()],
+    )
