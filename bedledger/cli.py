@@ -1,19 +1,22 @@
 """The command line: ``python -m bedledger``."""
 
-import argparse
 import inspect
 import logging
+from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import SparkSession
 
+from bedledger.incremental.backfill import MonthEndArchive
 from bedledger.jobs.catalog import JOBS
-from bedledger.refresh import REPORTS, refresh_extract, refresh_reports
+from bedledger.jobs.comparisons import allocation_month_end_backfill
+from bedledger.refresh import REPORTS, publish_reports, refresh_extract
 from bedledger.session import build_session
 from bedledger.settings import Settings, SettingsError, load_settings
 from bedledger.sinks.sheet import SheetExport
-from bedledger.sinks.snapshot import Snapshot
-from bedledger.sources.tables import SourceError
+from bedledger.sinks.snapshot import Snapshot, snapshots_under
+from bedledger.sources.tables import RULE_TABLES, SourceError, read_checked
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -28,48 +31,73 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("bedledger").setLevel(logging.INFO)
     try:
         settings = load_settings(options.config)
-        written = _execute(settings, options)
+        options.action(build_session(), settings, options)
     except (SettingsError, SourceError) as error:
         parser.exit(2, f"error: {error}\n")
-    for target, rows in written.items():
-        print(f"{target}: {rows} rows")
     return 0
 
 
-def run_job(spark: SparkSession, settings: Settings, name: str, as_sheet: bool = False) -> int:
-    """Run a job and keep its result under the configured root. Returns its number of rows."""
-    job, path = JOBS[name], settings.path_of(name)
+def _refresh(spark: SparkSession, settings: Settings, options: Namespace) -> None:
+    """publish the reports in full"""
+    for target, rows in publish_reports(spark, settings, options.report or REPORTS, options.run):
+        print(f"{target}: {rows} rows")
+
+
+def _extract(spark: SparkSession, settings: Settings, options: Namespace) -> None:
+    """publish the result of a warehouse query"""
+    rows = refresh_extract(spark, settings, options.name)
+    print(f"{settings.target_of(options.name)}: {rows} rows")
+
+
+def _run(spark: SparkSession, settings: Settings, options: Namespace) -> None:
+    """run a job and store its result"""
+    job, path = JOBS[options.name], settings.path_of(options.name)
     stores_itself = "target" in inspect.signature(job).parameters
     result = job(spark, settings.source, path) if stores_itself else job(spark, settings.source)
-    if as_sheet:
-        return SheetExport(spark, f"{path}_sheet").replace(result)
-    return result.count() if stores_itself else Snapshot(spark, path).replace(result)
+    if options.sheet:
+        rows = SheetExport(spark, f"{path}_sheet").replace(result)
+    else:
+        rows = result.count() if stores_itself else Snapshot(spark, path).replace(result)
+    print(f"{settings.target_of(options.name)}: {rows} rows")
 
 
-def _execute(settings: Settings, options: argparse.Namespace) -> dict[str, int]:
-    spark = build_session()
-    if options.command == "refresh":
-        return refresh_reports(spark, settings, options.report or REPORTS, options.run)
-    if options.command == "extract":
-        rows = refresh_extract(spark, settings, options.name)
-    else:
-        rows = run_job(spark, settings, options.name, options.sheet)
-    return {settings.target_of(options.name): rows}
+def _rebuild(spark: SparkSession, settings: Settings, options: Namespace) -> None:
+    """replace months of the month-end archive, as is due after late versions"""
+    name = allocation_month_end_backfill.__name__
+    tables = read_checked(spark, settings.source, *RULE_TABLES)
+    archive = MonthEndArchive(spark, settings.path_of(name))
+    rows = archive.rebuild(*tables, sorted(set(options.months)))
+    print(f"{settings.target_of(name)}: {rows} rows")
+
 
+def _unused(spark: SparkSession, settings: Settings, options: Namespace) -> None:
+    """list the folders of replaced and failed writes"""
+    for snapshot in snapshots_under(spark, settings.root):
+        for folder in snapshot.unused_folders():
+            print(folder)
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("bedledger", description="Allocation and property reports")
+
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser("bedledger", description="Allocation and property reports")
     commands = parser.add_subparsers(dest="command", required=True)
-    configured = argparse.ArgumentParser(add_help=False)
-    configured.add_argument("--config", required=True, help="TOML file with the source and root")
+
+    def command(name: str, action) -> ArgumentParser:
+        added = commands.add_parser(name, help=action.__doc__)
+        added.add_argument("--config", required=True, help="TOML file with the source and root")
+        added.set_defaults(action=action)
+        return added
+
+    def month(text: str) -> date:
+        return date.fromisoformat(f"{text}-01")
 
     commands.add_parser("list", help="list the jobs")
-    refresh = commands.add_parser("refresh", parents=[configured], help="publish the reports")
+    refresh = command("refresh", _refresh)
     refresh.add_argument("--report", action="append", choices=REPORTS, help="default: both")
     refresh.add_argument("--run", type=int, help="rising number; a restart skips finished targets")
-    extract = commands.add_parser("extract", parents=[configured], help="publish a warehouse query")
-    extract.add_argument("name", help="a section under [extracts]")
-    run = commands.add_parser("run", parents=[configured], help="run a job and store its result")
+    command("extract", _extract).add_argument("name", help="a section under [extracts]")
+    run = command("run", _run)
     run.add_argument("name", choices=JOBS, metavar="job")
     run.add_argument("--sheet", action="store_true", help="store the result as CSV files")
+    command("rebuild", _rebuild).add_argument("months", nargs="+", type=month, metavar="YYYY-MM")
+    command("unused", _unused)
     return parser

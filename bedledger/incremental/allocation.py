@@ -9,7 +9,7 @@ from bedledger.operators.identity import content_checksum
 from bedledger.operators.joins import join_on
 from bedledger.operators.relational import exclude_values, stack
 from bedledger.plans.allocation import report_rows
-from bedledger.plans.rules import NEWEST, location_winners, newest_per
+from bedledger.plans.rules import location_winners, newest, newest_per
 from bedledger.schemas import RULES
 from bedledger.scratch import Scratch
 from bedledger.sinks.keyed import KeyedSnapshot
@@ -79,12 +79,12 @@ class IncrementalAllocation:
     def _takeovers(self, challengers: DataFrame) -> DataFrame:
         """The challengers that win their location, with the ``names`` that gain and lose it."""
         holders = self.winners.read(matching=challengers.select("location"))
-        holders = holders.select("location", NEWEST.struct().alias("holder"))
-        holder = F.col("holder")
+        recency, holder = newest(challengers).struct(), F.col("holder")
+        holders = holders.select("location", recency.alias("holder"))
         names = F.when(holder.isNull(), F.array("name")).otherwise(F.array("name", "holder.name"))
         return (
             join_on(challengers, holders, ["location"], "left", nulls_match=True)
-            .where(holder.isNull() | (NEWEST.struct() > holder))
+            .where(holder.isNull() | (recency > holder))
             .select(*RULES.names, names.alias("names"))
         )
 

@@ -29,9 +29,12 @@ class MonthEndArchive:
         months = [month for month in history_months(rules) if month.isoformat() not in settled]
         self.rebuild(rules, denylist, months)
 
-    def rebuild(self, rules: DataFrame, denylist: DataFrame, months: Sequence[date]) -> None:
-        """Replace the given months, named by their first days, and no others."""
+    def rebuild(self, rules: DataFrame, denylist: DataFrame, months: Sequence[date]) -> int:
+        """Replace only the given months, named by their first days. Returns the rows written."""
+        written = 0
         for start in range(0, max(len(months), 1), self._step):
             group = months[start : start + self._step]
             names = {month.isoformat() for month in group}
-            self.table.replace_partitions(names, month_end_reports(rules, denylist, group))
+            reports = month_end_reports(rules, denylist, group)
+            written += self.table.replace_partitions(names, reports)
+        return written

@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bedledger.operators.joins import balanced_join
 from bedledger.scratch import materialize
 
 FOLDS = 5
@@ -52,12 +53,15 @@ def cross_fit(
         .drop("support")
     )
 
-    rows = rows.withColumn("prediction", F.lit(None))
+    predicted = rows.withColumn("prediction", F.lit(None))
     for context_id in context_ids:
-        rows = (
-            rows.withColumn("_context", context_id)
-            .join(model, ["_fold", "_context"], "left")
-            .withColumn("prediction", F.coalesce("prediction", "_estimate"))
-            .drop("_context", "_estimate")
+        found = balanced_join(
+            predicted.withColumn("_context", context_id),
+            model,
+            ["_fold", "_context"],
+            "left",
+            sample_from=rows.withColumn("_context", context_id),
         )
-    return rows.drop("_fold")
+        best = F.coalesce("prediction", "_estimate")
+        predicted = found.withColumn("prediction", best).drop("_context", "_estimate")
+    return predicted.drop("_fold")

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bedledger.functions.columns import column, quoted
@@ -18,13 +18,18 @@ def join_on(
     how: str = "inner",
     *,
     nulls_match: bool = False,
+    condition: Column | None = None,
 ) -> DataFrame:
-    """Inner, left, semi or anti join on same-named columns, which keep their place in ``left``."""
+    """Inner, left, semi or anti join on same-named columns and any further ``condition``.
+
+    The keys keep their place among the columns of ``left``.
+    """
     renamed = {key: f"_right_{index}" for index, key in enumerate(keys)}
     equals = "<=>" if nulls_match else "="
-    matches = " AND ".join(f"{quoted(key)} {equals} {other}" for key, other in renamed.items())
-    joined = left.join(right.withColumnsRenamed(renamed), F.expr(matches), how)
-    return joined.drop(*renamed.values())
+    on = F.expr(" AND ".join(f"{quoted(key)} {equals} {other}" for key, other in renamed.items()))
+    if condition is not None:
+        on &= condition
+    return left.join(right.withColumnsRenamed(renamed), on, how).drop(*renamed.values())
 
 
 def balanced_join(
@@ -34,6 +39,7 @@ def balanced_join(
     how: str = "inner",
     *,
     nulls_match: bool = False,
+    condition: Column | None = None,
     sample_from: DataFrame | None = None,
 ) -> DataFrame:
     """``join_on`` for ``rows`` that may be skewed and an ``other`` side that is not.
@@ -43,23 +49,12 @@ def balanced_join(
     copied to each of them. ``sample_from`` is a cheaper frame than ``rows`` in which to look for
     hot keys.
     """
-    can_skew = not rows.isStreaming and not is_broadcastable(other)
-    hot = can_skew and find_hot_keys(rows if sample_from is None else sample_from, keys)
-    if not hot:
-        return join_on(rows, other, keys, how, nulls_match=nulls_match)
-
-    salts, is_hot = shuffle_partitions(rows.sparkSession), hot.contain(keys)
-    # Content and input partition, unlike a random number, are the same when a task is retried.
-    # The partition separates exact copies.
-    dealt = F.pmod(F.hash(F.spark_partition_id(), *map(quoted, rows.columns)), F.lit(salts))
-    copies = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
-    return join_on(
-        rows.withColumn("_salt", F.when(is_hot, dealt).otherwise(0)),
-        other.withColumn("_salt", F.explode(copies)),
-        [*keys, "_salt"],
-        how,
-        nulls_match=nulls_match,
-    ).drop("_salt")
+    if not rows.isStreaming and not is_broadcastable(other):
+        if hot := find_hot_keys(rows if sample_from is None else sample_from, keys):
+            rows, other = _salted(rows, other, hot.contain(keys))
+            keys = [*keys, "_salt"]
+    joined = join_on(rows, other, keys, how, nulls_match=nulls_match, condition=condition)
+    return joined.drop("_salt")
 
 
 def lookup(
@@ -105,3 +100,15 @@ def lookup_chain(df: DataFrame, steps: Sequence[LookupStep], *, skewed: bool = T
     for step in steps:
         df = lookup(df, step.dimension, step.left_key, step.right_key, step.columns, skewed=skewed)
     return df
+
+
+def _salted(rows: DataFrame, other: DataFrame, is_hot: Column) -> tuple[DataFrame, DataFrame]:
+    salts = shuffle_partitions(rows.sparkSession)
+    # Content and input partition, unlike a random number, are the same when a task is retried.
+    # The partition separates exact copies.
+    dealt = F.pmod(F.hash(F.spark_partition_id(), *map(quoted, rows.columns)), F.lit(salts))
+    copies = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
+    return (
+        rows.withColumn("_salt", F.when(is_hot, dealt).otherwise(0)),
+        other.withColumn("_salt", F.explode(copies)),
+    )

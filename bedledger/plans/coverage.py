@@ -21,6 +21,7 @@ from bedledger.plans.rules import (
     active_rules,
     booking_labels,
     booking_shares,
+    columns_up_to,
     location_type,
     newest_per,
     places,
@@ -198,7 +199,8 @@ def unresolved_locations(rules: DataFrame, denylist: DataFrame, master: DataFram
 
     Both sides are counted in one aggregate, so repeats on either side never meet in a join.
     """
-    mentions = typed_places(published_rules(rules, denylist)).withColumn("in_rule", F.lit(True))
+    published = published_rules(columns_up_to(rules, "locationtype"), denylist)
+    mentions = typed_places(published).withColumn("in_rule", F.lit(True))
     reason = first_match(
         {
             "not_live": F.col("live").isNotNull(),

@@ -10,7 +10,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bedledger.operators.sequence import with_sequence
-from bedledger.plans.rules import PERCENTAGE_OF, PERCENTAGES, active_rules, newest_per, places
+from bedledger.plans.rules import (
+    PERCENTAGE_OF,
+    PERCENTAGES,
+    active_rules,
+    columns_up_to,
+    newest_per,
+    places,
+)
 
 
 def validity_intervals(rules: DataFrame) -> DataFrame:
@@ -56,7 +63,8 @@ def location_changes(rules: DataFrame) -> DataFrame:
 
 
 def _timelines(rules: DataFrame, *values: str, **neighbours: Mapping[str, str]) -> DataFrame:
-    dated = active_rules(rules).where(F.col("updatedat").isNotNull())
+    """Numbered versions with the columns ``values``, which are given in table order."""
+    dated = active_rules(columns_up_to(rules, values[-1])).where(F.col("updatedat").isNotNull())
     versions = newest_per(dated, "name", "updatedat").select("name", "updatedat", "id", *values)
     return with_sequence(
         versions, ["name"], ["updatedat"], number="version_number", sample_from=dated, **neighbours

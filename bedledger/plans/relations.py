@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 from bedledger.functions.columns import sum_or_zero
 from bedledger.operators.graph import chain_ends, connected_components
 from bedledger.operators.joins import balanced_join
-from bedledger.operators.latest import latest_per_key
 from bedledger.operators.similarity import similar_pairs
-from bedledger.plans.rules import NEWEST_CURRENT, active_rules, places, published_rules
+from bedledger.plans.rules import active_rules, columns_up_to, newest_per, places, published_rules
 from bedledger.scratch import materialize
 
 
@@ -50,11 +49,9 @@ def similar_rules(rules: DataFrame, denylist: DataFrame, threshold: float = 0.8)
 
 def successors(rules: DataFrame) -> DataFrame:
     """For each active name, the name that took over its last location, and so on to the end."""
-    # Only names and locations are asked for, and the order settles both before any other column.
-    recency = NEWEST_CURRENT.then("location")
-    active = active_rules(rules).select(*recency.columns())
-    last_seen = latest_per_key(active.dropna(subset="name"), ["name"], recency)
-    holders = latest_per_key(active, ["location"], recency)
+    active = active_rules(columns_up_to(rules, "location"))
+    last_seen = newest_per(active.where(F.col("name").isNotNull()), "name")
+    holders = newest_per(active, "location")
     taken_over = balanced_join(
         last_seen.select("name", "location"),
         holders.select("location", F.col("name").alias("holder")),
@@ -73,5 +70,5 @@ def successors(rules: DataFrame) -> DataFrame:
 
 
 def _named_places(rules: DataFrame, denylist: DataFrame) -> DataFrame:
-    published = published_rules(rules, denylist).where(F.col("name").isNotNull())
+    published = published_rules(columns_up_to(rules, "location"), denylist).dropna(subset="name")
     return published.select("name", places(published).alias("places"))

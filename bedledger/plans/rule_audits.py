@@ -13,16 +13,17 @@ from bedledger.operators.latest import latest_per_key
 from bedledger.operators.relational import exclude_values, merge_denylists, stack
 from bedledger.plans.rules import (
     ACTIVE,
-    NEWEST,
     NEWEST_CURRENT,
     PERCENTAGES,
     active_rules,
     booking_labels,
+    columns_up_to,
     current_rules,
     has_unknown_label,
     lacks_percentage,
     location_type,
     location_winners,
+    newest,
     newest_per,
     pieces,
     places,
@@ -39,7 +40,7 @@ def rule_fates(rules: DataFrame, denylist: DataFrame) -> DataFrame:
     found by aggregation and joined back to their rivals, with hot names and locations salted.
     """
     rules = with_row_id(rules)
-    shown, newest = ["id", "name", "updatedat"], NEWEST.then(ROW_ID)
+    shown, recency = ["id", "name", "updatedat"], newest(rules).then(ROW_ID)
     active = active_rules(rules)
 
     def contest(rivals: DataFrame, winners: DataFrame, key: str) -> DataFrame:
@@ -57,9 +58,9 @@ def rule_fates(rules: DataFrame, denylist: DataFrame) -> DataFrame:
             F.when(lost, F.col("winner.name")).alias("winner_name"),
         )
 
-    holders = materialize(latest_per_key(active, ["location"], newest))
+    holders = materialize(latest_per_key(active, ["location"], recency))
     for_location = contest(active, holders, "location")
-    for_name = contest(holders, latest_per_key(holders, ["name"], newest), "name")
+    for_name = contest(holders, latest_per_key(holders, ["name"], recency), "name")
     final_fate = first_match({"lost_name": lost, "denied": F.col("denied")}, otherwise="published")
     inactive = rules.where(~F.col("entitytypeenum").eqNullSafe(ACTIVE))
     return stack(
@@ -71,6 +72,7 @@ def rule_fates(rules: DataFrame, denylist: DataFrame) -> DataFrame:
 
 def lost_locations(rules: DataFrame, denylist: DataFrame) -> DataFrame:
     """Places that active versions name but no published rule does: 'denied' or 'superseded'."""
+    rules = columns_up_to(rules, "location")
     current = with_denied(current_rules(rules), denylist).select("location", "denied")
     documents = stack(_active_documents(rules), current)
     reason = first_match({"denied": F.col("denied")}, otherwise="superseded")
@@ -89,6 +91,7 @@ def lost_locations(rules: DataFrame, denylist: DataFrame) -> DataFrame:
 
 def equivalent_location_documents(rules: DataFrame) -> DataFrame:
     """Sets of places that are written as several texts, which don't displace each other."""
+    rules = columns_up_to(rules, "location")
     current = current_rules(rules).select("location", F.lit(True).alias("is_current"))
     documents = stack(_active_documents(rules), current)
     place_set = F.array_join(F.sort_array(places(documents)), ", ")
@@ -127,6 +130,7 @@ def location_conflicts(rules: DataFrame, denylist: DataFrame) -> DataFrame:
 
 def denylist_impact(rules: DataFrame, denylist: DataFrame) -> DataFrame:
     """What each denied name removes from the report, and how many permitted names it displaces."""
+    rules = columns_up_to(rules, "location")
     holders = materialize(location_winners(rules).join(denylist, "name", "left_semi"))
     removed = newest_per(holders, "name")
     permitted = exclude_values(active_rules(rules), "name", denylist)
@@ -158,11 +162,9 @@ def denylist_near_misses(rules: DataFrame, denylist: DataFrame) -> DataFrame:
         .groupBy("name", "denied_name")
         .agg(F.count("*").alias("rule_rows"))
     )
-    # A name is current exactly if it wins some location, and the name of a location's winner is
-    # settled by the first three columns of the order.
-    narrow = active_rules(rules).select("location", *NEWEST_CURRENT.columns())
+    # A name is current exactly if it wins some location.
     current_names = (
-        latest_per_key(narrow, ["location"], NEWEST_CURRENT)
+        location_winners(columns_up_to(rules, "location"))
         .join(denied, fold_text("name") == fold_text("denied_name"), "left_semi")
         .select("name", F.lit(True).alias("published"))
         .distinct()

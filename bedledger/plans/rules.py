@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from bedledger.functions.labels import first_label_of, has_label, labels_of, labels_text
 from bedledger.functions.text import delimited_tokens
-from bedledger.operators.identity import ROW_ID
 from bedledger.operators.joins import lookup
 from bedledger.operators.latest import Recency, latest_cascade, latest_per_key, with_recency_rank
 from bedledger.operators.relational import exclude_values, keep_equal, merge_denylists
@@ -45,18 +44,30 @@ BOOKING_COLUMNS = (
     LabelColumn("coaching", "Coaching", value="coaching_pct"),
 )
 
-# Ties in time go on through all other columns, so no result depends on the order of the rows.
-NEWEST = Recency("updatedat", tuple(name for name in RULES.names if name != "updatedat"))
-# Current rules all differ in name, so among them this shorter order gives the same answer.
+# Current rules all differ in name, so among them no later column ever breaks a tie.
 NEWEST_CURRENT = Recency("updatedat", ("id", "name"))
 
 
+def newest(rules: DataFrame) -> Recency:
+    """Ties in time go on through the other columns in table order, so row order never matters."""
+    tie_break = [name for name in RULES.names if name in rules.columns and name != "updatedat"]
+    return Recency("updatedat", tie_break)
+
+
+def columns_up_to(rules: DataFrame, last: str) -> DataFrame:
+    """Drop the rule columns after ``last``, so that they are neither read nor shuffled.
+
+    They only break ties between versions that are equal in all the columns that stay.
+    """
+    return rules.drop(*RULES.names[RULES.names.index(last) + 1 :])
+
+
 def active_rules(rules: DataFrame) -> DataFrame:
     return keep_equal(rules, "entitytypeenum", ACTIVE)
 
 
 def newest_per(rules: DataFrame, *keys: str) -> DataFrame:
-    return latest_per_key(rules, keys, NEWEST)
+    return latest_per_key(rules, keys, newest(rules))
 
 
 def name_winners(rules: DataFrame) -> DataFrame:
@@ -71,7 +82,7 @@ def location_winners(rules: DataFrame) -> DataFrame:
 
 def current_rules(rules: DataFrame) -> DataFrame:
     """Of the active versions the newest per location document, and of those the newest per name."""
-    return latest_cascade(active_rules(rules), [["location"], ["name"]], NEWEST)
+    return latest_cascade(active_rules(rules), [["location"], ["name"]], newest(rules))
 
 
 def published_rules(rules: DataFrame, denylist: DataFrame) -> DataFrame:
@@ -139,12 +150,8 @@ def lacks_percentage(label_list: str) -> Column:
 
 def recency_ranks(rules: DataFrame) -> DataFrame:
     """Every version with its number within its name, newest first."""
-    # These columns lead the full order, and rows that tie on them look alike in the result, so
-    # the long documents need not be read.
-    recency = Recency("updatedat", ("id", "entitytypeenum"))
-    needed = ["name", *recency.columns(), ROW_ID]
-    narrow = rules.select(*[name for name in needed if name in rules.columns])
-    ranked = with_recency_rank(narrow, ["name"], recency)
+    narrow = columns_up_to(rules, "updatedat")
+    ranked = with_recency_rank(narrow, ["name"], newest(narrow))
     return ranked.select("name", "recency_rank", "id", "entitytypeenum", "updatedat")
 
 

@@ -1,5 +1,7 @@
 """A table in which all rows of some keys can be replaced without rewriting the others."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,18 +32,15 @@ class KeyedSnapshot(Snapshot):
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those that agree with one of the distinct rows ``matching``."""
         commit = self._published()
-        rows = self._scan(commit, commit.folders).where(~F.col("_marker"))
+        rows = stored = self._scan(commit, commit.folders).where(~F.col("_marker"))
+        join = partial(balanced_join, nulls_match=True, sample_from=stored)
         if matching is not None:
-            rows = balanced_join(rows, matching, matching.columns, "left_semi", nulls_match=True)
+            rows = join(rows, matching, matching.columns, "left_semi")
         if patches := commit.folders[1:]:
-            markers = (
-                self._scan(commit, patches)
-                .where("_marker")
-                .select(column(self.key).alias("_key"), F.col("_layer").alias("_replaced_in"))
-            )
-            same_key = column(self.key).eqNullSafe(F.col("_key"))
+            markers = self._scan(commit, patches).where("_marker")
+            replaced = markers.select(column(self.key), F.col("_layer").alias("_replaced_in"))
             older = F.col("_layer") < F.col("_replaced_in")
-            rows = rows.join(markers, same_key & older, "left_anti")
+            rows = join(rows, replaced, [self.key], "left_anti", condition=older)
         return rows.drop("_layer", "_marker")
 
     def replace(self, df: DataFrame, position: int | None = None) -> int:

@@ -19,8 +19,6 @@ class PartitionedSnapshot(Snapshot):
     file for every value that it holds.
     """
 
-    data_folders = f"{PARTITION}=*/write=*"
-
     def __init__(self, spark: SparkSession, path: str, by: str, basis: str | None = None):
         super().__init__(spark, path, basis=basis)
         self.by = by

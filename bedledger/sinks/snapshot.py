@@ -45,8 +45,6 @@ class Snapshot:
     checksum of the inputs that are not expected to change, so ``is_current`` notices when they do.
     """
 
-    data_folders = "write=*"
-
     def __init__(
         self, spark: SparkSession, path: str, rows_per_file: int = 0, basis: str | None = None
     ):
@@ -100,8 +98,8 @@ class Snapshot:
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced and failed writes, for a retention job to clear between writes."""
-        found = {f"{self.path}/{folder}" for folder in self._files.matching(self.data_folders)}
-        return sorted(found - set(self.folders()))
+        written = self._files.matching("write=*") + self._files.matching("*=*/write=*")
+        return sorted({f"{self.path}/{folder}" for folder in written} - set(self.folders()))
 
     def _published(self) -> Commit:
         commit = self.last_commit()
@@ -152,5 +150,12 @@ def read_snapshot(spark: SparkSession, root: str, name: str) -> DataFrame:
     return Snapshot(spark, f"{root}/{name}").read()
 
 
+def snapshots_under(spark: SparkSession, root: str) -> list[Snapshot]:
+    """The tables published under ``root``, and those that jobs keep inside their targets."""
+    files = Files(spark, root)
+    logs = files.matching("*/_commits") + files.matching("*/*/_commits")
+    return [Snapshot(spark, f"{files.root}/{log.removesuffix('/_commits')}") for log in logs]
+
+
 def _commit_file(number: int) -> str:
     return f"_commits/{number:010}.json"

@@ -14,8 +14,6 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
-        # Tiny jobs end before the optimising compiler would pay off.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.maxMetadataStringLength": "1000",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         # Stored times have no zone, so a zone with daylight saving must make no difference.
