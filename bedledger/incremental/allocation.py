@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bedledger.functions.times import epoch_micros
 from bedledger.incremental.batches import pending_batches
 from bedledger.operators.identity import content_checksum
 from bedledger.operators.joins import join_on
@@ -44,8 +43,8 @@ class IncrementalAllocation:
 
     def catch_up(self, feed: DataFrame, batches: int) -> None:
         """Merge the lines of a growing feed that are not applied yet, by time of arrival."""
-        arrival, reached = epoch_micros("received_at"), self.winners.position()
-        for lines, position in pending_batches(feed, arrival, reached, batches):
+        reached = self.winners.position()
+        for lines, position in pending_batches(feed, "received_at", reached, batches):
             self.merge(accepted_lines(parse_rule_feed(lines)), position)
 
     def merge(self, versions: DataFrame, position: int | None = None) -> None:

@@ -2,26 +2,35 @@
 
 from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampNTZType
+
+from bedledger.functions.columns import column
+from bedledger.functions.times import epoch_micros, from_epoch_micros
 
 
 def pending_batches(
-    df: DataFrame, position: Column, reached: int | None, batches: int
+    df: DataFrame, by: str, reached: int | None, batches: int
 ) -> Iterator[tuple[DataFrame, int]]:
-    """Yield (rows, last position) for up to ``batches`` equal ranges of an integer ``position``.
+    """Yield (rows, last position) for up to ``batches`` equal ranges of the column ``by``.
+
+    A position is the column's integer value, or for a timestamp its microseconds. The ranges
+    reach the scan, so files that hold only applied rows are skipped.
 
     Work resumes at ``reached`` rather than after it, because more rows with that very position may
     have arrived since. The merges that use this are idempotent, so the overlap is harmless.
     """
     if batches < 1:
         raise ValueError("there must be at least one batch")
+    is_time = isinstance(df.schema[by].dataType, TimestampNTZType)
+    position_of, value_at = (epoch_micros, from_epoch_micros) if is_time else (column, F.lit)
+    value = column(by)
     if reached is not None:
-        df = df.where(position >= reached)
-    first, last = df.agg(F.min(position), F.max(position)).first()
+        df = df.where(value >= value_at(reached))
+    first, last = df.agg(position_of(F.min(value)), position_of(F.max(value))).first()
     if last is None:
         return
-    ends = {last - (last - first) * step // batches for step in range(batches)}
-    for end in sorted(ends):
-        yield df.where(position.between(first, end)), end
+    for end in sorted({last - (last - first) * step // batches for step in range(batches)}):
+        yield df.where(value.between(value_at(first), value_at(end))), end
         first = end + 1

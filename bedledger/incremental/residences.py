@@ -79,7 +79,8 @@ class ResidenceMaster:
             if ahead is not None and not self.table.has_applied(ahead):
                 unapplied = changes if reached is None else changes.where(change_id > reached)
                 self.merge(unapplied.where(change_id <= ahead), ahead)
-        for batch, position in pending_batches(changes, change_id, self.table.position(), batches):
+        pending = pending_batches(changes, "change_id", self.table.position(), batches)
+        for batch, position in pending:
             self.merge(batch, position)
 
     def merge(self, changes: DataFrame, position: int | None = None) -> None:

@@ -12,6 +12,7 @@ from bedledger.functions.columns import constant
 from bedledger.operators.joins import balanced_join
 from bedledger.operators.relational import stack
 from bedledger.scratch import Scratch
+from bedledger.session import shuffle_partitions
 
 
 @dataclass(frozen=True)
@@ -59,10 +60,11 @@ def similar_pairs(df: DataFrame, key: str, items: str, threshold: float) -> Data
     def members_as(side: str) -> DataFrame:
         return members.select(F.col("set_id").alias(side), F.col("key").alias(f"{side}_key"))
 
-    # Many rows with one set give many pairs. Rebalancing by row spreads the writing of them.
-    named = members_as("left").join(matches, "left").hint("rebalance", "left_key")
+    # Many rows with one set give many pairs, so those rows are dealt over all tasks.
+    named = balanced_join(members_as("left"), matches, ["left"])
+    spread = named.repartition(shuffle_partitions(df.sparkSession), "left_key")
     return (
-        named.join(members_as("right"), "right")
+        balanced_join(spread, members_as("right"), ["right"], sample_from=members_as("right"))
         .where((F.col("left") != F.col("right")) | (F.col("left_key") < F.col("right_key")))
         .select(
             F.least("left_key", "right_key").alias("first"),

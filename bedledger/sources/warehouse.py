@@ -1,33 +1,46 @@
 """Reading tables and query results from a SQL warehouse over JDBC."""
 
+import operator
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from datetime import date, datetime
+from decimal import Decimal
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
 # Without a fetch size, PostgreSQL-style clients buffer a task's whole result in memory.
 DEFAULT_OPTIONS = {"fetchsize": "10000", "preferTimestampNTZ": "true"}
 
+Bound = int | float | Decimal | date | datetime
+
 
 @dataclass(frozen=True)
 class Partitioning:
-    """Divides a read into ``count`` ranges of a numeric, date or timestamp column.
+    """Divides a read into up to ``count`` ranges of a numeric, date or timestamp column.
 
-    The bounds only place the cuts. Rows outside them and rows with a null are read too.
+    The bounds only place the cuts. Rows outside them and rows with a null are read too. Spark's
+    own ``partitionColumn`` takes neither zoneless timestamps nor fractional bounds.
     """
 
     column: str
-    lower: int | str
-    upper: int | str
+    lower: Bound
+    upper: Bound
     count: int
 
-    def options(self) -> dict[str, str]:
-        return {
-            "partitionColumn": self.column,
-            "lowerBound": str(self.lower),
-            "upperBound": str(self.upper),
-            "numPartitions": str(self.count),
-        }
+    def predicates(self) -> list[str]:
+        """SQL conditions of which every row meets exactly one."""
+        extent = self.upper - self.lower
+        divide = operator.floordiv if isinstance(extent, int) else operator.truediv
+        cuts = {self.lower + divide(extent * step, self.count) for step in range(1, self.count)}
+        edges = [f"'{cut}'" if isinstance(cut, date) else cut for cut in sorted(cuts)]
+        if not edges:
+            return ["1 = 1"]
+        return [
+            f"{self.column} < {edges[0]} OR {self.column} IS NULL",
+            *[f"{self.column} >= {a} AND {self.column} < {b}" for a, b in pairwise(edges)],
+            f"{self.column} >= {edges[-1]}",
+        ]
 
 
 @dataclass(frozen=True)
@@ -36,7 +49,8 @@ class Warehouse:
 
     ``options`` are those of Spark's JDBC source, such as ``user`` and ``password``. ``tables`` maps
     the library's table names to the warehouse's, and ``partitioning`` says how to divide the read
-    of each large one. Every task opens its own connection and closes it when it ends.
+    of each large one. Every task opens its own connection and closes it when it ends, so a
+    divided read is consistent only while the tables don't change.
     """
 
     url: str = field(repr=False)
@@ -68,9 +82,9 @@ class Warehouse:
     def _read(
         self, spark: SparkSession, table: str, partitioning: Partitioning | None
     ) -> DataFrame:
-        ranges = partitioning.options() if partitioning else {}
-        options = {**DEFAULT_OPTIONS, **self.options, **ranges, "url": self.url, "dbtable": table}
-        return spark.read.format("jdbc").options(**options).load()
+        predicates = partitioning.predicates() if partitioning else None
+        options = {name: str(value) for name, value in (DEFAULT_OPTIONS | self.options).items()}
+        return spark.read.jdbc(self.url, table, predicates=predicates, properties=options)
 
 
 def _derived_table(sql: str) -> str:

@@ -1,13 +1,21 @@
 from datetime import date
 
-from pyspark.sql import functions as F
-
 from bedledger.incremental.allocation import IncrementalAllocation
 from bedledger.incremental.backfill import MonthEndArchive
 from bedledger.incremental.batches import pending_batches
 from bedledger.incremental.residences import CityReports, CityTotals, ResidenceMaster
 from bedledger.plans.properties import residence_history
-from tests.support import assert_same_rows, change, day, residence, rule, table
+from bedledger.scratch import materialize
+from tests.support import (
+    assert_same_rows,
+    change,
+    day,
+    feed_line,
+    physical_plan,
+    residence,
+    rule,
+    table,
+)
 
 
 def geography(spark, *city_names):
@@ -20,7 +28,7 @@ def geography(spark, *city_names):
 
 def test_batches_cover_the_pending_rows_once(spark):
     def cut(reached, batches):
-        found = pending_batches(spark.range(10), F.col("id"), reached, batches)
+        found = pending_batches(spark.range(10), "id", reached, batches)
         return [([row.id for row in rows.collect()], end) for rows, end in found]
 
     assert cut(None, 3) == [([0, 1, 2, 3], 3), ([4, 5, 6], 6), ([7, 8, 9], 9)]
@@ -28,6 +36,16 @@ def test_batches_cover_the_pending_rows_once(spark):
     assert cut(10, 2) == []
 
 
+def test_batches_by_time_are_exact_and_filter_in_the_scan(spark):
+    lines = [feed_line(number, 1 + number / 7, None) for number in range(3)]
+    feed = materialize(table(spark, "rule_feed", lines))
+    (early, _), (late, reached) = pending_batches(feed, "received_at", None, 2)
+    assert_same_rows(early.union(late), feed)
+    ((again, _),) = pending_batches(feed, "received_at", reached, 2)
+    assert_same_rows(again, lines[-1:])
+    assert "GreaterThanOrEqual(received_at" in physical_plan(again)
+
+
 def test_a_name_falls_back_to_another_location_and_follows_the_denylist(spark, target):
     def rules(*versions):
         return table(spark, "allocation_rules", versions)

@@ -1,5 +1,6 @@
 """Settings, the scheduled run and the command line. The credentials are made up for the tests."""
 
+import re
 from pathlib import Path
 
 import pytest
@@ -10,7 +11,7 @@ from bedledger.refresh import publish_reports, refresh_reports
 from bedledger.settings import Extract, Settings, SettingsError, load_settings
 from bedledger.sinks.sheet import SheetExport
 from bedledger.sinks.snapshot import Snapshot, read_snapshot
-from bedledger.sources.tables import SourceError, WithDenylist
+from bedledger.sources.tables import Folder, SourceError, WithDenylist
 from bedledger.sources.warehouse import Partitioning, Warehouse
 from tests.support import assert_same_rows, residence, rule, write_tables
 
@@ -52,6 +53,15 @@ def test_settings_take_secrets_from_the_environment_and_hide_them(config):
     assert "made-up" not in repr(settings)
 
 
+def test_the_example_settings_are_valid():
+    examples, environment = Path(__file__).parents[1] / "examples", {}
+    for path in examples.glob("*.toml"):
+        environment |= dict.fromkeys(re.findall(r"\$\{(\w+)\}", path.read_text()), "made-up")
+    assert load_settings(examples / "folder.toml", environment).source == Folder("made-up")
+    warehouse = load_settings(examples / "warehouse.toml", environment).source.source
+    assert len(warehouse.partitioning["allocation_rules"].predicates()) == 64
+
+
 @pytest.mark.parametrize(
     ("text", "complaint"),
     [

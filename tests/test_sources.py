@@ -33,7 +33,11 @@ WAREHOUSE_CONTENT = """
         ('Elm', 'Dropped ', NULL, NULL, NULL, NULL, NULL), ('Fir', 'F', 'x', 'MALE', 90, 9, 'm1 '),
         ('A Dropped B', 'G', 'x', 'MALE', 5, 5, 'm1'), ('Ivy', NULL, 'x', 'MALE', 5, 5, 'm1');
     INSERT INTO micromarkets VALUES ('m1', 'Old Town', 'c1');
-    INSERT INTO cities VALUES ('c1', 'Arden')
+    INSERT INTO cities VALUES ('c1', 'Arden');
+    CREATE TABLE saves (moment TIMESTAMP, saved_on DATE, share DECIMAL(5, 2), same INT);
+    INSERT INTO saves VALUES ('2023-05-05 10:00:00.123456', '2023-05-05', 1.5, 1),
+        ('2024-01-01 00:00:00', '2024-01-01', 20, 1), ('2025-01-01 00:00:00', '2025-01-01', 40, 1),
+        (NULL, NULL, NULL, NULL)
 """
 
 
@@ -85,6 +89,15 @@ def test_a_divided_table_read_loses_nothing_and_pushes_filters(spark, warehouse)
     assert "*EqualTo(BED_COUNT,2)" in physical_plan(residences.where("bed_count = 2"))
 
 
+@pytest.mark.parametrize("column", ["moment", "saved_on", "share", "same"])
+def test_a_read_can_be_divided_on_any_ordered_column(spark, warehouse, column):
+    sql = "SELECT * FROM saves"
+    divided = warehouse.read_query(spark, sql, warehouse.even_ranges(spark, sql, column, 7))
+    assert divided.rdd.getNumPartitions() > 1
+    assert_same_rows(divided, warehouse.read_query(spark, sql))
+    assert divided.where("share > 30").count() == 1
+
+
 def test_query_results_are_named_by_their_aliases_in_lower_case(spark, warehouse):
     rows = warehouse.read_query(spark, 'SELECT city_name AS "scc_Name", 1 AS "wp%" FROM cities;')
     assert [row.asDict() for row in rows.collect()] == [{"scc_name": "Arden", "wp%": 1}]
