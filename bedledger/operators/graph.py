@@ -4,7 +4,13 @@ Every pass is stored in the shared folder, so lineage stays short and a lost exe
 the pass under way.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from itertools import islice
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bedledger.operators.joins import balanced_join
@@ -12,19 +18,22 @@ from bedledger.operators.relational import stack
 from bedledger.scratch import Scratch
 from bedledger.session import is_broadcastable
 
+# A task holds this many Arrow batches of edges at a time, by default of 10,000 edges each.
+BATCHES_PER_CHUNK = 50
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label the ends of undirected ``edges`` (a, b): one row (node, component) per linked node.
 
     The label is some node of the component. This is randomised contraction (Boegeholz, Brand and
-    Todor, ICDE 2020): every node merges into its neighbour with the least hash, so the graph
-    shrinks by a constant factor per pass until no edge is left.
+    Todor, ICDE 2020): every node merges into a connected one whose hash is no greater than any of
+    its neighbours', so the graph shrinks by a constant factor per pass until no edge is left.
     """
     scratch = Scratch(edges.sparkSession)
     edges, size = scratch.measured_table(_simple(edges), F.count("*"))
     merges = []
     while size:
-        merges.append(scratch.table(_least_neighbours(edges, seed=len(merges))))
+        merges.append(scratch.table(_merge_targets(edges, seed=len(merges))))
         contracted = _relabel(edges, merges[-1], "a", "b")
         edges, size = scratch.measured_table(_simple(contracted), F.count("*"))
     return _composed(*merges) if merges else edges.toDF("node", "component")
@@ -65,13 +74,32 @@ def _simple(edges: DataFrame) -> DataFrame:
     return edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
 
-def _least_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node, the one with the least hash among itself and its neighbours."""
-    a, b = (f"struct(xxhash64({end}, {seed}) AS rank, {end} AS node)" for end in "ab")
+def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
+    """For each node, the one with the least hash that it reaches within some chunk of the edges."""
+
+    # Nested, so that it is shipped by value and the executors don't need this package.
+    def local_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while chunk := list(islice(batches, BATCHES_PER_CHUNK)):
+            table = pa.Table.from_batches(chunk)
+            ends = pa.concat_arrays(table["a"].chunks + table["b"].chunks)
+            nodes = ends.take(np.argsort(np.append(table["hash_a"], table["hash_b"]))).unique()
+            links = pc.index_in(ends, nodes).to_numpy().reshape(2, -1)
+            leader = np.arange(len(nodes))
+            while (links[0] != links[1]).any():
+                np.minimum.at(leader, links.max(axis=0), links.min(axis=0))
+                while (leader != leader[leader]).any():
+                    leader = leader[leader]
+                links = leader[links]
+            yield pa.record_batch([nodes, nodes.take(leader)], names=["node", "leader"])
+
+    def hashed(name: str) -> Column:
+        return F.xxhash64(name, F.lit(seed)).alias(f"hash_{name}")
+
     return (
-        edges.selectExpr("explode(array(a, b)) AS node", f"least({a}, {b}) AS best")
+        edges.select("a", "b", hashed("a"), hashed("b"))
+        .mapInArrow(local_leaders, edges.toDF("node", "leader").schema)
         .groupBy("node")
-        .agg(F.min("best")["node"].alias("component"))
+        .agg(F.min_by("leader", hashed("leader")).alias("component"))
     )
 
 

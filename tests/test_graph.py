@@ -23,7 +23,9 @@ def merged_one_by_one(edges) -> set[frozenset]:
     return {group for group in groups if len(group) > 1}
 
 
-def test_components_of_a_chain_a_hub_and_random_edges(spark, as_if_large):
+@pytest.mark.parametrize("in_many_tasks", [False, True])
+def test_components_of_chains_hubs_and_random_edges(spark, as_if_large, configure, in_many_tasks):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", not in_many_tasks)
     draw = random.Random(5)
     edges = [(node, node + 1) for node in range(40)] + [(100, leaf) for leaf in range(101, 160)]
     edges += [(draw.randrange(200, 280), draw.randrange(200, 280)) for _ in range(50)]
