@@ -20,6 +20,7 @@ from bedledger.sources.tables import RULE_TABLES, SourceError, read_checked
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
+    """Run one command. Bad settings and missing tables end it with exit code 2."""
     parser = _parser()
     options = parser.parse_args(arguments)
     if options.command == "list":

@@ -32,6 +32,7 @@ _SQL = resources.files(__package__) / "sql"
 
 
 def has_sql_definition(name: str) -> bool:
+    """False for the jobs whose result is an estimate."""
     return (_SQL / f"{name}.sql").is_file()
 
 

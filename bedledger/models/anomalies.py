@@ -8,6 +8,7 @@ Goldstein and Dengel, 2012), so every score comes with the trait that caused mos
 import math
 from collections.abc import Mapping
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -142,5 +143,6 @@ def _traits() -> dict[str, Column]:
 
 
 def _band(value: Column, limits: tuple[int, ...]) -> Column:
-    bands = {f"up to {limit}": value <= limit for limit in limits}
+    bands = {f"up to {limits[0]}": value <= limits[0]}
+    bands |= {f"over {low}, up to {high}": value <= high for low, high in pairwise(limits)}
     return first_match(bands | {f"over {limits[-1]}": value.isNotNull()})

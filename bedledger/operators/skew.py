@@ -20,6 +20,7 @@ SAMPLE_SEED = 7
 
 
 def fingerprint(keys: Sequence[str]) -> Column:
+    """A 64-bit hash of the key columns."""
     return F.xxhash64(*map(quoted, keys))
 
 

@@ -32,6 +32,7 @@ def measures(sign: Column | int = 1) -> list[Column]:
 
 
 def totals() -> list[Column]:
+    """Aggregates that sum the ``measures``, with null as 0."""
     return [sum_or_zero(name).alias(name) for name in MEASURES]
 
 

@@ -28,6 +28,7 @@ def is_live() -> Column:
 
 
 def live_residences(residences: DataFrame) -> DataFrame:
+    """The rows, of residences or of their changes, that pass ``is_live``."""
     return residences.where(is_live())
 
 
@@ -83,6 +84,7 @@ def deciding_changes(changes: DataFrame) -> DataFrame:
 
 
 def upserted_residences(changes: DataFrame) -> DataFrame:
+    """The residence rows that the upserts among ``changes`` carry."""
     return changes.where(F.col("op") == UPSERT).select(*RESIDENCES.names)
 
 

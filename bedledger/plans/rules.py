@@ -63,10 +63,12 @@ def columns_up_to(rules: DataFrame, last: str) -> DataFrame:
 
 
 def active_rules(rules: DataFrame) -> DataFrame:
+    """The versions whose status is exactly ``ACTIVE``. No other version displaces anything."""
     return keep_equal(rules, "entitytypeenum", ACTIVE)
 
 
 def newest_per(rules: DataFrame, *keys: str) -> DataFrame:
+    """The whole ``newest`` version for each value of the keys, of which null is one."""
     return latest_per_key(rules, keys, newest(rules))
 
 
@@ -102,6 +104,7 @@ def location_type(rules: DataFrame) -> Column:
 
 
 def location_text(rules: DataFrame, document: str = "location") -> Column:
+    """The location labels joined into one text."""
     return labels_text(labels_of(rules, document))
 
 
@@ -116,10 +119,12 @@ def places(rules: DataFrame, document: str = "location") -> Column:
 
 
 def booking_labels(rules: DataFrame) -> Column:
+    """The booking types that a rule covers, spelt as they were saved."""
     return labels_of(rules, "bookingtype")
 
 
 def report_percentages() -> list[Column]:
+    """The four percentages under the names that reports give them."""
     return [F.col(old).alias(new) for old, new in zip(PERCENTAGES, REPORT_PERCENTAGES, strict=True)]
 
 

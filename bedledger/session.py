@@ -1,6 +1,7 @@
 """A Spark session with the settings that suit these jobs, and the limits that follow from them."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,6 +31,17 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+@contextmanager
+def shuffle_partitions_set_to(spark: SparkSession, count: int) -> Iterator[None]:
+    """Change ``shuffle_partitions`` until the block ends."""
+    usual = shuffle_partitions(spark)
+    spark.conf.set("spark.sql.shuffle.partitions", count)
+    try:
+        yield
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+
+
 def estimated_bytes(df: DataFrame) -> int:
     """The size that Spark plans with, from file sizes or statistics. Huge where it has neither."""
     return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

@@ -147,6 +147,7 @@ def write_snapshot(df: DataFrame, root: str, name: str) -> int:
 
 
 def read_snapshot(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """The rows that the target ``name`` under ``root`` holds now."""
     return Snapshot(spark, f"{root}/{name}").read()
 
 

@@ -90,6 +90,7 @@ def read_table(spark: SparkSession, source: Source, name: str, row_ids: bool = F
 
 
 def read_tables(spark: SparkSession, source: Source, *names: str) -> list[DataFrame]:
+    """``read_table`` for several tables, in the given order."""
     return [read_table(spark, source, name) for name in names]
 
 

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from bedledger.functions.times import hour_start, minutes
 from bedledger.incremental.feed import FeedStore
@@ -9,12 +10,15 @@ from bedledger.operators.identity import row_digest, unseen_rows
 from bedledger.operators.relational import stack
 from bedledger.schemas import RULES
 from bedledger.scratch import Scratch
+from bedledger.session import shuffle_partitions_set_to
 from bedledger.sinks.snapshot import Snapshot
 from bedledger.sources.feed import accepted_lines, parse_rule_feed, rejected_lines
 from bedledger.streaming.base import StreamJob
 
 # A version is late if it arrives more than this long after it was saved.
 LATE_AFTER_MINUTES = 24 * 60
+# The hourly counts are summed before the shuffle, so a few state stores hold any feed's.
+HEALTH_STATE_PARTITIONS = 2
 
 
 class FeedIngestStream(StreamJob):
@@ -66,6 +70,11 @@ class FeedHealthStream(StreamJob):
             )
         )
 
+    def start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
+        # A stream keeps one state store for each shuffle partition that it was started with.
+        with shuffle_partitions_set_to(stream.sparkSession, HEALTH_STATE_PARTITIONS):
+            return super().start(stream, **trigger)
+
     def store(self, batch: DataFrame, number: int) -> None:
         self.hours.replace(batch, number)
 

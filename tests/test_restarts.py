@@ -24,6 +24,13 @@ class Stopped(Exception):
     pass
 
 
+@pytest.fixture(autouse=True)
+def without_adaptive_execution(configure):
+    """The other tests run these jobs with it, and they must be right either way."""
+    configure("spark.sql.adaptive.enabled", False)
+    configure("spark.sql.shuffle.partitions", 2)
+
+
 @pytest.fixture
 def commits(monkeypatch) -> set:
     """Stops the running job right after each commit that it makes for the first time."""
