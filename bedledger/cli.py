@@ -94,7 +94,7 @@ def _parser() -> ArgumentParser:
     commands.add_parser("list", help="list the jobs")
     refresh = command("refresh", _refresh)
     refresh.add_argument("--report", action="append", choices=REPORTS, help="default: both")
-    refresh.add_argument("--run", type=int, help="rising number; a restart skips finished targets")
+    refresh.add_argument("--run", type=int, help="its number; a restart skips finished targets")
     command("extract", _extract).add_argument("name", help="a section under [extracts]")
     run = command("run", _run)
     run.add_argument("name", choices=JOBS, metavar="job")

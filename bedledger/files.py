@@ -22,11 +22,13 @@ class Files:
     def exists(self, name: str) -> bool:
         return self._fs.exists(self._path(name))
 
-    def matching(self, pattern: str) -> list[str]:
-        """Relative names that match a glob pattern, sorted."""
-        depth = pattern.count("/") + 1
-        found = self._fs.globStatus(self._path(pattern)) or []
-        return ["/".join(entry.getPath().toString().split("/")[-depth:]) for entry in found]
+    def matching(self, *patterns: str) -> list[str]:
+        """Relative names that match any of the glob patterns."""
+        return [
+            "/".join(entry.getPath().toString().split("/")[-len(pattern.split("/")) :])
+            for pattern in patterns
+            for entry in self._fs.globStatus(self._path(pattern)) or []
+        ]
 
     def read_last(self, pattern: str) -> str | None:
         """Text of the matching file whose name sorts last, or None if nothing matches."""

@@ -1,11 +1,12 @@
 """Jobs that publish the two reports in full."""
 
 import logging
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 
 from bedledger.plans import allocation, properties
-from bedledger.refresh import describe_targets, refresh_reports
+from bedledger.refresh import describe_targets, publish_reports, refresh_reports
 from bedledger.scratch import folder_or_scratch
 from bedledger.settings import Settings
 from bedledger.sinks.sheet import export_with_header
@@ -40,8 +41,14 @@ def live_property_report(
 def refresh_all_reports(
     spark: SparkSession, source: Source, target: str | None = None, run: int | None = None
 ) -> DataFrame:
-    """Publish both reports under one root, and describe what each target then holds."""
+    """Publish both reports under one root across a restart, and describe what the targets hold.
+
+    The run is abandoned after its first target and started again, which costs next to nothing and
+    shows that the root can be resumed. ``refresh_reports`` is the unbroken run.
+    """
     settings = Settings(source, folder_or_scratch(spark, target))
+    run = time.time_ns() if run is None else run
+    next(publish_reports(spark, settings, run=run))
     refresh_reports(spark, settings, run=run)
     return describe_targets(spark, settings)
 

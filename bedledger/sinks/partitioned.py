@@ -6,13 +6,13 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from bedledger.functions.columns import column
-from bedledger.sinks.snapshot import Snapshot
+from bedledger.sinks.snapshot import DATA, Snapshot
 
 PARTITION = "partition"
 
 
 class PartitionedSnapshot(Snapshot):
-    """Laid out as ``<target>/partition=<name>/write=<id>/``.
+    """Laid out as ``<target>/_data/partition=<name>/write=<id>/``.
 
     ``by`` should have few values, such as cities or months. It stays in the data files, so its
     values read back unchanged whatever a file system allows in folder names. Each task writes one
@@ -63,11 +63,11 @@ class PartitionedSnapshot(Snapshot):
             .observe(written, F.count("*").alias("rows"), F.collect_set(PARTITION).alias("names"))
             .withColumn("write", F.lit(write_id))
             .write.partitionBy(PARTITION, "write")
-            .parquet(self.path, mode="append")
+            .parquet(f"{self.path}/{DATA}", mode="append")
         )
-        folders = [f"{PARTITION}={name}/write={write_id}" for name in sorted(written.get["names"])]
-        return folders, written.get["rows"]
+        rows, names = written.get["rows"], sorted(written.get["names"])
+        return [f"{DATA}/{PARTITION}={name}/write={write_id}" for name in names], rows
 
 
 def _partition_of(folder: str) -> str:
-    return folder.split("/")[0].removeprefix(f"{PARTITION}=")
+    return folder.split("/")[1].removeprefix(f"{PARTITION}=")

@@ -4,12 +4,13 @@ Overwriting a path destroys the old rows before the new ones exist. Instead, eve
 new folder, and only when it is complete does a small commit file name the folders that now make up
 the table::
 
-    <target>/write=<id>/part-*.parquet
+    <target>/_data/write=<id>/part-*.parquet
     <target>/_commits/0000000001.json
 
 Readers follow the last commit, so a failed or stopped write is never seen, and a reader that
-started earlier keeps a whole table. Nothing is moved or deleted. One writer at a time may use a
-target.
+started earlier keeps a whole table. Nothing is moved or deleted. The underscore hides the data
+from tools that read the target as a plain folder, which would otherwise count replaced rows too.
+One writer at a time may use a target.
 """
 
 import json
@@ -23,6 +24,8 @@ from pyspark.sql.types import StructType
 
 from bedledger.files import Files
 
+DATA = "_data"
+
 
 @dataclass(frozen=True)
 class Commit:
@@ -98,7 +101,7 @@ class Snapshot:
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced and failed writes, for a retention job to clear between writes."""
-        written = self._files.matching("write=*") + self._files.matching("*=*/write=*")
+        written = self._files.matching(f"{DATA}/write=*", f"{DATA}/*=*/write=*")
         return sorted({f"{self.path}/{folder}" for folder in written} - set(self.folders()))
 
     def _published(self) -> Commit:
@@ -123,7 +126,7 @@ class Snapshot:
 
     def _write(self, df: DataFrame, write_id: str) -> tuple[list[str], int]:
         """Store the rows, counting them on the way. Returns the new folders and the count."""
-        folder, written = f"write={write_id}", Observation()
+        folder, written = f"{DATA}/write={write_id}", Observation()
         self._save(df.observe(written, F.count("*").alias("rows")), f"{self.path}/{folder}")
         return [folder], written.get["rows"]
 
@@ -154,7 +157,7 @@ def read_snapshot(spark: SparkSession, root: str, name: str) -> DataFrame:
 def snapshots_under(spark: SparkSession, root: str) -> list[Snapshot]:
     """The tables published under ``root``, and those that jobs keep inside their targets."""
     files = Files(spark, root)
-    logs = files.matching("*/_commits") + files.matching("*/*/_commits")
+    logs = files.matching("*/_commits", "*/*/_commits")
     return [Snapshot(spark, f"{files.root}/{log.removesuffix('/_commits')}") for log in logs]
 
 

@@ -5,6 +5,9 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from bedledger.files import Files
+from bedledger.sinks.snapshot import snapshots_under
+
 
 class StreamJob(ABC):
     """A stream whose checkpoint and tables live together under ``root``.
@@ -38,6 +41,7 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
         """Run in the background, for example with ``processingTime="1 minute"``."""
+        self._require_checkpoint()
         self.set_up()
         writer = self.prepare(stream).writeStream.outputMode(self.output_mode)
         if trigger:
@@ -48,3 +52,10 @@ class StreamJob(ABC):
         """Process everything that has arrived, stop, and return the result."""
         self.start(stream, availableNow=True).awaitTermination()
         return self.result()
+
+    def _require_checkpoint(self) -> None:
+        """Without it batches are numbered from 0 again, and the tables would skip them."""
+        if Files(self.spark, self.root).exists("checkpoint"):
+            return
+        if any(table.position() is not None for table in snapshots_under(self.spark, self.root)):
+            raise FileNotFoundError(f"{self.root} has lost its checkpoint; start in a new folder")

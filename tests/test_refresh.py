@@ -112,7 +112,7 @@ def test_command_line(spark, source, target, config, capsys):
     assert output_of("refresh") == "allocation: 2 rows\nlive_properties: 1 rows\n"
     assert output_of("refresh", "--report", "live_properties") == "live_properties: 1 rows\n"
     (replaced,) = output_of("unused").splitlines()
-    assert replaced.startswith(f"{target}/live_properties/write=1-")
+    assert replaced.startswith(f"{target}/live_properties/_data/write=1-")
     assert output_of("rebuild", "2024-01") == "allocation_month_end_backfill: 2 rows\n"
     assert output_of("run", "current_rules") == "current_rules: 2 rows\n"
     assert read_snapshot(spark, target, "current_rules").count() == 2

@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
+from pyspark.errors import AnalysisException
 
 from bedledger.files import Files
 from bedledger.plans.sheets import cell_risks
@@ -50,6 +51,13 @@ def test_an_empty_refresh_keeps_the_columns(spark, target):
     assert len(table.unused_folders()) == 1
 
 
+def test_a_plain_read_fails_rather_than_mixing_refreshes(spark, target):
+    for _ in range(2):
+        Snapshot(spark, target).replace(spark.range(2))
+    with pytest.raises(AnalysisException):
+        spark.read.parquet(target)
+
+
 def test_reading_before_the_first_refresh_fails(spark, target):
     with pytest.raises(FileNotFoundError):
         Snapshot(spark, target).read()
@@ -93,7 +101,7 @@ def test_every_value_has_its_own_folder_and_reads_back_unchanged(spark, target):
     rows = [(key, 1) for key in keys]
     table = PartitionedSnapshot(spark, target, "key")
     table.replace(frame(spark, PAIRS, rows))
-    assert len(list(Path(target).glob("partition=*"))) == len(keys)
+    assert len(list(Path(target).glob("_data/partition=*"))) == len(keys)
     assert_same_rows(table.read(), rows)
 
 

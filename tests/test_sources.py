@@ -104,9 +104,9 @@ def test_query_results_are_named_by_their_aliases_in_lower_case(spark, warehouse
     assert warehouse.even_ranges(spark, "SELECT * FROM homes WHERE 1 = 0", "bed_count", 2) is None
 
 
-@pytest.mark.parametrize("partition_column", [None, "room_count"])
-def test_the_warehouse_runs_the_property_report(spark, warehouse, target, partition_column):
-    extract = Extract(live_properties_query(warehouse), partition_column, partitions=3)
+@pytest.mark.parametrize("division", [(), ("room_count", 3), ("room_count", 3, (2, 8))])
+def test_the_warehouse_runs_the_property_report(spark, warehouse, target, division):
+    extract = Extract(live_properties_query(warehouse), *division)
     settings = Settings(warehouse, target, extracts={"live": extract})
     assert refresh_extract(spark, settings, "live") == 4
     assert_same_rows(

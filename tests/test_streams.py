@@ -1,13 +1,17 @@
 """Streams over folders that grow between runs. The corrupted lines are made up for the tests."""
 
 from datetime import timedelta
+from pathlib import Path
+
+import pytest
 
 from bedledger.jobs.streams import (
     stream_feed_hourly_health,
     stream_rule_edit_sessions,
     stream_rule_feed_dedup,
 )
-from bedledger.streaming.feed import FeedHealthStream, FeedIngestStream
+from bedledger.session import shuffle_partitions
+from bedledger.streaming.feed import HEALTH_STATE_PARTITIONS, FeedHealthStream, FeedIngestStream
 from tests.support import assert_same_rows, day, deliver, feed_line, rule
 
 
@@ -18,6 +22,14 @@ def minute(number: float):
 def test_a_single_file_is_replayed_in_several_batches(spark, awkward_folder, target):
     stream_feed_hourly_health(spark, awkward_folder, target, batches=3)
     assert FeedHealthStream(spark, target).hours.last_commit().number == 3
+    assert len(list(Path(target).glob("checkpoint/state/0/[0-9]*"))) == HEALTH_STATE_PARTITIONS
+    assert shuffle_partitions(spark) == 8
+
+
+def test_tables_without_their_checkpoint_are_refused(spark, awkward_folder, target):
+    FeedHealthStream(spark, target).hours.replace(spark.range(1), position=5)
+    with pytest.raises(FileNotFoundError, match="checkpoint"):
+        stream_feed_hourly_health(spark, awkward_folder, target)
 
 
 def test_a_late_save_joins_two_sessions_and_a_repeat_is_not_counted(spark, tmp_path, target):
