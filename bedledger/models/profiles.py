@@ -38,10 +38,9 @@ def cluster_profiles(published: DataFrame, profiles: int = 5, restarts: int = 3)
 
 def _fit_centers(points: DataFrame, profiles: int, restarts: int) -> list[list[float]]:
     vectors = points.select(array_to_vector(F.array(*PERCENTAGES)).alias("features"))
-    # One seeding step per profile reaches every distinct point even when there are few of them.
-    models = [
-        KMeans(k=profiles, initSteps=profiles, maxIter=100, tol=0.1, seed=seed).fit(vectors)
-        for seed in range(restarts)
-    ]
+    # One seeding step per profile reaches every distinct point even when there are few of them,
+    # and only the row solver copes with fewer points than profiles.
+    learner = KMeans(k=profiles, initSteps=profiles, solver="row", maxIter=100, tol=0.1)
+    models = [learner.fit(vectors, {learner.seed: seed}) for seed in range(restarts)]
     best = min(models, key=lambda model: model.summary.trainingCost)
     return sorted(center.tolist() for center in best.clusterCenters())

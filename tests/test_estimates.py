@@ -78,9 +78,10 @@ def test_every_rule_has_its_nearest_centre_and_every_centre_is_a_mean(spark, fol
         assert centre == pytest.approx(points[profiles == profile].mean(axis=0), abs=1)
 
 
+@pytest.mark.parametrize("common", [0.0, 25.0])
 @pytest.mark.parametrize("distinct", [1, 3, 5])
-def test_few_distinct_splits_each_get_a_profile(spark, distinct):
-    shares = [0.0] * 50 + [0.01, 0.02, 50.0, 100.0][: distinct - 1]
+def test_few_distinct_splits_each_get_a_profile(spark, distinct, common):
+    shares = [common] * 50 + [0.01, 0.02, 50.0, 100.0][: distinct - 1]
     rules = [rule("1", f"R{n}", 1, shares=(share,) * 4) for n, share in enumerate(shares)]
     clusters = cluster_profiles(table(spark, "allocation_rules", rules))
     assert {row.profile for row in clusters.collect()} == set(range(distinct))
