@@ -5,7 +5,7 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from bedledger.functions.columns import ColumnOrName, column
+from bedledger.functions.columns import ColumnOrName, apply_sql, column
 
 # Unicode white space. Padding also takes in the four ASCII separators, U+001C to U+001F.
 WHITE_SPACE = r"\p{IsWhite_Space}"
@@ -50,8 +50,8 @@ def delimited_tokens(text: ColumnOrName, separator: str = ",") -> Column:
 
 def or_default(tokens: ColumnOrName, default: str = "") -> Column:
     """Replace a null or empty array with one that holds only ``default``."""
-    tokens = column(tokens)
-    return F.when(F.size(tokens) > 0, tokens).otherwise(F.array(F.lit(default)))
+    filled = apply_sql("tokens -> if(size(tokens) > 0, tokens, NULL)", tokens)
+    return F.coalesce(filled, F.array(F.lit(default)))
 
 
 def title_case(text: ColumnOrName) -> Column:

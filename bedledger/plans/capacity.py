@@ -57,11 +57,16 @@ def capacity_rollup(residences: DataFrame, micromarkets: DataFrame, cities: Data
     per_micromarket = measured.groupBy("micromarket_id").agg(*totals())
     located = with_geography(per_micromarket, micromarkets, cities, skewed=False)
     keys = ["city_name", "micromarket_id", "micromarket_name"]
-    grain = first_match({"micromarket": F.grouping_id() == 0}, otherwise="city")
-    parts = located.groupingSets([keys, ["city_name"]], *keys).agg(grain.alias("grain"), *totals())
-    # Unlike an empty grouping set, a global aggregate gives its row for an empty report too.
-    overall = located.agg(F.lit("total").alias("grain"), *totals())
-    return stack(parts, overall).select("grain", *keys, *MEASURES)
+    grains = {"total": F.grouping("city_name") == 1, "city": F.grouping("micromarket_id") == 1}
+    # Grouping sets give no rows for no input, so a blank row keeps the total of an empty report.
+    blank = located.sparkSession.range(1, numPartitions=1).drop("id")
+    return (
+        stack(located, blank)
+        .groupingSets([keys, ["city_name"], []], *keys)
+        .agg(first_match(grains, otherwise="micromarket").alias("grain"), *totals())
+        .where((F.col("properties") > 0) | (F.col("grain") == "total"))
+        .select("grain", *keys, *MEASURES)
+    )
 
 
 def capacity_by_gender(

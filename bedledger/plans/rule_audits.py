@@ -22,7 +22,6 @@ from bedledger.plans.rules import (
     has_unknown_label,
     lacks_percentage,
     location_type,
-    location_winners,
     newest,
     newest_per,
     pieces,
@@ -131,9 +130,12 @@ def location_conflicts(rules: DataFrame, denylist: DataFrame) -> DataFrame:
 def denylist_impact(rules: DataFrame, denylist: DataFrame) -> DataFrame:
     """What each denied name removes from the report, and how many permitted names it displaces."""
     rules = columns_up_to(rules, "location")
-    holders = materialize(location_winners(rules).join(denylist, "name", "left_semi"))
+    denied = rules.join(denylist, "name", "left_semi").groupBy("name", "location")
+    entries = materialize(denied.agg(F.count("*").alias("rule_rows")))
+    contests = materialize(newest_per(_contestants(rules, entries), "location", "name"))
+    holders = newest_per(contests, "location").join(denylist, "name", "left_semi")
     removed = newest_per(holders, "name")
-    permitted = exclude_values(active_rules(rules), "name", denylist)
+    permitted = exclude_values(contests, "name", denylist)
     rivals = permitted.select("location", F.col("name").alias("rival")).dropna(subset="rival")
     won = holders.select("location", "name")
     shadowed = balanced_join(rivals, won, ["location"], nulls_match=True)
@@ -141,7 +143,7 @@ def denylist_impact(rules: DataFrame, denylist: DataFrame) -> DataFrame:
     one = F.lit(1)
     evidence = stack(
         denylist.select("name", "level"),
-        rules.join(denylist, "name", "left_semi").select("name", one.alias("rule_rows")),
+        entries.select("name", "rule_rows"),
         removed.select("name", F.size(or_default(pieces(removed))).alias("removed_rows")),
         holders.select("name", one.alias("locations_won")),
         shadowed.select("name", "rival").distinct().select("name", one.alias("shadowed_names")),
@@ -155,21 +157,22 @@ def denylist_impact(rules: DataFrame, denylist: DataFrame) -> DataFrame:
 
 def denylist_near_misses(rules: DataFrame, denylist: DataFrame) -> DataFrame:
     """Rule names that differ from a denied name only in case or white space."""
-    denied = merge_denylists(denylist).select(F.col("name").alias("denied_name"))
-    near_misses = (
-        exclude_values(rules.select("name"), "name", denylist)
+    rules = columns_up_to(rules, "location")
+    denied = merge_denylists(denylist).toDF("denied_name")
+    entries = materialize(
+        exclude_values(rules, "name", denylist)
         .join(denied, fold_text("name") == fold_text("denied_name"))
-        .groupBy("name", "denied_name")
-        .agg(F.count("*").alias("rule_rows"))
+        .groupBy("name", "denied_name", "location")
+        .count()
     )
     # A name is current exactly if it wins some location.
-    current_names = (
-        location_winners(columns_up_to(rules, "location"))
-        .join(denied, fold_text("name") == fold_text("denied_name"), "left_semi")
-        .select("name", F.lit(True).alias("published"))
-        .distinct()
+    winners = newest_per(_contestants(rules, entries), "location").select("name").distinct()
+    return (
+        entries.groupBy("name", "denied_name")
+        .agg(F.sum("count").alias("rule_rows"))
+        .join(winners.withColumn("published", F.lit(True)), "name", "left")
+        .fillna({"published": False})
     )
-    return near_misses.join(current_names, "name", "left").fillna({"published": False})
 
 
 def rule_problems(rules: DataFrame) -> DataFrame:
@@ -221,6 +224,13 @@ def document_shapes(rules: DataFrame) -> DataFrame:
     )
 
 
+def _contestants(rules: DataFrame, entries: DataFrame) -> DataFrame:
+    """The active versions on the locations of ``entries``, so that no others are shuffled."""
+    locations = entries.select("location").distinct()
+    active = active_rules(rules)
+    return balanced_join(active, locations, ["location"], "left_semi", nulls_match=True)
+
+
 def _active_documents(rules: DataFrame) -> DataFrame:
     """The distinct location documents of active versions, so that each is parsed once."""
     return (
