@@ -56,7 +56,9 @@ def _run(spark: SparkSession, settings: Settings, options: Namespace) -> None:
     stores_itself = "target" in inspect.signature(job).parameters
     result = job(spark, settings.source, path) if stores_itself else job(spark, settings.source)
     if options.sheet:
-        rows = SheetExport(spark, f"{path}_sheet").replace(result)
+        sheet = SheetExport(spark, settings.sheet_path_of(options.name))
+        rows = sheet.replace(result)
+        print(*sheet.files(), sep="\n")
     else:
         rows = result.count() if stores_itself else Snapshot(spark, path).replace(result)
     print(f"{settings.target_of(options.name)}: {rows} rows")

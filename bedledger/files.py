@@ -52,21 +52,16 @@ class Files:
         if self._fs.exists(final) or not self._fs.rename(draft, final):
             raise FileExistsError(f"{self.root}/{name} was created by another writer")
 
-    def temporary_folder(self, prefix: str) -> "TemporaryFolder":
-        """Make a folder with a new, unique name below the root."""
-        name = f"{prefix}-{uuid.uuid4().hex}"
-        return TemporaryFolder(self._fs, self._path(name), f"{self.root}/{name}")
 
+class TemporaryFolder(Files):
+    """A new folder with a unique name in ``parent``. It goes when the application ends."""
 
-class TemporaryFolder:
-    """A folder made by this application. It goes when the application ends, or sooner."""
-
-    def __init__(self, file_system, hadoop_path, path: str):
-        self.path = path
-        self._fs, self._hadoop_path = file_system, hadoop_path
-        self._fs.mkdirs(hadoop_path)
-        self._fs.deleteOnExit(hadoop_path)
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent.rstrip('/')}/bedledger-{uuid.uuid4().hex}")
+        self._fs.mkdirs(self._path())
+        self._fs.deleteOnExit(self._path())
 
     def discard(self) -> None:
-        self._fs.delete(self._hadoop_path, True)
-        self._fs.cancelDeleteOnExit(self._hadoop_path)
+        """Remove the folder now."""
+        self._fs.delete(self._path(), True)
+        self._fs.cancelDeleteOnExit(self._path())

@@ -94,7 +94,9 @@ class ResidenceMaster:
         with Scratch(self._spark) as scratch:
             latest = scratch.table(deciding_changes(changes).select(*RESIDENCE_CHANGES.names))
             stored = scratch.table(self.table.read(matching=latest.select(NAME)))
-            fresh = scratch.table(_newer_than_stored(latest, stored))
+            fresh, count = scratch.measured_table(_newer_than_stored(latest, stored), F.count("*"))
+            if count == 0 and position is None:
+                return
             names = fresh.select(NAME)
             before = balanced_join(upserted_residences(stored), names, [NAME], "left_semi")
             update = MasterUpdate(names, before, upserted_residences(fresh), position)

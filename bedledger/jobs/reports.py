@@ -58,7 +58,7 @@ def allocation_sheet_export(
 ) -> DataFrame:
     """Export the allocation report as CSV files under its spreadsheet headings."""
     report = allocation.allocation_report(*read_checked(spark, source, *RULE_TABLES))
-    sheet = report.toDF(*[allocation.SHEET_HEADINGS[name] for name in report.columns])
+    sheet = allocation.with_sheet_headings(report)
     return export_with_header(sheet, folder_or_scratch(spark, target)).read().toDF(*report.columns)
 
 

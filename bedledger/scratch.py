@@ -10,7 +10,7 @@ from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from bedledger.files import Files
+from bedledger.files import TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -35,8 +35,8 @@ class Scratch:
 
     def __init__(self, spark: SparkSession):
         self._spark = spark
-        self._folder = Files(spark, shared_folder(spark)).temporary_folder("bedledger")
-        self.path = self._folder.path
+        self._folder = TemporaryFolder(spark, shared_folder(spark))
+        self.path = self._folder.root
 
     def __enter__(self) -> Self:
         return self

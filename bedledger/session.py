@@ -10,6 +10,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split an oversized join partition even when that costs the next operator a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Parsing documents is much work per byte, so even small shuffles are worth several tasks.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # One batch of a merge generates more classes than the default cache holds for the next.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every Column costs more than planning these queries.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

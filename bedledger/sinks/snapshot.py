@@ -45,7 +45,7 @@ class Snapshot:
     A write may record a ``position``: a rising number, such as a batch id, that says how much of
     its input the table reflects. Rows and position are committed together, so ``has_applied``
     tells a restarted job exactly which batches to skip. Every write also records the ``basis``, a
-    checksum of the inputs that are not expected to change, so ``is_current`` notices when they do.
+    text that stands for the inputs that rarely change, so ``is_current`` notices when they do.
     """
 
     def __init__(

@@ -17,7 +17,6 @@ def spark(tmp_path_factory):
         # Hadoop starts a process for every local file that it creates, checksum files included.
         "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
-        "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.sql.ui.explainMode": "simple",
         "spark.sql.maxMetadataStringLength": "1000",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),

@@ -74,7 +74,8 @@ def arrow_table(schema: StructType, rows: Iterable[dict | tuple]) -> pa.Table:
 
 
 def frame(spark: SparkSession, columns: str, rows: Iterable[tuple]) -> DataFrame:
-    return spark.createDataFrame(arrow_table(StructType.fromDDL(columns), rows))
+    schema = StructType.fromDDL(columns)
+    return spark.createDataFrame(arrow_table(schema, rows), schema)
 
 
 def table(spark: SparkSession, name: str, rows: Iterable[dict | tuple] = ()) -> DataFrame:

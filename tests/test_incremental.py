@@ -87,6 +87,10 @@ def test_only_touched_cities_are_rewritten_and_late_changes_undo_nothing(spark,
     assert_same_rows(late, expected)
     assert reports.table.read_partitions({"Four"}).inputFiles() == untouched
 
+    commit = master.table.last_commit()
+    merge(None, change(1, 5, "UPSERT", "Ash", "m3"))
+    assert master.table.last_commit() == commit
+
 
 def test_a_view_is_rebuilt_when_the_hierarchy_changes(spark, target):
     for city in ("Arden", "New Arden"):

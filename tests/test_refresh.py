@@ -103,6 +103,19 @@ def test_a_restarted_run_skips_finished_targets_and_views_follow(spark, source,
     assert spark.table("default.live_properties").count() == 1
 
 
+def test_sheets_follow_each_refresh_under_their_headings(spark, source, target):
+    settings = Settings(source, target, sheets=True)
+    sheet = SheetExport(spark, settings.sheet_path_of("allocation"))
+    for run, exports in [(1, 1), (1, 1), (2, 2)]:
+        refresh_reports(spark, settings, ["allocation"], run)
+        assert sheet.last_commit().number == exports
+    assert Path(sheet.files()[0]).read_text().splitlines()[0] == (
+        "uuid,scc_name,scholar%,wp%,hydra%,coaching%,location_type,location_name,booking_type,"
+        "S21,Scholar,Working Professional,Hydra,Coaching"
+    )
+    assert_same_rows(sheet.read(), read_snapshot(spark, target, "allocation"))
+
+
 def test_command_line(spark, source, target, config, capsys):
     def output_of(*arguments):
         assert main([*arguments, "--config", str(config)]) == 0

@@ -12,7 +12,7 @@ from bedledger.sinks.keyed import KeyedSnapshot
 from bedledger.sinks.partitioned import PartitionedSnapshot
 from bedledger.sinks.sheet import SheetExport, export_with_header
 from bedledger.sinks.snapshot import Snapshot, read_snapshot, write_snapshot
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, day, frame
 
 PAIRS = "key string, n int"
 HARD_CELLS = [None, "", "-", " a ", "\t", '"', '""', 'a,"b"', "\\", "\\N", '\\"', "null", "#a"]
@@ -119,8 +119,8 @@ def test_partitions_are_replaced_and_cleared_one_by_one(spark, target):
 @given(cells=st.lists(st.none() | st.text(' ,"\\\r\na'), min_size=50, max_size=80))
 @example(cells=HARD_CELLS)
 def test_an_export_changes_no_cell(spark, tmp_path_factory, cells):
-    rows = [(cell, 0.1 * n, cell) for n, cell in enumerate(cells)] + [(None, None, None)]
-    df = frame(spark, "key string, `wp%` double, last string", rows)
+    rows = [(cell, 0.1 * n, day(n / 7), cell) for n, cell in enumerate(cells)] + [(None,) * 4]
+    df = frame(spark, "key string, `wp%` double, saved timestamp_ntz, last string", rows)
     assert_same_rows(export_with_header(df, str(tmp_path_factory.mktemp("sheet"))).read(), rows)
 
 
