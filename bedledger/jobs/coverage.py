@@ -65,6 +65,12 @@ def unresolved_locations(spark: SparkSession, source: Source) -> DataFrame:
     return coverage.unresolved_locations(*read_tables(spark, source, *RULE_TABLES), master)
 
 
+def rules_broken_by_changes(spark: SparkSession, source: Source) -> DataFrame:
+    """Find published rules that name a residence which the pending changes take away."""
+    tables = read_tables(spark, source, *RULE_TABLES, "residences", "residence_changes")
+    return coverage.broken_by_changes(*tables)
+
+
 def location_name_suggestions(spark: SparkSession, source: Source) -> DataFrame:
     """Suggest the intended name for each misspelt location in the allocation report."""
     master = coverage.master_names(*read_tables(spark, source, *PROPERTY_TABLES))

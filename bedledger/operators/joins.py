@@ -105,7 +105,7 @@ def lookup_chain(df: DataFrame, steps: Sequence[LookupStep], *, skewed: bool = T
 def _salted(rows: DataFrame, other: DataFrame, is_hot: Column) -> tuple[DataFrame, DataFrame]:
     salts = shuffle_partitions(rows.sparkSession)
     # Content and input partition, unlike a random number, are the same when a task is retried.
-    # The partition separates exact copies.
+    # Exact copies stay together only within an input partition, which one task can handle.
     dealt = F.pmod(F.hash(F.spark_partition_id(), *map(quoted, rows.columns)), F.lit(salts))
     copies = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
     return (

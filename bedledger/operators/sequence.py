@@ -102,15 +102,19 @@ def _slice_index(point: Column, hot_rows: DataFrame, hot: HotKeys) -> Column:
     wanted = min(shuffle_partitions(hot_rows.sparkSession), MAX_SLICES) * SAMPLES_PER_SLICE
     points = hot_rows.select(point.alias("point"))
     sample = points.sample(fraction=min(1.0, wanted / hot.rows), seed=SAMPLE_SEED)
+    # The sample has about ``wanted`` rows whatever the input, so one task can sort it.
     evenly_spaced = F.filter(
         F.sort_array(F.collect_list("point")), lambda _, i: (i + 1) % SAMPLES_PER_SLICE == 0
     )
     # The split points become a constant, so every task and every retry cuts at the same places.
     text = sample.agg(F.to_json(F.slice(evenly_spaced, 1, MAX_SLICES), LOSSLESS_JSON)).first()[0]
     splits = F.from_json(F.lit(text), T.ArrayType(points.schema["point"].dataType), LOSSLESS_JSON)
+    steps = [2**power for power in range(len(json.loads(text)).bit_length(), -1, -1)]
 
-    def advance(found: Column, step: Column) -> Column:
-        return F.when(F.get(splits, found + step - 1) <= point, found + step).otherwise(found)
+    def search(value: Column) -> Column:
+        def advance(found: Column, step: Column) -> Column:
+            return F.when(F.get(splits, found + step - 1) <= value, found + step).otherwise(found)
 
-    steps = [2**power for power in range(len(json.loads(text)).bit_length(), -1, -1)]
-    return F.aggregate(F.lit(steps), F.lit(0), advance)
+        return F.aggregate(F.lit(steps), F.lit(0), advance)
+
+    return F.transform(F.array(point), search)[0]

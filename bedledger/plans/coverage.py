@@ -10,7 +10,7 @@ from bedledger.operators.latest import latest_per_key
 from bedledger.operators.relational import exclude_values, stack
 from bedledger.operators.sequence import with_sequence
 from bedledger.operators.spelling import nearest_spellings
-from bedledger.plans.properties import is_live, live_residences
+from bedledger.plans.properties import DELETE, deciding_changes, is_live, live_residences
 from bedledger.plans.rules import (
     CITY,
     LEVELS,
@@ -217,6 +217,31 @@ def unresolved_locations(rules: DataFrame, denylist: DataFrame, master: DataFram
     )
 
 
+def broken_by_changes(
+    rules: DataFrame, denylist: DataFrame, residences: DataFrame, changes: DataFrame
+) -> DataFrame:
+    """The published rules that name a live residence which ``changes`` would take away.
+
+    One row per rule and residence, with the deciding change and whether it leaves the residence
+    'deleted' or 'not_live'. A rename counts as a delete, since the rule keeps the old name.
+    """
+    deleted = F.col("op") == DELETE
+    live_names = live_residences(residences).select("residence_name").distinct()
+    leaving = (
+        deciding_changes(changes)
+        .where(deleted | ~is_live().eqNullSafe(True))
+        .join(live_names, "residence_name", "left_semi")
+        .select(
+            F.col("residence_name").alias("location_name"),
+            first_match({"deleted": deleted}, otherwise="not_live").alias("reason"),
+            "change_id",
+        )
+    )
+    published = published_rules(columns_up_to(rules, "locationtype"), denylist)
+    mentions = typed_places(published, "name").where(F.col("location_type") == RESIDENCE)
+    return balanced_join(mentions.drop("location_type"), materialize(leaving), ["location_name"])
+
+
 def name_suggestions(rules: DataFrame, denylist: DataFrame, master: DataFrame) -> DataFrame:
     """For each unknown place, the name of its level in ``master_names`` within two edits."""
     unresolved = unresolved_locations(rules, denylist, master)

@@ -4,7 +4,7 @@ import uuid
 
 import pytest
 
-from bedledger.jobs.rules import rule_recency_rank
+from bedledger.jobs.rules import current_rules, rule_recency_rank
 from bedledger.refresh import refresh_extract
 from bedledger.schemas import TABLES
 from bedledger.settings import Extract, Settings, SettingsError
@@ -74,6 +74,14 @@ def test_jobs_read_catalog_tables(spark, awkward_folder):
     assert_same_rows(ranks, defined_rows(awkward_folder, "rule_recency_rank"))
 
 
+def test_a_history_bucketed_by_location_is_not_shuffled_by_it(spark, awkward_folder):
+    rules = read_table(spark, awkward_folder, "allocation_rules")
+    rules.write.bucketBy(4, "location").saveAsTable("bucketed")
+    current = current_rules(spark, Catalog("default", {"allocation_rules": "bucketed"}))
+    assert physical_plan(current).count("Exchange hashpartitioning") == 1
+    assert_same_rows(current, defined_rows(awkward_folder, "current_rules"))
+
+
 def test_a_listed_denylist_replaces_only_that_table(spark, awkward_folder):
     source = WithDenylist(awkward_folder, {"city": ["A ", "A "], "residence": ["A ", 'é"']})
     denylist, cities = read_checked(spark, source, "denylist", "cities")
