@@ -1,4 +1,12 @@
-"""An exact self-join of sets on Jaccard similarity."""
+"""A self-join of sets on Jaccard similarity that doesn't compare all pairs.
+
+Equal sets are handled once. Different sets are compared only if they share a signature made of
+their rarest items, which every similar pair must (prefix filtering; Chaudhuri et al., ICDE 2006,
+and Wang et al., SIGMOD 2012). So a popular item alone never brings two sets together.
+
+Many large sets over few items have no rare ones, and crowd their signatures. Those sets meet on
+MinHash bands instead (Broder, 1997), the only step that can miss a pair.
+"""
 
 import math
 from dataclasses import dataclass
@@ -26,17 +34,21 @@ class _Tier:
 
 # Wide signatures stay selective when all items are common, but their number grows with the set.
 _TIERS = (_Tier(1, 15, 4), _Tier(16, 100, 2), _Tier(101, None, 1))
+# A signature that more sets than this have is crowded.
+CROWDED = 50
+# A pair right at the threshold agrees in a band with at least this chance, so all of the bands
+# together miss it about once in 40,000 times.
+BAND_AGREEMENT = 0.1
+BANDS = 100
 
 
-def similar_pairs(df: DataFrame, key: str, items: str, threshold: float) -> DataFrame:
-    """All pairs of rows whose sets have a Jaccard similarity of at least ``threshold``.
+def similar_pairs(
+    df: DataFrame, key: str, items: str, threshold: float, crowded: int = CROWDED
+) -> DataFrame:
+    """The pairs of rows whose sets have a Jaccard similarity of at least ``threshold``.
 
     ``key`` is unique and ``items`` is an array of distinct, non-null values; empty sets pair with
     nothing. The result has ``first`` < ``second``, ``shared`` and ``similarity``.
-
-    Equal sets are handled once. Different sets are compared only if they share some of their
-    rarest items, which every similar pair must (prefix filtering; Chaudhuri et al., ICDE 2006,
-    and Wang et al., SIGMOD 2012). A popular item alone never brings two sets together.
     """
     if not 0.5 <= threshold <= 1:
         raise ValueError("the threshold must lie between 0.5 and 1")
@@ -49,13 +61,15 @@ def similar_pairs(df: DataFrame, key: str, items: str, threshold: float) -> Data
     ).where(F.size("items") > 0)
     sets = scratch.table(_rarest_first(members.select("set_id", "items").distinct()))
 
-    equal = sets.select(
+    matches = sets.select(
         F.col("set_id").alias("left"),
         F.col("set_id").alias("right"),
         F.size("items").alias("shared"),
         F.lit(1.0).alias("similarity"),
     )
-    matches = stack(equal, _similar_sets(sets, Fraction(str(threshold))))
+    if threshold < 1:
+        exactly = Fraction(str(threshold))
+        matches = stack(matches, _verified(_candidates(sets, exactly, crowded), sets, exactly))
 
     def members_as(side: str) -> DataFrame:
         return members.select(F.col("set_id").alias(side), F.col("key").alias(f"{side}_key"))
@@ -92,27 +106,54 @@ def _rarest_first(sets: DataFrame) -> DataFrame:
     )
 
 
-def _similar_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """The similar pairs of different sets, with the smaller one on the left."""
+def _candidates(sets: DataFrame, threshold: Fraction, crowded: int) -> DataFrame:
+    """The pairs of different sets that are worth comparing, with the smaller one on the left."""
 
-    def signed(side: str, is_smaller: bool) -> DataFrame:
+    def signed(is_smaller: bool) -> DataFrame:
         signatures = F.concat(*[_signatures(tier, threshold, is_smaller) for tier in _TIERS])
-        return sets.select(
-            F.col("set_id").alias(side),
-            F.size("items").alias(f"{side}_size"),
-            F.explode(signatures).alias("signature"),
+        size = F.size("items").alias("size")
+        return sets.select("set_id", size, F.explode(signatures).alias("signature"))
+
+    left, right = signed(is_smaller=True), signed(is_smaller=False)
+    # A signature with few sets on the left gives each set on the right only those few partners.
+    popular = left.groupBy("signature").count().where(F.col("count") > crowded).drop("count")
+    crowds, crowd_count = Scratch(sets.sparkSession).measured_table(popular, F.count("*"))
+    if crowd_count:
+        in_crowd = right.join(crowds, "signature", "left_semi").select("set_id").distinct()
+        bands = _bands(sets.join(in_crowd, "set_id"), threshold)
+        left, right = (
+            stack(bands, side.join(crowds, "signature", "left_anti")) for side in (left, right)
         )
 
     smaller, larger = F.col("left_size"), F.col("right_size")
     # Spark's size estimates ignore that explode adds rows, so it must not choose to broadcast.
-    candidates = (
-        signed("left", is_smaller=True)
-        .join(signed("right", is_smaller=False).hint("merge"), "signature")
+    return (
+        left.toDF("left", "left_size", "signature")
+        .join(right.toDF("right", "right_size", "signature").hint("merge"), "signature")
         .where((smaller < larger) | ((smaller == larger) & (F.col("left") < F.col("right"))))
         .where(smaller * threshold.denominator >= larger * threshold.numerator)
         .select("left", "right")
         .distinct()
     )
+
+
+def _bands(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """``BANDS`` signatures per set, each from the least values of several hashes of its items."""
+    hashes = min(math.floor(math.log(BAND_AGREEMENT, threshold)), 20)
+    minima = [F.min(F.xxhash64("seed", F.lit(number))) for number in range(hashes)]
+    return (
+        sets.repartition(shuffle_partitions(sets.sparkSession), "set_id")
+        .select("set_id", F.explode("items").alias("item"))
+        .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(BANDS))))
+        .withColumn("seed", F.xxhash64("item", "band"))
+        .groupBy("set_id", "band")
+        .agg(F.count("*").cast("int").alias("size"), F.xxhash64(*minima).alias("signature"))
+        .drop("band")
+    )
+
+
+def _verified(candidates: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """The candidates that are similar enough, with their true overlap."""
     for side in ("left", "right"):
         contents = sets.select("set_id", "items").toDF(side, f"{side}_items")
         candidates = candidates.join(contents, side)
@@ -131,8 +172,6 @@ def _signatures(tier: _Tier, threshold: Fraction, is_smaller: bool) -> Column:
     A partner lacks at most ``spare`` of the set's items, so the first ``width`` shared items lie
     among the first ``spare + width``. The smaller set of a pair has fewer items to spare.
     """
-    if threshold == 1:
-        return constant([], "array<long>")
     # Two different sets that are similar enough share at least this many items.
     fewest_shared = math.ceil(threshold / (1 - threshold))
     width, size = min(tier.width, fewest_shared), F.size("items")

@@ -122,7 +122,8 @@ def _pattern_matches(probes: DataFrame, entries: DataFrame, group: str) -> DataF
     So the least known text can stand for all others with its pattern, and the join has at most
     one partner per row.
     """
-    pattern = [group, "distance", "head", "middle", "tail"]
+    # The hash goes first because Spark sorts fastest when the first key differs.
+    pattern = ["hash", group, "distance", "head", "middle", "tail"]
     least = _with_patterns(entries).groupBy(*pattern).agg(F.min("suggestion").alias("suggestion"))
     matched = _with_patterns(probes).join(least.hint("merge"), pattern)
     return matched.select(group, "probe", "suggestion", "distance")
@@ -153,6 +154,7 @@ def _with_patterns(texts: DataFrame) -> DataFrame:
                 "tail": _between(after(two), F.length("folded")),
             }
         )
+        .withColumn("hash", F.xxhash64("head", "middle", "tail"))
         .drop("folded", "one", "two")
     )
 

@@ -11,8 +11,8 @@ from bedledger.operators.spelling import nearest_spellings
 from tests.support import assert_same_rows, frame
 
 
-@pytest.mark.parametrize("threshold", [0.5, 0.8, 1.0])
-def test_similar_pairs_are_exactly_those_over_the_threshold(spark, threshold):
+@pytest.mark.parametrize(("threshold", "crowded"), [(0.5, 999), (0.8, 999), (1.0, 999), (0.8, 2)])
+def test_similar_pairs_are_exactly_those_over_the_threshold(spark, threshold, crowded):
     draw = random.Random(8)
     sets = [set(), set()]
     for size in (1, 2, 4, 5, 8, 9, 14, 15, 16, 18, 40, 95, 100, 101, 124, 160):
@@ -26,7 +26,7 @@ def test_similar_pairs_are_exactly_those_over_the_threshold(spark, threshold):
         if a and Fraction(len(a & b), len(a | b)) >= Fraction(str(threshold))
     ]
     rows = frame(spark, "name int, places array<int>", enumerate(map(list, sets)))
-    assert_same_rows(similar_pairs(rows, "name", "places", threshold), expected)
+    assert_same_rows(similar_pairs(rows, "name", "places", threshold, crowded), expected)
 
 
 def test_sets_that_share_only_popular_items_are_not_compared(spark):
