@@ -61,6 +61,7 @@ def similar_pairs(
     ).where(F.size("items") > 0)
     sets = scratch.table(_rarest_first(members.select("set_id", "items").distinct()))
 
+    # Every set matches itself, which pairs up the rows that share it.
     matches = sets.select(
         F.col("set_id").alias("left"),
         F.col("set_id").alias("right"),
@@ -68,8 +69,8 @@ def similar_pairs(
         F.lit(1.0).alias("similarity"),
     )
     if threshold < 1:
-        exactly = Fraction(str(threshold))
-        matches = stack(matches, _verified(_candidates(sets, exactly, crowded), sets, exactly))
+        ratio = Fraction(str(threshold))
+        matches = stack(matches, _verified(_candidates(sets, ratio, crowded), sets, ratio))
 
     def members_as(side: str) -> DataFrame:
         return members.select(F.col("set_id").alias(side), F.col("key").alias(f"{side}_key"))

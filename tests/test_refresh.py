@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from bedledger.cli import main
+from bedledger.jobs import steps
 from bedledger.jobs.catalog import JOBS
 from bedledger.refresh import publish_reports, refresh_reports
 from bedledger.settings import Extract, Settings, SettingsError, load_settings
@@ -140,3 +141,9 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     lines = capsys.readouterr().out.splitlines()
     assert [line.split()[0] for line in lines] == list(JOBS)
     assert all(line.endswith(".") for line in lines)
+
+
+def test_the_readme_names_every_job_but_the_single_steps():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    names = [name for name, job in JOBS.items() if job.__module__ != steps.__name__]
+    assert [name for name in names if f"| `{name}` |" not in readme] == []
