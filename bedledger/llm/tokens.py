@@ -2,8 +2,10 @@
 
 import base64
 import os
+import re
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
+from itertools import chain
 from pathlib import Path
 from typing import Self
 
@@ -18,6 +20,9 @@ from bedledger.functions.columns import ColumnOrName, column
 DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
 # How text is cut into pieces before the merges of the default vocabulary apply.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The tokenizer overflows on a run of a million like characters, so it is given a stretch at a time.
+# A stretch ends between two words, which changes no id, unless there is no such place in it.
+STRETCH = re.compile(r"(?s).{1,50000}(?:\Z|(?<=\S)(?= \S))|.{1,50000}")
 
 
 @dataclass(frozen=True)
@@ -42,8 +47,12 @@ class Tokenizer:
         encoding = tiktoken.Encoding(
             "corpus", pat_str=self.pattern, mergeable_ranks=self.ranks, special_tokens={}
         )
-        end = [encoding.n_vocab]
-        return lambda text: encoding.encode_ordinary(text) + end if text else []
+
+        def encode(text: str | None) -> list[int]:
+            ids = chain.from_iterable(map(encoding.encode_ordinary, STRETCH.findall(text or "")))
+            return [*ids, encoding.n_vocab] if text else []
+
+        return encode
 
 
 def token_count(text: ColumnOrName, tokenizer: Tokenizer) -> Column:
