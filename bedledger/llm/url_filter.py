@@ -41,8 +41,11 @@ class UrlModel:
     weights: Sequence[float]
 
     def margin(self, features: Column) -> Column:
-        weights = constant(list(self.weights), "array<double>")
-        total = F.aggregate(features, F.lit(0.0), lambda total, feature: total + weights[feature])
+        def summed(weights: Column) -> Column:
+            return F.aggregate(features, F.lit(0.0), lambda total, place: total + weights[place])
+
+        # Bound outside the sum, because Spark doesn't fold constants over rows held in memory.
+        total = F.transform(constant([list(self.weights)], "array<array<double>>"), summed)[0]
         return total * _feature_value(features) + self.weights[-1]
 
 
