@@ -163,13 +163,18 @@ def _divided(segments: DataFrame, crowded: DataFrame, length: int) -> DataFrame:
 
 
 class _Segments(NamedTuple):
-    """For each segment of a batch: its row, its number there, and where it is in the flat bytes."""
+    """For each segment of a batch: its row, its number there, and where it is in the flat bytes.
+
+    Where the anchor ``recurs`` within a segment, as in periodic text, its windows may match each
+    other.
+    """
 
     row: np.ndarray
     number: np.ndarray
     start: np.ndarray
     size: np.ndarray
     anchor: np.ndarray
+    recurs: np.ndarray
 
     def take(self, which: np.ndarray | slice) -> Self:
         return self._make(values[which] for values in self)
@@ -217,7 +222,7 @@ class _Tasks:
                 "doc": docs,
                 "number": found.number.astype(np.int32),
                 "size": size,
-                "repeats": size != found.size,
+                "repeats": (size != found.size) | found.recurs,
             }
             order = np.argsort(address >> 32, kind="stable")
             starts = run_starts(buckets := address[order] >> 32)
@@ -303,7 +308,7 @@ class _Tasks:
 
     def _cut_up(self, data: np.ndarray, offsets: np.ndarray) -> _Segments:
         """The runs of windows that lie within one text and have the same anchor."""
-        changes, hashes = _least_grams(data, self.length)
+        changes, hashes, returns = _least_grams(data, self.length)
         window_ends = np.maximum(offsets[1:] - self.length + 1, offsets[:-1])
         cuts = np.sort(np.concatenate([changes, offsets, window_ends]))
         start, size = cuts[:-1], np.diff(cuts)
@@ -318,16 +323,17 @@ class _Tasks:
         anchor = (hashes ^ hashes >> 32) * MULTIPLIER % np.uint64((self.buckets << 32) - 1)
         number = np.arange(len(row)) - np.searchsorted(row, np.arange(len(offsets)))[row]
         size = np.minimum(size[run] - skipped, SEGMENT_WINDOWS)
-        return _Segments(row, number, start, size, anchor.view(np.int64))
+        recurs = np.searchsorted(returns, start + size) > np.searchsorted(returns, start, "right")
+        return _Segments(row, number, start, size, anchor.view(np.int64), recurs)
 
 
-def _least_grams(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """The windows at which the least gram hash changes, and its new values."""
+def _least_grams(data: np.ndarray, length: int) -> list[np.ndarray]:
+    """The windows at which the least gram hash changes, its new values, and where it comes again."""
     grams = min(SEGMENT_WINDOWS, math.ceil(length * 2 / 3))
     gram = length - grams + 1
     padded = np.append(data, np.zeros(8, np.uint8))
     words = np.ndarray(len(data), "<u8", padded, strides=1)
-    changes, values = [np.empty(0, np.int64)], [np.empty(0, np.uint64)]
+    changes, values, returns = ([np.empty(0, kind)] for kind in (np.int64, np.uint64, np.int64))
     for start in range(0, len(data) - length + 1, BYTES_PER_STEP):
         # Steps overlap by one window, to see whether the first one is a change.
         first = max(start - 1, 0)
@@ -338,13 +344,15 @@ def _least_grams(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]
         for shift in (*range(0, gram - 8, 8), max(gram - 8, 0)):
             least ^= step[shift : shift + len(least)]
             least *= MULTIPLIER
-        covered = 1
+        newest, covered = least[grams:], 1
         while shift := min(covered, grams - covered):
             least, covered = np.minimum(least[:-shift], least[shift:]), covered + shift
         found = run_starts(least)[start - first :]
         changes.append(first + found)
         values.append(least[found])
-    return np.concatenate(changes), np.concatenate(values)
+        again = np.flatnonzero(newest == least[:-1])
+        returns.append(first + 1 + again)
+    return [np.concatenate(parts) for parts in (changes, values, returns)]
 
 
 def _earliest(rows: pa.Table, *keys: str) -> pa.Table:
