@@ -4,9 +4,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from bedledger.functions.columns import ColumnOrName, apply_sql, column
-
-# Spark's parser rejects text that is nested deeper than this.
-MAX_DEPTH = 1000
+from bedledger.functions.oversized import TAMED_TEXT
 
 # How any JSON value begins and ends. Cut-off and plain text mostly fail this, which is far
 # cheaper than letting the parser raise an exception for them.
@@ -14,14 +12,17 @@ _OUTLINE = r'(?s)\A\s*+(?:\[.*\]|\{.*\}|".*"|[-\d]\S*+|true|false|null)\s*+\z'
 
 # SQL for the variant that ``text`` holds. Spark's parser stops after the first value and ignores
 # the rest, so the text is parsed as ``[text, checksum]`` and is accepted only if the checksum
-# comes back as the second element.
+# comes back as the second element. A refused text may be valid but beyond the parser's limits.
 PARSED_TEXT = f"""
-    CASE WHEN text RLIKE r'{_OUTLINE}' THEN try_variant_get(
-        get(filter(
-            array(try_parse_json('[' || text || ',' || CAST(xxhash64(text) AS string) || ']')),
-            pair -> try_variant_get(pair, '$[1]', 'long') = xxhash64(text)
-        ), 0),
-        '$[0]'
+    CASE WHEN text RLIKE r'{_OUTLINE}' THEN coalesce(
+        try_variant_get(
+            get(filter(
+                array(try_parse_json('[' || text || ',' || CAST(xxhash64(text) AS string) || ']')),
+                pair -> try_variant_get(pair, '$[1]', 'long') = xxhash64(text)
+            ), 0),
+            '$[0]'
+        ),
+        try_parse_json({TAMED_TEXT})
     ) END
 """
 
@@ -41,7 +42,10 @@ def allow_repeated_members(spark: SparkSession) -> None:
 
 
 def parse_document(text: ColumnOrName) -> Column:
-    """Parse text that is exactly one JSON value into a variant. Anything else gives null."""
+    """Parse text that is exactly one JSON value into a variant. Anything else gives null.
+
+    A variant can't be nested a thousand levels deep. Such a text is flattened: see ``oversized``.
+    """
     allow_repeated_members(SparkSession.active())
     return apply_sql(f"text -> {PARSED_TEXT}", text)
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bedledger.functions.columns import ColumnOrName, apply_sql, column
-from bedledger.functions.documents import MAX_DEPTH, PARSED_TEXT, allow_repeated_members
+from bedledger.functions.documents import PARSED_TEXT, allow_repeated_members
 
 LABEL = "label"
 ABSENT = "-"
@@ -24,6 +24,14 @@ _OPTION = rf"\{{(?:{_LABEL}, ?{_VALUE}|{_VALUE}, ?{_LABEL})\}}"
 _PLAIN_DOCUMENT = rf"\A\[{_OPTION}(?:, ?{_OPTION})*+\]\z"
 _PLAIN_LABEL = r'"label": ?"([^"]*)'
 
+# The parser rounds integers of over 38 digits, so members with such a value are made strings first.
+# The pattern steps over whole strings and other members to the next one.
+_PASSED_OVER = r'"(?:[^"\\]++|\\.)*+"|[^":]++|:(?!\s*+-?[1-9]\d{38,}+(?![.eE]))'
+_LONG_INTEGER = rf"\G((?:{_PASSED_OVER})*+:\s*+)(-?\d++)"
+_QUOTED_TEXT = rf"""
+    if(text RLIKE r'\d{{39}}', regexp_replace(text, r'{_LONG_INTEGER}', '$1"$2"'), text)
+"""
+
 
 def labels(text: ColumnOrName, field: str = LABEL) -> Column:
     """The labels of a JSON text. Null and malformed text give an empty array."""
@@ -90,6 +98,7 @@ def value_if_label(
 def _read_text(text: ColumnOrName, field: str, plain: str, parsed: str) -> Column:
     """Evaluate the SQL ``plain`` for the labels of a plain document, and ``parsed`` otherwise."""
     allow_repeated_members(SparkSession.active())
+    parsed = f"transform(array({_QUOTED_TEXT}), text -> {parsed})[0]"
     if field != LABEL:
         return apply_sql(f"text -> {parsed}", text)
     return apply_sql(f"text -> if(text RLIKE r'{_PLAIN_DOCUMENT}', {plain}, {parsed})", text)
@@ -102,7 +111,7 @@ def _walk(document: str, text: str, field: str) -> str:
     """
     brackets = f"coalesce(octet_length({text}) - octet_length(replace({text}, '[')), 0)"
     leaves = f"""aggregate(
-        array_repeat(0, least({brackets}, {MAX_DEPTH})),
+        array_repeat(0, {brackets}),
         struct(array({document}) AS nodes, true AS may_nest),
         (level, step) -> if(NOT level.may_nest, level, struct(
             flatten(transform(

@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from bedledger.functions import labels
-from bedledger.functions.documents import MAX_DEPTH, document_shape, kind_of, parse_document
+from bedledger.functions.documents import document_shape, kind_of, parse_document
 from bedledger.operators.reshape import LabelColumn, with_label_columns
 from tests.support import assert_same_rows, document, evaluate
 
@@ -99,10 +99,37 @@ def test_labels_come_back_from_random_documents(spark, cases, escaped):
 
 def test_long_and_deep_documents_are_read_whole(spark):
     names = [f"Place {number}" for number in range(20_000)]
-    deepest = "[" * MAX_DEPTH + '"A"' + "]" * MAX_DEPTH
-    texts = [document(*names), json.dumps([[name] for name in names]), deepest[1:-1]]
+    texts = [document(*names), json.dumps([[name] for name in names]), nested('"A"', 1500)]
     assert evaluate(spark, labels.labels("value"), texts) == [names, names, ["A"]]
-    assert evaluate(spark, F.try_parse_json("value").isNull(), [f"[{deepest}]"]) == [True]
+
+
+def nested(text: str, depth: int) -> str:
+    return "[" * depth + text + "]" * depth
+
+
+def test_every_text_means_the_same_inside_a_thousand_arrays(spark):
+    inside = {text: found for text, found in LABELS_OF_TEXT.items() if text}
+    broken = ['{"label" "A"}', '{"label":"A",}', '["A"}', '"A",01', '"A",-', '"A']
+    inside |= dict.fromkeys(broken, []) | {'"A","B"': ["A", "B"]}
+    found = evaluate(spark, labels.labels("value"), [nested(text, 1000) for text in inside])
+    assert dict(zip(inside, found)) == inside
+
+
+def test_parts_beyond_the_parsers_limits_cost_no_label(spark):
+    deep_object, digits = '{"a":' * 1200 + "[1]" + "}" * 1200, "1" * 1100
+    expected = {
+        f'[{{"label":"A"}},{nested("", 2000)},"B"]': ["A", "B"],
+        f'[{{"more":{deep_object},"label":"A"}}]': ["A"],
+        f'[{{"label":"A","value":{digits}}},-{digits},0.{digits}]': ["A"],
+        f'[{{"label":"A","{"n" * 60_000}":1}}]': ["A"],
+        f'[{{"label":"A"}},{{"label": -{digits}}}]': ["A", f"-{digits}"],
+        f'[{{"label":"A"}},"x:{digits}",{{"label":{"1" * 40}}}]': ["A", f"x:{digits}", "1" * 40],
+    }
+    readers = (labels.labels, labels.first_label, document_shape)
+    readings = F.struct(*[read("value") for read in readers])
+    found = evaluate(spark, readings, expected)
+    assert [every for every, _, _ in found] == list(expected.values())
+    assert all(first == "A" and shape.endswith("_array") for _, first, shape in found)
 
 
 def test_repeated_members_are_read_in_any_session(spark):
