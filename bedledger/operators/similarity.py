@@ -4,8 +4,9 @@ Equal sets are handled once. Different sets are compared only if they share a si
 their rarest items, which every similar pair must (prefix filtering; Chaudhuri et al., ICDE 2006,
 and Wang et al., SIGMOD 2012). So a popular item alone never brings two sets together.
 
-Many large sets over few items have no rare ones, and crowd their signatures. Those sets meet on
-MinHash bands instead (Broder, 1997), the only step that can miss a pair.
+Many large sets over few items have no rare ones, and crowd their signatures. A crowded signature is
+lengthened by the next item that a pair must share, for as long as that leaves fewer pairs. Blocks
+that stay large are spread over tasks. Every step is exact, at any size.
 """
 
 import math
@@ -17,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bedledger.functions.columns import constant
+from bedledger.operators.blocks import block_sizes, pairs_in_blocks
 from bedledger.operators.joins import balanced_join
 from bedledger.operators.relational import stack
 from bedledger.scratch import Scratch
@@ -34,12 +36,10 @@ class _Tier:
 
 # Wide signatures stay selective when all items are common, but their number grows with the set.
 _TIERS = (_Tier(1, 15, 4), _Tier(16, 100, 2), _Tier(101, None, 1))
-# A signature that more sets than this have is crowded.
-CROWDED = 50
-# A pair right at the threshold agrees in a band with at least this chance, so all of the bands
-# together miss it about once in 40,000 times.
-BAND_AGREEMENT = 0.1
-BANDS = 100
+# A signature with more pairs than this many sets would make is crowded. No result depends on it.
+CROWDED = 20
+# Lengthening a signature is worth it if at most this share of its pairs is left.
+WORTHWHILE_SHARE = 0.8
 
 
 def similar_pairs(
@@ -59,7 +59,7 @@ def similar_pairs(
             "set_id", F.unhex(F.sha2(F.to_json("items"), 256))
         )
     ).where(F.size("items") > 0)
-    sets = scratch.table(_rarest_first(members.select("set_id", "items").distinct()))
+    sets = scratch.table(rarest_first(members.select("set_id", "items").distinct()))
 
     # Every set matches itself, which pairs up the rows that share it.
     matches = sets.select(
@@ -70,7 +70,8 @@ def similar_pairs(
     )
     if threshold < 1:
         ratio = Fraction(str(threshold))
-        matches = stack(matches, _verified(_candidates(sets, ratio, crowded), sets, ratio))
+        candidates = scratch.table(candidate_pairs(sets, ratio, crowded))
+        matches = stack(matches, _verified(candidates, sets, ratio))
 
     def members_as(side: str) -> DataFrame:
         return members.select(F.col("set_id").alias(side), F.col("key").alias(f"{side}_key"))
@@ -90,7 +91,7 @@ def similar_pairs(
     )
 
 
-def _rarest_first(sets: DataFrame) -> DataFrame:
+def rarest_first(sets: DataFrame) -> DataFrame:
     """Order the items of every set by the number of sets that hold them.
 
     ``unshared`` counts the leading items that no other set holds.
@@ -107,57 +108,85 @@ def _rarest_first(sets: DataFrame) -> DataFrame:
     )
 
 
-def _candidates(sets: DataFrame, threshold: Fraction, crowded: int) -> DataFrame:
-    """The pairs of different sets that are worth comparing, with the smaller one on the left."""
-
-    def signed(is_smaller: bool) -> DataFrame:
-        signatures = F.concat(*[_signatures(tier, threshold, is_smaller) for tier in _TIERS])
-        size = F.size("items").alias("size")
-        return sets.select("set_id", size, F.explode(signatures).alias("signature"))
-
-    left, right = signed(is_smaller=True), signed(is_smaller=False)
-    # A signature with few sets on the left gives each set on the right only those few partners.
-    popular = left.groupBy("signature").count().where(F.col("count") > crowded).drop("count")
-    crowds, crowd_count = Scratch(sets.sparkSession).measured_table(popular, F.count("*"))
-    if crowd_count:
-        in_crowd = right.join(crowds, "signature", "left_semi").select("set_id").distinct()
-        bands = _bands(sets.join(in_crowd, "set_id"), threshold)
-        left, right = (
-            stack(bands, side.join(crowds, "signature", "left_anti")) for side in (left, right)
-        )
-
+def candidate_pairs(sets: DataFrame, threshold: Fraction, crowded: int = CROWDED) -> DataFrame:
+    """The pairs of different ``rarest_first`` sets worth comparing, the smaller one on the left."""
+    scratch = Scratch(sets.sparkSession)
+    sides = [_signed(sets, threshold, is_smaller) for is_smaller in (True, False)]
+    sizes, settled, large = block_sizes(*sides, "block"), [], []
+    while True:
+        crowds = sizes.where(F.col("pairs") > crowded**2)
+        crowds, count = scratch.measured_table(crowds, F.count("*"))
+        if not count:
+            break
+        longer = [
+            scratch.table(_lengthened(side.join(crowds, "block", "left_semi"), sets))
+            for side in sides
+        ]
+        sizes = scratch.table(block_sizes(*longer, "parent", "block"))
+        remaining = sizes.groupBy("parent").agg(F.sum("pairs")).toDF("block", "remaining")
+        pays = F.coalesce("remaining", F.lit(0)) <= WORTHWHILE_SHARE * F.col("pairs")
+        crowds = scratch.table(crowds.join(remaining, "block", "left").withColumn("pays", pays))
+        large.append(crowds.where("NOT pays"))
+        parents = crowds.where("pays").select("block")
+        settled.append([side.join(parents, "block", "left_anti") for side in sides])
+        *sides, sizes = [
+            rows.join(parents.toDF("parent"), "parent", "left_semi").drop("parent")
+            for rows in (*longer, sizes)
+        ]
+
+    def named(rows: DataFrame, side: str) -> DataFrame:
+        kept = rows.select("block", "set_id", "size", "skipped")
+        return kept.toDF("block", side, f"{side}_size", f"{side}_skipped")
+
+    left, right = map(named, map(stack, sides, *settled), ("left", "right"))
     smaller, larger = F.col("left_size"), F.col("right_size")
-    # Spark's size estimates ignore that explode adds rows, so it must not choose to broadcast.
+    # The items that a signature skips are not shared, which bounds the overlap.
+    most = F.least(smaller - F.col("left_skipped"), larger - F.col("right_skipped"))
     return (
-        left.toDF("left", "left_size", "signature")
-        .join(right.toDF("right", "right_size", "signature").hint("merge"), "signature")
+        pairs_in_blocks(left, right, stack(*large) if large else None)
         .where((smaller < larger) | ((smaller == larger) & (F.col("left") < F.col("right"))))
-        .where(smaller * threshold.denominator >= larger * threshold.numerator)
+        .where(most * threshold.denominator >= (smaller + larger - most) * threshold.numerator)
         .select("left", "right")
         .distinct()
     )
 
 
-def _bands(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """``BANDS`` signatures per set, each from the least values of several hashes of its items."""
-    hashes = min(math.floor(math.log(BAND_AGREEMENT, threshold)), 20)
-    minima = [F.min(F.xxhash64("seed", F.lit(number))) for number in range(hashes)]
+def _signed(sets: DataFrame, threshold: Fraction, is_smaller: bool) -> DataFrame:
+    """One row per set and signature, which takes in or has ``skipped`` all items up to ``last``.
+
+    A partner lacks at most ``spare`` of the set's items. The smaller of a pair has fewer to spare.
+    """
+    share = (1 - threshold) / (1 + threshold) if is_smaller else 1 - threshold
+    spare = F.floor(F.size("items") * share.numerator / share.denominator).cast("int")
+    signatures = F.concat(*[_signatures(tier, threshold, share, is_smaller) for tier in _TIERS])
+    sized = sets.withColumns({"size": F.size("items"), "spare": spare})
+    return sized.select("set_id", "size", "spare", F.inline(signatures))
+
+
+def _lengthened(signed: DataFrame, sets: DataFrame) -> DataFrame:
+    """Extend signatures by each item that can be the next shared one, or by the end of the set."""
+    gap, last = F.col("gap"), F.col("last") + F.col("gap") + 1
     return (
-        sets.repartition(shuffle_partitions(sets.sparkSession), "set_id")
-        .select("set_id", F.explode("items").alias("item"))
-        .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(BANDS))))
-        .withColumn("seed", F.xxhash64("item", "band"))
-        .groupBy("set_id", "band")
-        .agg(F.count("*").cast("int").alias("size"), F.xxhash64(*minima).alias("signature"))
-        .drop("band")
+        signed.join(sets.select("set_id", "items"), "set_id")
+        .withColumn("gap", F.explode(F.sequence(F.lit(0), F.col("spare") - F.col("skipped"))))
+        .select(
+            "set_id",
+            "size",
+            "spare",
+            F.col("block").alias("parent"),
+            F.xxhash64("block", F.get("items", last)).alias("block"),
+            last.alias("last"),
+            (F.col("skipped") + gap).alias("skipped"),
+        )
     )
 
 
 def _verified(candidates: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
     """The candidates that are similar enough, with their true overlap."""
+    pairs = candidates
     for side in ("left", "right"):
         contents = sets.select("set_id", "items").toDF(side, f"{side}_items")
-        candidates = candidates.join(contents, side)
+        candidates = balanced_join(candidates, contents, [side], sample_from=pairs)
     shared = F.col("shared")
     either = F.size("left_items") + F.size("right_items") - shared
     return (
@@ -167,17 +196,16 @@ def _verified(candidates: DataFrame, sets: DataFrame, threshold: Fraction) -> Da
     )
 
 
-def _signatures(tier: _Tier, threshold: Fraction, is_smaller: bool) -> Column:
-    """Hashes of every choice of ``tier.width`` items that can be the first ones a partner shares.
+def _signatures(
+    tier: _Tier, threshold: Fraction, spare_share: Fraction, is_smaller: bool
+) -> Column:
+    """Every choice of ``tier.width`` items that can be the first ones that a partner shares.
 
-    A partner lacks at most ``spare`` of the set's items, so the first ``width`` shared items lie
-    among the first ``spare + width``. The smaller set of a pair has fewer items to spare.
+    Those lie among the first ``spare + width`` items.
     """
     # Two different sets that are similar enough share at least this many items.
     fewest_shared = math.ceil(threshold / (1 - threshold))
-    width, size = min(tier.width, fewest_shared), F.size("items")
-    spare_share = (1 - threshold) / (1 + threshold) if is_smaller else 1 - threshold
-    spare = F.floor(size * spare_share.numerator / spare_share.denominator).cast("int")
+    width, size, spare = min(tier.width, fewest_shared), F.col("size"), F.col("spare")
     in_tier = size >= max(tier.least, fewest_shared)
     if tier.most is None:
         choices = F.transform(F.sequence(F.lit(0), spare), lambda index: F.array(index))
@@ -190,7 +218,10 @@ def _signatures(tier: _Tier, threshold: Fraction, is_smaller: bool) -> Column:
         choices,
         lambda choice: (choice[0] >= F.col("unshared")) & (choice[width - 1] < spare + width),
     )
-    hashes = F.transform(
-        possible, lambda choice: F.xxhash64(F.transform(choice, lambda i: F.col("items")[i]))
-    )
-    return F.when(in_tier, hashes).otherwise(F.array())
+
+    def signature(choice: Column) -> Column:
+        block = F.xxhash64(F.transform(choice, lambda i: F.col("items")[i])).alias("block")
+        last = choice[width - 1]
+        return F.struct(block, last.alias("last"), (last + 1 - width).alias("skipped"))
+
+    return F.when(in_tier, F.transform(possible, signature)).otherwise(F.array())

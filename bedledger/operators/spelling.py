@@ -4,8 +4,10 @@ Two edits touch at most two of a text's ``SEGMENTS`` segments, so a text and its
 everything else. Each choice of two segments to leave out gives a block, and only texts in one
 block are compared (after the segment filter of Li et al., VLDB 2011).
 
-Texts that differ only in one spot, such as numbered names, crowd a block. Those are matched through
-wildcard patterns instead, which cost more per text but never pair up the members of a block.
+Texts that differ only in one spot, such as numbered names, crowd a block. All that its known texts
+agree on is then dropped, and the rest is cut into segments again, until the blocks are small. A
+text shrinks to a third or less each time. Blocks hold hashes and ids; texts are fetched to be
+compared.
 """
 
 from itertools import combinations, product
@@ -14,74 +16,166 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bedledger.functions.columns import constant
-from bedledger.operators.joins import join_on
+from bedledger.operators.blocks import TILE_ROWS, block_sizes, pairs_in_blocks
+from bedledger.operators.joins import balanced_join
 from bedledger.operators.relational import stack
-from bedledger.operators.skew import SAMPLE_HITS, SAMPLE_SEED
 from bedledger.scratch import Scratch
 from bedledger.session import shuffle_partitions
 
 MAX_DISTANCE = 2
 SEGMENTS = 6
-# A block with about this many sought texts is crowded. No result depends on the number.
-CROWDED = 200
+# The most blocks that a known text and a sought text are put in.
+KNOWN_BLOCKS, SOUGHT_BLOCKS = 15, 195
+# From this length on, trimming two texts costs less than comparing them whole.
+LONG_TEXT = 60
 
 
 def nearest_spellings(
-    sought: DataFrame, known: DataFrame, group: str, text: str, crowded: int = CROWDED
+    sought: DataFrame, known: DataFrame, group: str, text: str, crowded: float = 1
 ) -> DataFrame:
     """For each distinct (group, text) of ``sought``, the closest ``known`` text of that group.
 
     Adds ``suggestion`` and ``distance``: the Levenshtein distance between the lower-cased texts,
-    in code points. Ties go to the least text. Both are null if nothing is within two edits.
+    in code points. Ties go to the least text. Both are null if nothing is within two edits. A block
+    is divided if it has ``crowded`` pairs for each row that this makes; no result depends on that.
     """
-    scratch, tasks = Scratch(sought.sparkSession), shuffle_partitions(sought.sparkSession)
-    sought = scratch.table(sought.select(group, text))
+    scratch = Scratch(sought.sparkSession)
 
-    def folded(texts: DataFrame, name: str) -> DataFrame:
-        # Every text becomes many rows, so they are spread over all tasks however few they are.
-        spread = texts.repartition(tasks, text)
-        return spread.select(group, F.col(text).alias(name), F.lower(text).alias("folded"))
-
-    probes = folded(sought, "probe")
-    entries = folded(known.select(group, text).dropna().distinct(), "suggestion")
-    probe_blocks = _with_blocks(probes, group, MAX_DISTANCE)
-    entry_blocks = _with_blocks(entries, group, 0)
-    crowds, crowd_count = scratch.measured_table(_crowds(probes, group, crowded), F.count("*"))
-
-    sparse = probe_blocks.join(crowds, "block", "left_anti") if crowd_count else probe_blocks
-    distance = F.levenshtein(F.lower("probe"), F.lower("suggestion"), MAX_DISTANCE)
-    # Spark's size estimates ignore that explode adds rows, so it must not choose to broadcast.
-    matches = (
-        entry_blocks.join(sparse.hint("merge"), ["block", group])
-        .select(group, "probe", "suggestion", distance.alias("distance"))
-        .where(F.col("distance") >= 0)
+    def numbered(texts: DataFrame) -> DataFrame:
+        return scratch.table(
+            texts.toDF("group", "text").withColumn("id", F.monotonically_increasing_id())
+        )
+
+    probes = numbered(sought.select(group, text))
+    entries = numbered(known.select(group, text).dropna().distinct())
+    pairs = scratch.table(_candidates(probes, entries, crowded, scratch))
+    compared = pairs.repartition(shuffle_partitions(pairs.sparkSession), "probe", "entry")
+    for name, texts in (("probe", probes), ("entry", entries)):
+        texts = texts.toDF(f"{name}_group", f"{name}_text", name)
+        compared = balanced_join(compared, texts, [name], sample_from=pairs)
+    distance = _distance(F.lower("probe_text"), F.lower("entry_text"))
+    best = (
+        compared.where("probe_group = entry_group")
+        .select("probe", distance.alias("distance"), F.col("entry_text").alias("suggestion"))
+        .groupBy(F.col("probe").alias("id"))
+        .agg(F.expr("min(struct(distance, suggestion)) FILTER (WHERE distance >= 0) AS best"))
     )
-    if crowd_count:
-        crowded_probes, crowded_entries = (
-            blocks.join(crowds, "block", "left_semi").drop("block").distinct()
-            for blocks in (probe_blocks, entry_blocks)
+    found = probes.join(best, "id", "left")
+    found = found.select("group", "text", "best.suggestion", "best.distance")
+    return found.toDF(group, text, "suggestion", "distance")
+
+
+def _candidates(
+    probes: DataFrame, entries: DataFrame, crowded: float, scratch: Scratch
+) -> DataFrame:
+    """The distinct (probe, entry) pairs of ids that share a block."""
+    tasks = shuffle_partitions(probes.sparkSession)
+    open_texts = [
+        texts.select("id", F.xxhash64("group").alias("block"), F.lower("text").alias("folded"))
+        for texts in (probes, entries)
+    ]
+    effort = SOUGHT_BLOCKS * F.col("left_rows") + KNOWN_BLOCKS * F.col("right_rows")
+    # Any two texts of two characters are within two edits, so dividing them would gain nothing.
+    is_crowded = (F.col("pairs") > crowded * effort) & (F.col("left_out") > MAX_DISTANCE)
+    is_large = F.greatest("left_rows", "right_rows") > TILE_ROWS
+    settled, large = [], []
+    while True:
+        # Every text becomes many rows, so they are spread over all tasks however few they are.
+        sides = [
+            _with_blocks(texts.repartition(tasks, "id"), growth)
+            for texts, growth in zip(open_texts, (MAX_DISTANCE, 0))
+        ]
+        sizes, (crowd_count, count) = scratch.measured_table(
+            block_sizes(*sides, "block", "left_out").where(is_crowded | is_large),
+            F.struct(F.count_if(is_crowded), F.count("*")),
         )
-        matches = stack(matches, _pattern_matches(crowded_probes, crowded_entries, group))
+        if count > crowd_count:
+            large.append(sizes.where(~is_crowded))
+        if not crowd_count:
+            break
+        crowds = sizes.where(is_crowded)
+        settled.append([side.join(crowds, "block", "left_anti") for side in sides])
+        open_texts = _cores(*[side.join(crowds, "block", "left_semi") for side in sides], scratch)
+
+    left, right = (
+        stack(*levels).select("block", F.col("id").alias(name))
+        for name, *levels in zip(("probe", "entry"), sides, *settled)
+    )
+    return pairs_in_blocks(left, right, stack(*large) if large else None).distinct()
+
+
+def _cores(probes: DataFrame, entries: DataFrame, scratch: Scratch) -> list[DataFrame]:
+    """Both sides without the head and the tail that a block's known texts have in common.
 
-    best = matches.groupBy(F.col("probe").alias(text), group).agg(
-        F.min(F.struct("distance", "suggestion")).alias("best")
+    A sought text with an edit in one of those tries every place where it may end. Blocks with the
+    same known texts become one.
+    """
+    folded, backwards = F.col("folded"), F.reverse("folded")
+    agreed = scratch.table(
+        entries.groupBy("block").agg(
+            _common_start(F.min(folded), F.max(folded)).alias("head"),
+            F.reverse(_common_start(F.min(backwards), F.max(backwards))).alias("tail"),
+            F.bit_xor(F.xxhash64("id")).alias("members"),
+        )
     )
-    found = join_on(sought, best, [text, group], "left")
-    return found.select(group, text, "best.suggestion", "best.distance")
 
+    def shifts(is_intact: Column) -> Column:
+        reach = F.when(is_intact, 0).otherwise(MAX_DISTANCE)
+        return F.explode(F.sequence(-reach, reach))
+
+    start = F.greatest(F.length("head") + F.col("head_shift"), F.lit(0))
+    core = _between(start, F.length(folded) - F.length("tail") + F.col("tail_shift"))
+    return [
+        scratch.table(
+            texts.join(agreed, "block")
+            .withColumn("head_shift", shifts(folded.startswith(F.col("head"))))
+            .withColumn("tail_shift", shifts(folded.endswith(F.col("tail"))))
+            .where(F.abs("head_shift") + F.abs("tail_shift") <= MAX_DISTANCE)
+            .select("id", F.col("members").alias("block"), core.alias("folded"))
+            .distinct()
+        )
+        for texts in (probes, entries)
+    ]
+
+
+def _common_start(one: Column, other: Column) -> Column:
+    return F.left(one, _common_length(one, other))
+
+
+def _common_length(one: Column, other: Column) -> Column:
+    """The number of characters on which two texts agree from the start, found by bisection."""
+
+    def extended(length: Column, power: Column) -> Column:
+        longer = length + F.pow(2, power).cast("int")
+        agree = (longer <= F.length(one)) & other.startswith(F.left(one, longer))
+        return F.when(agree, longer).otherwise(length)
+
+    return F.aggregate(F.sequence(F.floor(F.log2(F.length(one) + 1)), F.lit(0)), F.lit(0), extended)
 
-def _crowds(probes: DataFrame, group: str, crowded: int) -> DataFrame:
-    """The blocks that hold over ``crowded`` sought texts, judged from a sample."""
-    fraction = min(1.0, SAMPLE_HITS / crowded)
-    blocks = _with_blocks(probes.sample(fraction=fraction, seed=SAMPLE_SEED), group, MAX_DISTANCE)
-    return blocks.groupBy("block").count().where(F.col("count") > crowded * fraction).drop("count")
 
+def _distance(one: Column, other: Column) -> Column:
+    """The edit distance, or -1 beyond ``MAX_DISTANCE``.
 
-def _with_blocks(texts: DataFrame, group: str, max_growth: int) -> DataFrame:
-    """One row per text and block.
+    Spark's own takes quadratic time, so long texts lose their common ends first.
+    """
+
+    def turned(texts: Column, _: Column) -> Column:
+        start = _common_length(texts[0], texts[1]) + 1
+        return F.transform(texts, lambda text: F.reverse(F.substr(text, start)))
+
+    def measured(texts: Column) -> Column:
+        return F.levenshtein(texts[0], texts[1], MAX_DISTANCE)
+
+    ends = F.array_repeat(F.lit(0), F.when(F.length(one) > LONG_TEXT, 2).otherwise(0))
+    return F.aggregate(ends, F.array(one, other), turned, measured)
+
+
+def _with_blocks(texts: DataFrame, max_growth: int) -> DataFrame:
+    """One row per text and block within its ``block``, with only the left-out part as ``folded``.
 
-    Segments are measured on the known text. A sought text tries every way in which the two
-    left-out segments may have grown or shrunk, by ``max_growth`` characters in all.
+    Segments are measured on the known text, of which ``left_out`` characters are in that part. A
+    sought text tries every way in which the two left-out segments may have grown or shrunk, by
+    ``max_growth`` characters in all.
     """
     growths = range(-max_growth, max_growth + 1)
     layouts = [
@@ -107,55 +201,17 @@ def _with_blocks(texts: DataFrame, group: str, max_growth: int) -> DataFrame:
         & (start(first + 1) + shift >= start(first))
         & (start(second + 1) + growth >= start(second) + shift)
     )
-    block = F.xxhash64(group, known_length, first, second, *kept)
+    block = F.xxhash64("block", known_length, first, second, *kept)
+    rest = F.concat(
+        _between(start(first), start(first + 1) + shift),
+        _between(start(second) + shift, start(second + 1) + growth),
+    )
+    left_out = start(first + 1) - start(first) + start(second + 1) - start(second)
     return (
         texts.withColumn("length", F.length("folded"))
         .select("*", F.inline(constant(layouts, layout_type)))
         .where(fits)
-        .select(*texts.columns, block.alias("block"))
-    )
-
-
-def _pattern_matches(probes: DataFrame, entries: DataFrame, group: str) -> DataFrame:
-    """Texts are within n edits exactly if they share a pattern with n wildcards.
-
-    So the least known text can stand for all others with its pattern, and the join has at most
-    one partner per row.
-    """
-    # The hash goes first because Spark sorts fastest when the first key differs.
-    pattern = ["hash", group, "distance", "head", "middle", "tail"]
-    least = _with_patterns(entries).groupBy(*pattern).agg(F.min("suggestion").alias("suggestion"))
-    matched = _with_patterns(probes).join(least.hint("merge"), pattern)
-    return matched.select(group, "probe", "suggestion", "distance")
-
-
-def _with_patterns(texts: DataFrame) -> DataFrame:
-    """One row per text and way to put up to two wildcards in it, as the pieces around them.
-
-    Even spots lie between characters and odd spots cover one. Spot -1 is no wildcard.
-    """
-    one, two, last = F.col("one"), F.col("two"), 2 * F.length("folded")
-
-    def before(spot: Column) -> Column:
-        return F.greatest(F.shiftright(spot, 1), F.lit(0))
-
-    def after(spot: Column) -> Column:
-        return F.shiftright(spot + 1, 1)
-
-    return (
-        texts.repartition(shuffle_partitions(texts.sparkSession), "folded")
-        .withColumn("one", F.explode(F.sequence(F.lit(-1), last)))
-        .withColumn("two", F.explode(F.sequence(one, last)))
-        .withColumns(
-            {
-                "distance": (one >= 0).cast("int") + (two >= 0).cast("int"),
-                "head": _between(F.lit(0), before(one)),
-                "middle": _between(after(one), before(two)),
-                "tail": _between(after(two), F.length("folded")),
-            }
-        )
-        .withColumn("hash", F.xxhash64("head", "middle", "tail"))
-        .drop("folded", "one", "two")
+        .select("id", block.alias("block"), rest.alias("folded"), left_out.alias("left_out"))
     )
 
 

@@ -4,14 +4,20 @@ import random
 from fractions import Fraction
 from itertools import combinations
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from bedledger.operators.similarity import similar_pairs
+from bedledger.operators.blocks import block_sizes, pairs_in_blocks
+from bedledger.operators.similarity import candidate_pairs, rarest_first, similar_pairs
 from bedledger.operators.spelling import nearest_spellings
+from bedledger.scratch import materialize
 from tests.support import assert_same_rows, frame
 
 
-@pytest.mark.parametrize(("threshold", "crowded"), [(0.5, 999), (0.8, 999), (1.0, 999), (0.8, 2)])
+@pytest.mark.parametrize(
+    ("threshold", "crowded"), [(0.5, 999), (0.8, 999), (1.0, 999), (0.8, 2), (0.5, 6)]
+)
 def test_similar_pairs_are_exactly_those_over_the_threshold(spark, threshold, crowded):
     draw = random.Random(8)
     sets = [set(), set()]
@@ -35,6 +41,28 @@ def test_sets_that_share_only_popular_items_are_not_compared(spark):
     assert similar_pairs(rows, "id", "places", 0.8).isEmpty()
 
 
+def test_sets_without_rare_items_give_few_candidates_and_lose_no_pair(spark):
+    draw = random.Random(14)
+    sets = [{*range(14), *draw.sample(range(14, 54), 8)} for _ in range(3000)]
+    rows = frame(spark, "set_id int, items array<int>", enumerate(map(list, sets)))
+    candidates = set(candidate_pairs(materialize(rarest_first(rows)), Fraction(4, 5)).collect())
+    masks = np.uint64([sum(1 << item for item in own) for own in sets])
+    similar = np.triu(np.bitwise_count(masks[:, None] & masks) >= 20, k=1)
+    assert set(map(tuple, np.argwhere(similar).tolist())) <= candidates
+    assert len(candidates) < 0.03 * 3000**2 / 2
+
+
+def test_a_large_block_is_joined_whole_by_several_tasks(spark):
+    left, right = (
+        spark.range(size).selectExpr("int(id < 3) AS block", f"id AS {name}")
+        for name, size in (("a", 1000), ("b", 700))
+    )
+    pairs = pairs_in_blocks(left, right, block_sizes(left, right, "block"))
+    per_task = [rows for _, rows in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == pairs.distinct().count() == 997 * 697 + 9
+    assert max(per_task) < sum(per_task) / 2
+
+
 def edit_distance(a: str, b: str) -> int:
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
@@ -51,7 +79,7 @@ def mistyped(draw: random.Random, text: str) -> str:
     return text
 
 
-@pytest.mark.parametrize("crowded", [1, 200])
+@pytest.mark.parametrize("crowded", [0.01, 1])
 def test_nearest_spellings_are_exact(spark, crowded):
     draw = random.Random(9)
     texts = ["".join(draw.choices("abBé ", k=length)) for length in range(22) for _ in range(4)]
@@ -72,3 +100,22 @@ def test_nearest_spellings_are_exact(spark, crowded):
         crowded,
     )
     assert_same_rows(found, [(*row, *nearest(*row)) for row in sought])
+
+
+@pytest.mark.parametrize(
+    ("name", "known_count", "sought_count"),
+    [("Long remark " * 33, 500, 300), ("House ", 50_000, 6)],
+    ids=["long names", "many names"],
+)
+def test_numbered_names_are_matched_as_by_comparing_all(spark, name, known_count, sought_count):
+    draw = random.Random(10)
+    known = spark.range(known_count).selectExpr("'g' AS level", f"'{name}' || (id + 10000) AS name")
+    meant = draw.choices(range(10_000, 10_000 + known_count), k=sought_count)
+    numbers = {mistyped(draw, str(number)) for number in meant}
+    sought = frame(spark, "level string, name string", [("g", name + own) for own in numbers])
+    compared = known.toDF("level", "suggestion").join(sought, "level")
+    endings = [F.lower(F.substr(own, F.lit(len(name)))) for own in ("name", "suggestion")]
+    distance = F.levenshtein(*endings, 2)
+    best = F.min(F.when(distance >= 0, F.struct(distance.alias("distance"), "suggestion")))
+    expected = compared.groupBy("level", "name").agg(best.suggestion, best.distance)
+    assert_same_rows(nearest_spellings(sought, known, "level", "name"), expected)
