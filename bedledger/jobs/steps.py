@@ -9,13 +9,7 @@ from pyspark.sql import functions as F
 from bedledger.functions import documents, labels, text
 from bedledger.operators import joins, relational
 from bedledger.plans.properties import DROPPED_MARKER, live_residences, with_geography
-from bedledger.plans.rules import (
-    BOOKING_COLUMNS,
-    FULL_SHARE_LABEL,
-    LEVELS,
-    PERCENTAGE_OF,
-    active_rules,
-)
+from bedledger.plans.rules import BOOKING_COLUMNS, FULL_SHARE_LABEL, PERCENTAGE_OF, active_rules
 from bedledger.scratch import Scratch
 from bedledger.sinks.snapshot import read_snapshot, write_snapshot
 from bedledger.sources.tables import (
@@ -75,10 +69,9 @@ def filter_denylist(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def union_denylists(spark: SparkSession, source: Source) -> DataFrame:
-    """Merge the lists of the three levels, and count the rule versions of each denied name."""
+    """Merge the lists of all levels, and count the rule versions of each denied name."""
     rules, denylist = read_tables(spark, source, *RULE_TABLES)
-    lists = [relational.keep_equal(denylist, "level", level.lower()) for level in LEVELS]
-    denied = relational.merge_denylists(*lists)
+    denied = relational.merge_denylists(denylist)
     counts = rules.join(denylist, "name", "left_semi").groupBy("name").count()
     matched = denied.join(counts, "name", "left")
     return matched.select("name", F.coalesce("count", F.lit(0)).alias("rule_rows"))

@@ -19,6 +19,7 @@ def cross_fit(
     rows: DataFrame,
     *,
     identity: Column,
+    content: Column,
     label: Column,
     contexts: Sequence[Sequence[str]],
     estimate: Callable[[Column, Column], Column],
@@ -29,8 +30,9 @@ def cross_fit(
     Rows with the same ``identity`` share a fold, which keeps a row's copies out of its training
     data. ``contexts`` lists sets of feature columns, most specific first. A row is predicted from
     the first context in which the other folds have ``min_support`` labelled rows like it, or else
-    from all of them; if there are none at all the prediction is null. ``estimate`` aggregates the
-    distinct labels of such rows, and their counts, into a prediction.
+    from all of them. ``estimate`` aggregates the distinct labels of such rows, and their counts,
+    into a prediction. If the other folds have no label, that of a row with another ``content`` is
+    used. So the prediction is null only if no row is labelled but the row itself and its copies.
     """
     levels = [*contexts, []]
     context_ids = [F.xxhash64(F.lit(level), *names) for level, names in enumerate(levels)]
@@ -64,4 +66,12 @@ def cross_fit(
         )
         best = F.coalesce("prediction", "_estimate")
         predicted = found.withColumn("prediction", best).drop("_context", "_estimate")
-    return predicted.drop("_fold")
+    best = F.coalesce("prediction", _label_of_another(rows, content, label))
+    return predicted.withColumn("prediction", best).drop("_fold")
+
+
+def _label_of_another(rows: DataFrame, content: Column, label: Column) -> Column:
+    """A row can't be a copy of both the least and the greatest of two or more labelled rows."""
+    example = F.when(label.isNotNull(), F.struct(content, label))
+    examples = filter(None, rows.agg(F.min(example), F.max(example)).first())
+    return F.coalesce(*[F.when(content != other, known) for other, known in examples], F.lit(None))

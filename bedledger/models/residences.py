@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from bedledger.functions.text import WORD, fold_text, title_case
 from bedledger.models.crossfit import cross_fit
+from bedledger.operators.identity import row_hash
 from bedledger.plans.properties import gender_group
+from bedledger.schemas import RESIDENCES
 
 # Sizes fall into bands that each span this factor.
 ROOM_BAND = 1.6
@@ -38,6 +40,7 @@ def estimate_beds(residences: DataFrame) -> DataFrame:
     predicted = cross_fit(
         featured,
         identity=_identity(),
+        content=row_hash(RESIDENCES.names),
         # A rounded logarithm has the same median and only a few thousand possible values.
         label=F.round(F.log(_occupancy()), 2),
         contexts=[["kind"], ["gender", "size"]],
@@ -78,6 +81,7 @@ def predict_categories(residences: DataFrame) -> DataFrame:
     predicted = cross_fit(
         featured,
         identity=_identity(),
+        content=row_hash(RESIDENCES.names),
         label=F.col("known_category"),
         contexts=[["occupancy", "size", "gender"], ["occupancy", "size"], ["occupancy"]],
         estimate=lambda label, count: F.max_by(label, F.struct(count, label)),
@@ -100,8 +104,12 @@ def evaluate_category_predictions(predictions: DataFrame) -> Evaluation:
 
 
 def _identity() -> Column:
-    """The same for a residence that is listed again, also respelt or with other counts."""
-    return F.struct(fold_text("residence_name"), "micromarket_id")
+    """The same for a residence that is listed again, also respelt or with other counts.
+
+    Rows without a name are the same residence only if they are equal.
+    """
+    name = F.nullif(fold_text("residence_name"), F.lit(""))
+    return F.struct(name, "micromarket_id", F.when(name.isNull(), row_hash(RESIDENCES.names)))
 
 
 def _occupancy() -> Column:

@@ -42,6 +42,8 @@ def awkward_tables(seed: int) -> dict[str, list]:
             ("residence", "Blocked"),
             ("micromarket", "Rule 1"),
             ("residence", "Unused "),
+            ("City", "Capital"),
+            ("region", "Regional"),
         ],
         "residences": _with_copies(draw, [_residence(draw) for _ in range(90)]),
         "residence_changes": _with_copies(draw, changes),
