@@ -90,7 +90,8 @@ def governed_residences(
         "city_name",
         F.coalesce("micromarket_rule", "city_rule").alias("inherited_rule"),
     )
-    homes = with_rule(live, RESIDENCE, "residence_name")
+    # A join has no usable size, but a stored table has, and is broadcast if it is small.
+    homes, districts = with_rule(live, RESIDENCE, "residence_name"), materialize(districts)
     rows = balanced_join(homes, districts, ["micromarket_id"], "left", sample_from=live)
     return rows.withColumn("rule", F.coalesce("residence_rule", "inherited_rule")).select(
         "residence_name", "micromarket_id", "micromarket_name", "city_name", "bed_count", "rule.*"

@@ -9,6 +9,7 @@ from bedledger.operators.joins import lookup
 from bedledger.operators.relational import stack
 from bedledger.plans.properties import DROPPED_MARKER, is_live, live_residences
 from bedledger.schemas import RESIDENCES
+from bedledger.scratch import materialize
 
 
 def category_spellings(residences: DataFrame) -> DataFrame:
@@ -71,7 +72,7 @@ def hierarchy_integrity(
     links = micromarkets.groupBy("uuid", "city_id").agg(F.count("*").alias("links"))
     links = lookup(links, city_rows, "city_id", "uuid", ["city_rows"])
     # One row per residence key and the micromarket rows it reaches; either side may be missing.
-    paths = homes.join(links, F.col("micromarket_id") == F.col("uuid"), "full")
+    paths = materialize(homes.join(links, F.col("micromarket_id") == F.col("uuid"), "full"))
     report_rows = F.col("live_homes") * F.coalesce("links", one) * F.coalesce("city_rows", one)
 
     per_micromarket = paths.groupBy(F.coalesce("micromarket_id", "uuid").alias("key_value")).agg(
