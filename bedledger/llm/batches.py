@@ -44,7 +44,9 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.append(True, values[1:] != values[:-1]))[: len(values)]
 
 
-def whole_groups(batches: Iterable[pa.RecordBatch], name: str, rows: int) -> Iterator[pa.RecordBatch]:
+def whole_groups(
+    batches: Iterable[pa.RecordBatch], name: str, rows: int
+) -> Iterator[pa.RecordBatch]:
     """Regroup rows sorted by an integer column into batches of about ``rows`` that split no key."""
     held, size, last = [], 0, None
     for batch in filter(len, batches):

@@ -1,8 +1,8 @@
 """Language identification in two steps: first the family, then the language within it.
 
-Both steps are rounds of one-versus-one linear support vector machines on hashed character n-grams.
-The machines of a family see only that family's texts, so all their weight goes to what tells close
-relatives apart. Each machine is fitted in a task of its own, on a bounded sample.
+Both steps are tournaments of one-versus-one linear support vector machines on hashed character
+n-grams. The machines of a family see only that family's texts, so all their weight goes to what
+tells close relatives apart. Each machine is fitted in a task, on a bounded sample.
 """
 
 from collections.abc import Mapping, Sequence
@@ -43,7 +43,7 @@ MAX_EPOCHS, TOLERANCE = 30, 0.02
 
 
 @dataclass(frozen=True)
-class Round:
+class Tournament:
     """One machine for each pair of ``sides``, which are groups of languages.
 
     ``weights`` has a row per feature and a column per pair, in the order of ``combinations``.
@@ -66,10 +66,10 @@ class Round:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The round between the ``families``, and for each of its sides the round ``within`` it."""
+    """The tournament between the ``families``, and for each of them the one ``within`` it."""
 
-    families: Round
-    within: Sequence[Round]
+    families: Tournament
+    within: Sequence[Tournament]
 
     def languages(self) -> list[str]:
         return [language for family in self.families.sides for language in family]
@@ -103,15 +103,15 @@ def fit_language_model(
         examples = sample.select("label", _sparse_vector("value").alias("vector"))
         examples, labels = scratch.measured_table(examples, F.collect_set("label"))
         groups = _by_family(sorted(labels), families)
-        rounds = [groups, *[[(language,) for language in group] for group in groups]]
-        contests = [pair for sides in rounds for pair in combinations(sides, 2)]
+        tournaments = [groups, *[[(language,) for language in group] for group in groups]]
+        contests = [pair for sides in tournaments for pair in combinations(sides, 2)]
         machines = iter(_fit_machines(examples, contests, penalty))
 
-    def fitted(sides: Sequence[tuple[str, ...]]) -> Round:
+    def fitted(sides: Sequence[tuple[str, ...]]) -> Tournament:
         own = np.float32([next(machines) for _ in combinations(sides, 2)])
-        return Round(sides, np.ascontiguousarray(own.reshape(-1, 2**FEATURE_BITS).T))
+        return Tournament(sides, np.ascontiguousarray(own.reshape(-1, 2**FEATURE_BITS).T))
 
-    between, *within = map(fitted, rounds)
+    between, *within = map(fitted, tournaments)
     return LanguageModel(between, within)
 
 

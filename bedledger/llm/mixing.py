@@ -29,7 +29,9 @@ def word_count(text: ColumnOrName) -> Column:
     return F.coalesce(F.regexp_count(column(text), F.lit(r"\S+")), F.lit(0)).cast("long")
 
 
-def cyclic_weights(docs: DataFrame, weights: Sequence[float], source_col: str = "source") -> DataFrame:
+def cyclic_weights(
+    docs: DataFrame, weights: Sequence[float], source_col: str = "source"
+) -> DataFrame:
     """(source, weight) with ``weights`` given in turn to the sorted sources, null last."""
     source = F.col("source")
     sources = docs.select(column(source_col).alias("source"), F.lit(0).alias("all")).distinct()
@@ -49,7 +51,7 @@ def plan_mix(
     id_col: str = "doc_id",
     source_col: str = "source",
 ) -> DataFrame:
-    """One row per input row: its id, ``source``, ``size``, ``source_size``, ``target``, ``repeats``.
+    """For every row its id, ``source``, ``size``, ``source_size``, ``target`` and ``repeats``.
 
     The sources share ``budget``, by default the sum of all sizes, by their ``weights`` (source,
     weight). A target stops at ``max_epochs`` times its source's size, and the excess is shared

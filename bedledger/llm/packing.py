@@ -75,7 +75,8 @@ def plan_packing(
         sizes = [size for size in rows["n_tokens"].to_pylist() if size]
         homes, offsets, capacities = best_fit(sizes, costs)
         group, unplaced = rows["group"][0].as_py(), [None] * (len(rows) - len(sizes))
-        placement = ([at * groups + group for at in homes], [capacities[at] for at in homes], offsets)
+        sequence_ids = [home * groups + group for home in homes]
+        placement = (sequence_ids, [capacities[home] for home in homes], offsets)
         for name, values in zip(PLACEMENT, placement):
             rows = rows.append_column(name, pa.array(values + unplaced, pa.int64()))
         return rows.drop_columns(["draw", "group"])
@@ -107,7 +108,9 @@ def pack_sequences(
     distinct = texts.distinct().select("digest", token_ids("text", tokenizer).alias("tokens"))
     encoded = materialize(distinct.withColumn("length", F.size("tokens")))
     lengths = balanced_join(materialize(texts.drop("text")), encoded.drop("tokens"), ["digest"])
-    plan = plan_packing(lengths, "length", costs, id_col="digest", pieces_per_group=pieces_per_group)
+    plan = plan_packing(
+        lengths, "length", costs, id_col="digest", pieces_per_group=pieces_per_group
+    )
     own = F.slice("tokens", (F.col("token_start") + 1).cast("int"), F.col("n_tokens").cast("int"))
     return (
         balanced_join(materialize(plan), encoded, ["digest"])

@@ -32,7 +32,7 @@ def paragraphs(text: ColumnOrName, separator: str = LINE_BREAKS) -> Column:
 
 
 def sketch(text: ColumnOrName, width: int = 8, separator: str = LINE_BREAKS) -> Column:
-    """A struct of the table's ``cells``, ``width`` per section, and the ``digests`` to retry with."""
+    """A struct of the table's ``cells``, ``width`` per section, and the ``digests`` for retries."""
     digests = F.transform(paragraphs(text, separator), lambda piece: F.xxhash64(piece))
     return _let(digests, lambda own: _struct(cells=_table(own, F.lit(width)), digests=own))
 
@@ -74,7 +74,8 @@ def difference(old: ColumnOrName, new: ColumnOrName) -> Column:
             return found.withField("likeness", F.coalesce(F.try_divide(shared, either), F.lit(1.0)))
 
         nothing = F.lit(None).cast("struct<removed: array<long>, added: array<long>, width: int>")
-        return F.aggregate(F.sequence(F.lit(0), F.lit(MAX_DOUBLINGS)), nothing, retry, with_likeness)
+        attempts = F.sequence(F.lit(0), F.lit(MAX_DOUBLINGS))
+        return F.aggregate(attempts, nothing, retry, with_likeness)
 
     return _let(F.array(column(old), column(new)), lambda both: compared(both[0], both[1]))
 
@@ -84,8 +85,8 @@ def compare_versions(
 ) -> DataFrame:
     """Add ``likeness`` and the paragraphs ``removed`` and ``added`` from one text to the other.
 
-    A null text is an empty one. Paragraphs form a set: their order and repeats don't count. All rows
-    stay, and columns that already have the three names are replaced.
+    A null text is an empty one. Paragraphs form a set: their order and repeats don't count. All
+    rows stay, and columns that already have the three names are replaced.
     """
 
     def named(text: str, digests: Column) -> Column:
@@ -140,8 +141,8 @@ def _table(digests: Column, width: Column) -> Column:
 def _without(cells: Column, entries: Column) -> Column:
     """Subtract each of ``entries`` from its three cells.
 
-    A slot is a cell's number followed by an entry's. Sorted among one empty slot per cell, the slots
-    of each cell come to stand between two empty ones.
+    A slot is a cell's number followed by an entry's. Sorted among one empty slot per cell, the
+    slots of each cell come to stand between two empty ones.
     """
 
     def slot(cell: Column, entry: Column | int) -> Column:

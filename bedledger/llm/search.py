@@ -2,8 +2,8 @@
 
 The corpus is never shuffled. Each task indexes the documents that it reads, one shard at a time,
 and the queries come to it in blocks of bounded size. Document frequencies and the mean length are
-counted over the whole corpus first, so a score is the same in any shard, and the best of the shards'
-best are the best of all.
+counted over the whole corpus first, so a score is the same in any shard, and the best of the
+shards' best are the best of all.
 
 The pruning is that of Ding and Suel (SIGIR 2011), with blocks that are ranges of documents. It
 moves a stretch of pivots at a time instead of a single one, so that it runs as array operations.
@@ -81,7 +81,8 @@ def bm25_top_k(
     spark, scratch = docs.sparkSession, Scratch(docs.sparkSession)
     docs = docs.select(column(id_col).alias("id"), column(text_col).alias("text"))
     asked = queries.select(column(query_id_col).alias("query"), _term_sets(text_col).alias("terms"))
-    asked, last_block = scratch.measured_table(_in_blocks(asked, block_bytes, scratch), F.max("block"))
+    asked = _in_blocks(asked, block_bytes, scratch)
+    asked, last_block = scratch.measured_table(asked, F.max("block"))
     answers = f"{scratch.path}/answers"
     for number in range((last_block or 0) + 1):
         block = asked.where(F.col("block") == number).select("number", "terms").toArrow()
@@ -304,6 +305,7 @@ def _hits(
         found.append(index.top(terms[start:end], weights[terms[start:end]], k))
     documents, scores = map(np.concatenate, zip(*found))
     own = ids.take(documents)
-    hits = pa.record_batch({"cost": -scores, "nameless": own.is_null(), "id": own}).to_struct_array()
+    fields = {"cost": -scores, "nameless": own.is_null(), "id": own}
+    hits = pa.record_batch(fields).to_struct_array()
     lists = pa.ListArray.from_arrays(np.cumsum([len(best) for best, _ in found]), hits)
     return pa.record_batch({"number": numbers, "hits": lists})

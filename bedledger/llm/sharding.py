@@ -2,9 +2,9 @@
 
 All nodes of one level are split together. Each is cut along the dimension in which its rows lie
 widest apart, at the weighted median, or for an odd number of leaves at the matching quantile. The
-cut is exact: histograms, summed before the shuffle, close in on it in a few passes. Only one row per
-node is collected. Rows with equal coordinates are ordered by a hash, so a cut can pass through a
-hot source or a group of copies. Everything runs as Spark's own expressions.
+cut is exact: histograms, summed before the shuffle, close in on it in a few passes. Only one row
+per node is collected. Rows with equal coordinates are ordered by a hash, so a cut can pass through
+a hot source or a group of copies. Everything runs as Spark's own expressions.
 """
 
 import math
@@ -149,7 +149,8 @@ def _grow(points: DataFrame, dimensions: int, shards: int) -> list[_Node]:
 
 def _node_of(tree: Sequence[_Node]) -> Column:
     """The number of the lowest node whose region holds a row's ``keys``."""
-    nodes = constant(list(map(asdict, tree)), "array<struct<dimension: int, cut: long, child: int>>")
+    kind = "array<struct<dimension: int, cut: long, child: int>>"
+    nodes = constant(list(map(asdict, tree)), kind)
 
     def descend(number: Column, _: Column) -> Column:
         node = nodes[number]

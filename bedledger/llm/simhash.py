@@ -68,7 +68,8 @@ def near_duplicate_groups(
     fingerprint = simhash(text_col, shingle_words).alias("fingerprint")
     rows = materialize(docs.select(column(id_col).alias("id"), fingerprint))
     labelled = _with_leader(rows, F.col("id"), max_distance, bucket_size)
-    return labelled.select("id", "fingerprint", "leader").toDF(id_col, "fingerprint", "component_id")
+    component = F.col("leader").alias("component_id")
+    return labelled.select(F.col("id").alias(id_col), "fingerprint", component)
 
 
 def drop_near_duplicates(
@@ -149,7 +150,8 @@ def _buckets(
         varying = F.bit_or(value).bitwiseXOR(F.bit_and(value)).alias("varying")
         shared = dealt.groupBy("bucket").agg(F.count("*").alias("size"), varying).where("size > 1")
         bit_sets = F.when(is_crowded, _deal_bits(F.col("varying"), parts)).alias("bit_sets")
-        shared, left = scratch.measured_table(shared.select("bucket", bit_sets), F.count("bit_sets"))
+        shared = shared.select("bucket", bit_sets)
+        shared, left = scratch.measured_table(shared, F.count("bit_sets"))
         members = balanced_join(dealt, shared, ["bucket"])
         settled.append(members.where("bit_sets IS NULL").select("bucket", "fingerprint"))
         if not left:

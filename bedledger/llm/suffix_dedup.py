@@ -5,9 +5,9 @@ earlier. That suffix is the nearest one above or below it in suffix order with a
 (Crochemore and Ilie, 2008). Where the factor reaches the least length, the bytes are a later copy.
 
 No task could sort all suffixes of a corpus, and none has to. The first ``min_length`` bytes of a
-suffix are its *window*, and the least hash of a shorter gram in there is its *anchor*. Equal windows
-have equal anchors, so the suffix array falls apart by anchor without losing any match. Consecutive
-suffixes mostly share their anchor, and travel together as one *segment* of text.
+suffix are its *window*, and the least hash of a shorter gram in there is its *anchor*. Equal
+windows have equal anchors, so the suffix array falls apart by anchor without losing any match.
+Consecutive suffixes mostly share their anchor, and travel together as one *segment* of text.
 
 1. Only the anchors are shuffled, to find the segments whose anchor occurs more than once.
 2. Those segments meet by anchor. Of identical ones only the earliest goes on, and a crowded anchor
@@ -95,7 +95,8 @@ def remove_repeated_passages(
         .agg(F.collect_list(F.struct("id", "start", "windows")).alias("firsts"))
     )
     # Both joins with the texts belong to one plan, so that they share one shuffle.
-    judged = balanced_join(rows, shared.join(firsts, "doc", "left"), ["doc"], "left", sample_from=sizes)
+    verdicts = shared.join(firsts, "doc", "left")
+    judged = balanced_join(rows, verdicts, ["doc"], "left", sample_from=sizes)
     return judged.mapInArrow(tasks.cut, _Tasks.RESULT).withColumnRenamed("id", id_col)
 
 
@@ -122,7 +123,9 @@ def suffix_array(data: np.ndarray, starts: np.ndarray, depth: int) -> tuple[np.n
     return order, differs.argmax(axis=1)
 
 
-def longest_previous_factors(order: np.ndarray, common: np.ndarray, shortest: int = 1) -> np.ndarray:
+def longest_previous_factors(
+    order: np.ndarray, common: np.ndarray, shortest: int = 1
+) -> np.ndarray:
     """The factor of each suffix of a ``suffix_array``, by position; 0 if under ``shortest``."""
     above = _shared_with_smaller(order, common, shortest)
     below = _shared_with_smaller(order[::-1], np.roll(common, -1)[::-1], shortest)[::-1]
@@ -147,7 +150,8 @@ def _divided(segments: DataFrame, crowded: DataFrame, length: int) -> DataFrame:
     """Give each segment its ``group``, and the set of its ``windows`` that belong there."""
     segment = F.col("segment")
     places = F.sequence(F.lit(1), F.length(segment) - length + 1)
-    homes = F.transform(places, lambda at: F.pmod(F.hash(F.substring(segment, at, length)), "parts"))
+    windows = F.transform(places, lambda place: F.substring(segment, place, length))
+    homes = F.transform(windows, lambda window: F.pmod(F.hash(window), "parts"))
 
     def bit(home: Column, place: Column) -> Column:
         return F.call_function("shiftleft", (home == F.col("part")).cast("long"), place)
@@ -241,7 +245,8 @@ class _Tasks:
         sizes = np.add.reduceat(entries["size"].to_numpy(), starts, dtype=np.int64)
         parts[starts] = sizes // self.suffixes_per_task + 1
         anchor = pa.array(lists["bucket"][0].as_py() << 32 | rest, mask=parts < 2)
-        marks = {"doc": entries["doc"], "number": entries["number"], "anchor": anchor, "parts": parts}
+        marks = {name: entries[name] for name in ("doc", "number")}
+        marks |= {"anchor": anchor, "parts": parts}
         return pa.table(marks).filter(np.repeat(counts > 1, counts) | entries["repeats"].to_numpy())
 
     def segments(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -328,7 +333,7 @@ class _Tasks:
 
 
 def _least_grams(data: np.ndarray, length: int) -> list[np.ndarray]:
-    """The windows at which the least gram hash changes, its new values, and where it comes again."""
+    """The windows at which the least gram hash changes, its new values, and where it recurs."""
     grams = min(SEGMENT_WINDOWS, math.ceil(length * 2 / 3))
     gram = length - grams + 1
     padded = np.append(data, np.zeros(8, np.uint8))
@@ -376,7 +381,7 @@ def _members(sets: np.ndarray) -> np.ndarray:
 def _substrings(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
     longest = lengths.max(initial=1)
     rows = sliding_window_view(np.append(data, np.zeros(longest, np.uint8)), longest)
-    steps = [slice(at, at + SEGMENTS_PER_STEP) for at in range(0, len(starts) + 1, SEGMENTS_PER_STEP)]
+    steps = np.array_split(np.arange(len(starts)), len(starts) // SEGMENTS_PER_STEP + 1)
     parts = [rows[starts[step]][np.arange(longest) < lengths[step, None]] for step in steps]
     return _binary(np.concatenate(parts), np.append(0, np.cumsum(lengths)))
 

@@ -50,7 +50,7 @@ class UrlModel:
 
 
 def host_and_path(url: ColumnOrName) -> tuple[Column, Column]:
-    """The text after the first ``://`` up to ``/``, ``?`` or ``#``, and from there to the latter two.
+    """The text after the first ``://`` up to ``/``, ``?`` or ``#``, and on to ``?`` or ``#``.
 
     A-Z are lowered in the host. Both are '' if the URL is null or has no ``://``.
     """
@@ -111,7 +111,10 @@ def judge_urls(
     judged = pages.withColumns({"host": host, "path": path, "score": score})
     by_model = F.when(F.col("score") > threshold, BLOCK).otherwise(ALLOW)
     return judged.withColumn("rule", _longest_rule(rules)).withColumns(
-        {"rule": F.concat("rule.host", "rule.path"), "verdict": F.coalesce("rule.verdict", by_model)}
+        {
+            "rule": F.concat("rule.host", "rule.path"),
+            "verdict": F.coalesce("rule.verdict", by_model),
+        }
     )
 
 
@@ -132,7 +135,7 @@ def _features(host: Column, path: Column) -> Column:
     def hashed(part: int, text: Column) -> Column:
         marked = F.concat(F.lit("^"), F.lower(text), F.lit("$"))
         grams = [F.regexp_extract_all(marked, F.lit(f"(?s)(?=(.{{{n}}}))")) for n in GRAM_LENGTHS]
-        return F.transform(F.concat(*grams), lambda gram: F.pmod(F.hash(F.lit(part), gram), FEATURES))
+        return F.transform(F.concat(*grams), lambda own: F.pmod(F.hash(F.lit(part), own), FEATURES))
 
     return F.concat(hashed(0, host), hashed(1, path))
 
