@@ -65,7 +65,7 @@ def _run(spark: SparkSession, settings: Settings, options: Namespace) -> None:
 
 
 def _rebuild(spark: SparkSession, settings: Settings, options: Namespace) -> None:
-    """replace months of the month-end archive, as is due after late versions"""
+    """replace chosen months of the month-end archive, stale or not"""
     name = allocation_month_end_backfill.__name__
     tables = read_checked(spark, settings.source, *RULE_TABLES)
     archive = MonthEndArchive(spark, settings.path_of(name))

@@ -1,10 +1,19 @@
 """The few file operations that DataFrames lack, on any file system that Spark can reach."""
 
+import re
 import uuid
+from collections import defaultdict
+from collections.abc import Iterable
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
 
+def literal_path(uri: str) -> str:
+    """A file's URI as the path that Spark's readers take, in which nothing acts as a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri))
+
+
 class Files:
     """Files below ``root``, addressed by relative name."""
 
@@ -41,6 +50,11 @@ class Files:
         finally:
             stream.close()
 
+    def rename(self, name: str, new_name: str) -> None:
+        """Give a folder another name, which must be free."""
+        if self.exists(new_name) or not self._fs.rename(self._path(name), self._path(new_name)):
+            raise FileExistsError(f"{self.root}/{new_name} is in the way")
+
     def create(self, name: str, text: str) -> None:
         """Make a new file appear whole or not at all. An existing file is never replaced."""
         draft, final = self._path(f"{name}.{uuid.uuid4().hex}.draft"), self._path(name)
@@ -53,6 +67,25 @@ class Files:
             raise FileExistsError(f"{self.root}/{name} was created by another writer")
 
 
+class OwnFolders:
+    """The folders that this run has made, which are the only ones that it may remove."""
+
+    def __init__(self) -> None:
+        self._last_use: dict[str, dict[str, int]] = defaultdict(dict)
+
+    def made(self, files: Files, names: Iterable[str], time: int) -> None:
+        self._last_use[files.root].update(dict.fromkeys(names, time))
+
+    def used(self, files: Files, names: Iterable[str], time: int) -> None:
+        self.made(files, self._last_use[files.root].keys() & set(names), time)
+
+    def remove_unused(self, files: Files, since: int) -> None:
+        own = self._last_use[files.root]
+        for name in [name for name, time in own.items() if time < since]:
+            files._fs.delete(files._path(name), True)
+            del own[name]
+
+
 class TemporaryFolder(Files):
     """A new folder with a unique name in ``parent``. It goes when the application ends."""
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bedledger.incremental.batches import pending_batches
+from bedledger.incremental.batches import pending_batches, plan_batches
 from bedledger.operators.identity import content_checksum
 from bedledger.operators.joins import join_on
 from bedledger.operators.relational import exclude_values, stack
@@ -12,6 +12,7 @@ from bedledger.plans.rules import location_winners, newest, newest_per
 from bedledger.schemas import RULES
 from bedledger.scratch import Scratch
 from bedledger.sinks.keyed import KeyedSnapshot
+from bedledger.sinks.snapshot import Snapshot
 from bedledger.sources.feed import accepted_lines, parse_rule_feed
 
 
@@ -19,39 +20,45 @@ class IncrementalAllocation:
     """The published report under ``root``, and the state that it follows from.
 
     A version that has lost its location can never come back, so the winner of each location is all
-    that must be kept of the history. A batch shuffles and writes only the locations that change
-    hands and the names involved. A changed denylist has the report rebuilt from the state.
+    that must be kept of the history. A batch reads only the buckets of its locations and of the
+    names involved, and writes only what changes hands. A changed denylist has the report rebuilt
+    from the state, and another ``rules_version`` has the state rebuilt from history and feed.
     """
 
-    def __init__(self, spark: SparkSession, root: str, denylist: DataFrame):
-        self._spark, self._denylist = spark, denylist
-        self.winners = KeyedSnapshot(spark, f"{root}/location_winners", "location")
-        self.report = KeyedSnapshot(
-            spark, f"{root}/report", "scc_name", basis=content_checksum(denylist)
+    def __init__(
+        self, spark: SparkSession, root: str, denylist: DataFrame, rules_version: str | None = None
+    ):
+        self._spark, self._root, self._denylist = spark, root, denylist
+        inputs = f"{content_checksum(denylist)} {rules_version}"
+        self.winners = KeyedSnapshot(
+            spark, f"{root}/location_winners", "location", basis=rules_version
         )
+        self.report = KeyedSnapshot(spark, f"{root}/report", "scc_name", basis=inputs)
+        self._ledger = Snapshot(spark, f"{root}/batches", basis=rules_version)
 
     def start_from(self, rules: DataFrame, position: int | None = None) -> None:
-        """Publish the report of a whole history, unless an earlier run has stored the state."""
-        if not self.winners.exists():
+        """Publish the report of a whole history, unless an earlier run has stored its state."""
+        if not self.winners.is_current():
             self.winners.replace(location_winners(rules), position)
         self.repair()
 
     def repair(self) -> None:
-        """Rebuild the report from the state if it is missing or follows another denylist."""
+        """Rebuild the report from the state if it is missing or follows other inputs."""
         if self.winners.exists() and not self.report.is_current():
             self.report.replace(self._rows_of(self.winners.read()))
 
     def catch_up(self, feed: DataFrame, batches: int) -> None:
         """Merge the lines of a growing feed that are not applied yet, by time of arrival."""
-        reached = self.winners.position()
-        for lines, position in pending_batches(feed, "received_at", reached, batches):
-            self.merge(accepted_lines(parse_rule_feed(lines)), position)
+        applied = self.winners.position()
+        plan_batches(feed, "line_id", "received_at", self._ledger, batches, after=applied)
+        for lines, number in pending_batches(feed, self._ledger, applied):
+            self.merge(accepted_lines(parse_rule_feed(lines)), number)
 
     def merge(self, versions: DataFrame, position: int | None = None) -> None:
         """Add rule versions, in any order and with any repeats, and record ``position``.
 
         A replayed batch takes over no location, so it changes nothing. The state is committed
-        last: after a stop between the two commits, the replay finds the old state and replaces the
+        last: after a stop between the commits, the replay finds the old state and replaces the
         same names in the report once more.
         """
         if not self.winners.exists():
@@ -67,14 +74,28 @@ class IncrementalAllocation:
 
     def _hand_over(self, takeovers: DataFrame, position: int | None) -> None:
         new_winners, locations = takeovers.select(*RULES.names), takeovers.select("location")
-        names = takeovers.select(F.explode("names").alias("name")).distinct()
+        moves = takeovers.select("location", F.explode("names").alias("name"))
+        names, by_name = moves.select("name").distinct(), self._winners_by_name()
         # A name that loses one location may still hold others, so all of its wins are looked at.
-        wins = self.winners.read(matching=names)
+        wins = by_name.read(matching=names)
         other_wins = join_on(wins, locations, ["location"], "left_anti", nulls_match=True)
         rows = self._rows_of(stack(new_winners, other_wins))
         self.report.replace_keys(names.toDF(self.report.key), rows, position)
+        if by_name is not self.winners:
+            by_name.replace_keys(moves, new_winners, position)
         self.winners.replace_keys(locations, new_winners, position)
 
+    def _winners_by_name(self) -> KeyedSnapshot:
+        """The state in a second layout, which is kept once it has outgrown a single bucket."""
+        state = self.winners.last_commit()
+        if state.buckets == 1:
+            return self.winners
+        path, basis = f"{self._root}/winners_by_name", str(state.generation)
+        by_name = KeyedSnapshot(self._spark, path, "location", bucket_by="name", basis=basis)
+        if not by_name.is_current():
+            by_name.replace(self.winners.read())
+        return by_name
+
     def _takeovers(self, challengers: DataFrame) -> DataFrame:
         """The challengers that win their location, with the ``names`` that gain and lose it."""
         holders = self.winners.read(matching=challengers.select("location"))

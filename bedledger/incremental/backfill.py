@@ -1,17 +1,21 @@
 """An archive of the allocation report as it stood at the end of each month."""
 
-from collections.abc import Sequence
+import json
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from bedledger.functions.times import month_start
+from bedledger.operators.identity import content_checksum, row_hash
 from bedledger.operators.latest import MAX_PERIODS
-from bedledger.plans.allocation import history_months, month_end_reports
+from bedledger.plans.allocation import month_end_reports
 from bedledger.sinks.partitioned import PartitionedSnapshot
 
 
 class MonthEndArchive:
-    """One folder per month at ``path``.
+    """One folder per month at ``path``, committed with a checksum of the month's inputs.
 
     Months are rebuilt and committed ``months_per_commit`` at a time, each group from one scan of
     the history. Smaller groups lose less work to a stop and read the history more often.
@@ -24,17 +28,44 @@ class MonthEndArchive:
         self.table = PartitionedSnapshot(spark, path, "report_month")
 
     def backfill(self, rules: DataFrame, denylist: DataFrame) -> None:
-        """Build the months that the archive lacks, and its latest month, which may have grown."""
-        settled = sorted(self.table.partitions())[:-1]
-        months = [month for month in history_months(rules) if month.isoformat() not in settled]
-        self.rebuild(rules, denylist, months)
+        """Build the months whose inputs are new or have changed, and clear those that have gone."""
+        wanted, stored = _input_checksums(rules, denylist), self._stored_checksums()
+        stale = [month for month in wanted | stored if wanted.get(month) != stored.get(month)]
+        if stale or not self.table.exists():
+            self._replace(rules, denylist, sorted(stale), wanted)
 
     def rebuild(self, rules: DataFrame, denylist: DataFrame, months: Sequence[date]) -> int:
         """Replace only the given months, named by their first days. Returns the rows written."""
+        names = [month.isoformat() for month in months]
+        checksums = dict.fromkeys(names, "") | _input_checksums(rules, denylist)
+        return self._replace(rules, denylist, names, checksums)
+
+    def _stored_checksums(self) -> dict[str, str]:
+        return json.loads(self.table.last_commit().basis or "{}")
+
+    def _replace(
+        self, rules: DataFrame, denylist: DataFrame, names: Sequence[str], wanted: Mapping[str, str]
+    ) -> int:
         written = 0
-        for start in range(0, max(len(months), 1), self._step):
-            group = months[start : start + self._step]
-            names = {month.isoformat() for month in group}
-            reports = month_end_reports(rules, denylist, group)
-            written += self.table.replace_partitions(names, reports)
+        for start in range(0, max(len(names), 1), self._step):
+            group = names[start : start + self._step]
+            built = {name: wanted[name] for name in group if name in wanted}
+            stored = self._stored_checksums()
+            others = {name: own for name, own in stored.items() if name not in group}
+            self.table.basis = json.dumps(others | built)
+            reports = month_end_reports(rules, denylist, list(map(date.fromisoformat, built)))
+            written += self.table.replace_partitions(group, reports)
         return written
+
+
+def _input_checksums(rules: DataFrame, denylist: DataFrame) -> dict[str, str]:
+    """For each month of the history, a checksum of all that its report depends on."""
+    sums = rules.groupBy(month_start("updatedat").cast("string")).agg(
+        F.sum(row_hash(rules.columns).cast("decimal(28)"))
+    )
+    own = {month: int(total) for month, total in sums.collect()}
+    running, denied, checksums = own.pop(None, 0), content_checksum(denylist), {}
+    for month in sorted(own):
+        running += own[month]
+        checksums[month] = f"{running} {denied}"
+    return checksums

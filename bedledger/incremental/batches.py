@@ -1,4 +1,8 @@
-"""Cutting the unapplied part of a growing table into batches."""
+"""Cutting the unapplied part of a growing table into batches.
+
+A ledger records the batch of every id before that batch is applied. So a row is found whenever it
+lands, even behind later ones, and a batch that is repeated after a stop has the same rows.
+"""
 
 from collections.abc import Iterator
 
@@ -7,30 +11,39 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
 
 from bedledger.functions.columns import column
-from bedledger.functions.times import epoch_micros, from_epoch_micros
-
+from bedledger.functions.times import epoch_micros
+from bedledger.sinks.snapshot import Snapshot
 
-def pending_batches(
-    df: DataFrame, by: str, reached: int | None, batches: int
-) -> Iterator[tuple[DataFrame, int]]:
-    """Yield (rows, last position) for up to ``batches`` equal ranges of the column ``by``.
 
-    A position is the column's integer value, or for a timestamp its microseconds. The ranges
-    reach the scan, so files that hold only applied rows are skipped.
+def plan_batches(
+    df: DataFrame, key: str, by: str, ledger: Snapshot, batches: int, after: int | None = None
+) -> None:
+    """Enter the ids ``key`` that the ledger lacks, in up to ``batches`` equal ranges of ``by``.
 
-    Work resumes at ``reached`` rather than after it, because more rows with that very position may
-    have arrived since. The merges that use this are idempotent, so the overlap is harmless.
+    Only those two columns are read. The numbers go on from the ledger's last, or from ``after``.
     """
     if batches < 1:
         raise ValueError("there must be at least one batch")
     is_time = isinstance(df.schema[by].dataType, TimestampNTZType)
-    position_of, value_at = (epoch_micros, from_epoch_micros) if is_time else (column, F.lit)
-    value = column(by)
-    if reached is not None:
-        df = df.where(value >= value_at(reached))
-    first, last = df.agg(position_of(F.min(value)), position_of(F.max(value))).first()
-    if last is None:
+    new = df.select(key, (epoch_micros if is_time else column)(by).cast("double").alias("_at"))
+    enter, planned = ledger.replace, after or 0
+    if ledger.is_current():
+        enter, planned = ledger.append, max(planned, ledger.position())
+        new = new.join(ledger.read(), key, "left_anti")
+    first, last = new.agg(F.min("_at"), F.max("_at")).first()
+    if last is not None:
+        batches = int(min(batches, last - first + 1))
+        step = F.floor((F.col("_at") - first) / (last - first or 1) * batches)
+        number = planned + 1 + F.least(step, F.lit(batches - 1))
+        enter(new.select(key, number.alias("batch")), planned + batches)
+
+
+def pending_batches(
+    df: DataFrame, ledger: Snapshot, applied: int | None
+) -> Iterator[tuple[DataFrame, int]]:
+    """Yield (rows, number) for the ledger's batches after the one numbered ``applied``."""
+    if not ledger.is_current():
         return
-    for end in sorted({last - (last - first) * step // batches for step in range(batches)}):
-        yield df.where(value.between(value_at(first), value_at(end))), end
-        first = end + 1
+    for number in range((applied or 0) + 1, ledger.position() + 1):
+        ids = ledger.read().where(F.col("batch") == number).drop("batch")
+        yield df.join(ids, ids.columns, "left_semi"), number

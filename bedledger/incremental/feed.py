@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bedledger.operators.identity import unseen_rows
+from bedledger.operators.identity import unseen_ids
 from bedledger.schemas import RULES
 from bedledger.sinks.partitioned import PartitionedSnapshot
 from bedledger.sources.feed import accepted_lines, parse_rule_feed, rejected_lines
@@ -20,7 +20,7 @@ class FeedStore:
     def load(self, lines: DataFrame) -> int:
         """Parse and store the lines whose ``line_id`` is new. Returns how many there were."""
         if self.table.exists():
-            lines = unseen_rows(lines, self.table.read(), ["line_id"], clustered_by="line_id")
+            lines = unseen_ids(lines, self.table.read(), "line_id")
         return self.append(parse_rule_feed(lines))
 
     def append(self, parsed: DataFrame, position: int | None = None) -> int:

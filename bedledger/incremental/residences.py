@@ -7,7 +7,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bedledger.incremental.batches import pending_batches
+from bedledger.incremental.batches import pending_batches, plan_batches
 from bedledger.operators.identity import content_checksum
 from bedledger.operators.joins import balanced_join
 from bedledger.operators.relational import stack
@@ -53,35 +53,39 @@ class ResidenceMaster:
 
     Each row is stored as the change that made it, deletes included, so that a change arriving late
     is recognised as older. The original rows are upserts without a time, older than any change.
+    They are exchanged when the ``residences_version`` is another than before.
     """
 
-    def __init__(self, spark: SparkSession, path: str, views: Sequence[MasterView] = ()):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        views: Sequence[MasterView] = (),
+        residences_version: str | None = None,
+    ):
         self._spark, self._views = spark, views
-        self.table = KeyedSnapshot(spark, path, NAME)
+        self.table = KeyedSnapshot(spark, path, NAME, basis=residences_version)
+        self._ledger = Snapshot(spark, f"{path}/batches")
 
     def start_from(self, residences: DataFrame) -> None:
         """Store the master unless an earlier run has, and build missing or outdated views."""
-        if not self.table.exists():
-            self.table.replace(residences.withColumn("op", F.lit(UPSERT)).to(RESIDENCE_CHANGES))
+        is_current, position = self.table.is_current(), self.table.position()
+        rows = self.table.read() if is_current else self._with_changes(residences)
         for view in self._views:
-            if not view.table.is_current():
-                view.table.replace(view.rows_of(self.read()), self.table.position())
+            if not (is_current and view.table.is_current()):
+                view.table.replace(view.rows_of(upserted_residences(rows)), position)
+        if not is_current:
+            self.table.replace(rows, position)
 
     def read(self) -> DataFrame:
         return upserted_residences(self.table.read())
 
     def catch_up(self, changes: DataFrame, batches: int) -> None:
         """Merge the part of a growing change table that is not applied yet, by ``change_id``."""
-        change_id = F.col("change_id")
-        for view in self._views:
-            # A view is ahead of the master if a run stopped between their commits.
-            ahead, reached = view.table.position(), self.table.position()
-            if ahead is not None and not self.table.has_applied(ahead):
-                unapplied = changes if reached is None else changes.where(change_id > reached)
-                self.merge(unapplied.where(change_id <= ahead), ahead)
-        pending = pending_batches(changes, "change_id", self.table.position(), batches)
-        for batch, position in pending:
-            self.merge(batch, position)
+        applied = self.table.position()
+        plan_batches(changes, "change_id", "change_id", self._ledger, batches, after=applied)
+        for batch, number in pending_batches(changes, self._ledger, applied):
+            self.merge(batch, number)
 
     def merge(self, changes: DataFrame, position: int | None = None) -> None:
         """Apply upserts and deletes, in any order and with any repeats.
@@ -105,6 +109,14 @@ class ResidenceMaster:
                     view.update(update)
             self.table.replace_keys(names, fresh, position)
 
+    def _with_changes(self, residences: DataFrame) -> DataFrame:
+        """The stored changes, and the ``residences`` whose names they leave alone."""
+        originals = residences.withColumn("op", F.lit(UPSERT)).to(RESIDENCE_CHANGES)
+        if not self.table.exists():
+            return originals
+        changes = self.table.read().dropna(subset="change_id")
+        return stack(balanced_join(originals, changes.select(NAME), [NAME], "left_anti"), changes)
+
 
 class CityReports:
     """The live-property report in one folder per city, of which only touched ones are rewritten."""
@@ -118,12 +130,16 @@ class CityReports:
         return _gathered_by_city(live_property_report(residences, *self._geography))
 
     def update(self, update: MasterUpdate) -> None:
-        moved = live_property_report(stack(update.before, update.after), *self._geography)
-        touched = self.table.partitions_of(moved)
-        published = self.table.read_partitions(touched)
-        staying = balanced_join(published, update.names, [NAME], "left_anti")
-        rows = stack(live_property_report(update.after, *self._geography), staying)
-        self.table.replace_partitions(touched, _gathered_by_city(rows), update.position)
+        residences = stack(update.before, update.after.withColumn("enters", F.lit(True)))
+        with Scratch(self.table.spark) as scratch:
+            moved, touched = scratch.measured_table(
+                live_property_report(residences, *self._geography, "enters"),
+                F.collect_set(self.table.partition_name()),
+            )
+            published = self.table.read_partitions(set(touched))
+            staying = balanced_join(published, update.names, [NAME], "left_anti")
+            rows = _gathered_by_city(stack(moved.where("enters").drop("enters"), staying))
+            self.table.replace_partitions(set(touched), rows, update.position)
 
 
 class CityTotals:

@@ -44,7 +44,7 @@ def daily_live_capacity(spark: SparkSession, source: Source) -> DataFrame:
 def allocation_month_end_backfill(
     spark: SparkSession, source: Source, target: str | None = None
 ) -> DataFrame:
-    """Archive the allocation report as it stood at the end of each month not archived yet."""
+    """Archive the allocation report as it stood at each month's end, redoing stale months."""
     archive = MonthEndArchive(spark, folder_or_scratch(spark, target))
     archive.backfill(*read_checked(spark, source, *RULE_TABLES))
     return archive.table.read()

@@ -13,6 +13,7 @@ from bedledger.sources.tables import (
     read_checked,
     read_spread,
     require_tables,
+    table_version,
 )
 
 
@@ -30,7 +31,8 @@ def allocation_report_incremental(
     """Publish the allocation report once, then merge the rule feed into it by time of arrival."""
     rules, denylist = read_checked(spark, source, *RULE_TABLES)
     require_tables(spark, source, "rule_feed")
-    allocation = IncrementalAllocation(spark, folder_or_scratch(spark, target), denylist)
+    version = table_version(spark, source, "allocation_rules")
+    allocation = IncrementalAllocation(spark, folder_or_scratch(spark, target), denylist, version)
     allocation.start_from(rules)
     allocation.catch_up(read_spread(spark, source, "rule_feed"), batches)
     return allocation.report.read()
@@ -41,7 +43,8 @@ def residence_master_merge(
 ) -> DataFrame:
     """Apply the upserts and deletes to a stored copy of the residence master."""
     residences, changes = read_checked(spark, source, "residences", "residence_changes")
-    master = ResidenceMaster(spark, folder_or_scratch(spark, target))
+    version = table_version(spark, source, "residences")
+    master = ResidenceMaster(spark, folder_or_scratch(spark, target), residences_version=version)
     master.start_from(residences)
     master.merge(changes)
     return master.read()
@@ -56,7 +59,8 @@ def live_property_report_incremental(
         spark, source, "residence_changes", *PROPERTY_TABLES
     )
     reports = CityReports(f"{root}/report", *geography)
-    master = ResidenceMaster(spark, f"{root}/master", views=[reports])
+    version = table_version(spark, source, "residences")
+    master = ResidenceMaster(spark, f"{root}/master", [reports], version)
     master.start_from(residences)
     master.catch_up(changes, batches)
     return reports.table.read()

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from bedledger.scratch import folder_or_scratch
-from bedledger.sources.tables import PROPERTY_TABLES, Source, read_checked
+from bedledger.session import session_with
+from bedledger.sources.tables import PROPERTY_TABLES, Source, read_checked, table_version
 from bedledger.streaming.base import StreamJob
-from bedledger.streaming.feed import FeedHealthStream, FeedIngestStream
+from bedledger.streaming.feed import HEALTH_STATE_PARTITIONS, FeedHealthStream, FeedIngestStream
 from bedledger.streaming.residences import CityCapacityStream, PropertyUpdateStream
 from bedledger.streaming.rules import AllocationStream, EditSessionStream
 from bedledger.streaming.sources import table_stream
@@ -43,7 +44,8 @@ def stream_feed_hourly_health(
 ) -> DataFrame:
     """Count the feed's lines per hour: all, rejected, undated and late."""
     job = FeedHealthStream(spark, folder_or_scratch(spark, target))
-    return _catch_up(job, source, "rule_feed", batches)
+    own = session_with(spark, {"spark.sql.shuffle.partitions": str(HEALTH_STATE_PARTITIONS)})
+    return _catch_up(job, source, "rule_feed", batches, own)
 
 
 def stream_live_property_updates(
@@ -60,9 +62,13 @@ def stream_city_capacity(
 ) -> DataFrame:
     """Keep live properties, rooms and beds per city current while residences change."""
     tables = read_checked(spark, source, *PROPERTY_TABLES)
-    job = CityCapacityStream(spark, folder_or_scratch(spark, target), *tables)
+    version = table_version(spark, source, "residences")
+    job = CityCapacityStream(spark, folder_or_scratch(spark, target), *tables, version)
     return _catch_up(job, source, "residence_changes", batches)
 
 
-def _catch_up(job: StreamJob, source: Source, table: str, batches: int) -> DataFrame:
-    return job.catch_up(table_stream(job.spark, source, table, f"{job.root}/landing", batches))
+def _catch_up(
+    job: StreamJob, source: Source, table: str, batches: int, spark: SparkSession | None = None
+) -> DataFrame:
+    landing = f"{job.root}/landing"
+    return job.catch_up(table_stream(spark or job.spark, source, table, landing, batches))

@@ -49,23 +49,24 @@ def row_digest(schema: T.StructType) -> Column:
     return F.unhex(F.sha2(F.to_json(F.struct(*map(canonical, schema)), LOSSLESS_JSON), 256))
 
 
-def unseen_rows(
-    batch: DataFrame, stored: DataFrame, keys: Sequence[str], clustered_by: str
-) -> DataFrame:
+def unseen_rows(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of ``batch`` whose distinct, non-null ``keys`` are not in the table ``stored``.
 
-    ``clustered_by`` names a column that the keys determine and that grows with arrival. Stored
-    files outside the batch's range of it are skipped by their statistics, and the rest is reduced
-    to the batch's keys first, so a small batch never shuffles the stored table.
+    That is reduced to the batch's keys first, so a small batch never shuffles it.
     """
-    position, kind = column(clustered_by), batch.schema[clustered_by].dataType
-    bounds = batch.agg(F.min(position).cast("string"), F.max(position).cast("string")).first()
-    in_range = position.between(*[F.lit(bound).cast(kind) for bound in bounds])
-    nearby = stored.where(in_range | position.isNull()).select(*keys)
-    seen = join_on(nearby, batch.select(*keys), keys, "left_semi")
+    seen = join_on(stored.select(*keys), batch.select(*keys), keys, "left_semi")
     return join_on(batch, seen, keys, "left_anti")
 
 
+def unseen_ids(batch: DataFrame, stored: DataFrame, name: str) -> DataFrame:
+    """``unseen_rows`` for an id that grows with arrival.
+
+    Stored files outside the batch's range of ids are skipped by their statistics.
+    """
+    least, greatest = batch.agg(F.min(name), F.max(name)).first()
+    return unseen_rows(batch, stored.where(column(name).between(least, greatest)), [name])
+
+
 def content_checksum(*frames: DataFrame) -> str:
     """A short text that changes when the rows of any frame do, but not with their order."""
     hashes = [

@@ -1,7 +1,6 @@
 """A Spark session with the settings that suit these jobs, and the limits that follow from them."""
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -35,15 +34,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-@contextmanager
-def shuffle_partitions_set_to(spark: SparkSession, count: int) -> Iterator[None]:
-    """Change ``shuffle_partitions`` until the block ends."""
-    usual = shuffle_partitions(spark)
-    spark.conf.set("spark.sql.shuffle.partitions", count)
-    try:
-        yield
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", usual)
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A copy of the session, with its settings and views, in which ``settings`` differ."""
+    copy = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for name, value in settings.items():
+        copy.conf.set(name, value)
+    return copy
 
 
 def estimated_bytes(df: DataFrame) -> int:

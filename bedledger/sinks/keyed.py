@@ -1,21 +1,25 @@
-"""A table in which all rows of some keys can be replaced without rewriting the others."""
+"""A table in which all rows of some keys can be replaced without touching the others."""
 
+from collections import Counter
+from collections.abc import Collection
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bedledger.functions.columns import column
+from bedledger.functions.columns import column, constant
 from bedledger.operators.joins import balanced_join
 from bedledger.operators.relational import stack
-from bedledger.sinks.snapshot import Snapshot
+from bedledger.sinks.bucketed import BucketedSnapshot, bucket_of
+from bedledger.sinks.snapshot import Commit
 
 
-class KeyedSnapshot(Snapshot):
-    """A base and up to ``max_patches`` patches, after which they are folded into a new base.
+class KeyedSnapshot(BucketedSnapshot):
+    """Each bucket is a base and up to ``max_patches`` patches, which are then folded into it.
 
     A patch holds the new rows and one marker per replaced key, which hides the key's older rows
-    when the table is read. So a batch writes in proportion to its own size, not the table's.
+    when the table is read. So a batch reads only its own buckets, and writes in proportion to its
+    size. Rows are bucketed by the key, or by the column ``bucket_by`` that they are looked up by.
     """
 
     def __init__(
@@ -25,41 +29,62 @@ class KeyedSnapshot(Snapshot):
         key: str,
         max_patches: int = 16,
         basis: str | None = None,
+        bucket_by: str | None = None,
     ):
-        super().__init__(spark, path, basis=basis)
-        self.key, self.max_patches = key, max_patches
+        self.key, self.max_patches, self.bucket_by = key, max_patches, bucket_by or key
+        super().__init__(spark, path, self.bucket_by, basis)
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those that agree with one of the distinct rows ``matching``."""
         commit = self._published()
-        rows = stored = self._scan(commit, commit.folders).where(~F.col("_marker"))
+        if matching is not None and self.bucket_by in matching.columns:
+            return self._current(commit, self._buckets_of(commit, matching), matching)
+        return self._current(commit, range(commit.buckets), matching)
+
+    def replace(self, df: DataFrame, position: int | None = None) -> int:
+        return super().replace(_in_layer(df, 0), position)
+
+    def append(self, df: DataFrame, position: int | None = None, tidy: bool = True) -> int:
+        return super().append(_in_layer(df, self.last_commit().number), position, tidy=False)
+
+    def replace_keys(self, keys: DataFrame, rows: DataFrame, position: int | None = None) -> None:
+        """Remove all rows of the distinct ``keys``, of which null may be one, and add ``rows``.
+
+        With ``bucket_by``, ``keys`` also has that column, once for each value that a key's rows
+        had.
+        """
+        base = self._published()
+        added, markers = _in_layer(rows, base.number), _in_layer(keys, base.number, marker=True)
+        layers = Counter(bucket_of(base, folder) for folder in base.folders)
+        full = {bucket for bucket, count in layers.items() if count > self.max_patches}
+        if full:
+            held, replaced = self._current(base, full), keys.select(column(self.key))
+            staying = balanced_join(held, replaced, [self.key], "left_anti", nulls_match=True)
+            is_full = constant([bucket in full for bucket in range(base.buckets)], "array<boolean>")
+            added = stack(added, _in_layer(staying, base.number))
+            markers = markers.where(~is_full[self._bucket(base)])
+        kept = self._folders_of(base, layers.keys() - full)
+        self._make_room(self._publish(base, stack(added, markers), kept, position))
+
+    def _stored_rows(self) -> DataFrame:
+        return _in_layer(self.read(), 0)
+
+    def _current(
+        self, commit: Commit, buckets: Collection[int], matching: DataFrame | None = None
+    ) -> DataFrame:
+        folders = self._folders_of(commit, buckets)
+        rows = stored = self._scan(commit, folders).where(~F.col("_marker"))
         join = partial(balanced_join, nulls_match=True, sample_from=stored)
         if matching is not None:
             rows = join(rows, matching, matching.columns, "left_semi")
-        if patches := commit.folders[1:]:
+        bases = set({bucket_of(commit, folder): folder for folder in reversed(folders)}.values())
+        if patches := [folder for folder in folders if folder not in bases]:
             markers = self._scan(commit, patches).where("_marker")
             replaced = markers.select(column(self.key), F.col("_layer").alias("_replaced_in"))
             older = F.col("_layer") < F.col("_replaced_in")
             rows = join(rows, replaced, [self.key], "left_anti", condition=older)
         return rows.drop("_layer", "_marker")
 
-    def replace(self, df: DataFrame, position: int | None = None) -> int:
-        return super().replace(_in_layer(df, 0), position)
-
-    def append(self, df: DataFrame, position: int | None = None) -> int:
-        return super().append(_in_layer(df, len(self.last_commit().folders)), position)
-
-    def replace_keys(self, keys: DataFrame, rows: DataFrame, position: int | None = None) -> None:
-        """Remove all rows of the distinct ``keys``, of which null may be one, and add ``rows``."""
-        base = self._published()
-        layer = len(base.folders)
-        if layer > self.max_patches:
-            others = balanced_join(self.read(), keys, [self.key], "left_anti", nulls_match=True)
-            self.replace(others.unionByName(rows), base.position if position is None else position)
-        else:
-            patch = stack(_in_layer(rows, layer), _in_layer(keys, layer, marker=True))
-            self._publish(base, patch, base.folders, position)
-
 
 def _in_layer(df: DataFrame, layer: int, marker: bool = False) -> DataFrame:
     return df.withColumns({"_layer": F.lit(layer), "_marker": F.lit(marker)})

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from bedledger.functions.columns import column
-from bedledger.sinks.snapshot import DATA, Snapshot
+from bedledger.sinks.snapshot import DATA, Commit, Snapshot
 
 PARTITION = "partition"
 
@@ -33,17 +33,13 @@ class PartitionedSnapshot(Snapshot):
             .otherwise(F.concat_ws("_", readable, F.md5(value)))
         )
 
-    def partitions_of(self, df: DataFrame) -> set[str]:
-        """The names of the partitions that the rows of ``df`` belong to."""
-        return {name for (name,) in df.select(self.partition_name()).distinct().collect()}
-
     def partitions(self) -> set[str]:
         """The names of the partitions that hold rows."""
-        return {_partition_of(folder) for folder in self.last_commit().folders}
+        return {partition_of(folder) for folder in self.last_commit().folders}
 
     def read_partitions(self, names: Collection[str]) -> DataFrame:
         commit = self._published()
-        return self._scan(commit, [f for f in commit.folders if _partition_of(f) in names])
+        return self._scan(commit, [f for f in commit.folders if partition_of(f) in names])
 
     def replace_partitions(
         self, names: Collection[str], df: DataFrame, position: int | None = None
@@ -53,21 +49,31 @@ class PartitionedSnapshot(Snapshot):
         The files of all other partitions stay as they are.
         """
         base = self.last_commit()
-        kept = [folder for folder in base.folders if _partition_of(folder) not in names]
+        kept = [folder for folder in base.folders if partition_of(folder) not in names]
         return self._publish(base, df, kept, position)
 
-    def _write(self, df: DataFrame, write_id: str) -> tuple[list[str], int]:
-        written = Observation()
-        (
-            df.withColumn(PARTITION, self.partition_name())
-            .observe(written, F.count("*").alias("rows"), F.collect_set(PARTITION).alias("names"))
-            .withColumn("write", F.lit(write_id))
-            .write.partitionBy(PARTITION, "write")
-            .parquet(f"{self.path}/{DATA}", mode="append")
-        )
-        rows, names = written.get["rows"], sorted(written.get["names"])
-        return [f"{DATA}/{PARTITION}={name}/write={write_id}" for name in names], rows
+    def _write(self, base: Commit, df: DataFrame, write_id: str) -> tuple[list[str], int]:
+        return write_partitions(df, self.partition_name(), self.path, write_id)
 
 
-def _partition_of(folder: str) -> str:
+def write_partitions(
+    df: DataFrame, name: Column, path: str, write_id: str, gather: bool = False
+) -> tuple[list[str], int]:
+    """Store the rows in a new folder per ``name``. Returns those folders and the number of rows.
+
+    With ``gather`` a small partition gets one file, and a large one is still split over tasks.
+    """
+    named, written = df.withColumn(PARTITION, name), Observation()
+    (
+        (named.hint("rebalance", PARTITION) if gather else named)
+        .observe(written, F.count("*").alias("rows"), F.collect_set(PARTITION).alias("names"))
+        .withColumn("write", F.lit(write_id))
+        .write.partitionBy(PARTITION, "write")
+        .parquet(f"{path}/{DATA}", mode="append")
+    )
+    rows, names = written.get["rows"], sorted(written.get["names"])
+    return [f"{DATA}/{PARTITION}={name}/write={write_id}" for name in names], rows
+
+
+def partition_of(folder: str) -> str:
     return folder.split("/")[1].removeprefix(f"{PARTITION}=")

@@ -8,23 +8,33 @@ the table::
     <target>/_commits/0000000001.json
 
 Readers follow the last commit, so a failed or stopped write is never seen, and a reader that
-started earlier keeps a whole table. Nothing is moved or deleted. The underscore hides the data
-from tools that read the target as a plain folder, which would otherwise count replaced rows too.
-One writer at a time may use a target.
+started earlier keeps a whole table. The underscore hides the data from tools that read the target
+as a plain folder, which would otherwise count replaced rows too. One writer at a time may use a
+target.
+
+A run removes the folders that it wrote itself once a few newer versions have replaced them, so a
+stream or a long-lived application takes bounded space. It never removes those of another run.
 """
 
 import json
 import uuid
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from bedledger.files import Files
+from bedledger.files import Files, OwnFolders
 
 DATA = "_data"
+# The session setting for how many replaced versions stay readable.
+KEPT_VERSIONS_SETTING = "spark.bedledger.keptVersions"
+DEFAULT_KEPT_VERSIONS = 2
+# This many appends are merged into one folder, as are this many merged folders, and so on.
+MERGE_FACTOR = 16
+
+_OWN_FOLDERS = OwnFolders()
 
 
 @dataclass(frozen=True)
@@ -37,6 +47,9 @@ class Commit:
     rows_written: int = 0
     position: int | None = None
     basis: str | None = None
+    # The number of the commit that last replaced the whole table.
+    generation: int = 0
+    buckets: int = 1
 
 
 class Snapshot:
@@ -82,17 +95,22 @@ class Snapshot:
 
     def replace(self, df: DataFrame, position: int | None = None) -> int:
         """Make ``df`` the whole table, and return its number of rows."""
-        return self._publish(Commit(self.last_commit().number), df, [], position)
+        return self._publish(self._blank(), df, [], position)
+
+    def append(self, df: DataFrame, position: int | None = None, tidy: bool = True) -> int:
+        """Add the rows of ``df`` unless ``position`` is applied already. Returns how many.
 
-    def append(self, df: DataFrame, position: int | None = None) -> int:
-        """Add the rows of ``df`` unless ``position`` is applied already. Returns how many."""
+        With ``tidy``, the folders of earlier appends are merged now and then.
+        """
         if self.has_applied(position):
             return 0
+        if tidy:
+            self._tidy()
         base = self.last_commit()
         return self._publish(base, df, base.folders, position)
 
     def compact(self) -> None:
-        """Rewrite the table in one piece, which is due after many small appends."""
+        """Rewrite the table in one piece."""
         self.replace(self.read(), self.position())
 
     def folders(self) -> list[str]:
@@ -104,6 +122,23 @@ class Snapshot:
         written = self._files.matching(f"{DATA}/write=*", f"{DATA}/*=*/write=*")
         return sorted({f"{self.path}/{folder}" for folder in written} - set(self.folders()))
 
+    def _blank(self) -> Commit:
+        """The base of a write that replaces everything."""
+        number = self.last_commit().number
+        return Commit(number, generation=number + 1)
+
+    def _tidy(self) -> None:
+        """Merge recent appends in tiers.
+
+        After n appends there are O(log n) folders, and each row has been rewritten that often.
+        """
+        base, span = self.last_commit(), 1
+        while (base.number + 1) % (span * MERGE_FACTOR) == 0:
+            span *= MERGE_FACTOR
+        older = [folder for folder in base.folders if _commit_of(folder) <= base.number + 1 - span]
+        if recent := base.folders[len(older) :]:
+            self._publish(base, self._scan(base, recent), older, None)
+
     def _published(self) -> Commit:
         commit = self.last_commit()
         if commit.number == 0:
@@ -117,14 +152,28 @@ class Snapshot:
         if kept and df.schema.simpleString() != StructType.fromJson(base.schema).simpleString():
             raise ValueError(f"the new rows don't have the columns of {self.path}")
         number = base.number + 1
-        folders, rows = self._write(df, f"{number}-{uuid.uuid4().hex[:12]}")
-        reached = base.position if position is None else position
-        commit = Commit(number, df.schema.jsonValue(), [*kept, *folders], rows, reached, self.basis)
+        folders, rows = self._write(base, df, f"{number}-{uuid.uuid4().hex[:12]}")
+        commit = replace(
+            base,
+            number=number,
+            schema=df.schema.jsonValue(),
+            folders=[*kept, *folders],
+            rows_written=rows,
+            position=base.position if position is None else position,
+            basis=self.basis,
+        )
         self._files.create(_commit_file(number), json.dumps(asdict(commit)))
         self._known = commit
+        versions = int(self.spark.conf.get(KEPT_VERSIONS_SETTING, str(DEFAULT_KEPT_VERSIONS)))
+        _OWN_FOLDERS.made(self._files, folders, number)
+        _OWN_FOLDERS.used(self._files, kept, number)
+        _OWN_FOLDERS.remove_unused(self._files, since=number - max(versions, 1))
         return rows
 
-    def _write(self, df: DataFrame, write_id: str) -> tuple[list[str], int]:
+    def _read_commit(self, number: int) -> Commit:
+        return Commit(**json.loads(self._files.read_last(_commit_file(number)) or "{}"))
+
+    def _write(self, base: Commit, df: DataFrame, write_id: str) -> tuple[list[str], int]:
         """Store the rows, counting them on the way. Returns the new folders and the count."""
         folder, written = f"{DATA}/write={write_id}", Observation()
         self._save(df.observe(written, F.count("*").alias("rows")), f"{self.path}/{folder}")
@@ -161,5 +210,10 @@ def snapshots_under(spark: SparkSession, root: str) -> list[Snapshot]:
     return [Snapshot(spark, f"{files.root}/{log.removesuffix('/_commits')}") for log in logs]
 
 
+def _commit_of(folder: str) -> int:
+    """The number of the commit that a folder was written for."""
+    return int(folder.rpartition("write=")[2].partition("-")[0])
+
+
 def _commit_file(number: int) -> str:
     return f"_commits/{number:010}.json"

@@ -8,8 +8,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bedledger.files import literal_path
 from bedledger.functions.columns import constant
-from bedledger.operators.identity import ROW_ID, with_row_id
+from bedledger.operators.identity import ROW_ID, content_checksum, with_row_id
 from bedledger.schemas import DENYLIST, TABLES
 from bedledger.session import estimated_bytes
 from bedledger.sources.warehouse import Warehouse
@@ -107,6 +108,18 @@ def read_spread(spark: SparkSession, source: Source, name: str) -> DataFrame:
     return rows
 
 
+def table_version(spark: SparkSession, source: Source, name: str) -> str:
+    """A short text that changes whenever the table does.
+
+    For a table in files it follows from their names, sizes and times, so no row is read.
+    """
+    rows = read_table(spark, source, name)
+    if not (files := rows.inputFiles()):
+        return content_checksum(rows)
+    listing = spark.read.format("binaryFile").load([literal_path(file) for file in files])
+    return content_checksum(listing.drop("content"))
+
+
 def require_tables(spark: SparkSession, source: Source, *names: str) -> None:
     """Fail unless the tables exist with all their columns.
 

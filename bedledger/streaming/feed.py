@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from bedledger.functions.times import hour_start, minutes
 from bedledger.incremental.feed import FeedStore
@@ -10,11 +9,13 @@ from bedledger.operators.identity import row_digest, unseen_rows
 from bedledger.operators.relational import stack
 from bedledger.schemas import RULES
 from bedledger.scratch import Scratch
-from bedledger.session import shuffle_partitions_set_to
+from bedledger.sinks.bucketed import BucketedSnapshot
 from bedledger.sinks.snapshot import Snapshot
 from bedledger.sources.feed import accepted_lines, parse_rule_feed, rejected_lines
 from bedledger.streaming.base import StreamJob
 
+# What is remembered of a stored version. Copies share the day, so only that day is searched.
+SEEN = ("digest", "updatedat")
 # A version is late if it arrives more than this long after it was saved.
 LATE_AFTER_MINUTES = 24 * 60
 # The hourly counts are summed before the shuffle, so a few state stores hold any feed's.
@@ -27,6 +28,12 @@ class FeedIngestStream(StreamJob):
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
         self.lines = FeedStore(spark, f"{root}/lines")
+        self.seen = BucketedSnapshot(spark, f"{root}/seen", F.col("updatedat").cast("date"))
+
+    def set_up(self) -> None:
+        if self.lines.table.exists() and not self.seen.exists():
+            stored = self.lines.accepted("digest").select(*SEEN)
+            self.seen.replace(stored, self.lines.table.position())
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return parse_rule_feed(stream).withColumn("digest", row_digest(RULES))
@@ -34,11 +41,11 @@ class FeedIngestStream(StreamJob):
     def store(self, batch: DataFrame, number: int) -> None:
         with Scratch(self.spark) as scratch:
             parsed = scratch.table(batch)
-            versions = accepted_lines(parsed, "digest").distinct()
-            if self.lines.table.exists():
-                stored = self.lines.accepted("digest")
-                versions = unseen_rows(scratch.table(versions), stored, ["digest"], "updatedat")
+            versions = scratch.table(accepted_lines(parsed, "digest").distinct())
+            if self.seen.exists():
+                versions = unseen_rows(versions, self.seen.read_near(versions), ["digest"])
             self.lines.append(stack(versions, rejected_lines(parsed)), number)
+            self.seen.append(versions.select(*SEEN), number)
 
     def result(self) -> DataFrame:
         return self.lines.accepted()
@@ -47,7 +54,8 @@ class FeedIngestStream(StreamJob):
 class FeedHealthStream(StreamJob):
     """Counts lines per hour of arrival: all, rejected, undated and late.
 
-    The state is one row per hour, so it needs no watermark and is published whole.
+    The state is one row per hour, so it needs no watermark and is published whole. There is one
+    state store per shuffle partition of the stream's session: see ``HEALTH_STATE_PARTITIONS``.
     """
 
     output_mode = "complete"
@@ -70,11 +78,6 @@ class FeedHealthStream(StreamJob):
             )
         )
 
-    def start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
-        # A stream keeps one state store for each shuffle partition that it was started with.
-        with shuffle_partitions_set_to(stream.sparkSession, HEALTH_STATE_PARTITIONS):
-            return super().start(stream, **trigger)
-
     def store(self, batch: DataFrame, number: int) -> None:
         self.hours.replace(batch, number)
 

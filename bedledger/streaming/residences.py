@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bedledger.incremental.residences import CityTotals, ResidenceMaster
-from bedledger.operators.identity import unseen_rows
+from bedledger.operators.identity import unseen_ids
 from bedledger.plans.properties import UPSERT, live_property_report, live_residences
 from bedledger.scratch import Scratch
 from bedledger.sinks.snapshot import Snapshot
@@ -27,7 +27,7 @@ class PropertyUpdateStream(StreamJob):
             changes = scratch.table(batch.distinct())
             if self.updates.exists():
                 # Every change gives at least one row, so the output shows which ones have come.
-                changes = unseen_rows(changes, self.updates.read(), ["change_id"], "change_id")
+                changes = unseen_ids(changes, self.updates.read(), "change_id")
             rows = live_property_report(changes, *self._geography, "change_id", "changed_at")
             self.updates.append(rows, number)
 
@@ -45,11 +45,12 @@ class CityCapacityStream(StreamJob):
         residences: DataFrame,
         micromarkets: DataFrame,
         cities: DataFrame,
+        residences_version: str | None = None,
     ):
         super().__init__(spark, root)
         self._residences = residences
         self.totals = CityTotals(f"{root}/totals", micromarkets, cities)
-        self.master = ResidenceMaster(spark, f"{root}/master", views=[self.totals])
+        self.master = ResidenceMaster(spark, f"{root}/master", [self.totals], residences_version)
 
     def set_up(self) -> None:
         self.master.start_from(self._residences)

@@ -9,8 +9,8 @@ from bedledger.operators.relational import stack
 from bedledger.plans.sessions import edit_bursts, merge_sessions
 from bedledger.schemas import RULES
 from bedledger.scratch import Scratch
+from bedledger.sinks.bucketed import BucketedSnapshot
 from bedledger.sinks.keyed import KeyedSnapshot
-from bedledger.sinks.snapshot import Snapshot
 from bedledger.streaming.base import StreamJob
 
 # What tells saves apart. The hash only has to separate the saves of one name at one instant.
@@ -44,7 +44,7 @@ class EditSessionStream(StreamJob):
     def __init__(self, spark: SparkSession, root: str, gap_minutes: int = 30):
         super().__init__(spark, root)
         self._gap = gap_minutes
-        self.counted = Snapshot(spark, f"{root}/counted")
+        self.counted = BucketedSnapshot(spark, f"{root}/counted", F.col("updatedat").cast("date"))
         self.sessions = KeyedSnapshot(spark, f"{root}/sessions", "name")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -55,7 +55,7 @@ class EditSessionStream(StreamJob):
         with Scratch(self.spark) as scratch:
             saves = scratch.table(batch.distinct())
             if self.counted.exists():
-                saves = scratch.table(unseen_rows(saves, self.counted.read(), SAVE, "updatedat"))
+                saves = scratch.table(unseen_rows(saves, self.counted.read_near(saves), SAVE))
             if not self.sessions.has_applied(number):
                 self._extend_sessions(saves, number)
             self.counted.append(saves.select(*SAVE), number)

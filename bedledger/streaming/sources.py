@@ -6,8 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bedledger.files import Files
 from bedledger.schemas import TABLES
-from bedledger.sinks.snapshot import Snapshot
-from bedledger.sources.tables import Folder, Source, home_of, read_checked
+from bedledger.scratch import Scratch
+from bedledger.sinks.snapshot import DATA, Snapshot
+from bedledger.sources.tables import (
+    Folder,
+    Source,
+    SourceError,
+    home_of,
+    read_checked,
+    table_version,
+)
 
 # A backlog is worked off in batches of at most this many files.
 MAX_FILES_PER_BATCH = 10_000
@@ -28,23 +36,34 @@ def table_stream(
     """A source table as a stream that delivers its present rows in about ``batches`` batches.
 
     A folder of files is followed where it lies, so later runs pick up the files added since. Any
-    other table, such as a single file, is cut into files under ``landing`` once, and replayed.
+    other table, such as a single file, is cut into files under ``landing``, to which every run adds
+    the rows that are new. A stream can't take rows back, so a table that has lost some is an error.
     """
     home = home_of(source, name)
     (table,) = read_checked(spark, home, name)
     if isinstance(home, Folder) and Files(spark, home.path_of(name)).is_folder():
-        folder = home.path_of(name)
+        folders, files = home.path_of(name), len(table.inputFiles())
     else:
-        copy = _replay_copy(table, landing, batches)
-        table, (folder,) = copy.read(), copy.folders()
-    files_per_batch = math.ceil(len(table.inputFiles()) / batches)
-    return read_stream(spark, folder, name, min(max(files_per_batch, 1), MAX_FILES_PER_BATCH))
+        copy = Snapshot(spark, landing, basis=table_version(spark, home, name))
+        _land_new_rows(table, copy, batches)
+        parent, names = f"{copy.path}/{DATA}", [f.rpartition("/")[2] for f in copy.folders()]
+        folders = f"{parent}/{{{','.join(names)}}}"
+        files = len(Files(spark, parent).matching(f"{names[-1]}/*.parquet"))
+    files_per_batch = math.ceil(files / batches)
+    return read_stream(spark, folders, name, min(max(files_per_batch, 1), MAX_FILES_PER_BATCH))
 
 
-def _replay_copy(table: DataFrame, landing: str, batches: int) -> Snapshot:
-    spark = table.sparkSession
-    if not Snapshot(spark, landing).exists():
+def _land_new_rows(table: DataFrame, copy: Snapshot, batches: int) -> None:
+    if copy.is_current():
+        return
+    with Scratch(copy.spark) as scratch:
+        if copy.exists():
+            if not copy.read().exceptAll(table).isEmpty():
+                raise SourceError(f"rows in {copy.path} have left the source; use a new target")
+            table = scratch.table(table.exceptAll(copy.read()))
         batch_rows = table.count() / batches
-        files = min(spark.sparkContext.defaultParallelism, batch_rows // MIN_ROWS_PER_FILE) or 1
-        Snapshot(spark, landing, rows_per_file=math.ceil(batch_rows / files)).replace(table)
-    return Snapshot(spark, landing)
+        cores = copy.spark.sparkContext.defaultParallelism
+        files = min(cores, batch_rows // MIN_ROWS_PER_FILE) or 1
+        copy.rows_per_file = math.ceil(batch_rows / files)
+        # The stream knows files by their names, so they must not be merged.
+        copy.append(table, tidy=False)

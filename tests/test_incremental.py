@@ -2,20 +2,11 @@ from datetime import date
 
 from bedledger.incremental.allocation import IncrementalAllocation
 from bedledger.incremental.backfill import MonthEndArchive
-from bedledger.incremental.batches import pending_batches
+from bedledger.incremental.batches import pending_batches, plan_batches
 from bedledger.incremental.residences import CityReports, CityTotals, ResidenceMaster
 from bedledger.plans.properties import residence_history
-from bedledger.scratch import materialize
-from tests.support import (
-    assert_same_rows,
-    change,
-    day,
-    feed_line,
-    physical_plan,
-    residence,
-    rule,
-    table,
-)
+from bedledger.sinks.snapshot import Snapshot
+from tests.support import assert_same_rows, change, day, feed_line, residence, rule, table
 
 
 def geography(spark, *city_names):
@@ -26,24 +17,26 @@ def geography(spark, *city_names):
     )
 
 
-def test_batches_cover_the_pending_rows_once(spark):
-    def cut(reached, batches):
-        found = pending_batches(spark.range(10), "id", reached, batches)
-        return [([row.id for row in rows.collect()], end) for rows, end in found]
+def test_batches_cover_the_pending_rows_once_however_late_they_land(spark, target):
+    ledger = Snapshot(spark, target)
 
-    assert cut(None, 3) == [([0, 1, 2, 3], 3), ([4, 5, 6], 6), ([7, 8, 9], 9)]
-    assert cut(8, 5) == [([8, 9], 9)]
-    assert cut(10, 2) == []
+    def cut(rows, applied, batches):
+        plan_batches(rows, "id", "id", ledger, batches, after=applied)
+        found = pending_batches(rows, ledger, applied)
+        return [(sorted(row.id for row in own.collect()), number) for own, number in found]
 
+    assert cut(spark.range(1, 10), None, 3) == [([1, 2, 3], 1), ([4, 5, 6], 2), ([7, 8, 9], 3)]
+    assert cut(spark.range(10), 2, 5) == [([7, 8, 9], 3), ([0], 4)]
+    assert cut(spark.range(10), 4, 2) == []
 
-def test_batches_by_time_are_exact_and_filter_in_the_scan(spark):
-    lines = [feed_line(number, 1 + number / 7, None) for number in range(3)]
-    feed = materialize(table(spark, "rule_feed", lines))
-    (early, _), (late, reached) = pending_batches(feed, "received_at", None, 2)
-    assert_same_rows(early.union(late), feed)
-    ((again, _),) = pending_batches(feed, "received_at", reached, 2)
-    assert_same_rows(again, lines[-1:])
-    assert "GreaterThanOrEqual(received_at" in physical_plan(again)
+
+def test_batches_by_time_follow_the_arrival_and_not_the_id(spark, target):
+    lines = [feed_line(-number, 1 + number / 7, None) for number in (0, 1, 5)]
+    feed, ledger = table(spark, "rule_feed", lines), Snapshot(spark, target)
+    plan_batches(feed, "line_id", "received_at", ledger, 2)
+    (early, _), (late, _) = pending_batches(feed, ledger, None)
+    assert_same_rows(early, lines[:2])
+    assert_same_rows(late, lines[2:])
 
 
 def test_a_name_falls_back_to_another_location_and_follows_the_denylist(spark, target):
@@ -119,3 +112,20 @@ def test_rebuilding_a_month_replaces_only_that_month(spark, target):
     archive.rebuild(table(spark, "allocation_rules", [rule("4", "C", None)]), denylist, [february])
     months = archive.table.read().select("report_month", "uuid")
     assert_same_rows(months, [(january, "1"), (february, "4"), (march, "3")])
+
+
+def test_a_backfill_redoes_exactly_the_months_whose_inputs_changed(spark, target):
+    def rewritten_months(*history):
+        archive = MonthEndArchive(spark, target)
+        before = set(archive.table.folders())
+        archive.backfill(table(spark, "allocation_rules", history), table(spark, "denylist"))
+        new = set(archive.table.folders()) - before
+        return sorted(int(folder.split("partition=2024-")[1][:2]) for folder in new)
+
+    history = [rule("1", "A", 5, "P"), rule("2", "B", 40, "Q"), rule("3", "C", 70, "R")]
+    late = rule("4", "D", 45, "S")
+    assert rewritten_months(*history) == [1, 2, 3]
+    assert rewritten_months(*reversed(history)) == []
+    assert rewritten_months(*history, late) == [2, 3]
+    assert rewritten_months(*history[:2], late) == []
+    assert MonthEndArchive(spark, target).table.partitions() == {"2024-01-01", "2024-02-01"}

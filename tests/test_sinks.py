@@ -5,9 +5,12 @@ import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
-from bedledger.files import Files
+from bedledger.files import Files, OwnFolders
 from bedledger.plans.sheets import cell_risks
+from bedledger.sinks import snapshot
+from bedledger.sinks.bucketed import BUCKET_ROWS_SETTING, BucketedSnapshot
 from bedledger.sinks.keyed import KeyedSnapshot
 from bedledger.sinks.partitioned import PartitionedSnapshot
 from bedledger.sinks.sheet import SheetExport, export_with_header
@@ -96,6 +99,75 @@ def test_replaced_keys_hide_older_rows_before_and_after_folding(spark, target):
     assert_same_rows(table.read(matching=frame(spark, "key string", [(None,)])), [(None, 6)])
 
 
+def test_a_batch_of_one_key_reads_and_rewrites_only_its_bucket(spark, configure, target):
+    configure(BUCKET_ROWS_SETTING, 20)
+    table = KeyedSnapshot(spark, target, "key", max_patches=1)
+    held = [(str(n), n) for n in range(100)]
+    table.replace(frame(spark, PAIRS, held))
+    everything, key = set(table.read().inputFiles()), frame(spark, "key string", [("0",)])
+    own = set(table.read(matching=key).inputFiles())
+    assert (len(everything), len(own)) == (8, 1)
+    for value, folders in [(-1, 9), (-2, 8)]:
+        table.replace_keys(key, frame(spark, PAIRS, [("0", value)]))
+        assert_same_rows(table.read(), [("0", value), *held[1:]])
+        assert len(table.folders()) == folders
+        assert everything - own <= set(table.read().inputFiles())
+
+
+def test_only_the_buckets_of_a_batchs_days_are_read(spark, configure, target):
+    configure(BUCKET_ROWS_SETTING, 20)
+    times = [None, *[day(n / 2) for n in range(100)]]
+    seen = BucketedSnapshot(spark, target, F.col("saved").cast("date"))
+    seen.append(frame(spark, "saved timestamp_ntz", zip(times)))
+    near = seen.read_near(frame(spark, "saved timestamp_ntz", [(None,), (day(7.1),)]))
+    assert len(near.inputFiles()) <= 2 < len(seen.folders())
+    assert {None, day(7), day(7.5)} <= {saved for (saved,) in near.collect()}
+
+
+def test_appends_are_merged_in_tiers(spark, monkeypatch, target):
+    monkeypatch.setattr(snapshot, "MERGE_FACTOR", 3)
+    table = Snapshot(spark, target)
+    for number in range(7):
+        table.append(spark.range(number, number + 1, numPartitions=1), position=number)
+    assert (len(table.folders()), table.position()) == (2, 6)
+    assert_same_rows(table.read(), spark.range(7))
+
+
+@pytest.mark.parametrize("sink", [Snapshot, SheetExport])
+def test_a_run_clears_its_own_replaced_folders_and_nothing_else(spark, monkeypatch, target, sink):
+    table = sink(spark, target)
+    table.replace(spark.range(1))
+    (of_another_run,) = table.folders()
+    monkeypatch.setattr(snapshot, "_OWN_FOLDERS", OwnFolders())
+    foreign = Path(target, "_data", "notes.txt")
+    foreign.write_text("kept")
+    for rows in range(5):
+        table.replace(spark.range(rows, numPartitions=1))
+    assert len(table.unused_folders()) == snapshot.DEFAULT_KEPT_VERSIONS + 1
+    assert of_another_run in table.unused_folders() and foreign.read_text() == "kept"
+    assert_same_rows(table.read(), spark.range(4))
+
+
+def test_one_folder_holds_the_current_export_alone_also_after_a_stop(spark, monkeypatch, target):
+    def shown():
+        return [path.read_text().split() for path in Path(target).glob("current/*.csv")]
+
+    def rows(number):
+        return spark.range(number, number + 1, numPartitions=1)
+
+    export = SheetExport(spark, target)
+    for number in (1, 2):
+        export.replace(rows(number))
+        assert shown() == [["id", str(number)]]
+    with monkeypatch.context() as stopped:
+        stopped.setattr(SheetExport, "show_latest", lambda self: None)
+        export.replace(rows(3))
+    assert shown() == [["id", "2"]]
+    assert_same_rows(export.read(), [(3,)])
+    export.show_latest()
+    assert shown() == [["id", "3"]]
+
+
 def test_every_value_has_its_own_folder_and_reads_back_unchanged(spark, target):
     keys = [None, "", "_null", "A", "A ", "A/B", "A-B", "%2F", "..", "*", "é" * 300]
     rows = [(key, 1) for key in keys]
