@@ -3,6 +3,7 @@
 import json
 from datetime import datetime
 
+from bedledger.functions.documents import parse_document
 from bedledger.incremental.feed import FeedStore
 from bedledger.plans.rules import PERCENTAGES
 from bedledger.sources.feed import accepted_lines, parse_rule_feed
@@ -67,7 +68,9 @@ def test_values_arrive_exactly(spark):
 
 def test_a_payload_is_parsed_once(spark, awkward_folder):
     lines = spark.read.parquet(f"{awkward_folder}/rule_feed.parquet")
-    assert physical_plan(accepted_lines(parse_rule_feed(lines))).count("parseJson") == 1
+    one_parse = physical_plan(lines.select(parse_document("payload").alias("value")))
+    plan = physical_plan(accepted_lines(parse_rule_feed(lines)))
+    assert plan.count("parseJson") == one_parse.count("parseJson") > 0
 
 
 def test_loading_lines_again_adds_nothing(spark, target):
