@@ -59,7 +59,7 @@ def assign_shards(
     """Add each row's ``shard`` and its ``slot`` there, which counts from 0 without gaps.
 
     Nodes are split until the leaves hold about ``target_bytes`` of ``size``; a number of ``shards``
-    sets the target to that share of the total. A shard misses the mean by at most the largest row.
+    sets the target to that share of the total. No cut misses its goal by over half a row's size.
     Numeric ``dimensions`` are scaled to their range, and others are categories in an arbitrary
     order. Of equally wide ones the first is cut.
 
