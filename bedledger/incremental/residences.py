@@ -65,7 +65,7 @@ class ResidenceMaster:
     ):
         self._spark, self._views = spark, views
         self.table = KeyedSnapshot(spark, path, NAME, basis=residences_version)
-        self._ledger = Snapshot(spark, f"{path}/batches")
+        self._ledger = Snapshot(spark, f"{self.table.path}_batches")
 
     def start_from(self, residences: DataFrame) -> None:
         """Store the master unless an earlier run has, and build missing or outdated views."""
