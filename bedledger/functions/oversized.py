@@ -8,6 +8,9 @@ their order and their scalar members at any depth. A long number becomes the nea
 long member name its digest.
 """
 
+from collections.abc import Iterator
+from itertools import product
+
 KEPT_DEPTH = 100
 # No shorter text or token can exceed a limit of the parser.
 SHORTEST_OVERSIZED = 990
@@ -18,58 +21,81 @@ _STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][-+]?\d++)?"
 _TOKEN = rf"{_STRING}|{_NUMBER}|true|false|null|[^ \t\r\n]"
 
-# The stack has a letter for each open container, the innermost first: A for an array and O for an
-# object that are written, S for an array that is spliced, and a or o for those that are left out.
-_TOP = "substr(state.stack, 1, 1)"
-_IS_DEEP = f"octet_length(state.stack) >= {KEPT_DEPTH}"
-_OPENED = f"""CASE
-    WHEN {_TOP} IN ('a', 'o') OR {_TOP} = 'O' AND {_IS_DEEP} THEN if(token = '[', 'a', 'o')
-    WHEN token = '{{' THEN 'O'
-    ELSE if({_IS_DEEP}, 'S', 'A')
-END"""
+# The stack is a text. Its first letter says what is expected next.
+VALUE, VALUE_OR_END, NAME, NAME_OR_END, COLON, COMMA_OR_END = "vVnNce"
+# Then comes a letter for each open container, the innermost first, and one for the outside.
+ARRAY, OBJECT, SPLICED_ARRAY, DROPPED_ARRAY, DROPPED_OBJECT, OUTSIDE = CONTAINERS = "AOSao."
+# In the tables of moves these stand for any string and any other scalar.
+STRING, SCALAR = '0"', "0"
 
-# What may follow the token, or null once the grammar is broken.
-_EXPECTED = f"""CASE
-    WHEN state.expected IN ('value', 'value or end') AND token != ']' THEN CASE
-        WHEN token = '[' THEN 'value or end'
-        WHEN token = '{{' THEN 'name or end'
-        WHEN token RLIKE r'(?s)\\d|..' THEN 'comma or end'
-    END
-    WHEN state.expected IN ('name', 'name or end') AND token LIKE '"_%' THEN 'colon'
-    WHEN state.expected = 'colon' AND token = ':' THEN 'value'
-    WHEN state.expected || token IN ('value or end]', 'name or end}}') THEN 'comma or end'
-    WHEN state.expected = 'comma or end' THEN CASE translate({_TOP}, 'Sao', 'AAO') || token
-        WHEN 'A,' THEN 'value'
-        WHEN 'O,' THEN 'name'
-        WHEN 'A]' THEN 'comma or end'
-        WHEN 'O}}' THEN 'comma or end'
-    END
-END"""
 
-_WRITTEN = f"""CASE
-    WHEN {_TOP} IN ('a', 'o') THEN ''
-    WHEN token IN ('[', '{{') AND {_IS_DEEP} THEN if({_TOP} = 'O', 'null', replace(token, '['))
-    WHEN token = ']' AND {_TOP} = 'S' THEN if(state.expected = 'value or end', 'null', '')
+def _moves(inside: str, is_deep: bool) -> Iterator[tuple[str, str, str, str | None]]:
+    """What the grammar allows in a container: (expected, token, new top, text to write instead).
+
+    The new top takes the place of the stack's first two letters.
+    """
+    if inside in (DROPPED_ARRAY, DROPPED_OBJECT) or (is_deep and inside == OBJECT):
+        array, members, bracket, brace = DROPPED_ARRAY, DROPPED_OBJECT, "null", "null"
+    elif is_deep:
+        array, members, bracket, brace = SPLICED_ARRAY, OBJECT, "", None
+    else:
+        array, members, bracket, brace = ARRAY, OBJECT, None, None
+    for expected in (VALUE, VALUE_OR_END):
+        yield expected, STRING, COMMA_OR_END + inside, None
+        yield expected, SCALAR, COMMA_OR_END + inside, None
+        yield expected, "[", VALUE_OR_END + array + inside, bracket
+        yield expected, "{", NAME_OR_END + members + inside, brace
+    if inside in (OBJECT, DROPPED_OBJECT):
+        yield NAME, STRING, COLON + inside, None
+        yield NAME_OR_END, STRING, COLON + inside, None
+        yield NAME_OR_END, "}", COMMA_OR_END, None
+        yield COLON, ":", VALUE + inside, None
+        yield COMMA_OR_END, ",", NAME + inside, None
+        yield COMMA_OR_END, "}", COMMA_OR_END, None
+    elif inside != OUTSIDE:
+        yield COMMA_OR_END, ",", VALUE + inside, None
+        yield COMMA_OR_END, "]", COMMA_OR_END, "" if inside == SPLICED_ARRAY else None
+        yield VALUE_OR_END, "]", COMMA_OR_END, "null" if inside == SPLICED_ARRAY else None
+
+
+def _lookups() -> list[str]:
+    """SQL for the new top of the stack and for the text that replaces the token, or null.
+
+    As tables the moves are two constants, and add little to the plan of every job that reads JSON.
+    """
+    tops, texts = [], []
+    for inside, is_deep in product(CONTAINERS, (0, 1)):
+        for expected, token, top, text in _moves(inside, bool(is_deep)):
+            situation = f"{expected}{inside}{is_deep}{token}"
+            tops.append(f"{situation}={top}")
+            if inside in (DROPPED_ARRAY, DROPPED_OBJECT):
+                texts.append(f"{situation}=")
+            elif text is not None:
+                texts.append(f"{situation}={text}")
+    situation = rf"""concat(
+        substr(state.stack, 1, 2),
+        if(octet_length(state.stack) > {KEPT_DEPTH + 1}, '1', '0'),
+        regexp_replace(token, r'(?s)(").+|..+|\d', '0$1')
+    )"""
+    return [f"str_to_map('{' '.join(table)}', ' ', '=')[{situation}]" for table in (tops, texts)]
+
+
+_NEW_TOP, _REPLACEMENT = _lookups()
+_SHORTENED = f"""CASE
     WHEN octet_length(token) < {SHORTEST_OVERSIZED} THEN token
-    WHEN state.expected LIKE 'name%' THEN '"' || md5(token) || '"'
-    ELSE coalesce(replace(string(try_cast(token AS double)), 'Infinity', '1e999'), token)
+    WHEN state.stack RLIKE '^[{NAME}{NAME_OR_END}]' THEN concat('"', md5(token), '"')
+    ELSE replace(string(try_cast(token AS double)), 'Infinity', '1e999')
 END"""
-
 _IS_FULL = f"octet_length(state.piece) > {PIECE_BYTES}"
 
 # SQL for ``text`` within the parser's limits. It is null if the text is short or not valid JSON.
 TAMED_TEXT = f"""CASE WHEN octet_length(text) >= {SHORTEST_OVERSIZED} THEN aggregate(
     regexp_extract_all(text, r'{_TOKEN}', 0),
-    struct('value' AS expected, '' AS stack, '' AS written, '' AS piece),
+    struct('{VALUE}{OUTSIDE}' AS stack, '' AS written, '' AS piece),
     (state, token) -> struct(
-        {_EXPECTED} AS expected,
-        CASE
-            WHEN token IN ('[', '{{') THEN {_OPENED} || state.stack
-            WHEN token IN (']', '}}') THEN substr(state.stack, 2)
-            ELSE state.stack
-        END AS stack,
+        {_NEW_TOP} || substr(state.stack, 3) AS stack,
         if({_IS_FULL}, state.written || state.piece, state.written) AS written,
-        if({_IS_FULL}, '', state.piece) || {_WRITTEN} AS piece
+        if({_IS_FULL}, '', state.piece) || coalesce({_REPLACEMENT}, {_SHORTENED}, token) AS piece
     ),
-    state -> if(state.expected || state.stack = 'comma or end', state.written || state.piece, NULL)
+    state -> if(state.stack = '{COMMA_OR_END}{OUTSIDE}', state.written || state.piece, NULL)
 ) END"""

@@ -114,7 +114,7 @@ def defined_rows(folder: str | Path, name: str) -> pa.Table:
 
 def evaluate(spark: SparkSession, expression: Column, values: Iterable, kind="string") -> list:
     """The results of an expression over the column ``value``, in the order of ``values``."""
-    rows = frame(spark, f"value {kind}", zip(values))
+    rows = frame(spark, f"value {kind}", zip(values)).coalesce(1)
     return [result for (result,) in rows.select(expression).collect()]
 
 

@@ -1,6 +1,7 @@
 """Label extraction. The broken documents are made up for the tests."""
 
 import json
+import random
 
 import pytest
 from hypothesis import given, settings
@@ -115,6 +116,21 @@ def test_every_text_means_the_same_inside_a_thousand_arrays(spark):
     assert dict(zip(inside, found)) == inside
 
 
+def test_damaged_texts_are_judged_alike_within_and_beyond_the_parsers_limits(spark):
+    draw = random.Random(3)
+    tokens = '"A" , { "label" : "B" , "x" : [ 1 , { } , [ ] ] } , [ [ ] , "C" ] , null'.split()
+    texts = []
+    for _ in range(100):
+        at = draw.randrange(len(tokens))
+        typed = draw.choices([*tokens, "#", '"', "tru"], k=draw.randint(0, 1))
+        texts.append(" ".join(tokens[:at] + typed + tokens[at + draw.randint(0, 2) :]))
+    shallow, deep = (
+        evaluate(spark, labels.labels("value"), [nested(text, depth) for text in texts])
+        for depth in (5, 1000)
+    )
+    assert deep == shallow and 10 < sum(map(bool, deep)) < 90
+
+
 def test_parts_beyond_the_parsers_limits_cost_no_label(spark):
     deep_object, digits = '{"a":' * 1200 + "[1]" + "}" * 1200, "1" * 1100
     expected = {

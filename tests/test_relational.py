@@ -1,7 +1,13 @@
 import pytest
 from pyspark.sql import functions as F
 
-from bedledger.operators.identity import content_checksum, row_digest, row_hash, unseen_rows
+from bedledger.operators.identity import (
+    content_checksum,
+    row_digest,
+    row_hash,
+    unseen_ids,
+    unseen_rows,
+)
 from bedledger.operators.joins import LookupStep, balanced_join, join_on, lookup, lookup_chain
 from bedledger.operators.relational import (
     exclude_values,
@@ -87,12 +93,13 @@ def test_a_small_side_is_broadcast_without_salting(spark):
     assert "_salt" not in plan and "hashpartitioning" not in plan
 
 
-def test_unseen_rows_reads_only_the_range_of_the_batch(spark):
+def test_unseen_rows_are_found_and_ids_read_only_the_range_of_the_batch(spark):
     stored = materialize(frame(spark, "key string, at long", [("a", 1), ("b", 5), ("c", None)]))
     batch = frame(spark, "key string, at long", [("b", 5), ("c", None), ("d", 7), ("e", None)])
-    unseen = unseen_rows(batch, stored, ["key"], clustered_by="at")
+    assert_same_rows(unseen_rows(batch, stored, ["key"]), [("d", 7), ("e", None)])
+    unseen = unseen_ids(batch.dropna(), stored, "at")
     assert "GreaterThanOrEqual(at,5)" in physical_plan(unseen)
-    assert_same_rows(unseen, [("d", 7), ("e", None)])
+    assert_same_rows(unseen, [("d", 7)])
 
 
 def test_digests_follow_equality_of_values(spark):

@@ -119,7 +119,8 @@ def test_allocation_plan_aggregates_before_each_of_two_shuffles(spark, sample_fo
     plan = physical_plan(allocation_report(*read_tables(spark, sample_folder, *RULE_TABLES)))
     assert plan.count("Exchange hashpartitioning") == plan.count("partial_max(") == 2
     assert "EqualTo(entitytypeenum,ACTIVE)" in plan
-    assert plan.count("parseJson") == 3
+    # Each of the three documents has one parse, and one more for when it is oversized.
+    assert plan.count("parseJson") == 3 * 2
     assert "Python" not in plan
 
 
@@ -128,3 +129,8 @@ def test_property_plan_filters_in_the_scan_and_does_not_shuffle(spark, sample_fo
     assert "Not(StringContains(residence_name,Dropped))" in plan
     assert "Not(StringEndsWith(core_residence_name,Dropped))" in plan
     assert "hashpartitioning" not in plan and "Python" not in plan
+
+
+def test_residences_meet_their_rules_without_a_shuffle(spark, sample_folder):
+    plan = physical_plan(JOBS["residence_allocation"](spark, sample_folder))
+    assert "Exchange hashpartitioning" not in plan
