@@ -34,7 +34,9 @@ SPACED = np.uint8([byte if byte > 127 or chr(byte).isalnum() else 32 for byte in
 SCORE_UNIT = 2.0**-30
 DOCUMENTS_PER_BLOCK = 8
 # A list with more than this share of a shard is stored so that it can be probed without a search.
-LONG_LIST_SHARE = 1 / 16
+LONG_LIST_SHARE = 1 / 8
+# The threshold is raised after at most this many full evaluations.
+LONGEST_STRETCH = 1024
 BYTES_PER_STEP = 4 * 2**20
 SHARDS_PER_MERGE = 1000
 
@@ -155,7 +157,8 @@ class ShardIndex:
             pivots = pivots[known[pivots] + block_bound[pivots // DOCUMENTS_PER_BLOCK] >= threshold]
             if not len(pivots):
                 return best, scores
-            now, pivots, stretch = pivots[:stretch], pivots[stretch:], 4 * stretch
+            now, pivots = pivots[:stretch], pivots[stretch:]
+            stretch = min(4 * stretch, LONGEST_STRETCH)
             impacts = self._long.take(rows[:, None] * self._long.shape[1] + now)
             found = known[now] + np.ceil(weights[:, None] * impacts).sum(axis=0)
             self.evaluated += len(now)
