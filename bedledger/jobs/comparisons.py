@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from bedledger.incremental.backfill import MonthEndArchive
-from bedledger.plans import allocation, capacity, properties
+from bedledger.plans import allocation, capacity, identities, properties
 from bedledger.scratch import folder_or_scratch
 from bedledger.sources.feed import accepted_lines, parse_rule_feed
 from bedledger.sources.tables import (
@@ -35,6 +35,12 @@ def residence_history(spark: SparkSession, source: Source) -> DataFrame:
     return properties.residence_history(*tables)
 
 
+def residence_identities(spark: SparkSession, source: Source) -> DataFrame:
+    """Tell renames from unrelated changes, and give all names of a residence one identity."""
+    tables = read_tables(spark, source, "residences", "residence_changes")
+    return identities.residence_identities(*tables)
+
+
 def daily_live_capacity(spark: SparkSession, source: Source) -> DataFrame:
     """Rebuild each city's live capacity at the end of every day of the change feed."""
     tables = read_tables(spark, source, *PROPERTY_TABLES, "residence_changes")

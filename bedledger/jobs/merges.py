@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bedledger.incremental.allocation import IncrementalAllocation
 from bedledger.incremental.feed import FeedStore
+from bedledger.incremental.history import RuleHistory
 from bedledger.incremental.residences import CityReports, ResidenceMaster
 from bedledger.scratch import folder_or_scratch
 from bedledger.sources.tables import (
@@ -25,6 +26,20 @@ def rule_feed_load(spark: SparkSession, source: Source, target: str | None = Non
     return store.outcomes()
 
 
+def rule_history_compaction(
+    spark: SparkSession, source: Source, target: str | None = None, loads: int = 3
+) -> DataFrame:
+    """Append the feed to the history stored by month, then compact the months that it touched."""
+    (rules,) = read_checked(spark, source, "allocation_rules")
+    require_tables(spark, source, "rule_feed")
+    version = table_version(spark, source, "allocation_rules")
+    history = RuleHistory(spark, folder_or_scratch(spark, target), version)
+    history.start_from(rules)
+    history.catch_up(read_spread(spark, source, "rule_feed"), loads)
+    history.compact()
+    return history.table.read()
+
+
 def allocation_report_incremental(
     spark: SparkSession, source: Source, target: str | None = None, batches: int = 2
 ) -> DataFrame:

@@ -78,6 +78,11 @@ def valid_changes(changes: DataFrame) -> DataFrame:
     return keep_all(changes, F.col("op").isin(UPSERT, DELETE), F.col("residence_name").isNotNull())
 
 
+def effective_changes(changes: DataFrame) -> DataFrame:
+    """Of the valid changes to one name at one instant, the last."""
+    return latest_per_key(valid_changes(changes), ["residence_name", "changed_at"], LATEST_CHANGE)
+
+
 def deciding_changes(changes: DataFrame) -> DataFrame:
     """For each residence name the change that was made last, whenever it arrived."""
     return latest_per_key(valid_changes(changes), ["residence_name"], LATEST_CHANGE)
@@ -96,7 +101,7 @@ def residence_history(residences: DataFrame, changes: DataFrame) -> DataFrame:
     """
     valid = valid_changes(changes)
     versions = with_sequence(
-        latest_per_key(valid, ["residence_name", "changed_at"], LATEST_CHANGE),
+        effective_changes(changes),
         ["residence_name"],
         ["changed_at"],
         number="version",

@@ -1,14 +1,16 @@
 """A snapshot with one folder per value of a column, which can be replaced one by one."""
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from bedledger.functions.columns import column
-from bedledger.sinks.snapshot import DATA, Commit, Snapshot
+from bedledger.sinks.snapshot import DATA, Commit, Snapshot, commit_of
 
 PARTITION = "partition"
+NULL_PARTITION = "_null"
 
 
 class PartitionedSnapshot(Snapshot):
@@ -16,19 +18,26 @@ class PartitionedSnapshot(Snapshot):
 
     ``by`` should have few values, such as cities or months. It stays in the data files, so its
     values read back unchanged whatever a file system allows in folder names. Each task writes one
-    file for every value that it holds.
+    file for every value that it holds, unless ``gather`` first brings each value's rows together.
     """
 
-    def __init__(self, spark: SparkSession, path: str, by: str, basis: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        by: str,
+        basis: str | None = None,
+        gather: bool = False,
+    ):
         super().__init__(spark, path, basis=basis)
-        self.by = by
+        self.by, self.gather = by, gather
 
     def partition_name(self) -> Column:
         """The value itself if it is short and plain, else a readable stand-in with a digest."""
         value = column(self.by).cast("string")
         readable = F.left(F.regexp_replace(value, "[^A-Za-z0-9]+", "-"), F.lit(48))
         return (
-            F.when(value.isNull(), "_null")
+            F.when(value.isNull(), NULL_PARTITION)
             .when(value.rlike(r"\A[A-Za-z0-9-]{1,48}\z"), value)
             .otherwise(F.concat_ws("_", readable, F.md5(value)))
         )
@@ -52,8 +61,22 @@ class PartitionedSnapshot(Snapshot):
         kept = [folder for folder in base.folders if partition_of(folder) not in names]
         return self._publish(base, df, kept, position)
 
+    def compact_appended(self, merge: Callable[[DataFrame], DataFrame]) -> set[str]:
+        """Rewrite, through ``merge``, the partitions written to since the last such compaction.
+
+        Returns their names. It is one commit, so after a stop all of them are still due.
+        """
+        base = self._published()
+        since = max(base.generation, base.compaction)
+        names = {partition_of(folder) for folder in base.folders if commit_of(folder) > since}
+        if names:
+            kept = [folder for folder in base.folders if partition_of(folder) not in names]
+            merged = merge(self.read_partitions(names))
+            self._publish(replace(base, compaction=base.number + 1), merged, kept, None)
+        return names
+
     def _write(self, base: Commit, df: DataFrame, write_id: str) -> tuple[list[str], int]:
-        return write_partitions(df, self.partition_name(), self.path, write_id)
+        return write_partitions(df, self.partition_name(), self.path, write_id, self.gather)
 
 
 def write_partitions(

@@ -49,6 +49,8 @@ class Commit:
     basis: str | None = None
     # The number of the commit that last replaced the whole table.
     generation: int = 0
+    # The number of the commit that last compacted the partitions with appends.
+    compaction: int = 0
     buckets: int = 1
 
 
@@ -135,7 +137,7 @@ class Snapshot:
         base, span = self.last_commit(), 1
         while (base.number + 1) % (span * MERGE_FACTOR) == 0:
             span *= MERGE_FACTOR
-        older = [folder for folder in base.folders if _commit_of(folder) <= base.number + 1 - span]
+        older = [folder for folder in base.folders if commit_of(folder) <= base.number + 1 - span]
         if recent := base.folders[len(older) :]:
             self._publish(base, self._scan(base, recent), older, None)
 
@@ -210,7 +212,7 @@ def snapshots_under(spark: SparkSession, root: str) -> list[Snapshot]:
     return [Snapshot(spark, f"{files.root}/{log.removesuffix('/_commits')}") for log in logs]
 
 
-def _commit_of(folder: str) -> int:
+def commit_of(folder: str) -> int:
     """The number of the commit that a folder was written for."""
     return int(folder.rpartition("write=")[2].partition("-")[0])
 
