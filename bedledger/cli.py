@@ -11,10 +11,9 @@ from pyspark.sql import SparkSession
 from bedledger.incremental.backfill import MonthEndArchive
 from bedledger.jobs.catalog import JOBS
 from bedledger.jobs.comparisons import allocation_month_end_backfill
-from bedledger.refresh import REPORTS, publish_reports, refresh_extract
+from bedledger.refresh import REPORTS, publish_reports, refresh_extract, sheet_of
 from bedledger.session import build_session
 from bedledger.settings import Settings, SettingsError, load_settings
-from bedledger.sinks.sheet import SheetExport
 from bedledger.sinks.snapshot import Snapshot, snapshots_under
 from bedledger.sources.tables import RULE_TABLES, SourceError, read_checked
 
@@ -56,7 +55,7 @@ def _run(spark: SparkSession, settings: Settings, options: Namespace) -> None:
     stores_itself = "target" in inspect.signature(job).parameters
     result = job(spark, settings.source, path) if stores_itself else job(spark, settings.source)
     if options.sheet:
-        sheet = SheetExport(spark, settings.sheet_path_of(options.name))
+        sheet = sheet_of(spark, settings, options.name)
         rows = sheet.replace(result)
         print(*sheet.files(), sep="\n")
     else:

@@ -8,6 +8,11 @@ from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
+# What Spark's writers put into a folder: the parts, the success mark and unfinished attempts.
+WRITER_OUTPUT = re.compile(
+    r"part-\d+-[0-9a-f-]{36}[.-]c\d+(\.csv|(\.\w+)?\.parquet)|_SUCCESS|_temporary"
+)
+
 
 def literal_path(uri: str) -> str:
     """A file's URI as the path that Spark's readers take, in which nothing acts as a pattern."""
@@ -39,6 +44,15 @@ class Files:
             for entry in self._fs.globStatus(self._path(pattern)) or []
         ]
 
+    def entries(self, folder: str) -> list[str]:
+        """The names in a folder; none if it is missing."""
+        listed = self._fs.listStatus(self._path(folder)) if self.exists(folder) else []
+        return [listed[index].getPath().getName() for index in range(len(listed))]
+
+    def foreign_entries(self, folder: str) -> list[str]:
+        """The names in a written folder that someone else has put there."""
+        return [name for name in self.entries(folder) if not WRITER_OUTPUT.fullmatch(name)]
+
     def read_last(self, pattern: str) -> str | None:
         """Text of the matching file whose name sorts last, or None if nothing matches."""
         found = self._fs.globStatus(self._path(pattern))
@@ -51,7 +65,7 @@ class Files:
             stream.close()
 
     def rename(self, name: str, new_name: str) -> None:
-        """Give a folder another name, which must be free."""
+        """Give a file or folder another name, which must be free."""
         if self.exists(new_name) or not self._fs.rename(self._path(name), self._path(new_name)):
             raise FileExistsError(f"{self.root}/{new_name} is in the way")
 
@@ -80,10 +94,14 @@ class OwnFolders:
         self.made(files, self._last_use[files.root].keys() & set(names), time)
 
     def remove_unused(self, files: Files, since: int) -> None:
+        """Remove those last used before ``since``, but for what others have put into them."""
         own = self._last_use[files.root]
-        for name in [name for name, time in own.items() if time < since]:
-            files._fs.delete(files._path(name), True)
-            del own[name]
+        for folder in [folder for folder, time in own.items() if time < since]:
+            entries = files.entries(folder)
+            written = [f"{folder}/{name}" for name in entries if WRITER_OUTPUT.fullmatch(name)]
+            for name in [folder] if len(written) == len(entries) else written:
+                files._fs.delete(files._path(name), True)
+            del own[folder]
 
 
 class TemporaryFolder(Files):

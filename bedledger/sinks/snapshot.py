@@ -33,6 +33,8 @@ KEPT_VERSIONS_SETTING = "spark.bedledger.keptVersions"
 DEFAULT_KEPT_VERSIONS = 2
 # This many appends are merged into one folder, as are this many merged folders, and so on.
 MERGE_FACTOR = 16
+# Stands for the commit of a folder whose write is unfinished.
+UNCOMMITTED = 0
 
 _OWN_FOLDERS = OwnFolders()
 
@@ -124,6 +126,20 @@ class Snapshot:
         written = self._files.matching(f"{DATA}/write=*", f"{DATA}/*=*/write=*")
         return sorted({f"{self.path}/{folder}" for folder in written} - set(self.folders()))
 
+    def clear_replaced(self, keep: int = 0) -> None:
+        """Remove this run's unfinished writes, and its replaced ones but for the newest ``keep``.
+
+        Nothing that is to stay is touched, so this may be stopped and repeated at any point.
+        """
+        if keep < 0:
+            raise ValueError("the number of versions to keep can't be negative")
+        commit = self.last_commit()
+        _OWN_FOLDERS.used(self._files, commit.folders, commit.number)
+        _OWN_FOLDERS.remove_unused(self._files, since=max(commit.number - keep, UNCOMMITTED + 1))
+
+    def _kept_versions(self) -> int:
+        return max(int(self.spark.conf.get(KEPT_VERSIONS_SETTING, str(DEFAULT_KEPT_VERSIONS))), 1)
+
     def _blank(self) -> Commit:
         """The base of a write that replaces everything."""
         number = self.last_commit().number
@@ -166,10 +182,8 @@ class Snapshot:
         )
         self._files.create(_commit_file(number), json.dumps(asdict(commit)))
         self._known = commit
-        versions = int(self.spark.conf.get(KEPT_VERSIONS_SETTING, str(DEFAULT_KEPT_VERSIONS)))
         _OWN_FOLDERS.made(self._files, folders, number)
-        _OWN_FOLDERS.used(self._files, kept, number)
-        _OWN_FOLDERS.remove_unused(self._files, since=number - max(versions, 1))
+        self.clear_replaced(self._kept_versions())
         return rows
 
     def _read_commit(self, number: int) -> Commit:
@@ -178,6 +192,7 @@ class Snapshot:
     def _write(self, base: Commit, df: DataFrame, write_id: str) -> tuple[list[str], int]:
         """Store the rows, counting them on the way. Returns the new folders and the count."""
         folder, written = f"{DATA}/write={write_id}", Observation()
+        _OWN_FOLDERS.made(self._files, [folder], UNCOMMITTED)
         self._save(df.observe(written, F.count("*").alias("rows")), f"{self.path}/{folder}")
         return [folder], written.get["rows"]
 

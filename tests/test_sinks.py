@@ -143,11 +143,46 @@ def test_a_run_clears_its_own_replaced_folders_and_nothing_else(spark, monkeypat
     foreign.write_text("kept")
     for rows in range(5):
         table.replace(spark.range(rows, numPartitions=1))
-    assert len(table.unused_folders()) == snapshot.DEFAULT_KEPT_VERSIONS + 1
+    kept = 0 if sink is SheetExport else snapshot.DEFAULT_KEPT_VERSIONS
+    assert len(table.unused_folders()) == kept + 1
     assert of_another_run in table.unused_folders() and foreign.read_text() == "kept"
     assert_same_rows(table.read(), spark.range(4))
 
 
+def test_editions_are_cleared_down_to_the_number_to_keep(spark, monkeypatch, target):
+    def stored():
+        return sorted(path.read_text().split()[1] for path in Path(target).rglob("part-*.csv"))
+
+    def stop(*_):
+        raise InterruptedError
+
+    export = SheetExport(spark, target, keep=5)
+    for number in (1, 2, 3):
+        export.replace(spark.range(number, number + 1, numPartitions=1))
+    with monkeypatch.context() as stopped, pytest.raises(InterruptedError):
+        stopped.setattr(Files, "create", stop)
+        export.replace(spark.range(4, 5, numPartitions=1))
+    assert stored() == ["1", "2", "3", "4"] and list(export.editions()) == [1, 2, 3]
+    for keep, left in [(5, [1, 2, 3]), (1, [2, 3]), (1, [2, 3]), (0, [3])]:
+        export.clear_replaced(keep)
+        assert stored() == list(map(str, left)) and list(export.editions()) == left
+        assert_same_rows(export.editions()[left[0]], [(left[0],)])
+
+
+def test_files_that_people_save_among_the_editions_stay_where_they_are(spark, target):
+    export = SheetExport(spark, target, keep=1)
+    for _ in range(2):
+        export.replace(spark.range(1))
+    saved = [Path(target, "current", "notes.csv"), Path(*export.unused_folders(), "part-1.txt")]
+    for path in saved:
+        path.write_text("remark\nkept")
+    export.replace(spark.range(2, numPartitions=1))
+    export.clear_replaced(0)
+    assert [path.read_text() for path in saved] == ["remark\nkept"] * 2
+    assert list(map(str, Path(target).rglob("part-*.csv"))) == export.files()
+    assert_same_rows(export.read(), spark.range(2))
+
+
 def test_one_folder_holds_the_current_export_alone_also_after_a_stop(spark, monkeypatch, target):
     def shown():
         return [path.read_text().split() for path in Path(target).glob("current/*.csv")]
