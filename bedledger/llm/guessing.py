@@ -93,12 +93,14 @@ class GuessModel:
                 for kind, bits in self.whole_matches(value[start:end])
             ]
             for number, run in enumerate(self.runs):
-                if (start := end - run.shortest) >= 0:
-                    opened = best[start] + SEGMENT_BITS + run_bits(run, value, start, end)
-                    bits, since = running[number]
-                    continued = bits + run.next_bits(value, end - 1)
-                    running[number] = min((continued, since), (opened, start))
-                    options.append((*running[number], run.kind))
+                start, step = end - run.shortest, run.next_bits(value, end - 1)
+                if start < 0 or step == math.inf:
+                    running[number] = math.inf, 0
+                    continue
+                opened = best[start] + SEGMENT_BITS + run_bits(run, value, start, end)
+                bits, since = running[number]
+                running[number] = min((bits + step, since), (opened, start))
+                options.append((*running[number], run.kind))
             bits, start, kind = min(options)
             best.append(bits)
             last.append(Segment(kind, start, end))

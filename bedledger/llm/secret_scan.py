@@ -29,18 +29,29 @@ BASE_PATTERNS = (
     ("hex", r"([0-9a-f]{16,})", 16),
 )
 
-_NAME = r"(?:pass(?:word|wd|phrase|code)|pwd|secret|token|(?:api|access|secret|private)[_ -]?key)"
-_VALUE = r"""(?:"([^"\n]+)"|'([^'\n]+)'|([^\s"'`]*[^\s"'`.,;]))"""
-# Places where a credential stands. The value is the last group that takes part in the match.
+_NAME = (
+    r"(?i:(?:pass(?:word|wd|phrase|code)|_pass|pwd|secret|token"
+    r"|(?:api|access|secret|private)[_ -]?key)(?:_base|_value|_?\d)?)"
+)
+_QUOTED = "|".join(rf"{quote}((?:[^{quote}\\\n]|\\.)+\\?){quote}" for quote in "\"'`")
+# In a query or a connection string, a bare value ends where the next parameter begins.
+_NEXT_PARAMETER = r"[;&][A-Za-z][a-z]{2}\w*(?: \w+)?="
+_VALUE = rf"""(?:{_QUOTED}|((?:(?!{_NEXT_PARAMETER})[^\s"'`])+(?<![.,;])))"""
+# Places where a credential stands: what leads up to it, and then its value as the last group that
+# takes part in the match.
 CREDENTIAL_CONTEXTS = (
-    rf"""(?i:{_NAME}["']?[ \t]*(?:=>|:=|[:=])[ \t]*{_VALUE})""",
-    rf"(?i:--{_NAME} +{_VALUE})",
-    rf"(?i:pass(?:word|phrase|code) is:? +{_VALUE})",
-    r"(?i:authorization: *(?:bearer|basic) +([\w+/.=~-]+))",
-    r"://[^\s:/@]+:([^\s/@]+)@",
+    (rf"""{_NAME}(?:["']\]?)?[ \t]*(?:=>|:=|[:=])[ \t]*""", _VALUE),
+    (rf"--{_NAME} +", _VALUE),
+    (r"(?i:pass(?:word|phrase|code) is:? +)", _VALUE),
+    (rf"<\w*{_NAME}>", r"([^\s<]+)</"),
+    (r"""(?i:authorization["']?: *["']?(?:bearer|basic) +)""", r"([\w+/.=~-]+)"),
+    (r"://[^\s:/@]*:", r"([^\s/@]+)@"),
+)
+# Templates name a secret without holding it. So do calls, arguments and attributes, unless quoted.
+TEMPLATE = re.compile(r"\$\{|\$[A-Z_]+$|\{\{|%\(|<.*>$")
+CODE = re.compile(
+    rf"[A-Za-z_][\w.]*[(\[](?:[\w.,=()\[\]]*[()\[\]])?|[a-z_.]+\)+|[a-z]+\.[\w.]*{_NAME}", re.ASCII
 )
-# Variables, templates and calls name a secret without holding it.
-REFERENCE = re.compile(r"\$\{|\$[A-Z_]+$|\{\{|%\(|<.*>$|[A-Za-z_][\w.]*[(\[](?:.*[)\]])?$")
 
 KINDS = ("assign", "access", "hex", "strong", "weak")
 FINDINGS = "array<struct<kind: string, start: long, end: long, bits: double>>"
@@ -124,16 +135,19 @@ def redact_secrets(
 
 
 def _suspects(texts: pa.Array) -> np.ndarray:
-    """The rows in which any pattern matches, found in one pass of an automaton."""
-    patterns = [*(pattern for _, pattern, _ in BASE_PATTERNS), *CREDENTIAL_CONTEXTS]
+    """The rows with a base match or a credential context, found in one pass of an automaton."""
+    patterns = [pattern for _, pattern, _ in BASE_PATTERNS]
+    patterns += [lead for lead, _ in CREDENTIAL_CONTEXTS]
     return np.flatnonzero(pc.match_substring_regex(texts, "|".join(patterns)).fill_null(False))
 
 
 def _credential_values(text: str) -> Iterator[tuple[int, int]]:
-    for pattern in CREDENTIAL_CONTEXTS:
-        for match in re.finditer(pattern, text, re.ASCII):
+    for lead, value in CREDENTIAL_CONTEXTS:
+        for match in re.finditer(lead + value, text, re.ASCII):
             start, end = match.span(match.lastindex)
-            if not REFERENCE.match(text[start:end]) and not _reads_as_prose(text, start, end):
+            is_code = end == match.end() and CODE.fullmatch(text, start, end)
+            is_reference = is_code or TEMPLATE.match(text, start, end)
+            if not is_reference and not _reads_as_prose(text, start, end):
                 yield start, end
 
 

@@ -82,6 +82,41 @@ def test_findings_in_whole_texts(spark):
         assert found == expected.get(row.text, [])
 
 
+def test_a_password_is_redacted_whole_and_alone_in_every_syntax(spark):
+    forms = [
+        "DB_PASS=VALUE",
+        "SECRET_KEY_BASE: VALUE",
+        "conf['password'] = 'VALUE'",
+        "const pwd = `VALUE`;",
+        "<dbPassword>VALUE</dbPassword>",
+        "Server=db;Pwd=VALUE;User Id=ann;Database=sales",
+        "https://host.test/?token=VALUE&pwd=VALUE&page=2",
+        "redis://:VALUE@host:6379/0",
+    ]
+    cases = [(form, value) for form in forms for value in ("k9$Tq!x2#Lm", "k9(Tq!x&2;Lm)")]
+    cases += [('{"pwd": "VALUE", "user": "ann"}', value) for value in (r"k9\"$Tq!x2", "Xk9(Tq7)")]
+    cases += [("pwd='VALUE'", "k9$Tq!x2\\"), ('{"Authorization": "Bearer VALUE"}', "Zk39xQ1mPv")]
+    rows = [document(n, form.replace("VALUE", value)) for n, (form, value) in enumerate(cases)]
+    expected = [(n, form.replace("VALUE", "<SECRET>")) for n, (form, _) in enumerate(cases)]
+    assert_same_rows(redact_secrets(documents(spark, rows)).select("doc_id", "text"), expected)
+
+
+@pytest.mark.parametrize(
+    "text",
+    [
+        "connect(pwd=user_input)",
+        "pwd = options.db_password",
+        "pwd = str(os.environ['DB'])",
+        "password_file=/etc/keys/k9Tq password_length=4096",
+        "https://host.test:8443/people/@ann",
+        "<password>${DB_PASSWORD}</password>",
+        "a mountain pass: Zirmsee-2741",
+    ],
+)
+def test_code_and_settings_that_hold_no_secret_are_left_alone(text):
+    assert SecretScanner().findings(text) == []
+
+
 def test_a_very_long_value_is_priced_whole():
     assert SecretScanner().findings("pwd=" + "*" * 5000) == []
     ((kind, start, end, _),) = SecretScanner().findings("pwd=" + "*" * 5000 + "k9$Tq!x2#Lm")
