@@ -5,8 +5,10 @@ n-grams. The machines of a family see only that family's texts, so all their wei
 tells close relatives apart. Each machine is fitted in a task, on a bounded sample.
 """
 
-from collections.abc import Mapping, Sequence
+import unicodedata
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from itertools import combinations
 
 import numpy as np
@@ -37,6 +39,10 @@ FAMILIES = {
 LONGEST_GRAM = 4
 FEATURE_BITS = 16
 GRAM_MULTIPLIER = np.uint32(0x9E3779B1)
+# No lower code point is a combining mark.
+FIRST_MARK = 0x300
+# A long text is counted this many characters at a time, which doesn't change its features.
+CHARACTERS_PER_STEP = 2**17
 # A margin of 1, which the fit aims at, counts as a confidence of 0.98.
 MARGIN_SLOPE = 4.0
 MAX_EPOCHS, TOLERANCE = 30, 0.02
@@ -156,19 +162,40 @@ def _prediction(model: LanguageModel, text: ColumnOrName) -> Column:
 
 def _features(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     """The hashed n-grams of the words, and the roots of their shares: a vector of length 1."""
-    points = np.frombuffer(f" {text or ''} ".casefold().encode("utf-32-le"), "<u4")
-    is_letter = np.strings.isalpha(points.view("<U1"))
-    if not is_letter.any():
+    if not any(map(str.isalpha, text or "")):
         return np.empty(0, np.int32), np.empty(0, np.float32)
-    # Whatever stands between two words becomes one space.
-    symbols = np.where(is_letter, points, 32)[is_letter | np.append(True, is_letter[:-1])]
-    grams = [symbols * GRAM_MULTIPLIER]
-    for length in range(1, LONGEST_GRAM):
-        grams.append((grams[-1][:-1] ^ symbols[length:]) * GRAM_MULTIPLIER)
-    hashes = np.sort(np.concatenate(grams) >> (32 - FEATURE_BITS)).view(np.int32)
-    starts = run_starts(hashes)
-    shares = np.diff(starts, append=len(hashes)) / len(hashes)
-    return hashes[starts], np.sqrt(shares, dtype=np.float32)
+    features, counts = reduce(_summed, _gram_counts(f" {unicodedata.normalize('NFC', text)} "))
+    return features, np.sqrt(counts / counts.sum(), dtype=np.float32)
+
+
+def _gram_counts(text: str) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each stretch of the text, the hashed n-grams that end in it, and their counts."""
+    carried = np.empty(0, np.uint32)
+    for start in range(0, len(text), CHARACTERS_PER_STEP):
+        stretch = text[start : start + CHARACTERS_PER_STEP].casefold().encode("utf-32-le")
+        symbols = _spaced_words(np.concatenate([carried, np.frombuffer(stretch, "<u4")]))
+        grams = [symbols * GRAM_MULTIPLIER]
+        for length in range(1, LONGEST_GRAM):
+            grams.append((grams[-1][:-1] ^ symbols[length:]) * GRAM_MULTIPLIER)
+        new = [own[max(len(carried) - reach, 0) :] for reach, own in enumerate(grams)]
+        hashes = np.sort(np.concatenate(new) >> (32 - FEATURE_BITS)).view(np.int32)
+        starts = run_starts(hashes)
+        yield hashes[starts], np.diff(starts, append=len(hashes))
+        carried = symbols[1 - LONGEST_GRAM :]
+
+
+def _spaced_words(points: np.ndarray) -> np.ndarray:
+    """Letters and marks, such as vowel signs, with one space for whatever stands between words."""
+    in_word = np.strings.isalpha(points.view("<U1"))
+    others = set(points[~in_word & (points >= FIRST_MARK)].tolist())
+    if marks := [point for point in others if unicodedata.category(chr(point))[0] == "M"]:
+        in_word |= np.isin(points, marks)
+    return np.where(in_word, points, 32)[in_word | np.append(True, in_word[:-1])]
+
+
+def _summed(*counted: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    totals = np.bincount(*map(np.concatenate, zip(*counted)))
+    return np.flatnonzero(totals).astype(np.int32), totals[totals > 0]
 
 
 def _sparse_vector(text: ColumnOrName) -> Column:

@@ -1,7 +1,9 @@
 import random
+import unicodedata
 
 import pytest
 
+from bedledger.llm import language
 from bedledger.llm.language import fit_language_model, identify_languages, keep_languages
 from bedledger.llm.queries import language_predictions, read_documents
 from tests.llm.corpus import SYLLABLES, document, documents, odd_documents, prose
@@ -35,8 +37,32 @@ def test_the_whole_text_decides(model):
     assert model.predict(f"{prose(draw, 2000, 'en')} {prose(draw, 40_000, 'fr')}")[0] == "fr"
 
 
+@pytest.mark.parametrize("step", [1, 2, 7])
+def test_counting_a_text_in_stretches_changes_no_score(model, monkeypatch, step):
+    texts = ["ß", "the, ... 12  sch ß!", prose(random.Random(6), 30, "nl")]
+    whole = list(map(model.predict, texts))
+    monkeypatch.setattr(language, "CHARACTERS_PER_STEP", step)
+    assert list(map(model.predict, texts)) == whole
+
+
+def test_accents_count_the_same_whether_composed_or_not(model):
+    text = prose(random.Random(7), 5, "fr")
+    assert model.predict(unicodedata.normalize("NFD", text)) == model.predict(text)
+
+
+def test_relatives_that_differ_only_in_vowel_signs_are_told_apart(spark):
+    draw, signs = random.Random(8), {"hi": "\u093e\u093f", "mr": "\u0941\u0947"}
+
+    def text(lang: str) -> str:
+        return " ".join(draw.choice("कगतनमरस") + draw.choice(signs[lang]) for _ in range(30))
+
+    rows = [document(n, text(lang), lang) for n, lang in enumerate([*signs] * 15)]
+    fitted = fit_language_model(documents(spark, rows))
+    assert all(fitted.predict(text(lang))[0] == lang for lang in [*signs] * 20)
+
+
 def test_every_row_gets_a_prediction_and_texts_without_letters_are_undetermined(spark, model):
-    rows = [*odd_documents(), document(1, "12 + 3 = 15 \U0001f600")]
+    rows = [*odd_documents(), document(1, "12 + 3 = 15 \U0001f600"), document(2, "\u0345")]
     found = identify_languages(documents(spark, rows, clashing=True), model).collect()
     assert len(found) == len(rows)
     for row in found:
