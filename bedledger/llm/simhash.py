@@ -7,7 +7,8 @@ trie. A task walks pairs of its nodes together, and leaves a pair as soon as the
 in more than d bits. It sends on a spanning forest, never all the pairs.
 """
 
-from collections.abc import Iterator
+import re
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 from itertools import repeat
 
@@ -27,10 +28,11 @@ from bedledger.scratch import Scratch, materialize
 from bedledger.session import shuffle_partitions
 
 SHINGLE_SEED = 42
-# A task holds about this many fingerprints, node pairs and shingle hashes at a time.
+# A task holds about this many fingerprints and node pairs at a time.
 FINGERPRINTS_PER_CHUNK = 50_000
 PAIRS_PER_STEP = 50_000
-SHINGLES_PER_STEP = 60_000
+# A text is hashed in stretches that end with a word, and whose votes fit into 16 bits.
+STRETCH = re.compile(rb"(?s).{1,100000}\S*")
 
 
 def simhash(text: ColumnOrName, shingle_words: int = 4) -> Column:
@@ -174,14 +176,25 @@ def _deal_bits(bits: Column, parts: int) -> Column:
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> int:
-    words = text.lower().split()
-    shingles = zip(*[words[shift:] for shift in range(min(shingle_words, len(words)))])
-    hashed = map(xxhash.xxh64_intdigest, map(b" ".join, shingles), repeat(SHINGLE_SEED))
-    hashes, votes = np.fromiter(hashed, "<u8"), np.zeros(64, np.int64)
-    for start in range(0, len(hashes), SHINGLES_PER_STEP):
-        bits = np.unpackbits(hashes[start : start + SHINGLES_PER_STEP].view(np.uint8))
-        votes += bits.reshape(-1, 64).sum(axis=0, dtype=np.uint16)
-    return int.from_bytes(np.packbits(2 * votes > len(hashes)), "little", signed=True)
+    votes, voters = np.zeros(64, np.int64), 0
+    for shingles in _shingles(text, shingle_words):
+        hashed = map(xxhash.xxh64_intdigest, map(b" ".join, shingles), repeat(SHINGLE_SEED))
+        bits = np.unpackbits(np.fromiter(hashed, "<u8").view(np.uint8)).reshape(-1, 64)
+        votes += bits.sum(axis=0, dtype=np.uint16)
+        voters += len(bits)
+    return int.from_bytes(np.packbits(2 * votes > voters), "little", signed=True)
+
+
+def _shingles(text: bytes, length: int) -> Iterator[Iterable[Sequence[bytes]]]:
+    """For each stretch of the text, the shingles that end in it."""
+    carried, is_short = [], True
+    for stretch in STRETCH.finditer(text):
+        words = carried + stretch[0].lower().split()
+        yield zip(*[words[shift:] for shift in range(length)])
+        is_short &= len(words) < length
+        carried = words[max(len(words) - length + 1, 0) :]
+    if is_short and carried:
+        yield [carried]
 
 
 class _Tries:

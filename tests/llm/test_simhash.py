@@ -5,9 +5,14 @@ from collections import defaultdict
 import pytest
 import xxhash
 
-from bedledger.llm.simhash import drop_near_duplicates, hamming_components, near_duplicate_groups
+from bedledger.llm.simhash import (
+    drop_near_duplicates,
+    hamming_components,
+    near_duplicate_groups,
+    simhash,
+)
 from tests.llm.corpus import document, documents, odd_documents, prose
-from tests.support import assert_same_rows, bag, frame
+from tests.support import assert_same_rows, bag, evaluate, frame
 
 
 def signed(value: int) -> int:
@@ -33,6 +38,13 @@ def components_by_hand(values, distance: int) -> list[set[int]]:
     return components
 
 
+def test_shingles_reach_across_the_stretches_of_a_long_text(spark):
+    gap = " " * 150_000
+    texts = [gap.join("AbC"), gap.join("abcdef"), "x" * 250_000 + " a b c d", "a " * 70_000, gap]
+    expected = [signed(fingerprint_by_hand(text)) for text in texts]
+    assert evaluate(spark, simhash("value"), texts) == expected
+
+
 @pytest.mark.parametrize(("distance", "bucket_size"), [(4, 2000), (4, 60), (1, 3), (0, 5)])
 def test_components_are_those_of_comparing_all_pairs(spark, distance, bucket_size):
     draw = random.Random(7)
