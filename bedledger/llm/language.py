@@ -37,7 +37,7 @@ FAMILIES = {
 }
 
 LONGEST_GRAM = 4
-FEATURE_BITS = 16
+MIN_FEATURE_BITS = 10
 GRAM_MULTIPLIER = np.uint32(0x9E3779B1)
 # No lower code point is a combining mark.
 FIRST_MARK = 0x300
@@ -76,12 +76,13 @@ class LanguageModel:
 
     families: Tournament
     within: Sequence[Tournament]
+    feature_bits: int
 
     def languages(self) -> list[str]:
         return [language for family in self.families.sides for language in family]
 
     def predict(self, text: str | None) -> tuple[str, float]:
-        features, values = _features(text)
+        features, values = _features(text, self.feature_bits)
         if not len(features) or not self.within:
             return UNDETERMINED, 0.0
         family, family_score = self.families.winner(features, values)
@@ -97,28 +98,36 @@ def fit_language_model(
     texts_per_language: int = 1000,
     families: Mapping[str, Sequence[str]] = FAMILIES,
     penalty: float = 1.0,
+    feature_bits: int = 16,
+    max_model_bytes: int = 64 * 2**20,
 ) -> LanguageModel:
     """Fit on at most ``texts_per_language`` distinct whole texts of each language.
 
     Rows with a null label, or whose text is null or has no letter, are left out. Without any other
     row the model knows no language. ``penalty`` is the machines' cost of a margin violation.
+
+    The model goes to every task, so its weights never exceed ``max_model_bytes``. Each machine has
+    2 ** ``feature_bits`` of them, and the defaults hold 256 machines. With more machines, n-grams
+    are hashed into fewer features. Labels so many that not even ``MIN_FEATURE_BITS`` fit raise a
+    ValueError before any machine is fitted; grouping them into ``families`` takes fewer machines.
     """
     usable = docs.where(column(text_col).rlike(r"\p{L}"))
     sample = labelled_sample(usable, text_col, column(lang_col).cast("string"), texts_per_language)
     with Scratch(docs.sparkSession) as scratch:
-        examples = sample.select("label", _sparse_vector("value").alias("vector"))
-        examples, labels = scratch.measured_table(examples, F.collect_set("label"))
+        sample, labels = scratch.measured_table(sample, F.collect_set("label"))
         groups = _by_family(sorted(labels), families)
         tournaments = [groups, *[[(language,) for language in group] for group in groups]]
         contests = [pair for sides in tournaments for pair in combinations(sides, 2)]
-        machines = iter(_fit_machines(examples, contests, penalty))
+        bits = _affordable_bits(len(contests), feature_bits, max_model_bytes)
+        examples = sample.select("label", _sparse_vector("value", bits).alias("vector"))
+        machines = iter(_fit_machines(scratch.table(examples), contests, penalty, bits))
 
     def fitted(sides: Sequence[tuple[str, ...]]) -> Tournament:
         own = np.float32([next(machines) for _ in combinations(sides, 2)])
-        return Tournament(sides, np.ascontiguousarray(own.reshape(-1, 2**FEATURE_BITS).T))
+        return Tournament(sides, np.ascontiguousarray(own.reshape(-1, 2**bits).T))
 
     between, *within = map(fitted, tournaments)
-    return LanguageModel(between, within)
+    return LanguageModel(between, within, bits)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
@@ -160,15 +169,16 @@ def _prediction(model: LanguageModel, text: ColumnOrName) -> Column:
     return predict(column(text))
 
 
-def _features(text: str | None) -> tuple[np.ndarray, np.ndarray]:
+def _features(text: str | None, bits: int) -> tuple[np.ndarray, np.ndarray]:
     """The hashed n-grams of the words, and the roots of their shares: a vector of length 1."""
     if not any(map(str.isalpha, text or "")):
         return np.empty(0, np.int32), np.empty(0, np.float32)
-    features, counts = reduce(_summed, _gram_counts(f" {unicodedata.normalize('NFC', text)} "))
+    padded = f" {unicodedata.normalize('NFC', text)} "
+    features, counts = reduce(_summed, _gram_counts(padded, bits))
     return features, np.sqrt(counts / counts.sum(), dtype=np.float32)
 
 
-def _gram_counts(text: str) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _gram_counts(text: str, bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each stretch of the text, the hashed n-grams that end in it, and their counts."""
     carried = np.empty(0, np.uint32)
     for start in range(0, len(text), CHARACTERS_PER_STEP):
@@ -178,7 +188,7 @@ def _gram_counts(text: str) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for length in range(1, LONGEST_GRAM):
             grams.append((grams[-1][:-1] ^ symbols[length:]) * GRAM_MULTIPLIER)
         new = [own[max(len(carried) - reach, 0) :] for reach, own in enumerate(grams)]
-        hashes = np.sort(np.concatenate(new) >> (32 - FEATURE_BITS)).view(np.int32)
+        hashes = np.sort(np.concatenate(new) >> (32 - bits)).view(np.int32)
         starts = run_starts(hashes)
         yield hashes[starts], np.diff(starts, append=len(hashes))
         carried = symbols[1 - LONGEST_GRAM :]
@@ -198,11 +208,11 @@ def _summed(*counted: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.nda
     return np.flatnonzero(totals).astype(np.int32), totals[totals > 0]
 
 
-def _sparse_vector(text: ColumnOrName) -> Column:
+def _sparse_vector(text: ColumnOrName, bits: int) -> Column:
     @F.arrow_udf("features array<int>, values array<float>")
     def vectors(texts: pa.Array) -> pa.Array:
         kind = pa.struct({"features": pa.list_(pa.int32()), "values": pa.list_(pa.float32())})
-        return pa.array([_features(text.as_py()) for text in texts], kind)
+        return pa.array([_features(text.as_py(), bits) for text in texts], kind)
 
     return vectors(column(text))
 
@@ -217,7 +227,20 @@ def _by_family(
     return [tuple(group) for group in groups.values()]
 
 
-def _fit_machines(examples: DataFrame, contests: Sequence[tuple], penalty: float) -> list:
+def _affordable_bits(machines: int, wanted: int, max_bytes: int) -> int:
+    """The most feature bits, up to ``wanted``, with which the machines fit into ``max_bytes``."""
+    features = max_bytes // (max(machines, 1) * np.dtype(np.float32).itemsize)
+    if features < 2 ** min(wanted, MIN_FEATURE_BITS):
+        raise ValueError(
+            f"{machines} machines don't fit into {max_bytes} bytes: "
+            "group the languages into families, or raise max_model_bytes"
+        )
+    return min(wanted, features.bit_length() - 1)
+
+
+def _fit_machines(
+    examples: DataFrame, contests: Sequence[tuple], penalty: float, bits: int
+) -> list:
     """One weight vector per contest, positive for the languages of its first side."""
     roles = {}
     for number, sides in enumerate(contests):
@@ -229,7 +252,7 @@ def _fit_machines(examples: DataFrame, contests: Sequence[tuple], penalty: float
     def fit(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by([("draw", "ascending"), ("sign", "ascending")])
         vectors = [[part.values.to_numpy() for part in own.values()] for own in rows["vector"]]
-        weights = _linear_svm(vectors, rows["sign"].to_pylist(), penalty)
+        weights = _linear_svm(vectors, rows["sign"].to_pylist(), penalty, bits)
         return pa.table({"contest": rows["contest"][:1], "weights": [weights.tobytes()]})
 
     fitted = (
@@ -241,12 +264,12 @@ def _fit_machines(examples: DataFrame, contests: Sequence[tuple], penalty: float
     return [np.frombuffer(weights, np.float32) for _, weights in sorted(fitted.collect())]
 
 
-def _linear_svm(vectors: Sequence, signs: Sequence[int], penalty: float) -> np.ndarray:
+def _linear_svm(vectors: Sequence, signs: Sequence[int], penalty: float, bits: int) -> np.ndarray:
     """Minimise the hinge loss by dual coordinate descent (Hsieh et al., ICML 2008).
 
     There is no intercept, so a text of unknown n-grams is undecided rather than the commonest.
     """
-    weights, duals = np.zeros(2**FEATURE_BITS, np.float32), [0.0] * len(signs)
+    weights, duals = np.zeros(2**bits, np.float32), [0.0] * len(signs)
     random = np.random.default_rng(0)
     for _ in range(MAX_EPOCHS):
         largest_step = 0.0

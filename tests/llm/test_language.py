@@ -61,6 +61,20 @@ def test_relatives_that_differ_only_in_vowel_signs_are_told_apart(spark):
     assert all(fitted.predict(text(lang))[0] == lang for lang in [*signs] * 20)
 
 
+def test_a_model_with_many_machines_is_hashed_down_to_its_size_bound(spark):
+    draw, bound = random.Random(9), 100_000
+    rows = [document(n, prose(draw, 40, lang), lang) for n, lang in enumerate([*SYLLABLES] * 20)]
+    fitted = fit_language_model(documents(spark, rows), max_model_bytes=bound)
+    assert bound / 2 < sum(own.weights.nbytes for own in (fitted.families, *fitted.within)) <= bound
+    assert all(fitted.predict(prose(draw, 30, lang))[0] == lang for lang in [*SYLLABLES] * 20)
+
+
+def test_labels_too_many_for_any_model_are_refused_before_the_fit(spark):
+    rows = [document(n, "the thing", f"label {n}") for n in range(200)]
+    with pytest.raises(ValueError, match="19900 machines don't fit"):
+        fit_language_model(documents(spark, rows))
+
+
 def test_every_row_gets_a_prediction_and_texts_without_letters_are_undetermined(spark, model):
     rows = [*odd_documents(), document(1, "12 + 3 = 15 \U0001f600"), document(2, "\u0345")]
     found = identify_languages(documents(spark, rows, clashing=True), model).collect()
