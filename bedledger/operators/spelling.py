@@ -191,26 +191,27 @@ def _with_blocks(texts: DataFrame, max_growth: int) -> DataFrame:
     def start(segment: Column) -> Column:
         return F.floor(known_length * segment / SEGMENTS).cast("int")
 
+    cuts = {
+        "first_start": start(first),
+        "first_end": start(first + 1) + shift,
+        "second_start": start(second) + shift,
+        "second_end": start(second + 1) + growth,
+    }
+    first_start, first_end, second_start, second_end = map(F.col, cuts)
     kept = [
-        _between(F.lit(0), start(first)),
-        _between(start(first + 1) + shift, start(second) + shift),
-        _between(start(second + 1) + growth, F.col("length")),
+        _between(F.lit(0), first_start),
+        _between(first_end, second_start),
+        _between(second_end, F.col("length")),
     ]
-    fits = (
-        (known_length >= 0)
-        & (start(first + 1) + shift >= start(first))
-        & (start(second + 1) + growth >= start(second) + shift)
-    )
+    first_length, second_length = first_end - first_start, second_end - second_start
     block = F.xxhash64("block", known_length, first, second, *kept)
-    rest = F.concat(
-        _between(start(first), start(first + 1) + shift),
-        _between(start(second) + shift, start(second + 1) + growth),
-    )
-    left_out = start(first + 1) - start(first) + start(second + 1) - start(second)
+    rest = F.concat(_between(first_start, first_end), _between(second_start, second_end))
+    left_out = first_length + second_length - growth
     return (
         texts.withColumn("length", F.length("folded"))
         .select("*", F.inline(constant(layouts, layout_type)))
-        .where(fits)
+        .withColumns(cuts)
+        .where(F.least(known_length, first_length, second_length) >= 0)
         .select("id", block.alias("block"), rest.alias("folded"), left_out.alias("left_out"))
     )
 
