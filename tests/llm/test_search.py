@@ -75,6 +75,31 @@ def test_pruning_spares_most_documents_and_loses_none():
     assert index.evaluated < 0.3 * 20 * size
 
 
+def test_a_floor_keeps_its_ties_and_spares_the_documents_below_it():
+    impacts = np.float32([0.5] * 997 + [1, 1, 2])
+    index = ShardIndex(np.zeros(1000, int), np.arange(1000), impacts, 1, np.arange(1000))
+    terms, weights = np.array([0]), np.array([2.0**20])
+    assert index.top(terms, weights, 10, floor=2**20)[0].tolist() == [999, 997, 998]
+    assert index.top(terms, weights, 10, floor=2**22)[0].tolist() == []
+    assert index.evaluated < 10
+
+
+def test_the_texts_are_read_once_however_many_blocks_of_queries_there_are(spark):
+    draw, read = random.Random(5), spark.sparkContext.accumulator(0)
+    rows = [(n, prose(draw, draw.randint(5, 60), "en")) for n in range(200)]
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    docs = frame(spark, "doc_id long, text string", rows)
+    docs, asked = docs.mapInArrow(counted, docs.schema), frame(spark, QUERIES, rows[:8])
+    found = bm25_top_k(docs, asked, 3, block_bytes=1200)
+    assert_same_hits(found, scored_in_full(rows, rows[:8], 3))
+    assert read.value == len(rows)
+
+
 @pytest.mark.parametrize(
     ("rows", "queries"),
     [([], [(1, "word")]), ([document(1, "word")], []), ([document(1, None)], [(1, "word")])],
