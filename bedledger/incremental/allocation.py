@@ -70,42 +70,52 @@ class IncrementalAllocation:
             challengers = scratch.table(location_winners(versions))
             takeovers, count = scratch.measured_table(self._takeovers(challengers), F.count("*"))
             if count or new_position is not None:
-                self._hand_over(takeovers, new_position)
+                self._hand_over(takeovers, new_position, scratch)
 
-    def _hand_over(self, takeovers: DataFrame, position: int | None) -> None:
-        new_winners, locations = takeovers.select(*RULES.names), takeovers.select("location")
-        moves = takeovers.select("location", F.explode("names").alias("name"))
-        names, by_name = moves.select("name").distinct(), self._winners_by_name()
+    def _hand_over(self, takeovers: DataFrame, position: int | None, scratch: Scratch) -> None:
+        # Only a location that had a holder has rows to withdraw.
+        new_winners, displacing = takeovers.select(*RULES.names), takeovers.where("displaces")
+        losses = displacing.select("location", F.col("loser").alias("name"))
+        locations = losses.select("location")
+        names = scratch.table(stack(new_winners, losses).select("name").distinct())
+        by_name = self._winners_by_name(names)
         # A name that loses one location may still hold others, so all of its wins are looked at.
         wins = by_name.read(matching=names)
         other_wins = join_on(wins, locations, ["location"], "left_anti", nulls_match=True)
         rows = self._rows_of(stack(new_winners, other_wins))
         self.report.replace_keys(names.toDF(self.report.key), rows, position)
         if by_name is not self.winners:
-            by_name.replace_keys(moves, new_winners, position)
+            by_name.replace_keys(losses, new_winners, position)
         self.winners.replace_keys(locations, new_winners, position)
 
-    def _winners_by_name(self) -> KeyedSnapshot:
-        """The state in a second layout, which is kept once it has outgrown a single bucket."""
+    def _winners_by_name(self, names: DataFrame) -> KeyedSnapshot:
+        """The layout of the state in which to look up ``names``.
+
+        A second one, in buckets by name, is built for the first batch that has fewer names than
+        there are buckets, and kept from then on. Larger batches would read most of it anyway. A
+        replay after a stop may store a winner in it twice, which changes no name's newest.
+        """
         state = self.winners.last_commit()
         if state.buckets == 1:
             return self.winners
         path, basis = f"{self._root}/winners_by_name", str(state.generation)
         by_name = KeyedSnapshot(self._spark, path, "location", bucket_by="name", basis=basis)
         if not by_name.is_current():
+            if names.count() >= state.buckets:
+                return self.winners
             by_name.replace(self.winners.read())
         return by_name
 
     def _takeovers(self, challengers: DataFrame) -> DataFrame:
-        """The challengers that win their location, with the ``names`` that gain and lose it."""
+        """The challengers that win their location, and whether each ``displaces`` a ``loser``."""
         holders = self.winners.read(matching=challengers.select("location"))
         recency, holder = newest(challengers).struct(), F.col("holder")
         holders = holders.select("location", recency.alias("holder"))
-        names = F.when(holder.isNull(), F.array("name")).otherwise(F.array("name", "holder.name"))
+        loss = [holder.isNotNull().alias("displaces"), holder["name"].alias("loser")]
         return (
             join_on(challengers, holders, ["location"], "left", nulls_match=True)
             .where(holder.isNull() | (recency > holder))
-            .select(*RULES.names, names.alias("names"))
+            .select(*RULES.names, *loss)
         )
 
     def _rows_of(self, winners: DataFrame) -> DataFrame:

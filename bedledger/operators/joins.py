@@ -2,14 +2,18 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bedledger.functions.columns import column, quoted
-from bedledger.operators.skew import find_hot_keys
+from bedledger.operators.skew import find_hot_keys, fingerprint
 from bedledger.session import is_broadcastable, shuffle_partitions
 
+# A sieve has at most this many words of 64 bits. The more keys they hold, the more gets through.
+SIEVE_WORDS = 2**20
+
 
 def join_on(
     left: DataFrame,
@@ -57,6 +61,25 @@ def balanced_join(
     return joined.drop("_salt")
 
 
+def sieved(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All ``rows`` whose keys occur in ``other``, and few others, found without shuffling them.
+
+    It goes before a join with an ``other`` that is too large to broadcast: only a Bloom filter of
+    bounded size is. Nulls match.
+    """
+    if is_broadcastable(other) or any(
+        rows.schema[key].dataType != other.schema[key].dataType for key in keys
+    ):
+        return rows
+    hashed = fingerprint(keys)
+    places = [F.shiftright(hashed, shift).bitwiseAND(63).cast("int") for shift in (40, 46, 52)]
+    ones = [F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places]
+    word, bits = F.pmod(hashed, F.lit(SIEVE_WORDS)), reduce(lambda a, b: a.bitwiseOR(b), ones)
+    sieve = other.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    passes = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+    return rows.join(F.broadcast(sieve), passes, "left_semi")
+
+
 def lookup(
     df: DataFrame,
     dimension: DataFrame,

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bedledger.functions.columns import column, constant
-from bedledger.operators.joins import balanced_join
+from bedledger.operators.joins import balanced_join, sieved
 from bedledger.operators.relational import stack
 from bedledger.sinks.bucketed import BucketedSnapshot, bucket_of
 from bedledger.sinks.snapshot import Commit
@@ -76,6 +76,7 @@ class KeyedSnapshot(BucketedSnapshot):
         rows = stored = self._scan(commit, folders).where(~F.col("_marker"))
         join = partial(balanced_join, nulls_match=True, sample_from=stored)
         if matching is not None:
+            rows = sieved(rows, matching, matching.columns)
             rows = join(rows, matching, matching.columns, "left_semi")
         bases = set({bucket_of(commit, folder): folder for folder in reversed(folders)}.values())
         if patches := [folder for folder in folders if folder not in bases]:

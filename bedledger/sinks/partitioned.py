@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from bedledger.functions.columns import column
-from bedledger.sinks.snapshot import DATA, Commit, Snapshot, commit_of
+from bedledger.sinks.snapshot import CODEC, DATA, Commit, Snapshot, commit_of
 
 PARTITION = "partition"
 NULL_PARTITION = "_null"
@@ -92,7 +92,7 @@ def write_partitions(
         .observe(written, F.count("*").alias("rows"), F.collect_set(PARTITION).alias("names"))
         .withColumn("write", F.lit(write_id))
         .write.partitionBy(PARTITION, "write")
-        .parquet(f"{path}/{DATA}", mode="append")
+        .parquet(f"{path}/{DATA}", mode="append", compression=CODEC)
     )
     rows, names = written.get["rows"], sorted(written.get["names"])
     return [f"{DATA}/{PARTITION}={name}/write={write_id}" for name in names], rows

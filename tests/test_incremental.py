@@ -1,10 +1,12 @@
 from datetime import date
+from pathlib import Path
 
 from bedledger.incremental.allocation import IncrementalAllocation
 from bedledger.incremental.backfill import MonthEndArchive
 from bedledger.incremental.batches import pending_batches, plan_batches
 from bedledger.incremental.residences import CityReports, CityTotals, ResidenceMaster
 from bedledger.plans.properties import residence_history
+from bedledger.sinks.bucketed import BUCKET_ROWS_SETTING
 from bedledger.sinks.snapshot import Snapshot
 from tests.support import assert_same_rows, change, day, feed_line, residence, rule, table
 
@@ -60,6 +62,25 @@ def test_a_name_falls_back_to_another_location_and_follows_the_denylist(spark, t
     assert_same_rows(published(), [("A", "Old")])
 
 
+def test_only_a_small_batch_has_the_state_copied_by_name(spark, configure, as_if_large, target):
+    def merge(*versions):
+        allocation.merge(table(spark, "allocation_rules", versions))
+
+    configure(BUCKET_ROWS_SETTING, 3)
+    allocation = IncrementalAllocation(spark, target, table(spark, "denylist"))
+    for saved, place in enumerate(["Old", "New"], 1):
+        merge(*[rule(place, f"Rule {n}", saved, f"{place} {n}") for n in range(8)])
+    assert spark.read.parquet(*allocation.winners.folders()).count() == 16
+    assert not Path(target, "winners_by_name").exists()
+
+    merge(rule("taker", "Rule 1", 3, "New 0"))
+    assert Path(target, "winners_by_name").exists()
+    merge(rule("taker", "Rule 2", 3, "Old 0"))
+    moved = [("Rule 1", "New 0"), ("Rule 2", "Old 0")]
+    published = allocation.report.read().select("scc_name", "location_name")
+    assert_same_rows(published, moved + [(f"Rule {n}", f"New {n}") for n in range(3, 8)])
+
+
 def test_only_touched_cities_are_rewritten_and_late_changes_undo_nothing(spark, target):
     def merge(position, *changes):
         master.merge(table(spark, "residence_changes", changes), position)

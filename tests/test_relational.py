@@ -8,7 +8,14 @@ from bedledger.operators.identity import (
     unseen_ids,
     unseen_rows,
 )
-from bedledger.operators.joins import LookupStep, balanced_join, join_on, lookup, lookup_chain
+from bedledger.operators.joins import (
+    LookupStep,
+    balanced_join,
+    join_on,
+    lookup,
+    lookup_chain,
+    sieved,
+)
 from bedledger.operators.relational import (
     exclude_values,
     keep_all,
@@ -114,3 +121,10 @@ def test_checksum_ignores_order_but_not_copies(spark):
     assert content_checksum(names(spark, "B", "A")) == checksum
     assert content_checksum(names(spark, "A", "B", "A", "A")) != checksum
     assert content_checksum(names(spark, "A"), names(spark, "B")) != checksum
+
+
+def test_a_sieve_keeps_every_partner_and_few_other_rows(spark, as_if_large):
+    wanted = [None, *map(str, range(0, 3000, 30))]
+    rows = names(spark, None, *map(str, range(3000)))
+    passed = {name for (name,) in sieved(rows, names(spark, *wanted), ["name"]).collect()}
+    assert set(wanted) <= passed and len(passed) < len(wanted) + 10
