@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from bedledger.functions.times import month_start
 from bedledger.operators.identity import content_checksum, row_hash
 from bedledger.operators.latest import MAX_PERIODS
-from bedledger.plans.allocation import month_end_reports
+from bedledger.plans.allocation import month_end_report, month_end_rows
+from bedledger.scratch import Scratch
 from bedledger.sinks.partitioned import PartitionedSnapshot
 
 
@@ -53,10 +54,19 @@ class MonthEndArchive:
             stored = self._stored_checksums()
             others = {name: own for name, own in stored.items() if name not in group}
             self.table.basis = json.dumps(others | built)
-            reports = month_end_reports(rules, denylist, list(map(date.fromisoformat, built)))
-            written += self.table.replace_partitions(group, reports)
+            months = sorted(map(date.fromisoformat, built))
+            written += self._store(group, months, month_end_rows(rules, denylist, months))
         return written
 
+    def _store(self, names: Sequence[str], months: Sequence[date], rows: DataFrame) -> int:
+        """Write each month straight from the stored ``rows``, so their copies are never sorted."""
+        if not months:
+            return self.table.replace_partitions(names, month_end_report(rows, 0, None).limit(0))
+        with Scratch(self.table.spark) as scratch:
+            rows = scratch.table(rows)
+            reports = {str(day): month_end_report(rows, n, day) for n, day in enumerate(months)}
+            return self.table.replace_apart(names, reports)
+
 
 def _input_checksums(rules: DataFrame, denylist: DataFrame) -> dict[str, str]:
     """For each month of the history, a checksum of all that its report depends on."""

@@ -1,6 +1,6 @@
 """A snapshot with one folder per value of a column, which can be replaced one by one."""
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -61,6 +61,26 @@ class PartitionedSnapshot(Snapshot):
         kept = [folder for folder in base.folders if partition_of(folder) not in names]
         return self._publish(base, df, kept, position)
 
+    def replace_apart(self, names: Collection[str], parts: Mapping[str, DataFrame]) -> int:
+        """``replace_partitions`` with the rows given per partition name, for one at least.
+
+        It takes a job for each, but no task has to sort its rows by partition.
+        """
+
+        def write(write_id: str) -> tuple[list[str], int]:
+            counts = {}
+            for name, part in parts.items():
+                if not part.isEmpty():
+                    folder, written = _folder(name, write_id), Observation()
+                    counted = part.observe(written, F.count("*").alias("rows"))
+                    self._save(counted, f"{self.path}/{folder}")
+                    counts[folder] = written.get["rows"]
+            return sorted(counts), sum(counts.values())
+
+        base = self.last_commit()
+        kept = [folder for folder in base.folders if partition_of(folder) not in names]
+        return self._commit(base, next(iter(parts.values())).schema, write, kept, None)
+
     def compact_appended(self, merge: Callable[[DataFrame], DataFrame]) -> set[str]:
         """Rewrite, through ``merge``, the partitions written to since the last such compaction.
 
@@ -95,8 +115,12 @@ def write_partitions(
         .parquet(f"{path}/{DATA}", mode="append", compression=CODEC)
     )
     rows, names = written.get["rows"], sorted(written.get["names"])
-    return [f"{DATA}/{PARTITION}={name}/write={write_id}" for name in names], rows
+    return [_folder(name, write_id) for name in names], rows
 
 
 def partition_of(folder: str) -> str:
     return folder.split("/")[1].removeprefix(f"{PARTITION}=")
+
+
+def _folder(name: str, write_id: str) -> str:
+    return f"{DATA}/{PARTITION}={name}/write={write_id}"

@@ -2,11 +2,12 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from bedledger.operators.skew import HOT_ROWS_SETTING
 from bedledger.session import build_session
 from tests.awkward import awkward_tables
-from tests.support import write_tables
+from tests.support import physical_plan, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -54,6 +55,19 @@ def as_if_large(configure):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
 
 
+@pytest.fixture
+def writes(monkeypatch) -> list[tuple[str, str]]:
+    """The path and the plan of every Parquet write in the test."""
+    seen, write = [], DataFrameWriter.parquet
+
+    def recorded(writer: DataFrameWriter, path: str, **options) -> None:
+        seen.append((path, physical_plan(writer._df)))
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    return seen
+
+
 @pytest.fixture(scope="session")
 def sample_folder() -> str:
     if "TEST_DATA_DIR" not in os.environ:

@@ -150,3 +150,16 @@ def test_a_backfill_redoes_exactly_the_months_whose_inputs_changed(spark, target
     assert rewritten_months(*history, late) == [2, 3]
     assert rewritten_months(*history[:2], late) == []
     assert MonthEndArchive(spark, target).table.partitions() == {"2024-01-01", "2024-02-01"}
+
+
+def test_each_month_goes_straight_to_its_folder_in_one_commit(spark, target, writes):
+    draft = rule("0", "A", 5, "P", entitytypeenum="DRAFT")
+    history = [draft, rule("1", "A", 40, "P", "P"), rule("2", "B", 70, "Q")]
+    archive = MonthEndArchive(spark, target)
+    archive.backfill(table(spark, "allocation_rules", history), table(spark, "denylist"))
+    plans = {path: plan for path, plan in writes if path.startswith(target)}
+    assert sorted(plans) == archive.table.folders() and archive.table.last_commit().number == 1
+    assert not any("Sort" in plan or "Exchange" in plan for plan in plans.values())
+    february, march = date(2024, 2, 1), date(2024, 3, 1)
+    expected = [(february, "1"), (march, "1")] * 2 + [(march, "2")]
+    assert_same_rows(archive.table.read().select("report_month", "uuid"), expected)
