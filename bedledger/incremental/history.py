@@ -1,16 +1,25 @@
 """The stored rule history: a partition per month, which the feed's loads are folded into."""
 
+import math
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from bedledger.functions.columns import constant
 from bedledger.functions.times import month_start
 from bedledger.incremental.batches import pending_batches, plan_batches
+from bedledger.operators.identity import row_hash
+from bedledger.operators.relational import stack
+from bedledger.operators.skew import find_hot_keys
 from bedledger.schemas import RULES
 from bedledger.sinks.partitioned import NULL_PARTITION, PartitionedSnapshot
 from bedledger.sinks.snapshot import Snapshot
 from bedledger.sources.feed import accepted_lines, parse_rule_feed
 
+# A month with more versions is cut into files of about this many, each the work of one task.
+VERSIONS_PER_FILE = 200_000
+
 
 class RuleHistory:
     """Rule versions under the ``edit_month`` of their ``updatedat``; undated ones under null.
@@ -20,19 +29,18 @@ class RuleHistory:
     """
 
     def __init__(self, spark: SparkSession, path: str, rules_version: str | None = None):
-        self.table = PartitionedSnapshot(
-            spark, f"{path}/versions", "edit_month", rules_version, gather=True
-        )
+        self.table = PartitionedSnapshot(spark, f"{path}/versions", "edit_month", rules_version)
         self._ledger = Snapshot(spark, f"{path}/ledger")
 
     def start_from(self, rules: DataFrame) -> None:
         """Store the distinct ``rules``, unless they are stored already."""
         if not self.table.is_current():
-            self.table.replace(_by_month(rules).distinct())
+            self.table.replace(self._in_files(_by_month(rules)))
 
     def load(self, versions: DataFrame, number: int | None = None) -> int:
         """Add ``versions``, unless the load with that ``number`` is applied. Returns how many."""
-        return self.table.append(_by_month(versions), number, tidy=False)
+        gathered = _by_month(versions).hint("rebalance", "edit_month")
+        return self.table.append(gathered, number, tidy=False)
 
     def catch_up(self, lines: DataFrame, loads: int) -> None:
         """Add the accepted feed lines that are new, in up to ``loads`` ranges of their arrival."""
@@ -45,13 +53,35 @@ class RuleHistory:
 
         Returns the names of those partitions. No other month is read or written.
         """
-        return self.table.compact_appended(lambda versions: versions.distinct())
+        return self.table.compact_appended(self._in_files)
 
     def read_month(self, month: date | None) -> DataFrame:
         """The versions saved in the month of that day, or the undated ones, read alone."""
         name = month.replace(day=1).isoformat() if month else NULL_PARTITION
         return self.table.read_partitions([name])
 
+    def _in_files(self, versions: DataFrame) -> DataFrame:
+        """The distinct versions, with one task for each file of each month.
+
+        Copies belong to the same file, so one shuffle both gathers the files and finds the copies.
+        """
+        month = F.coalesce(F.col("edit_month").cast("string"), F.lit(NULL_PARTITION))
+        spans, files = {}, 0
+        for name, rows in versions.groupBy(month).count().collect():
+            spans[name] = {"first": files, "files": math.ceil(rows / VERSIONS_PER_FILE)}
+            files += spans[name]["files"]
+        if hot := find_hot_keys(versions, versions.columns):
+            is_hot = hot.contain(versions.columns)
+            versions = stack(versions.where(~is_hot), versions.where(is_hot).distinct())
+        span = constant(spans, "map<string, struct<first: int, files: int>>")[month]
+        file = span["first"] + F.pmod(row_hash(RULES.names), span["files"])
+        return (
+            versions.withColumn("_file", F.coalesce(file.cast("int"), F.lit(0)))
+            .repartitionById(max(files, 1), "_file")
+            .distinct()
+            .drop("_file")
+        )
+
 
 def _by_month(versions: DataFrame) -> DataFrame:
     return versions.select(month_start("updatedat").alias("edit_month"), *RULES.names)
