@@ -12,6 +12,7 @@ from pyspark.sql.types import TimestampNTZType
 
 from bedledger.functions.columns import column
 from bedledger.functions.times import epoch_micros
+from bedledger.operators.joins import sieved
 from bedledger.sinks.snapshot import Snapshot
 
 
@@ -46,4 +47,4 @@ def pending_batches(
         return
     for number in range((applied or 0) + 1, ledger.position() + 1):
         ids = ledger.read().where(F.col("batch") == number).drop("batch")
-        yield df.join(ids, ids.columns, "left_semi"), number
+        yield sieved(df, ids, ids.columns).join(ids, ids.columns, "left_semi"), number

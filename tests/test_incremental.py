@@ -8,7 +8,16 @@ from bedledger.incremental.residences import CityReports, CityTotals, ResidenceM
 from bedledger.plans.properties import residence_history
 from bedledger.sinks.bucketed import BUCKET_ROWS_SETTING
 from bedledger.sinks.snapshot import Snapshot
-from tests.support import assert_same_rows, change, day, feed_line, residence, rule, table
+from tests.support import (
+    assert_same_rows,
+    change,
+    day,
+    feed_line,
+    physical_plan,
+    residence,
+    rule,
+    table,
+)
 
 
 def geography(spark, *city_names):
@@ -41,6 +50,15 @@ def test_batches_by_time_follow_the_arrival_and_not_the_id(spark, target):
     assert_same_rows(late, lines[2:])
 
 
+def test_other_batches_are_sieved_out_before_a_large_one_is_shuffled(spark, as_if_large, target):
+    rows, ledger = spark.range(100), Snapshot(spark, target)
+    plan_batches(rows, "id", "id", ledger, 2)
+    first, _ = next(pending_batches(rows, ledger, None))
+    plan = physical_plan(first)
+    assert plan.index("SortMergeJoin") < plan.index("BroadcastHashJoin") < plan.index("Range")
+    assert_same_rows(first, spark.range(50))
+
+
 def test_a_name_falls_back_to_another_location_and_follows_the_denylist(spark, target):
     def rules(*versions):
         return table(spark, "allocation_rules", versions)
