@@ -1,13 +1,18 @@
 import math
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 import regex
+from pyspark.sql import functions as F
 
+from bedledger.llm import search
 from bedledger.llm.queries import read_documents, similar_documents
-from bedledger.llm.search import ShardIndex, bm25_top_k
+from bedledger.llm.search import BYTES_PER_STEP, ShardIndex, bm25_top_k
 from tests.llm.corpus import document, documents, nulls_last, odd_documents, prose
 from tests.support import frame
 
@@ -84,6 +89,51 @@ def test_a_floor_keeps_its_ties_and_spares_the_documents_below_it():
     assert index.evaluated < 10
 
 
+def test_a_large_index_is_exact_and_built_in_little_more_memory_than_it_keeps():
+    random, size, length, vocabulary = np.random.default_rng(6), 10_000, 200, 20_000
+    firsts = np.geomspace(1, vocabulary - length, length + 1).astype(int) + np.arange(length + 1)
+    own = random.integers(firsts[:-1], firsts[1:], (size, length), np.int32)
+    impacts = random.uniform(0.5, 2, own.shape).astype(np.float32)
+    rows = np.repeat(np.arange(size, dtype=np.int32), length)
+    weights = 2**20 * random.uniform(0.1, 9, vocabulary)
+    tracemalloc.start()
+    try:
+        index = ShardIndex(own.ravel(), rows, impacts.ravel(), vocabulary, np.arange(size))
+        index.weigh(np.arange(vocabulary), weights)
+        kept, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 1.5 * kept
+    for terms in own[::327]:
+        scores = (np.ceil(weights[own] * impacts) * np.isin(own, terms)).sum(axis=1)
+        best, found = index.top(terms, weights[terms], 10)
+        assert best.tolist() == np.argsort(-scores, kind="stable")[:10].tolist()
+        assert found.tolist() == scores[best].tolist()
+
+
+def test_stored_postings_are_held_a_few_steps_at_a_time(spark, monkeypatch):
+    answer, batch_bytes, group_bytes = search._answer, [], []
+
+    def sizes(batches):
+        return (pa.record_batch({"bytes": [batch.nbytes]}) for batch in batches)
+
+    def measured(block, pieces, *others):
+        batch_bytes.extend(row.bytes for row in pieces.mapInArrow(sizes, "bytes long").collect())
+        for file in map(pq.read_metadata, pieces.inputFiles()):
+            groups = map(file.row_group, range(file.num_row_groups))
+            group_bytes.extend(group.total_byte_size for group in groups)
+        answer(block, pieces, *others)
+
+    monkeypatch.setattr(search, "_answer", measured)
+    text, settings = F.lit(" ".join(map(str, range(1000)))), spark.conf.getAll
+    docs = spark.range(5000, numPartitions=1).toDF("doc_id").withColumn("text", text)
+    found = bm25_top_k(docs, frame(spark, QUERIES, [(1, "7 8")]), 3)
+    assert sorted(row.doc_id for row in found.collect()) == [0, 1, 2]
+    assert sum(batch_bytes) > 9 * BYTES_PER_STEP
+    assert max(batch_bytes) < 5 * BYTES_PER_STEP and max(group_bytes) < 3 * BYTES_PER_STEP
+    assert spark.conf.getAll == settings
+
+
 def test_the_texts_are_read_once_however_many_blocks_of_queries_there_are(spark):
     draw, read = random.Random(5), spark.sparkContext.accumulator(0)
     rows = [(n, prose(draw, draw.randint(5, 60), "en")) for n in range(200)]
